@@ -1,0 +1,18 @@
+"""Keeping a daily extract in the lake with one folder per delivery date."""
+
+from datetime import date
+
+from sparkmart.functions.dates import on_days
+from sparkmart.sources.lake import Table
+from sparkmart.sources.schemas import SCHEMAS
+from sparkmart.star.warehouse import Warehouse
+
+
+def keep_by_delivery_date(warehouse: Warehouse, extract: str, needed: date) -> Table:
+    """The lake's copy of a daily extract. If it lacks the `needed` day, all new days are added."""
+    table = warehouse.table(f"deliveries/{extract}", SCHEMAS[extract], partition_by="folder_date")
+    if needed.isoformat() not in table.partitions:
+        kept = on_days("folder_date", map(date.fromisoformat, table.partitions))
+        if staged := table.stage(warehouse.extracts.read(extract).where(~kept)):
+            table.publish(staged)
+    return table
