@@ -45,8 +45,8 @@ class Integer:
         return value.between(self.lowest, self.highest)
 
     def parse(self, text: Column) -> Column:
-        value = text.try_cast(self.stored_as)
-        return F.when(has_form(text, INTEGER_FORM) & self.holds(value), value)
+        value = F.when(has_form(text, INTEGER_FORM), text.try_cast(self.stored_as))
+        return value if self.name == self.stored_as else F.when(self.holds(value), value)
 
 
 @dataclass(frozen=True)

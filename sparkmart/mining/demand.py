@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.measures import sum_or_zero
 from sparkmart.sources.extracts import Extracts
-from sparkmart.sources.sales import weighted_sales
+from sparkmart.sources.sales import Sales
 from sparkmart.star.attributes import stock_item_attributes
 
 CATEGORY = "supplier_category_id"
@@ -22,16 +22,15 @@ def category_demand_forecast(
         raise ValueError("Telling trend from season takes at least two years of history")
     extracts = Extracts(spark, source_dir)
     order_year = F.year("order_date")
-    sales = weighted_sales(
-        extracts.read("sales_order_lines"),
-        extracts.read("sales_orders").where(order_year.between(first_year, last_year)),
-        of_order=[((order_year - first_year) * 12 + F.month("order_date")).alias("step")],
-        of_line=["stock_item_id"],
+    step = (order_year - first_year) * 12 + F.month("order_date")
+    sales = (
+        Sales.of(extracts, order_year.between(first_year, last_year))
+        .with_items(stock_item_attributes(extracts, CATEGORY))
+        .weighted([step.alias("step")], [CATEGORY])
     )
     months = (last_year - first_year + 1) * 12
     series = (
-        sales.join(stock_item_attributes(extracts, CATEGORY), "stock_item_id", "left")
-        .groupBy(CATEGORY, "step")
+        sales.groupBy(CATEGORY, "step")
         .agg(sum_or_zero("quantity").alias("quantity"))
         .groupBy(CATEGORY)
         .agg(F.map_from_entries(F.collect_list(F.struct("step", "quantity"))).alias("by_step"))

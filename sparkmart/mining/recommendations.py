@@ -18,6 +18,7 @@ from sparkmart.operators.grouping import totals_to_join, union_all
 from sparkmart.operators.ordering import number_rows
 from sparkmart.session import concurrently, materialize
 from sparkmart.sources.extracts import Extracts
+from sparkmart.sources.sales import Sales
 from sparkmart.star.attributes import customer_attributes, stock_item_attributes
 
 # Two purchases of a customer are neighbours if they are at most this many purchases apart.
@@ -78,13 +79,15 @@ def recommendation_accuracy(
 
 def purchases(extracts: Extracts) -> DataFrame:
     """One row per known customer, order and known item, with the order's earliest date."""
-    orders = totals_to_join(
-        extracts.read("sales_orders").join(customer_attributes(extracts), "customer_id"),
-        ["order_id", "customer_id"],
-        F.min("order_date").alias("order_date"),
+    sales = (
+        Sales.of(extracts)
+        .with_customers(customer_attributes(extracts), "inner")
+        .with_items(stock_item_attributes(extracts), "inner")
     )
-    lines = extracts.read("sales_order_lines").join(stock_item_attributes(extracts), "stock_item_id")
-    return lines.select("order_id", "stock_item_id").distinct().join(orders, "order_id")
+    lines = sales.lines.select("order_id", "stock_item_id").distinct()
+    first_date = F.min("order_date").alias("order_date")
+    orders = sales.orders.groupBy("order_id", "customer_id").agg(first_date)
+    return sales.reduced_to(lines, orders).pairs()
 
 
 class Recommender:
@@ -96,19 +99,19 @@ class Recommender:
         within_order = [F.xxhash64("order_id", "stock_item_id"), "stock_item_id"]
         in_time = ["customer_id", "order_date", "order_id", *within_order]
         sequence = number_rows(bought, in_time, "place")
-        total, self._items, self._histories = concurrently(
+        total, self.items, self._histories = concurrently(
             extracts.spark,
             sequence.count,
             lambda: _rank_by_purchases(stock_item_attributes(extracts), sequence),
             lambda: _histories(sequence),
         )
-        self._items = self._items.withColumn("popularity", F.col("purchases") / max(total, 1))
-        self._rules = _rules(sequence, self._items)
+        self.items = self.items.withColumn("popularity", F.col("purchases") / max(total, 1))
+        self.rules = _rules(sequence, self.items)
 
     def recommend(self, top: int, use_rules: bool = True) -> DataFrame:
         """The `top` best-scoring items of the whole catalogue that each customer has not bought."""
         pair = ["customer_id", "stock_item_id"]
-        rules = self._rules if use_rules else self._rules.limit(0)
+        rules = self.rules if use_rules else self.rules.limit(0)
         by_rules = self._histories.join(rules, "stock_item_id").selectExpr(
             "customer_id", "companion AS stock_item_id", "share * confidence AS affinity"
         )
@@ -121,7 +124,7 @@ class Recommender:
             .groupBy(*pair)
             .agg(F.sum("affinity").alias("affinity"), F.count("bought").alias("times_bought"))
             .where("times_bought = 0")
-            .join(self._items, "stock_item_id")
+            .join(self.items, "stock_item_id")
             .withColumn("score", score)
             .withColumn("item_rank", F.row_number().over(best_first))
             .where(F.col("item_rank") <= top)
@@ -134,7 +137,7 @@ class Recommender:
         Each of those lies at most `top` ranks behind the head of the list or behind a bought item,
         and no further down than `top` plus the number of items bought.
         """
-        ranks = self._items.select("stock_item_id", "popularity_rank")
+        ranks = self.items.select("stock_item_id", "popularity_rank")
         bought_near_head = (
             self._histories.join(ranks, "stock_item_id")
             .where(F.col("popularity_rank") < F.col("items_bought") + top)

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sparkmart.functions.measures import MONEY, sum_or_zero
 from sparkmart.session import materialize
 from sparkmart.sources.extracts import Extracts
-from sparkmart.sources.sales import weighted_sales
+from sparkmart.sources.sales import Sales
 
 SEGMENTS = 5
 POINTS_PER_PARTITION = 50_000
@@ -31,21 +31,15 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     if customers.isEmpty():
         return customers.withColumn("segment", F.lit(None).cast("int"))
     located = customers.withColumn("point", _standardised_features(customers))
-    model = _fit(located.groupBy("point").agg(F.count("*").alias("customers")))
-    centres = model.clusterCenters()
-    by_revenue = sorted(range(len(centres)), key=lambda cluster: -centres[cluster][-1])
-    return model.transform(located.withColumn("features", array_to_vector("point"))).select(
-        *customers.columns,
-        F.array_position(F.lit(by_revenue), F.col("prediction")).cast("int").alias("segment"),
-    )
+    centres = _find_centres(located.groupBy("point").agg(F.count("*").alias("customers")))
+    by_revenue = sorted(centres, key=lambda centre: centre[::-1], reverse=True)
+    distances = F.array(*map(_squared_distance_to, by_revenue))
+    nearest = F.array_position(distances, F.array_min(distances))
+    return located.select(*customers.columns, nearest.cast("int").alias("segment"))
 
 
 def _buying_habits(extracts: Extracts) -> DataFrame:
-    sales = weighted_sales(
-        extracts.read("sales_order_lines"),
-        extracts.read("sales_orders").where("order_date IS NOT NULL"),
-        of_order=["customer_id", "order_date"],
-    )
+    sales = Sales.of(extracts, "order_date IS NOT NULL").weighted(["customer_id", "order_date"])
     habits = materialize(
         sales.groupBy("customer_id")
         .agg(
@@ -79,10 +73,16 @@ def _steady(moment: float) -> float:
     return float(f"{moment:.9g}")
 
 
-def _fit(points: DataFrame) -> KMeansModel:
+def _squared_distance_to(centre: list[float]) -> Column:
+    return F.expr(" + ".join(f"pow(point[{axis}] - ({at!r}D), 2)" for axis, at in enumerate(centre)))
+
+
+def _find_centres(points: DataFrame) -> list[list[float]]:
     """k-means on distinct points, each weighted by its customers."""
     points = materialize(points)
     distinct = points.count()
+    if distinct <= SEGMENTS:
+        return [row.point for row in points.collect()]
     # The seeded start samples within partitions, so their content must follow from the data alone.
     laid_out = (
         points.repartition(math.ceil(distinct / POINTS_PER_PARTITION), "point")
@@ -99,6 +99,6 @@ def _fit(points: DataFrame) -> KMeansModel:
             tol=TOLERANCE,
             maxIter=MAX_ITERATIONS,
         ).fit(laid_out)
-        if sum(size > 0 for size in model.summary.clusterSizes) == min(SEGMENTS, distinct):
-            return model
+        if sum(size > 0 for size in model.summary.clusterSizes) == SEGMENTS:
+            return [centre.tolist() for centre in model.clusterCenters()]
     raise RuntimeError(f"k-means left a segment empty in each of {MAX_ATTEMPTS} attempts")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.operators.grouping import latest_per_key
@@ -14,14 +14,14 @@ KEYS_PER_BLOCK = 100_000
 
 
 def with_next(
-    rows: DataFrame, member: str, key: Column, value: Column, keys_per_block: int = KEYS_PER_BLOCK
+    rows: DataFrame, member: str, key: str, value: str, keys_per_block: int = KEYS_PER_BLOCK
 ) -> DataFrame:
     """Add `next`: `value` in the member's row with the next higher `key`, a unique integer.
 
     This is `lead` over the member, except that no task needs all rows of a member. They are taken
     in blocks of consecutive keys, and the last row of a block looks at the head of the next one.
     """
-    blocked = rows.withColumn("_block", F.floor(key / keys_per_block))
+    blocked = rows.withColumn("_block", F.floor(F.col(key) / keys_per_block))
     next_head = F.lead("_head").over(Window.partitionBy(member).orderBy("_block"))
     bridges = (
         blocked.groupBy(member, "_block")
@@ -43,7 +43,7 @@ def periods_by_key(versions: DataFrame, member: str, key: str) -> DataFrame:
     Each version ends the day before the next one starts. Order of arrival rules even if dates
     repeat or run backwards, so periods can be empty or overlap.
     """
-    return _closed(with_next(versions, member, F.col(key), F.col("valid_from_date")), OPEN_END)
+    return _closed(with_next(versions, member, key, "valid_from_date"), OPEN_END)
 
 
 def periods_by_date(

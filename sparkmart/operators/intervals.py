@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.operators.grouping import union_all
+from sparkmart.operators.skew import HotValues, salted_join
 from sparkmart.session import materialize
 
 NOT_EMPTY = "valid_from_date <= valid_to_date"
@@ -47,22 +48,23 @@ class PeriodIndex:
             self.prepare(periods)
             .withColumn("_bucket", F.explode(buckets))
             .drop("_busy_from", "_busy_to")
-            .withColumnRenamed(member, "_member")
         )
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         """Add what `join` needs to know about the member of each row."""
         return rows.join(self._busy_spans, self._member, "left")
 
-    def join(self, prepared: DataFrame, day: Column) -> DataFrame:
+    def join(self, prepared: DataFrame, day: Column, hot_members: HotValues = ()) -> DataFrame:
         """One row per period of the member that covers `day`, or one with nulls if none does."""
-        covers = [
-            F.col(self._member) == F.col("_member"),
-            _bucket(day) == F.col("_bucket"),
-            day.between(F.col("valid_from_date"), F.col("valid_to_date")),
-        ]
-        matched = prepared.join(self._filed, covers, "left")
-        return matched.drop("_member", "_bucket", "_busy_from", "_busy_to")
+        matched = salted_join(
+            prepared.withColumn("_bucket", _bucket(day)).drop("_busy_from", "_busy_to"),
+            self._filed,
+            on=[self._member, "_bucket"],
+            how="left",
+            hot_left=hot_members,
+            also=day.between(F.col("valid_from_date"), F.col("valid_to_date")),
+        )
+        return matched.drop("_bucket")
 
 
 def _bucket(day: Column) -> Column:

@@ -1,39 +1,32 @@
 """Merging rows into a partitioned table, rewriting only the partitions that lose a row."""
 
-from collections.abc import Sequence
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import Column, DataFrame
-
-from sparkmart.operators.grouping import latest_per_key
 from sparkmart.session import materialize
 from sparkmart.sources.lake import Table
 
+# Two million 64-bit keys make a hash table of well under 100 MB.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def key_set(rows: DataFrame, key: str, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """The distinct values of an integer key, for picking their rows out of a much larger table.
+
+    The set is stored and counted. If it is small it is broadcast, so that the large table is only
+    scanned; Spark's own estimate would go by the size of the whole source and shuffle both.
+    """
+    keys = materialize(rows.select(key).distinct())
+    return F.broadcast(keys) if keys.count() <= max_broadcast else keys
+
 
 def partitions_of(rows: DataFrame, table: Table) -> list[str]:
     """The names of the table's partitions to which `rows` belong."""
     return [str(name) for (name,) in rows.select(table.partition_by).distinct().collect()]
 
 
-def replace_keys(table: Table, key: str, keys: DataFrame, rows: DataFrame, **notes: str) -> None:
+def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, **notes: str) -> None:
     """In one step, take the rows with one of `keys` out of the table and put `rows` in."""
-    touched = partitions_of(table.read().join(keys, key, "semi"), table)
-    kept = table.read(touched).join(keys, key, "anti")
+    touched = partitions_of(table.read().join(keys, keys.columns, "semi"), table)
+    kept = table.read(touched).join(keys, keys.columns, "anti")
     table.publish(table.stage(rows.unionByName(kept)), replacing=touched, **notes)
-
-
-def merge_latest(
-    table: Table, delivered: DataFrame, key: str, order: Sequence[str], partition: Column
-) -> None:
-    """Keep in the table, for each key, the greatest of its stored and its delivered rows.
-
-    The outcome does not depend on how rows are split into deliveries or how often one is merged.
-    """
-    if not table.published:
-        winners = latest_per_key(delivered, [key], order)
-        table.replace(winners.withColumn(table.partition_by, partition))
-        return
-    newest = materialize(latest_per_key(delivered, [key], order))
-    keys = newest.select(key)
-    rivals = table.read().drop(table.partition_by).join(keys, key, "semi")
-    winners = latest_per_key(newest.unionByName(rivals), [key], order)
-    replace_keys(table, key, keys, winners.withColumn(table.partition_by, partition))

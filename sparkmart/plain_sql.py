@@ -8,19 +8,19 @@ the statements `a` and `b` available as tables.
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+STATEMENTS = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _USES = re.compile(r"-- uses: (.+)")
 
 
 def plain_sql(name: str) -> str:
     """The named statement, made whole with those it uses."""
-    text = _FILES[name].read_text()
-    tables = ",\n".join(f"{used} AS (\n{_FILES[used].read_text()})" for used in _used_by(name))
+    text = STATEMENTS[name].read_text()
+    tables = ",\n".join(f"{used} AS (\n{STATEMENTS[used].read_text()})" for used in _used_by(name))
     return f"WITH {tables}\nSELECT * FROM (\n{text})" if tables else text
 
 
 def _used_by(name: str) -> list[str]:
     """The statements that one builds on, each after those it builds on itself."""
-    header = _USES.match(_FILES[name].read_text())
+    header = _USES.match(STATEMENTS[name].read_text())
     direct = header.group(1).split(", ") if header else []
     return list(dict.fromkeys(each for used in direct for each in (*_used_by(used), used)))

@@ -94,13 +94,14 @@ def dim_customer_inferred_members(
     customers = warehouse.customers
     unknown = materialize(
         warehouse.extracts.read("sales_orders")
-        .where("customer_id IS NOT NULL")
-        .join(customers.first_keys(), "customer_id", "anti")
         .groupBy("customer_id")
         .agg(
             F.min("folder_date").alias("first_folder_date"),
             F.countDistinct("order_id").alias("order_count"),
         )
+        .join(customers.first_keys(), "customer_id", "left")
+        .where("customer_id IS NOT NULL AND customer_key IS NULL")
+        .drop("customer_key")
     )
     placeholders = members.valid_from_the_start(unknown).to(customers.table.schema)
     added = [] if unknown.isEmpty() else [customers.append_batch(placeholders)]

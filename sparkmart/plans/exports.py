@@ -17,6 +17,7 @@ from sparkmart.session import concurrently
 from sparkmart.sources import delimited
 from sparkmart.sources.extracts import Extracts
 from sparkmart.sources.files import Location
+from sparkmart.sources.sales import Sales
 from sparkmart.sources.schemas import SCHEMAS
 from sparkmart.star.attributes import customer_attributes, stock_item_attributes
 from sparkmart.star.warehouse import Warehouse, publish_view
@@ -75,13 +76,16 @@ def sales_flat_extract(
     calendar = extracts.read("calendar_days").selectExpr(
         "date_key", "year_number AS sales_year", "quarter_number AS sales_quarter"
     )
+    orders = extracts.read("sales_orders").join(
+        calendar, date_key("order_date") == calendar.date_key, "left"
+    )
     customers = customer_attributes(extracts, "customer_name", "sales_territory")
     items = stock_item_attributes(extracts, "stock_item_name", "color_name", "supplier_name")
     sales = (
-        extracts.read("sales_order_lines")
-        .join(extracts.read("sales_orders").join(customers, "customer_id", "left"), "order_id")
-        .join(items, "stock_item_id", "left")
-        .join(calendar, date_key("order_date") == calendar.date_key, "left")
+        Sales.between(extracts.read("sales_order_lines"), orders)
+        .with_customers(customers)
+        .with_items(items)
+        .pairs()
         .withColumn("line_amount", line_amount())
     )
     table = warehouse.table("exports/sales_flat", FLAT_SALES_SCHEMA, partition_by="sales_year")

@@ -11,14 +11,16 @@ from sparkmart.operators.grouping import totals_to_join
 from sparkmart.operators.history import periods_by_date
 from sparkmart.operators.intervals import PeriodIndex
 from sparkmart.operators.merge import partitions_of
+from sparkmart.operators.skew import find_hot_links, find_hot_values, salted_join
 from sparkmart.plans.fact_loads import (
     FIRST_DAILY_LOAD,
     load_delivered_days,
     load_initial,
     reload_days,
 )
-from sparkmart.session import concurrently
+from sparkmart.session import concurrently, materialize
 from sparkmart.sources.extracts import folder_dates
+from sparkmart.sources.sales import Sales
 from sparkmart.star.fact import PATH_DATE, SalesFact, loads_of_months
 from sparkmart.star.keying import FactKeys, item_suppliers
 from sparkmart.star.warehouse import Warehouse
@@ -53,10 +55,16 @@ def fact_late_line_repair(
         reload_days(warehouse, keys, folder_dates(lines))
 
     same_folder = ["order_id", "folder_date"]
-    missed = lines.join(totals_to_join(orders, same_folder), same_folder, "anti")
-    late = keys.pair(
-        missed, orders.withColumnRenamed("folder_date", PATH_DATE), keep=["folder_date", PATH_DATE]
-    ).withColumn("days_late", F.datediff("folder_date", PATH_DATE))
+    (large_orders,) = find_hot_values(lines.select("order_id"))
+    missed = salted_join(
+        lines, orders.select(*same_folder).distinct(), same_folder, "anti", large_orders
+    )
+    sales = Sales.between(
+        materialize(missed.drop("last_edited_when")),
+        orders.withColumnRenamed("folder_date", PATH_DATE),
+    )
+    late = keys.fact_rows(sales, keep=["folder_date", PATH_DATE])
+    late = late.withColumn("days_late", F.datediff("folder_date", PATH_DATE))
     if fact.initial_through is not None:
         # The initial load pairs across folders, so it has the pairs that lie wholly within it.
         late = late.where(F.greatest("folder_date", PATH_DATE) > fact.initial_through)
@@ -82,9 +90,16 @@ def fact_supplier_rekey(
     items = warehouse.stock_items.read().join(item_suppliers(warehouse), "stock_item_id")
     items = versions.prepare(items.select("stock_item_key", "supplier_id"))
 
+    sold = fact.read().select("stock_item_key")
+    (hot_items,), hot_suppliers = concurrently(
+        spark,
+        lambda: find_hot_values(sold),
+        lambda: find_hot_links(sold, items, "stock_item_key", "supplier_id"),
+    )
+
     def with_new_key(rows: DataFrame) -> DataFrame:
-        supplied = rows.join(items, "stock_item_key", "left")
-        return versions.join(supplied, date_of_key("order_date_key"))
+        supplied = salted_join(rows, items, ["stock_item_key"], "left", hot_items)
+        return versions.join(supplied, date_of_key("order_date_key"), hot_suppliers)
 
     changed = (
         with_new_key(fact.read_with_load())

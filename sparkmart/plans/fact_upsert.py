@@ -1,7 +1,8 @@
 """A sales fact in which every order line appears once, in its latest state.
 
-Beside the fact, the lake keeps the latest row of each order and of each line. A line may wait
-there for its order, and a correction that arrives out of turn finds the row it has to beat.
+A correction can arrive out of turn and a line can come before its order, so the fact alone cannot
+tell what a delivery changes. The extracts keep every delivery, though: a merge works out which
+lines the new folders touch, and settles just those from all copies delivered so far.
 """
 
 from datetime import date, timedelta
@@ -10,69 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.functions.dates import month_folder
-from sparkmart.operators.grouping import totals_to_join
-from sparkmart.operators.merge import merge_latest, replace_keys
+from sparkmart.operators.grouping import latest_per_key
+from sparkmart.operators.merge import key_set, replace_keys
+from sparkmart.operators.skew import balanced_lookup
 from sparkmart.plans.fact_loads import FIRST_DAILY_LOAD
 from sparkmart.session import concurrently, materialize
 from sparkmart.sources.lake import Table
-from sparkmart.sources.schemas import SCHEMAS
+from sparkmart.sources.sales import Sales
 from sparkmart.star.fact import FACT_COLUMNS
 from sparkmart.star.keying import FactKeys
 from sparkmart.star.warehouse import Warehouse
 
-# The latest row is the greatest in this order, and then in its other columns.
+# The latest copy is the greatest in this order, and then in its other columns.
 RECENCY = ("last_edited_when", "folder_date")
 
 
-class CurrentSales:
-    """The fact and the two tables behind it, each in monthly folders."""
-
-    def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
-        fact_schema = ", ".join(f"{name} {kind}" for name, kind in FACT_COLUMNS.items())
-        self.fact = self._monthly("star/fact_sales_current", fact_schema)
-        self.orders = self._monthly("latest/sales_orders", SCHEMAS["sales_orders"])
-        self.lines = self._monthly("latest/sales_order_lines", SCHEMAS["sales_order_lines"])
-
-    def read(self) -> DataFrame:
-        return self.fact.read().drop("month")
-
-    def merge_folders(self, through: date) -> None:
-        """Merge the folders up to `through` that came after those merged before."""
-        is_new = F.col("folder_date") <= through
-        if "through" in self.fact.notes:
-            merged = date.fromisoformat(self.fact.notes["through"])
-            if through <= merged:
-                return
-            is_new &= F.col("folder_date") > merged
-        lines = self._warehouse.extracts.read("sales_order_lines").where(is_new)
-        orders = self._warehouse.extracts.read("sales_orders").where(is_new)
-        self.merge(lines, orders, through=through.isoformat())
-
-    def merge(self, lines: DataFrame, orders: DataFrame, **notes: str) -> None:
-        """Merge one delivery. Merging it again, whole or after a stop, changes nothing.
-
-        The rows to restate are found from the delivered ids and not from what the delivery
-        changed, so they are also found when a stopped run has already updated the latest rows.
-        """
-        arrival = month_folder("folder_date")
-        keys, _, _ = concurrently(
-            self._warehouse.spark,
-            lambda: FactKeys.first_versions(self._warehouse),
-            lambda: merge_latest(self.lines, lines, "order_line_id", RECENCY, arrival),
-            lambda: merge_latest(self.orders, orders, "order_id", RECENCY, arrival),
-        )
-        affected = self.lines.read().drop("month")
-        if self.fact.published:
-            affected = materialize(_touched_by(affected, lines, orders))
-        rows = keys.pair(affected, self.orders.read(), keep=["order_date"])
-        rows = rows.select(*FACT_COLUMNS, month_folder("order_date").alias("month"))
-        replace_keys(self.fact, "order_line_id", affected.select("order_line_id"), rows, **notes)
-
-    def _monthly(self, folder: str, schema: str) -> Table:
-        return self._warehouse.table(folder, f"{schema}, month string", partition_by="month")
-
-
 def fact_sales_upsert(
     spark: SparkSession,
     source_dir: str,
@@ -85,20 +38,53 @@ def fact_sales_upsert(
     also restates its lines of earlier deliveries; months without such a row are not rewritten.
     """
     warehouse = Warehouse(spark, source_dir, lake_root)
-    sales = CurrentSales(warehouse)
-    if newest := warehouse.extracts.latest_sales_folder():
-        sales.merge_folders(through=min(newest, first_daily_load - timedelta(1)))
-        sales.merge_folders(through=newest)
-    return sales.read()
-
-
-def _touched_by(latest_lines: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """The latest lines that a delivery names, or whose order it names."""
-    line_ids = totals_to_join(lines, ["order_line_id"], F.count("*").alias("line_copies"))
-    order_ids = totals_to_join(orders, ["order_id"], F.count("*").alias("order_copies"))
-    return (
-        latest_lines.join(line_ids, "order_line_id", "left")
-        .join(order_ids, "order_id", "left")
-        .where("line_copies > 0 OR order_copies > 0")
-        .select("order_line_id", "order_id", "stock_item_id", "quantity", "unit_price")
+    fact = current_fact(warehouse)
+    keys, newest = concurrently(
+        spark, lambda: FactKeys.first_versions(warehouse), warehouse.extracts.latest_sales_folder
+    )
+    if newest is not None:
+        merge_folders(warehouse, keys, fact, min(newest, first_daily_load - timedelta(1)))
+        merge_folders(warehouse, keys, fact, newest)
+    return fact.read().drop("order_month")
+
+
+def current_fact(warehouse: Warehouse) -> Table:
+    columns = ", ".join(f"{name} {kind}" for name, kind in FACT_COLUMNS.items())
+    return warehouse.table("star/fact_sales_current", f"{columns}, order_month string", "order_month")
+
+
+def merge_folders(warehouse: Warehouse, keys: FactKeys, fact: Table, through: date) -> None:
+    """Merge the folders up to `through` that the fact has not had yet, in one step."""
+    merged = date.fromisoformat(fact.notes["through"]) if fact.published else None
+    if merged is not None and through <= merged:
+        return
+    delivered = F.col("folder_date") <= through
+    lines = warehouse.extracts.read("sales_order_lines").where(delivered)
+    # The comments come last among an order's columns, so they decide nothing that the fact shows.
+    orders = warehouse.extracts.read("sales_orders").where(delivered).drop("order_comments")
+
+    if merged is None:
+        fact.replace(_latest_sales(keys, lines, orders), through=through.isoformat())
+        return
+    touched = _touched_line_ids(lines, orders, after=merged)
+    copies = materialize(balanced_lookup(lines, touched, "order_line_id", "semi"))
+    their_orders = balanced_lookup(orders, key_set(copies, "order_id"), "order_id", "semi")
+    rows = _latest_sales(keys, copies, materialize(their_orders))
+    replace_keys(fact, touched, rows, through=through.isoformat())
+
+
+def _touched_line_ids(lines: DataFrame, orders: DataFrame, after: date) -> DataFrame:
+    """The lines that were delivered after a day, or that ever named an order that was."""
+    is_new = F.col("folder_date") > after
+    new_orders = key_set(orders.where(is_new), "order_id")
+    of_new_orders = balanced_lookup(lines.where(~is_new), new_orders, "order_id", "semi")
+    return key_set(lines.where(is_new).unionByName(of_new_orders), "order_line_id")
+
+
+def _latest_sales(keys: FactKeys, lines: DataFrame, orders: DataFrame) -> DataFrame:
+    sales = Sales.between(lines, orders).reduced_to(
+        latest_per_key(lines, ["order_line_id"], RECENCY),
+        latest_per_key(orders, ["order_id"], RECENCY),
     )
+    rows = keys.fact_rows(sales, keep=["order_date"])
+    return rows.select(*FACT_COLUMNS, month_folder("order_date").alias("order_month"))

@@ -13,7 +13,7 @@ from sparkmart.plans.fact_loads import FIRST_DAILY_LOAD
 from sparkmart.session import materialize
 from sparkmart.sources.extracts import Extracts
 from sparkmart.sources.lake import Table
-from sparkmart.sources.sales import weighted_sales
+from sparkmart.sources.sales import Sales
 from sparkmart.star.warehouse import Warehouse
 
 SUMMARY_SCHEMA = """
@@ -78,7 +78,8 @@ def _sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
         F.trunc("order_date", "month").alias("sales_month"),
         F.col("folder_date").alias("order_folder_date"),
     ]
-    return weighted_sales(lines, orders, of_order, ["stock_item_id", "folder_date"]).selectExpr(
+    sales = Sales.between(lines, orders).weighted(of_order, ["stock_item_id", "folder_date"])
+    return sales.selectExpr(
         "sales_month",
         "stock_item_id",
         "sale_count",

@@ -10,7 +10,7 @@ from sparkmart.operators.grouping import union_all
 from sparkmart.quality.profiles import measure_columns
 from sparkmart.session import concurrently, materialize
 from sparkmart.sources.extracts import Extracts
-from sparkmart.sources.sales import weighted_sales
+from sparkmart.sources.sales import Sales
 from sparkmart.star.attributes import stock_item_attributes
 from sparkmart.star.warehouse import Warehouse
 
@@ -79,11 +79,7 @@ def approx_distinct_orders(
     """
     warehouse = Warehouse(spark, source_dir, lake_root)
     month = [F.year("order_date").alias("sales_year"), F.month("order_date").alias("sales_month")]
-    sales = weighted_sales(
-        warehouse.extracts.read("sales_order_lines"),
-        warehouse.extracts.read("sales_orders").where("order_date IS NOT NULL"),
-        of_order=[*month, "customer_id"],
-    )
+    sales = Sales.of(warehouse.extracts, "order_date IS NOT NULL").weighted([*month, "customer_id"])
     monthly = sales.groupBy("sales_year", "sales_month").agg(
         F.sum("sale_count").alias("sale_count"),
         F.hll_sketch_agg("order_id", SKETCH_BITS).alias("orders"),
@@ -120,11 +116,11 @@ def approx_line_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFr
     """
     extracts = Extracts(spark, source_dir)
     groups = ["sales_year", "supplier_category_id"]
-    years = extracts.read("sales_orders").selectExpr("order_id", "year(order_date) AS sales_year")
     amounts = (
-        extracts.read("sales_order_lines")
-        .join(years, "order_id")
-        .join(stock_item_attributes(extracts, "supplier_category_id"), "stock_item_id", "left")
+        Sales.of(extracts)
+        .with_items(stock_item_attributes(extracts, "supplier_category_id"))
+        .pairs()
+        .withColumn("sales_year", F.year("order_date"))
         .select(*groups, line_amount().alias("amount"))
         .where("amount IS NOT NULL")
     )

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.operators.grouping import union_all
 from sparkmart.operators.history import periods_by_key
 from sparkmart.operators.intervals import NOT_EMPTY, count_covering, count_overlapping
 from sparkmart.operators.ordering import number_rows
 from sparkmart.session import materialize
 from sparkmart.sources.extracts import Extracts
-from sparkmart.sources.sales import all_sales
+from sparkmart.sources.sales import Sales
 from sparkmart.star import members
 from sparkmart.star.attributes import stock_item_attributes
 from sparkmart.star.keying import PERIOD_COLUMNS
@@ -41,8 +40,9 @@ def supplier_fanout_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     extracts = Extracts(spark, source_dir)
     periods = _supplier_periods(extracts)
     daily_sales = (
-        all_sales(extracts, ["order_date"], ["stock_item_id"])
-        .join(stock_item_attributes(extracts, "supplier_id"), "stock_item_id")
+        Sales.of(extracts)
+        .with_items(stock_item_attributes(extracts, "supplier_id"), "inner")
+        .weighted(["order_date"], ["supplier_id"])
         .groupBy("supplier_id", "order_date")
         .agg(F.sum("sale_count").alias("sales"))
     )

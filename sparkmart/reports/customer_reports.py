@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sparkmart.functions.measures import ratio
 from sparkmart.operators.grouping import totals_to_join, union_all
 from sparkmart.operators.hierarchy import find_roots
+from sparkmart.operators.skew import balanced_lookup
 from sparkmart.sources.extracts import Extracts
 from sparkmart.star.attributes import stock_item_attributes
 
@@ -45,9 +46,9 @@ def suppliers_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("order_id")
         .agg(F.year(F.min("order_date")).alias("sales_year"))
     )
+    suppliers = stock_item_attributes(extracts, "supplier_id")
     spread = (
-        extracts.read("sales_order_lines")
-        .join(stock_item_attributes(extracts, "supplier_id"), "stock_item_id")
+        balanced_lookup(extracts.read("sales_order_lines"), suppliers, "stock_item_id")
         .groupBy("order_id")
         .agg(F.countDistinct("supplier_id").alias("suppliers"))
     )
@@ -73,8 +74,7 @@ def customer_billing_roots(spark: SparkSession, source_dir: str) -> DataFrame:
     roots = find_roots(links).toDF("customer_id", "root_customer_id", "depth")
     grouped = roots.where("root_customer_id IS NOT NULL")
     orders = (
-        extracts.read("sales_orders")
-        .join(grouped, "customer_id")
+        balanced_lookup(extracts.read("sales_orders"), grouped, "customer_id")
         .select("root_customer_id", "order_id")
         .distinct()
     )
@@ -84,6 +84,6 @@ def customer_billing_roots(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count("customer_id").alias("group_size"),
         F.count("order_id").alias("group_orders"),
     )
-    return roots.join(groups, "root_customer_id", "left").select(
+    return balanced_lookup(roots, groups, "root_customer_id", "left").select(
         *roots.columns, F.isnull("root_customer_id").alias("in_loop"), "group_size", "group_orders"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sparkmart.functions.measures import MONEY, label, money_sum, ratio, sum_or_zero
 from sparkmart.operators.ordering import rank_and_accumulate
 from sparkmart.sources.extracts import Extracts
-from sparkmart.sources.sales import all_sales, weighted_sales
+from sparkmart.sources.sales import Sales
 from sparkmart.star.attributes import customer_attributes, stock_item_attributes
 
 GEOGRAPHY = ("continent", "country_name", "state_province_name")
@@ -24,7 +24,7 @@ def sales_geography_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     extracts = Extracts(spark, source_dir)
     places = customer_attributes(extracts, *GEOGRAPHY).select("customer_id", *map(label, GEOGRAPHY))
-    sales = all_sales(extracts, ["customer_id"]).join(places, "customer_id", "left")
+    sales = Sales.of(extracts).with_customers(places).weighted(["customer_id", *GEOGRAPHY])
     level = (len(GEOGRAPHY) - F.bit_count(F.grouping_id())).alias("rollup_level")
     return (
         sales.rollup(*GEOGRAPHY)
@@ -49,9 +49,7 @@ def top_items_per_territory(spark: SparkSession, source_dir: str, top: int = 10)
     """
     extracts = Extracts(spark, source_dir)
     items = stock_item_attributes(extracts, "stock_item_name")
-    sales = weighted_sales(
-        extracts.read("sales_order_lines"),
-        _dated_orders_with_territory(extracts),
+    sales = _dated_sales_with_territory(extracts).weighted(
         of_order=[F.year("order_date").alias("sales_year"), "sales_territory"],
         of_line=["stock_item_id"],
     )
@@ -71,9 +69,7 @@ def top_items_per_territory(spark: SparkSession, source_dir: str, top: int = 10)
 def monthly_sales_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report monthly revenue per territory, its year-to-date total and its growth over a year."""
     extracts = Extracts(spark, source_dir)
-    sales = weighted_sales(
-        extracts.read("sales_order_lines"),
-        _dated_orders_with_territory(extracts),
+    sales = _dated_sales_with_territory(extracts).weighted(
         of_order=["sales_territory", F.trunc("order_date", "month").alias("sales_month")],
     )
     month_number = F.year("sales_month") * 12 + F.month("sales_month")
@@ -101,7 +97,8 @@ def stock_item_abc(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     extracts = Extracts(spark, source_dir)
     sold = (
-        all_sales(extracts, of_line=["stock_item_id"])
+        Sales.of(extracts)
+        .weighted(of_line=["stock_item_id"])
         .groupBy("stock_item_id")
         .agg(money_sum("revenue").alias("revenue"))
     )
@@ -125,10 +122,7 @@ def stock_item_abc(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _dated_orders_with_territory(extracts: Extracts) -> DataFrame:
-    territories = customer_attributes(extracts, "sales_territory")
-    return (
-        extracts.read("sales_orders")
-        .where("order_date IS NOT NULL")
-        .join(territories.select("customer_id", label("sales_territory")), "customer_id", "left")
-    )
+def _dated_sales_with_territory(extracts: Extracts) -> Sales:
+    customers = customer_attributes(extracts, "sales_territory")
+    territories = customers.select("customer_id", label("sales_territory"))
+    return Sales.of(extracts, "order_date IS NOT NULL").with_customers(territories)

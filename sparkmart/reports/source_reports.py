@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sparkmart.functions.measures import label, money_sum
 from sparkmart.plans.staging import keep_by_delivery_date
 from sparkmart.sources.extracts import Extracts
-from sparkmart.sources.sales import all_sales, weighted_sales
+from sparkmart.sources.sales import Sales
 from sparkmart.star.attributes import customer_attributes, stock_item_attributes
 from sparkmart.star.warehouse import Warehouse
 
@@ -64,17 +64,17 @@ def lines_by_year_supplier_category(spark: SparkSession, source_dir: str) -> Dat
     A line counts only if its item, that item's supplier and the supplier's category are known.
     """
     extracts = Extracts(spark, source_dir)
-    sales = all_sales(extracts, [_order_year()], ["stock_item_id"])
+    category = "supplier_category_name"
     categories = extracts.read("supplier_category").selectExpr(
-        "lookup_id AS supplier_category_id", "rtrim(lookup_name) AS supplier_category_name"
+        "lookup_id AS supplier_category_id", f"rtrim(lookup_name) AS {category}"
     )
-    items = stock_item_attributes(extracts, "supplier_category_id")
-    per_item = _line_sums(sales, "order_date_year", "stock_item_id")
-    return _line_totals(
-        per_item.join(items.join(categories, "supplier_category_id"), "stock_item_id"),
-        "order_date_year",
-        "supplier_category_name",
+    sales = (
+        Sales.of(extracts)
+        .with_items(stock_item_attributes(extracts, "supplier_category_id"), "inner")
+        .weighted([_order_year()], ["supplier_category_id"])
     )
+    per_id = _line_sums(sales, "order_date_year", "supplier_category_id")
+    return _line_totals(per_id.join(categories, "supplier_category_id"), "order_date_year", category)
 
 
 def lines_by_category_package(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -86,13 +86,8 @@ def lines_by_category_package(spark: SparkSession, source_dir: str) -> DataFrame
     category, package = "customer_category_name", "package_type_name_unit"
     customers = customer_attributes(extracts, category).select("customer_id", label(category))
     items = stock_item_attributes(extracts, package).select("stock_item_id", label(package))
-    sales = weighted_sales(
-        extracts.read("sales_order_lines"),
-        extracts.read("sales_orders").join(customers, "customer_id"),
-        of_order=[category],
-        of_line=["stock_item_id"],
-    )
-    return _line_totals(sales.join(items, "stock_item_id"), category, package)
+    sales = Sales.of(extracts).with_customers(customers, "inner").with_items(items, "inner")
+    return _line_totals(sales.weighted([category], [package]), category, package)
 
 
 def _order_year() -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.functions.measures import label, line_amount, money_sum
+from sparkmart.operators.skew import balanced_lookup
 from sparkmart.plans.runs import open_star
 
 QUANTITY = "sales_order_quantity"
@@ -34,8 +35,7 @@ def sales_by_territory(
     star = open_star(spark, source_dir, lake_root)
     territories = star.customers.read().select("customer_key", label("delivery_sales_territory"))
     return (
-        star.fact.read()
-        .join(territories, "customer_key")
+        balanced_lookup(star.fact.read(), territories, "customer_key")
         .groupBy("delivery_sales_territory")
         .agg(*_sums(), _distinct_orders())
         .orderBy(F.desc_nulls_last(QUANTITY))
@@ -76,11 +76,10 @@ def quarter_sales_by_weekday(
     # As literals, the quarter's first and last key reach the fact scan and skip row groups.
     first_key, last_key = days.agg(F.min("order_date_key"), F.max("order_date_key")).first()
     categories = star.customers.read().select("customer_key", label("customer_category_name"))
+    sales = star.fact.read().where(F.col("order_date_key").between(first_key, last_key))
     return (
-        star.fact.read()
-        .where(F.col("order_date_key").between(first_key, last_key))
+        balanced_lookup(sales, categories, "customer_key")
         .join(days, "order_date_key")
-        .join(categories, "customer_key")
         .groupBy("week_day", "customer_category_name")
         .agg(
             F.sum(QUANTITY).alias("total_quantity"),

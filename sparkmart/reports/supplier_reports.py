@@ -11,7 +11,7 @@ from sparkmart.operators.grouping import totals_to_join, union_all
 from sparkmart.operators.ordering import number_rows
 from sparkmart.plans.dimension_history import dim_supplier_scd2
 from sparkmart.sources.extracts import Extracts
-from sparkmart.sources.sales import all_sales
+from sparkmart.sources.sales import Sales
 from sparkmart.star.attributes import stock_item_attributes
 from sparkmart.star.members import supplier_states
 from sparkmart.star.warehouse import Warehouse
@@ -98,8 +98,9 @@ def sales_as_was_and_as_is(spark: SparkSession, source_dir: str) -> DataFrame:
     extracts = Extracts(spark, source_dir)
     sums = [F.sum("sale_count").alias("sale_count"), money_sum("revenue").alias("revenue")]
     daily_sales = (
-        all_sales(extracts, [F.col("order_date").alias("day")], ["stock_item_id"])
-        .join(stock_item_attributes(extracts, "supplier_id"), "stock_item_id", "left")
+        Sales.of(extracts)
+        .with_items(stock_item_attributes(extracts, "supplier_id"))
+        .weighted([F.col("order_date").alias("day")], ["supplier_id"])
         .groupBy("supplier_id", "day")
         .agg(*sums)
     )

@@ -1,17 +1,17 @@
-"""Sales as the raw extracts give them, ready to be summed.
+"""Pairing order lines with their orders, and both with their items and customers.
 
 A sale is a pair of a delivered line and a delivered order with equal order_id, so an order that
-was sent three times makes three sales of each of its lines. Those pairs are never spelled out:
-the copies of an order are counted first, and the count multiplies the measures of its lines.
+was sent three times makes three sales of each of its lines.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.measures import MONEY, line_amount
-from sparkmart.operators.grouping import totals_to_join
+from sparkmart.operators.skew import HotValues, find_hot_values, salted_join
 from sparkmart.sources.extracts import Extracts
 
 Attributes = Sequence[Column | str]
@@ -19,36 +19,82 @@ Attributes = Sequence[Column | str]
 MEASURES = ("sale_count", "quantity", "unit_price", "revenue")
 
 
-def all_sales(extracts: Extracts, of_order: Attributes = (), of_line: Attributes = ()) -> DataFrame:
-    """`weighted_sales` over all folders of the extracts."""
-    lines, orders = extracts.read("sales_order_lines"), extracts.read("sales_orders")
-    return weighted_sales(lines, orders, of_order, of_line)
+@dataclass(frozen=True)
+class Sales:
+    """Lines and orders that are about to be paired, and the keys that would unbalance their joins.
 
+    Items and customers grow with the business, so neither is broadcast by force. Spark does that
+    while they are under its size threshold, and beyond it the joins shuffle with hot keys salted.
+    """
 
-def weighted_sales(
-    lines: DataFrame, orders: DataFrame, of_order: Attributes = (), of_line: Attributes = ()
-) -> DataFrame:
-    """order_id, the wanted attributes of order and line, and the additive `MEASURES`.
+    lines: DataFrame
+    orders: DataFrame
+    hot_items: HotValues
+    large_orders: HotValues
+    hot_customers: HotValues
+    repeated_orders: HotValues
 
-    `revenue` is quantity times unit price. A measure is null where no sale has a value for it.
-    If no attribute of the line is wanted, the lines of an order are summed before the join.
-    """
-    counted_orders = totals_to_join(orders, ["order_id", *of_order], F.count("*").alias("copies"))
-    measured_lines = lines.select(
-        "order_id",
-        *of_line,
-        F.lit(1).alias("sale_count"),
-        "quantity",
-        "unit_price",
-        line_amount().alias("revenue"),
-    )
-    if not of_line:
-        sums = (F.sum(measure).alias(measure) for measure in MEASURES)
-        measured_lines = totals_to_join(measured_lines, ["order_id"], *sums)
-    weighted = {
-        "sale_count": F.expr("sale_count * copies"),
-        "quantity": F.expr("quantity * copies"),
-        "unit_price": F.expr(f"CAST(unit_price * copies AS {MONEY})"),
-        "revenue": F.expr(f"CAST(revenue * copies AS {MONEY})"),
-    }
-    return measured_lines.join(counted_orders, "order_id").withColumns(weighted).drop("copies")
+    @classmethod
+    def between(cls, lines: DataFrame, orders: DataFrame) -> "Sales":
+        """The sales among the given lines and orders, which are sampled once for hot keys."""
+        hot = find_hot_values(
+            lines.select("stock_item_id"),
+            lines.select("order_id"),
+            orders.select("customer_id"),
+            orders.select("order_id"),
+        )
+        return cls(lines, orders, *hot)
+
+    @classmethod
+    def of(cls, extracts: Extracts, orders_where: Column | str = "true") -> "Sales":
+        """The sales of all folders."""
+        orders = extracts.read("sales_orders").where(orders_where)
+        return cls.between(extracts.read("sales_order_lines"), orders)
+
+    def reduced_to(self, lines: DataFrame, orders: DataFrame) -> "Sales":
+        """Go on with deduplicated lines and orders, which would be costly to sample themselves."""
+        return replace(self, lines=lines, orders=orders)
+
+    def with_items(self, items: DataFrame, how: str = "left") -> "Sales":
+        """Add the columns of a table with one row per stock_item_id to the lines."""
+        lines = salted_join(self.lines, items, ["stock_item_id"], how, self.hot_items)
+        return replace(self, lines=lines)
+
+    def with_customers(self, customers: DataFrame, how: str = "left") -> "Sales":
+        """Add the columns of a table with one row per customer_id to the orders."""
+        orders = salted_join(self.orders, customers, ["customer_id"], how, self.hot_customers)
+        return replace(self, orders=orders)
+
+    def pairs(self, *also_equal: str) -> DataFrame:
+        """One row per sale, or per sale whose line and order agree in further columns."""
+        return self._paired(self.lines, self.orders, *also_equal)
+
+    def weighted(self, of_order: Attributes = (), of_line: Attributes = ()) -> DataFrame:
+        """Rows to be summed: order_id, the wanted attributes, and the additive `MEASURES`.
+
+        The pairs are not spelled out. The copies of an order are counted first, and the count
+        multiplies the measures of its lines; if nothing is wanted of the lines, they are summed
+        first too. `revenue` is quantity times unit price. Measures without any value are null.
+        """
+        orders = self.orders.groupBy("order_id", *of_order).agg(F.count("*").alias("copies"))
+        lines = self.lines.select(
+            "order_id",
+            *of_line,
+            F.lit(1).alias("sale_count"),
+            "quantity",
+            "unit_price",
+            line_amount().alias("revenue"),
+        )
+        if not of_line:
+            lines = lines.groupBy("order_id").agg(*(F.sum(name).alias(name) for name in MEASURES))
+        multiplied = {
+            "sale_count": F.expr("sale_count * copies"),
+            "quantity": F.expr("quantity * copies"),
+            "unit_price": F.expr(f"CAST(unit_price * copies AS {MONEY})"),
+            "revenue": F.expr(f"CAST(revenue * copies AS {MONEY})"),
+        }
+        return self._paired(lines, orders).withColumns(multiplied).drop("copies")
+
+    def _paired(self, lines: DataFrame, orders: DataFrame, *also_equal: str) -> DataFrame:
+        on = ["order_id", *also_equal]
+        return salted_join(lines, orders, on, "inner", self.large_orders, self.repeated_orders)

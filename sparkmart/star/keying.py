@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.dates import date_key
 from sparkmart.operators.intervals import PeriodIndex
+from sparkmart.operators.skew import find_hot_links
 from sparkmart.session import concurrently
+from sparkmart.sources.sales import Sales
 from sparkmart.star.fact import FACT_COLUMNS, PATH_DATE
 from sparkmart.star.warehouse import KEYED_DIMENSIONS, Warehouse
 
@@ -18,12 +20,7 @@ _MEASURES = {"quantity": "sales_order_quantity", "unit_price": "sales_order_unit
 
 
 class FactKeys:
-    """Looks up surrogate keys in the written dimensions.
-
-    An unknown id gives a null key and never drops a row. The dimensions grow with the business, so
-    none is broadcast by force: Spark does that while one is under its size threshold, and beyond
-    it splits the partitions of hot customers and items.
-    """
+    """Looks up keys in the written dimensions. An unknown id gives a null key and drops no row."""
 
     def __init__(self, warehouse: Warehouse, supplier_periods: PeriodIndex | None = None):
         self._warehouse = warehouse
@@ -54,21 +51,19 @@ class FactKeys:
         )
         return cls(warehouse, periods)
 
-    def pair(
-        self,
-        lines: DataFrame,
-        orders: DataFrame,
-        on: Sequence[str] = ("order_id",),
-        keep: Sequence[str] = (),
+    def fact_rows(
+        self, sales: Sales, also_equal: Sequence[str] = (), keep: Sequence[str] = ()
     ) -> DataFrame:
-        """The fact columns, and those in `keep`, for each line and order that are equal in `on`."""
-        # Customers are looked up before pairing, while there is one row per order and not per line.
-        keyed_orders = orders.join(self._warehouse.customers.first_keys(), "customer_id", "left")
-        sales = lines.join(keyed_orders, list(on)).join(self._items(), "stock_item_id", "left")
+        """The fact columns, and those in `keep`, for each of the sales."""
+        warehouse = self._warehouse
+        keyed = sales.with_customers(warehouse.customers.first_keys()).with_items(self._items())
+        rows = keyed.pairs(*also_equal)
         if self._supplier_periods is not None:
-            sales = self._supplier_periods.join(sales, F.col("order_date"))
+            suppliers = item_suppliers(warehouse)
+            hot = find_hot_links(sales.lines, suppliers, "stock_item_id", "supplier_id")
+            rows = self._supplier_periods.join(rows, F.col("order_date"), hot)
         return (
-            sales.withColumn("order_date_key", date_key("order_date"))
+            rows.withColumn("order_date_key", date_key("order_date"))
             .withColumnsRenamed(_MEASURES)
             .select(*FACT_COLUMNS, *keep)
         )
@@ -77,7 +72,7 @@ class FactKeys:
         self, lines: DataFrame, orders: DataFrame, day: str = "folder_date"
     ) -> DataFrame:
         """Dated fact rows as daily loads make them: a line meets only its own day's orders."""
-        rows = self.pair(lines, orders, on=["order_id", day], keep=[day])
+        rows = self.fact_rows(Sales.between(lines, orders), also_equal=[day], keep=[day])
         return rows.withColumnRenamed(day, PATH_DATE)
 
     def days(self, days: Sequence[date]) -> DataFrame:
@@ -92,10 +87,8 @@ class FactKeys:
         """The fact rows of all folders up to a day, in which a line meets orders of any folder."""
         extracts = self._warehouse.extracts
         delivered = F.col("folder_date") <= F.lit(through)
-        return self.pair(
-            extracts.read("sales_order_lines").where(delivered),
-            extracts.read("sales_orders").where(delivered),
-        )
+        lines, orders = extracts.read("sales_order_lines"), extracts.read("sales_orders")
+        return self.fact_rows(Sales.between(lines.where(delivered), orders.where(delivered)))
 
     def _items(self) -> DataFrame:
         """Each item with all that is known of its supplier, so that sales need a single join."""

@@ -47,7 +47,7 @@ def stream_landed_line_totals(
     """
     warehouse = Warehouse(spark, source_dir, lake_root)
     totals = warehouse.table("summaries/landed_line_totals", LANDED_TOTALS_SCHEMA)
-    quarantine = warehouse.table("quarantine/streamed_order_lines", REJECTED_SCHEMA, "batch")
+    quarantine = rejected_lines(warehouse)
 
     def count_files(lines: DataFrame, batch_id: int) -> None:
         files = (
@@ -83,7 +83,7 @@ def stream_daily_line_totals(
     """
     warehouse = Warehouse(spark, source_dir, lake_root)
     totals = warehouse.table("summaries/daily_line_totals", EDIT_TOTALS_SCHEMA)
-    late_lines = warehouse.table("quarantine/late_order_lines", LATE_LINES_SCHEMA, "batch")
+    quarantine = late_lines(warehouse)
     edit_date = F.col("last_edited_when").cast("date")
     late = F.coalesce(F.datediff("folder_date", edit_date) > LATE_AFTER_DAYS, F.lit(False))
 
@@ -97,7 +97,7 @@ def stream_daily_line_totals(
         )
         lines.persist()
         try:
-            store_batch(late_lines, lines.where(late), batch_id)
+            store_batch(quarantine, lines.where(late), batch_id)
             _add_to_totals(totals, increase, batch_id)
         finally:
             lines.unpersist()
@@ -108,6 +108,16 @@ def stream_daily_line_totals(
     return totals.read()
 
 
+def rejected_lines(warehouse: Warehouse) -> Table:
+    """The landed lines that the stream could not read, by batch."""
+    return warehouse.table("quarantine/streamed_order_lines", REJECTED_SCHEMA, "batch")
+
+
+def late_lines(warehouse: Warehouse) -> Table:
+    """The rows that were delivered too long after their edit, by batch."""
+    return warehouse.table("quarantine/late_order_lines", LATE_LINES_SCHEMA, "batch")
+
+
 def _first_copies(lines: DataFrame) -> DataFrame:
     """Each distinct row of the stream once, in the batch that first brings it.
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.operators.grouping import union_all
+from sparkmart.operators.skew import find_hot_values, salted_join
 from sparkmart.session import concurrently
-from sparkmart.sources.lake import Table
 from sparkmart.star.warehouse import Warehouse
 from sparkmart.streaming.batches import drain, store_batch
 
@@ -41,10 +41,7 @@ def stream_order_line_match(
     arrive, pass `feeds_ended=False`; otherwise the lines still waiting are emitted too.
     """
     warehouse = Warehouse(spark, source_dir, lake_root)
-    matcher = _Matcher(
-        matches=warehouse.table("matching/order_line_matches", MATCHES_SCHEMA, "batch"),
-        held=warehouse.table("matching/held_rows", HELD_SCHEMA),
-    )
+    matcher = Matcher(warehouse)
     lines = warehouse.extracts.stream("sales_order_lines")
     orders = warehouse.extracts.stream("sales_orders")
     arrivals = union_all(
@@ -61,10 +58,12 @@ def stream_order_line_match(
     return matcher.matches.read().drop("batch")
 
 
-class _Matcher:
-    def __init__(self, matches: Table, held: Table):
-        self.matches = matches
-        self.held = held
+class Matcher:
+    """The rows emitted so far, and the rows held because they may still match."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.matches = warehouse.table("matching/order_line_matches", MATCHES_SCHEMA, "batch")
+        self.held = warehouse.table("matching/held_rows", HELD_SCHEMA)
 
     def match_batch(self, arrivals: DataFrame, batch_id: int) -> None:
         """Emit the new pairs and the lines whose wait is over; hold what may still match."""
@@ -75,9 +74,9 @@ class _Matcher:
         orders_from = _a_window_before(min(waiting_from, newest_line))
 
         rows = union_all([self.held.read(), arrivals.withColumn("is_new", F.lit(True))])
-        is_waiting = F.col("line_folder_date") >= waiting_from
+        is_waiting = F.expr(f"line_folder_date >= DATE'{waiting_from}'")
         news = _outcomes(rows).where(F.when(F.col("matched"), F.col("is_new")).otherwise(~is_waiting))
-        still_held = rows.where(is_waiting | (F.col("order_folder_date") >= orders_from))
+        still_held = rows.where(is_waiting | F.expr(f"order_folder_date >= DATE'{orders_from}'"))
         _, staged = concurrently(
             rows.sparkSession,
             lambda: store_batch(self.matches, news.drop("is_new"), batch_id),
@@ -115,13 +114,13 @@ def _outcomes(rows: DataFrame) -> DataFrame:
         *LINE_COLUMNS, "is_new AS new_line"
     )
     orders = rows.where("order_folder_date IS NOT NULL").selectExpr(
-        "order_id AS matched_id", *ORDER_COLUMNS, "is_new AS new_order"
+        "order_id", *ORDER_COLUMNS, "is_new AS new_order"
     )
-    days_apart = F.abs(F.datediff("line_folder_date", "order_folder_date"))
-    matching = [F.col("order_id") == F.col("matched_id"), days_apart <= MATCH_WINDOW.days]
-    return lines.join(orders, matching, "left").selectExpr(
+    (large_orders,) = find_hot_values(lines.select("order_id"))
+    in_window = F.abs(F.datediff("line_folder_date", "order_folder_date")) <= MATCH_WINDOW.days
+    return salted_join(lines, orders, ["order_id"], "left", large_orders, also=in_window).selectExpr(
         *LINE_COLUMNS,
-        "matched_id IS NOT NULL AS matched",
+        "order_folder_date IS NOT NULL AS matched",
         *ORDER_COLUMNS,
         "new_line OR new_order AS is_new",
     )
