@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sparkmart.functions.fields import field_text, split_fields
 from sparkmart.functions.values import DATE
 from sparkmart.landing.feeds import Feed, Field
+from sparkmart.operators.broadcasting import broadcast_if_small
 
 # Why a line is rejected, in the order in which the reasons are checked.
 BAD_FOLDER_DATE = "bad_folder_date"
@@ -35,7 +36,7 @@ def split_data_lines(lines: DataFrame, *of_header: Column) -> DataFrame:
     layouts = headers(lines).select("file_path", F.array_size("names").alias("width"), *of_header)
     return (
         lines.where("line_number > 1")
-        .join(layouts, "file_path", "left")
+        .join(broadcast_if_small(layouts), "file_path", "left")
         .withColumn("fields", split_fields(F.col("line_text")))
         .withColumn("well_formed", F.expr("coalesce(array_size(fields) = width, false)"))
     )

@@ -1,23 +1,15 @@
 """Merging rows into a partitioned table, rewriting only the partitions that lose a row."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from sparkmart.operators.broadcasting import broadcast_if_small
 from sparkmart.session import materialize
 from sparkmart.sources.lake import Table
 
-# Two million 64-bit keys make a hash table of well under 100 MB.
-MAX_BROADCAST_KEYS = 2_000_000
 
-
-def key_set(rows: DataFrame, key: str, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """The distinct values of an integer key, for picking their rows out of a much larger table.
-
-    The set is stored and counted. If it is small it is broadcast, so that the large table is only
-    scanned; Spark's own estimate would go by the size of the whole source and shuffle both.
-    """
-    keys = materialize(rows.select(key).distinct())
-    return F.broadcast(keys) if keys.count() <= max_broadcast else keys
+def key_set(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct values of a key, stored for picking their rows out of much larger tables."""
+    return broadcast_if_small(materialize(rows.select(key).distinct()))
 
 
 def partitions_of(rows: DataFrame, table: Table) -> list[str]:

@@ -8,7 +8,7 @@ misjudges costs time but never changes the result.
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.operators.grouping import union_all
@@ -16,8 +16,7 @@ from sparkmart.operators.grouping import union_all
 HotValues = Collection[int | None]
 
 SAMPLE_FRACTION = 0.02
-# The sketch of a sample tracks this many values and reports the most frequent few.
-TRACKED_VALUES = 4096
+# Only this many values are salted. Any further ones are left to adaptive execution.
 MAX_HOT_VALUES = 128
 # Below this many rows a value is not worth splitting, whatever its share.
 MIN_HOT_ROWS = 2000
@@ -79,17 +78,26 @@ def _sample(rows: DataFrame) -> DataFrame:
 
 
 def _hot_in_samples(samples: Sequence[DataFrame]) -> list[HotValues]:
-    sketches = union_all(
-        sample.toDF("value").selectExpr(
-            f"{index} AS sample",
-            "count(*) AS size",
-            f"approx_top_k(bigint(value), {MAX_HOT_VALUES}, {TRACKED_VALUES}) AS top",
-        )
+    values = union_all(
+        sample.selectExpr(f"{index} AS sample", f"bigint({sample.columns[0]}) AS value")
         for index, sample in enumerate(samples)
     )
-    enough = f"greatest(size / {_partitions(samples[0])}, {MIN_HOT_ROWS * SAMPLE_FRACTION})"
-    hot = dict(sketches.selectExpr("sample", f"filter(top, t -> t.count > {enough}).item").collect())
-    return [frozenset(hot[index]) for index in range(len(samples))]
+    commonest_first = Window.partitionBy("sample").orderBy(F.desc("rows"))
+    commonest = (
+        values.groupingSets([["sample", "value"], ["sample"]], "sample", "value")
+        .agg(F.expr("count(*) AS rows"), F.expr("grouping(value) = 1 AS is_total"))
+        .where(f"rows > {MIN_HOT_ROWS * SAMPLE_FRACTION}")
+        .withColumn("rank", F.row_number().over(commonest_first))
+        .where(f"rank <= {MAX_HOT_VALUES + 1}")
+        .collect()
+    )
+    partitions = _partitions(values)
+    fair_share = {row.sample: row.rows / partitions for row in commonest if row.is_total}
+    hot = [set() for _ in samples]
+    for row in commonest:
+        if not row.is_total and row.rows > fair_share[row.sample]:
+            hot[row.sample].add(row.value)
+    return hot
 
 
 def _salted(rows: DataFrame, key: str, salts: int, spread: HotValues, copied: HotValues) -> DataFrame:

@@ -4,7 +4,7 @@ Each job first loads whichever dimension the lake does not hold yet.
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from itertools import batched
 
@@ -17,6 +17,7 @@ from sparkmart.landing import feeds
 from sparkmart.landing.intake import take_in
 from sparkmart.session import concurrently
 from sparkmart.sources.extracts import folder_dates
+from sparkmart.sources.sales import Sales
 from sparkmart.star.fact import PATH_DATE
 from sparkmart.star.keying import FactKeys
 from sparkmart.star.warehouse import Warehouse, publish_view
@@ -30,6 +31,9 @@ DAYS_PER_STEP = 92
 # A month with at least this many days to load is loaded whole, straight into its monthly folder.
 DAYS_FOR_A_MONTHLY_LOAD = 16
 
+# Gets the dimensions ready for a load, and says how its rows are to be keyed.
+Keying = Callable[[Warehouse], FactKeys]
+
 
 def fact_sales_initial_load(
     spark: SparkSession, source_dir: str, lake_root: str | None = None
@@ -51,12 +55,7 @@ def fact_sales_full_reload_asof(
     The earlier fact stays readable until the new one is complete.
     """
     warehouse = Warehouse(spark, source_dir, lake_root)
-    keys, through = concurrently(
-        spark,
-        lambda: FactKeys.valid_on_order_date(warehouse),
-        warehouse.extracts.latest_sales_folder,
-    )
-    warehouse.fact.replace_all(keys.history(through), through)
+    warehouse.fact.replace_all(*_history(warehouse, FactKeys.valid_on_order_date))
     return warehouse.fact.read()
 
 
@@ -72,7 +71,7 @@ def fact_sales_day_load(
     order lies only in another folder is left to `fact_late_line_repair`.
     """
     warehouse = Warehouse(spark, source_dir, lake_root)
-    return load_day(warehouse, FactKeys.first_versions(warehouse), process_date)
+    return load_day(warehouse, FactKeys.first_versions, process_date)
 
 
 def fact_sales_day_load_asof(
@@ -86,7 +85,7 @@ def fact_sales_day_load_asof(
     A sale that no version covers gets a null key; one that several cover gets a row for each.
     """
     warehouse = Warehouse(spark, source_dir, lake_root)
-    return load_day(warehouse, FactKeys.valid_on_order_date(warehouse), process_date)
+    return load_day(warehouse, FactKeys.valid_on_order_date, process_date)
 
 
 def fact_sales_all_loads(
@@ -125,7 +124,7 @@ def fact_sales_backfill(
     if missing := warehouse.fact.not_loaded(days):
         keys = FactKeys.valid_on_order_date(warehouse)
         for step in batched(missing, DAYS_PER_STEP):
-            warehouse.fact.replace_days(keys.days(step), step)
+            _replace_days(warehouse, keys, step)
     return _daily_figures(warehouse, days)
 
 
@@ -148,24 +147,24 @@ def landed_fact_load(
         lambda: take_in(warehouse, feeds.ORDERS, folder_date),
     )
     days = sorted({*lines.days, *orders.days})
-    rows = keys.pair_within_day(lines.accepted, orders.accepted, day="file_path_date")
+    rows = keys.daily_rows(Sales.between(lines.accepted, orders.accepted), day="file_path_date")
     warehouse.fact.replace_days(rows, days)
     return warehouse.fact.read_dated(days)
 
 
 def load_initial(warehouse: Warehouse, through: date | None = None) -> None:
     """Start the fact from all folders, or from those up to `through`."""
-    keys, last_day = concurrently(
-        warehouse.spark,
-        lambda: FactKeys.first_versions(warehouse),
-        lambda: through or warehouse.extracts.latest_sales_folder(),
-    )
-    warehouse.fact.write_initial(keys.history(last_day), last_day)
+    warehouse.fact.write_initial(*_history(warehouse, FactKeys.first_versions, through))
 
 
-def load_day(warehouse: Warehouse, keys: FactKeys, day: date) -> DataFrame:
+def load_day(warehouse: Warehouse, keying: Keying, day: date) -> DataFrame:
     """Replace one day's fact folder and return its rows as read back."""
-    warehouse.fact.replace_days(keys.days([day]), [day])
+    keys, sales = concurrently(
+        warehouse.spark,
+        lambda: keying(warehouse),
+        lambda: Sales.delivered_on(warehouse.extracts, [day]),
+    )
+    warehouse.fact.replace_days(keys.daily_rows(sales), [day])
     return warehouse.fact.read([day.isoformat()])
 
 
@@ -176,7 +175,7 @@ def load_delivered_days(warehouse: Warehouse, since: date) -> None:
         warehouse.spark, lambda: FactKeys.first_versions(warehouse), lambda: folder_dates(lines)
     )
     if days := warehouse.fact.not_loaded(delivered):
-        warehouse.fact.replace_days(keys.days(days), days)
+        _replace_days(warehouse, keys, days)
 
 
 def reload_days(warehouse: Warehouse, keys: FactKeys, days: Sequence[date]) -> None:
@@ -186,11 +185,30 @@ def reload_days(warehouse: Warehouse, keys: FactKeys, days: Sequence[date]) -> N
     days_per_month = Counter(day.replace(day=1) for day in days)
     months = [month for month, count in days_per_month.items() if count >= DAYS_FOR_A_MONTHLY_LOAD]
     if months:
-        whole = fact.loaded(day for month in months for day in days_of_month(month))
-        whole = sorted({*whole, *(day for day in days if day.replace(day=1) in months)})
-        fact.replace_months(fact.stage_months(keys.days(whole)), whole)
+        earlier = fact.loaded(day for month in months for day in days_of_month(month))
+        whole = sorted({*earlier, *(day for day in days if day.replace(day=1) in months)})
+        rows = keys.daily_rows(Sales.delivered_on(warehouse.extracts, whole))
+        fact.replace_months(fact.stage_months(rows), whole)
     if single := [day for day in days if day.replace(day=1) not in months]:
-        fact.replace_days(keys.days(single), single)
+        _replace_days(warehouse, keys, single)
+
+
+def _replace_days(warehouse: Warehouse, keys: FactKeys, days: Sequence[date]) -> None:
+    sales = Sales.delivered_on(warehouse.extracts, days)
+    warehouse.fact.replace_days(keys.daily_rows(sales), days)
+
+
+def _history(
+    warehouse: Warehouse, keying: Keying, through: date | None = None
+) -> tuple[DataFrame, date | None]:
+    """The fact rows of all folders up to a day, by default the newest one, and that day."""
+
+    def delivered() -> tuple[Sales, date | None]:
+        last_day = through or warehouse.extracts.latest_sales_folder()
+        return Sales.delivered_through(warehouse.extracts, last_day), last_day
+
+    keys, (sales, last_day) = concurrently(warehouse.spark, lambda: keying(warehouse), delivered)
+    return keys.fact_rows(sales), last_day
 
 
 def _daily_figures(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:

@@ -58,10 +58,9 @@ def merge_folders(warehouse: Warehouse, keys: FactKeys, fact: Table, through: da
     merged = date.fromisoformat(fact.notes["through"]) if fact.published else None
     if merged is not None and through <= merged:
         return
-    delivered = F.col("folder_date") <= through
-    lines = warehouse.extracts.read("sales_order_lines").where(delivered)
+    lines = warehouse.extracts.delivered_through("sales_order_lines", through)
     # The comments come last among an order's columns, so they decide nothing that the fact shows.
-    orders = warehouse.extracts.read("sales_orders").where(delivered).drop("order_comments")
+    orders = warehouse.extracts.delivered_through("sales_orders", through).drop("order_comments")
 
     if merged is None:
         fact.replace(_latest_sales(keys, lines, orders), through=through.isoformat())

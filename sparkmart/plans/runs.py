@@ -1,6 +1,7 @@
 """The two entry points that a scheduler calls: the first build and the daily run."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,9 +58,9 @@ def warehouse_daily_run(
     day's rows and quantity per supplier version.
     """
     warehouse = Warehouse(spark, source_dir, lake_root)
-    keys = FactKeys.valid_on_order_date(warehouse, known_on=process_date)
+    after_supplier_changes = partial(FactKeys.valid_on_order_date, known_on=process_date)
     sales = (
-        load_day(warehouse, keys, process_date)
+        load_day(warehouse, after_supplier_changes, process_date)
         .groupBy("supplier_key")
         .agg(
             F.count("*").alias("fact_rows"),

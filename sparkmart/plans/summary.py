@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparkmart.functions.dates import month_folder
 from sparkmart.functions.measures import money_sum
 from sparkmart.operators.grouping import union_all
-from sparkmart.operators.merge import partitions_of
+from sparkmart.operators.merge import key_set, partitions_of
 from sparkmart.plans.fact_loads import FIRST_DAILY_LOAD
 from sparkmart.session import materialize
 from sparkmart.sources.extracts import Extracts
@@ -47,7 +47,8 @@ def summary_table(warehouse: Warehouse) -> Table:
 
 def build(summary: Table, extracts: Extracts, through: date) -> None:
     """Write the summary of all folders up to `through`."""
-    summary.replace(_totals(_sales(*_delivered(extracts, through))), through=through.isoformat())
+    sales = Sales.delivered_through(extracts, through)
+    summary.replace(_totals(_measured(sales)), through=through.isoformat())
 
 
 def refresh(summary: Table, extracts: Extracts, through: date) -> None:
@@ -55,31 +56,22 @@ def refresh(summary: Table, extracts: Extracts, through: date) -> None:
     summarised = date.fromisoformat(summary.notes["through"])
     if through <= summarised:
         return
-    lines, orders = _delivered(extracts, through)
-    is_new = F.col("folder_date") > summarised
-    of_new_lines = _sales(lines.where(is_new), orders)
-    of_new_orders = _sales(lines.where(~is_new), orders.where(is_new))
-    increase = materialize(_totals(union_all([of_new_lines, of_new_orders])))
+    sales = Sales.delivered_through(extracts, through)
+    new_rows = union_all([sales.lines, sales.orders]).where(F.col("folder_date") > summarised)
+    touched = sales.of_orders(key_set(new_rows, "order_id"))
+    new_sales = _measured(touched).where(F.col("last_folder_date") > summarised)
+    increase = materialize(_totals(new_sales))
     months = partitions_of(increase, summary)
     refreshed = _totals(union_all([summary.read(months), increase]))
     summary.publish(summary.stage(refreshed), replacing=months, through=through.isoformat())
 
 
-def _delivered(extracts: Extracts, through: date) -> tuple[DataFrame, DataFrame]:
-    in_time = F.col("folder_date") <= through
-    return (
-        extracts.read("sales_order_lines").where(in_time),
-        extracts.read("sales_orders").where(in_time),
-    )
-
-
-def _sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
+def _measured(sales: Sales) -> DataFrame:
     of_order = [
         F.trunc("order_date", "month").alias("sales_month"),
         F.col("folder_date").alias("order_folder_date"),
     ]
-    sales = Sales.between(lines, orders).weighted(of_order, ["stock_item_id", "folder_date"])
-    return sales.selectExpr(
+    return sales.weighted(of_order, ["stock_item_id", "folder_date"]).selectExpr(
         "sales_month",
         "stock_item_id",
         "sale_count",

@@ -1,7 +1,5 @@
 """Audits of the deliveries: broken links, repeated ids, dropped lines and missing days."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,26 +7,23 @@ from sparkmart.functions.measures import sum_or_zero
 from sparkmart.operators.grouping import union_all
 from sparkmart.sources.extracts import Extracts
 
-# The links that the star load follows: table -> foreign key -> the extract or list it points to.
-LINKS = {
-    "sales_order_lines": {"order_id": "sales_orders", "stock_item_id": "stock_items"},
-    "sales_orders": {"customer_id": "sales_customers"},
-    "stock_items": {
-        "supplier_id": "purchasing_suppliers",
-        "color_id": "color",
-        "outer_package_id": "package_type",
-    },
-    "sales_customers": {
-        "delivery_city_id": "cities",
-        "customer_category_id": "customer_category",
-        "buying_group_id": "buying_group",
-        "delivery_method_id": "delivery_method",
-    },
-    "cities": {"state_province_id": "state_provinces"},
-    "state_provinces": {"country_id": "countries"},
-    "purchasing_suppliers": {"supplier_category_id": "supplier_category"},
-    "supplier_changes": {"supplier_category_id": "supplier_category"},
-}
+# The links that the star load follows: a table, its foreign key, and the extract or list meant.
+LINKS = (
+    ("sales_order_lines", "order_id", "sales_orders"),
+    ("sales_order_lines", "stock_item_id", "stock_items"),
+    ("sales_orders", "customer_id", "sales_customers"),
+    ("stock_items", "supplier_id", "purchasing_suppliers"),
+    ("stock_items", "color_id", "color"),
+    ("stock_items", "outer_package_id", "package_type"),
+    ("sales_customers", "delivery_city_id", "cities"),
+    ("sales_customers", "customer_category_id", "customer_category"),
+    ("sales_customers", "buying_group_id", "buying_group"),
+    ("sales_customers", "delivery_method_id", "delivery_method"),
+    ("cities", "state_province_id", "state_provinces"),
+    ("state_provinces", "country_id", "countries"),
+    ("purchasing_suppliers", "supplier_category_id", "supplier_category"),
+    ("supplier_changes", "supplier_category_id", "supplier_category"),
+)
 
 DAILY_EXTRACTS = {"sales_orders": "order_id", "sales_order_lines": "order_line_id"}
 
@@ -43,17 +38,27 @@ def dangling_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     for a hot key to unbalance and repeats in the target multiply nothing.
     """
     extracts = Extracts(spark, source_dir)
-    mentions = union_all(_key_mentions(extracts, table, links) for table, links in LINKS.items())
-    keys = mentions.groupBy("table_name", "column_name", "key").agg(
-        F.sum("uses").alias("uses"), F.bool_or("known").alias("known")
-    )
+    mentions = []
+    for link, (table, column, target) in enumerate(LINKS):
+        keys, ids = extracts.read(table), extracts.read(target)
+        mentions.append(keys.selectExpr(f"{link} AS link", f"{column} AS key", "1 AS use"))
+        mentions.append(ids.selectExpr(f"{link} AS link", f"{ids.columns[0]} AS key", "0 AS use"))
     dangling = F.expr("key IS NOT NULL AND NOT known")
-    return keys.groupBy("table_name", "column_name").agg(
-        F.sum("uses").alias("row_count"),
-        sum_or_zero(F.when(F.isnull("key"), F.col("uses"))).alias("null_rows"),
-        sum_or_zero(F.when(dangling, F.col("uses"))).alias("dangling_rows"),
-        F.count_if(dangling).alias("dangling_keys"),
+    counts = (
+        union_all(mentions)
+        .groupBy("link", "key")
+        .agg(F.sum("use").alias("uses"), (F.min("use") == 0).alias("known"))
+        .groupBy("link")
+        .agg(
+            F.sum("uses").alias("row_count"),
+            F.sum(F.when(F.isnull("key"), F.col("uses"))).alias("null_rows"),
+            F.sum(F.when(dangling, F.col("uses"))).alias("dangling_rows"),
+            F.count_if(dangling).alias("dangling_keys"),
+        )
     )
+    listed = ", ".join(f"({link}, '{each[0]}', '{each[1]}')" for link, each in enumerate(LINKS))
+    names = spark.sql(f"VALUES {listed} AS links (link, table_name, column_name)")
+    return names.join(counts, "link", "left").drop("link").fillna(0)
 
 
 def repeated_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,21 +144,6 @@ def missing_folder_days(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _key_mentions(extracts: Extracts, table: str, links: Mapping[str, str]) -> DataFrame:
-    """Every use of one of a table's foreign keys, and every id that their targets know."""
-    uses = extracts.read(table).unpivot([], list(links), "column_name", "key")
-    mentions = [uses.selectExpr("*", "1 AS uses", "false AS known")]
-    for column, target in links.items():
-        ids = extracts.read(target)
-        mentions.append(
-            ids.selectExpr(f"'{column}' AS column_name", f"{ids.columns[0]} AS key", "true AS known")
-        )
-    # A row that counts nothing keeps a link in the report even if both of its tables are empty.
-    every_link = F.explode(F.lit(list(links))).alias("column_name")
-    mentions.append(extracts.spark.sql("SELECT 0 AS uses").select("uses", every_link))
-    return union_all(mentions).withColumn("table_name", F.lit(table))
-
-
 def _repeated_ids(table: str, rows: DataFrame, key: str) -> DataFrame:
     content = [column for column in rows.columns if column not in DELIVERY_COLUMNS]
     versions = rows.groupBy(*content).agg(

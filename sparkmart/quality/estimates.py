@@ -16,6 +16,8 @@ from sparkmart.star.warehouse import Warehouse
 
 # HyperLogLog sketches with 2^14 registers: 8 KB each, and a standard error of 0.8%.
 SKETCH_BITS = 14
+# The tasks' sketches are first merged into this many, so that no one task has to take them all.
+SKETCH_PARTS = 64
 
 HISTOGRAM_BUCKETS = 100
 
@@ -38,7 +40,13 @@ def approx_column_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the rows and nulls of each order and line column, and estimate its distinct values."""
     extracts = Extracts(spark, source_dir)
     tables = ("sales_order_lines", "sales_orders")
-    return union_all(_sketched_statistics(table, extracts.read(table)) for table in tables)
+    sketches = union_all(_column_sketches(table, extracts.read(table)) for table in tables)
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return sketches.groupBy("table_name", "column_name").agg(
+        F.sum("rows").alias("row_count"),
+        (F.sum("rows") - F.sum("values")).alias("null_count"),
+        F.least(estimate, F.sum("values")).alias("approx_distinct"),
+    )
 
 
 def approx_order_date_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -147,20 +155,22 @@ def _restore_cents(estimates: DataFrame, amounts: DataFrame, groups: list[str])
     )
 
 
-def _sketched_statistics(table: str, rows: DataFrame) -> DataFrame:
+def _column_sketches(table: str, rows: DataFrame) -> DataFrame:
     def measures(column: str) -> dict[str, Column]:
         # The sketch takes only integers and text; a 64-bit hash stands in for a value of any type.
         value_hash = F.when(F.isnotnull(column), F.xxhash64(column))
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value_hash, SKETCH_BITS))
         return {
             "table_name": F.lit(table),
             "column_name": F.lit(column),
-            "row_count": F.count("*"),
-            "null_count": F.count_if(F.isnull(column)),
-            "approx_distinct": F.least(estimate, F.count(column)),
+            "rows": F.count("*"),
+            "values": F.count(column),
+            "sketch": F.hll_sketch_agg(value_hash, SKETCH_BITS),
         }
 
-    return measure_columns(rows, map(measures, rows.columns))
+    columns = [measures(column) for column in rows.columns]
+    parts = rows.withColumn("part", F.spark_partition_id() % SKETCH_PARTS).groupBy("part")
+    # An empty part keeps the columns of a table without rows in the report.
+    return measure_columns(parts, columns).union(measure_columns(rows.limit(0), columns))
 
 
 def _hot_values(extracts: Extracts, table: str, column: str) -> DataFrame:

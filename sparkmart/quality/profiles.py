@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField
 
@@ -42,7 +42,9 @@ DECLARED_TYPES = {
 }
 
 
-def measure_columns(rows: DataFrame, measures: Iterable[dict[str, Column]]) -> DataFrame:
+def measure_columns(
+    rows: DataFrame | GroupedData, measures: Iterable[dict[str, Column]]
+) -> DataFrame:
     """One result row per dict of named aggregates, all computed in a single pass over `rows`."""
     results = (F.struct(*(value.alias(name) for name, value in row.items())) for row in measures)
     return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))

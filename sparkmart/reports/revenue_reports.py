@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions.measures import MONEY, label, money_sum, ratio, sum_or_zero
+from sparkmart.operators.grouping import union_all
 from sparkmart.operators.ordering import rank_and_accumulate
 from sparkmart.sources.extracts import Extracts
 from sparkmart.sources.sales import Sales
@@ -25,19 +26,24 @@ def sales_geography_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     extracts = Extracts(spark, source_dir)
     places = customer_attributes(extracts, *GEOGRAPHY).select("customer_id", *map(label, GEOGRAPHY))
     sales = Sales.of(extracts).with_customers(places).weighted(["customer_id", *GEOGRAPHY])
-    level = (len(GEOGRAPHY) - F.bit_count(F.grouping_id())).alias("rollup_level")
+    # A customer lies in one place, so customers add up from level to level like the sums do.
+    sums = [F.sum("quantity").alias("quantity"), money_sum("revenue").alias("revenue")]
+    customers = sales.groupBy(*GEOGRAPHY, "customer_id").agg(*sums)
+    level = len(GEOGRAPHY) - F.bit_count(F.grouping_id())
+    orders_by_level = F.array(
+        *(F.expr(f"sum(IF(first_level <= {n}, orders, 0))") for n in range(len(GEOGRAPHY) + 1))
+    )
+    figures = {
+        "total_quantity": F.sum("quantity"),
+        "revenue": money_sum("revenue"),
+        "order_count": orders_by_level[level],
+        "customer_count": F.count("customer_id"),
+    }
     return (
-        sales.rollup(*GEOGRAPHY)
-        .agg(
-            level,
-            F.sum("quantity").alias("total_quantity"),
-            money_sum("revenue").alias("revenue"),
-            F.countDistinct("order_id").alias("order_count"),
-            F.countDistinct("customer_id").alias("customer_count"),
-        )
-        .select(
-            "rollup_level", *GEOGRAPHY, "total_quantity", "revenue", "order_count", "customer_count"
-        )
+        union_all([customers, _orders_by_first_level(sales)])
+        .rollup(*GEOGRAPHY)
+        .agg(level.alias("rollup_level"), *(value.alias(name) for name, value in figures.items()))
+        .select("rollup_level", *GEOGRAPHY, *figures)
     )
 
 
@@ -122,6 +128,26 @@ def stock_item_abc(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _orders_by_first_level(sales: DataFrame) -> DataFrame:
+    """Count the orders of each place by the rollup level from which on they count there.
+
+    An order counts at every level in the first of its places, and in a further one from the level
+    at which that parts from the one before. These counts add up, which spares shuffling every order
+    once per level for a distinct count.
+    """
+    by_place = Window.partitionBy("order_id").orderBy(*GEOGRAPHY)
+    first_level = F.when(F.row_number().over(by_place) == 1, 0)
+    for level, column in enumerate(GEOGRAPHY, start=1):
+        first_level = first_level.when(~F.lag(column).over(by_place).eqNullSafe(F.col(column)), level)
+    return (
+        sales.select("order_id", *GEOGRAPHY)
+        .distinct()
+        .withColumn("first_level", first_level)
+        .groupBy(*GEOGRAPHY, "first_level")
+        .agg(F.count("*").alias("orders"))
+    )
+
+
 def _dated_sales_with_territory(extracts: Extracts) -> Sales:
     customers = customer_attributes(extracts, "sales_territory")
     territories = customers.select("customer_id", label("sales_territory"))

@@ -39,6 +39,10 @@ class Extracts:
         """The rows of a daily extract in the folders of `days`. Other folders are not read."""
         return self.read(name).where(on_days("folder_date", days))
 
+    def delivered_through(self, name: str, day: date | None) -> DataFrame:
+        """The rows of a daily extract in the folders up to a day; none if there is no such day."""
+        return self.read(name).where(F.col("folder_date") <= F.lit(day))
+
     def latest_sales_folder(self) -> date | None:
         """The date of the newest folder of orders or order lines."""
         orders = self.read("sales_orders").select("folder_date")

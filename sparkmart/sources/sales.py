@@ -6,11 +6,13 @@ was sent three times makes three sales of each of its lines.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.measures import MONEY, line_amount
+from sparkmart.operators.broadcasting import fits_broadcast
 from sparkmart.operators.skew import HotValues, find_hot_values, salted_join
 from sparkmart.sources.extracts import Extracts
 
@@ -23,8 +25,8 @@ MEASURES = ("sale_count", "quantity", "unit_price", "revenue")
 class Sales:
     """Lines and orders that are about to be paired, and the keys that would unbalance their joins.
 
-    Items and customers grow with the business, so neither is broadcast by force. Spark does that
-    while they are under its size threshold, and beyond it the joins shuffle with hot keys salted.
+    Items and customers grow with the business. They are broadcast only while their size is known to
+    allow it, and beyond that the joins shuffle with hot keys salted.
     """
 
     lines: DataFrame
@@ -51,13 +53,35 @@ class Sales:
         orders = extracts.read("sales_orders").where(orders_where)
         return cls.between(extracts.read("sales_order_lines"), orders)
 
+    @classmethod
+    def delivered_on(cls, extracts: Extracts, days: Sequence[date]) -> "Sales":
+        """The sales within the folders of `days`. Other folders are not read."""
+        lines = extracts.delivered_on("sales_order_lines", days)
+        return cls.between(lines, extracts.delivered_on("sales_orders", days))
+
+    @classmethod
+    def delivered_through(cls, extracts: Extracts, day: date | None) -> "Sales":
+        """The sales within the folders up to a day."""
+        lines = extracts.delivered_through("sales_order_lines", day)
+        return cls.between(lines, extracts.delivered_through("sales_orders", day))
+
     def reduced_to(self, lines: DataFrame, orders: DataFrame) -> "Sales":
-        """Go on with deduplicated lines and orders, which would be costly to sample themselves."""
+        """Go on with a part of the lines and orders, without sampling them again."""
         return replace(self, lines=lines, orders=orders)
 
+    def of_orders(self, order_ids: DataFrame) -> "Sales":
+        """Keep only the lines and orders with one of the given ids."""
+        return self.reduced_to(
+            salted_join(self.lines, order_ids, ["order_id"], "semi", self.large_orders),
+            salted_join(self.orders, order_ids, ["order_id"], "semi", self.repeated_orders),
+        )
+
     def with_items(self, items: DataFrame, how: str = "left") -> "Sales":
         """Add the columns of a table with one row per stock_item_id to the lines."""
-        lines = salted_join(self.lines, items, ["stock_item_id"], how, self.hot_items)
+        if fits_broadcast(items):
+            lines = self.lines.join(F.broadcast(items), "stock_item_id", how)
+        else:
+            lines = salted_join(self.lines, items, ["stock_item_id"], how, self.hot_items)
         return replace(self, lines=lines)
 
     def with_customers(self, customers: DataFrame, how: str = "left") -> "Sales":

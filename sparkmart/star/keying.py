@@ -68,28 +68,11 @@ class FactKeys:
             .select(*FACT_COLUMNS, *keep)
         )
 
-    def pair_within_day(
-        self, lines: DataFrame, orders: DataFrame, day: str = "folder_date"
-    ) -> DataFrame:
+    def daily_rows(self, sales: Sales, day: str = "folder_date") -> DataFrame:
         """Dated fact rows as daily loads make them: a line meets only its own day's orders."""
-        rows = self.fact_rows(Sales.between(lines, orders), also_equal=[day], keep=[day])
+        rows = self.fact_rows(sales, also_equal=[day], keep=[day])
         return rows.withColumnRenamed(day, PATH_DATE)
 
-    def days(self, days: Sequence[date]) -> DataFrame:
-        """The dated fact rows of the daily loads of `days`, reading only those days' folders."""
-        extracts = self._warehouse.extracts
-        return self.pair_within_day(
-            extracts.delivered_on("sales_order_lines", days),
-            extracts.delivered_on("sales_orders", days),
-        )
-
-    def history(self, through: date | None) -> DataFrame:
-        """The fact rows of all folders up to a day, in which a line meets orders of any folder."""
-        extracts = self._warehouse.extracts
-        delivered = F.col("folder_date") <= F.lit(through)
-        lines, orders = extracts.read("sales_order_lines"), extracts.read("sales_orders")
-        return self.fact_rows(Sales.between(lines.where(delivered), orders.where(delivered)))
-
     def _items(self) -> DataFrame:
         """Each item with all that is known of its supplier, so that sales need a single join."""
         items = self._warehouse.stock_items.first_keys().join(

@@ -4,7 +4,6 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparkmart.session import concurrently
@@ -72,7 +71,7 @@ class Warehouse:
     def apply_supplier_changes(self, through: date = date.max) -> None:
         """Bring the supplier dimension up to a day: one batch per change folder not yet applied."""
         self.ensure_dimensions("dim_supplier")
-        delivered = self.extracts.read("supplier_changes").where(F.col("folder_date") <= through)
+        delivered = self.extracts.delivered_through("supplier_changes", through)
         self.suppliers.append_changes(
             members.changed_suppliers(self.extracts, delivered), members.SUPPLIER_CHANGE_ORDER
         )

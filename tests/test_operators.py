@@ -8,11 +8,11 @@ from itertools import accumulate, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from sparkmart.operators.broadcasting import broadcast_if_small
 from sparkmart.operators.grouping import latest_per_key, totals_to_join
 from sparkmart.operators.hierarchy import find_roots
 from sparkmart.operators.history import OPEN_END, periods_by_date, with_next
 from sparkmart.operators.intervals import PeriodIndex, count_covering, count_overlapping
-from sparkmart.operators.merge import key_set
 from sparkmart.operators.ordering import number_rows, rank_and_accumulate
 from sparkmart.operators.skew import find_hot_links, find_hot_values, salted_join
 from tests.support import bag, plan_of
@@ -179,7 +179,9 @@ def test_a_join_with_totals_can_be_split_by_adaptive_execution(spread_spark):
     assert "skew=true" in plan_of(joined)
 
 
-def test_a_key_set_is_broadcast_only_while_it_is_small(spread_spark):
-    rows = spread_spark.range(100)
-    assert "Broadcast" in plan_of(rows.join(key_set(rows, "id", max_broadcast=100), "id", "semi"))
-    assert "Broadcast" not in plan_of(rows.join(key_set(rows, "id", max_broadcast=99), "id", "semi"))
+def test_a_side_is_broadcast_only_while_its_measured_size_allows(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    for width, is_broadcast in ((10, True), (1000, False)):
+        side = spark.range(100).withColumn("text", F.lit("x" * width))
+        joined = spark.range(100).join(broadcast_if_small(side, max_bytes=50_000), "id")
+        assert ("Broadcast" in plan_of(joined)) == is_broadcast
