@@ -1,3 +1,3 @@
-"""A sales warehouse on a data lake: star-schema loads, history, audits and reports as Spark jobs."""
+"""A sales warehouse on a data lake: star loads, history, audits and reports as Spark jobs."""
 
 __version__ = "0.1.0"

@@ -19,6 +19,11 @@ def date_of_key(key: str) -> Column:
     return F.expr(f"make_date({key} div 10000, {key} div 100 % 100, {key} % 100)")
 
 
+def month_number(day: str) -> Column:
+    """A number for the month of a date that goes up by one from month to month, across years."""
+    return F.expr(f"year({day}) * 12 + month({day})")
+
+
 def month_folder(day: Column | str) -> Column:
     """The name of the monthly folder for a date: yyyy-MM, or `undated` for null."""
     return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit(UNDATED))

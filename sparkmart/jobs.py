@@ -21,7 +21,7 @@ from sparkmart.plans import (
     summary,
     views,
 )
-from sparkmart.quality import audits, estimates, history_audits, profiles
+from sparkmart.quality import audits, control_totals, estimates, history_audits, profiles
 from sparkmart.reports import (
     customer_reports,
     revenue_reports,
@@ -37,7 +37,7 @@ JOB_MODULES = (
     *(runs, dimension_loads, dimension_history, fact_loads, fact_repairs, fact_upsert),
     *(summary, views, exports, intake, inspection),
     *(source_reports, star_reports, supplier_reports, revenue_reports, customer_reports),
-    *(profiles, estimates, audits, history_audits),
+    *(profiles, estimates, audits, history_audits, control_totals),
     *(star_streams, line_totals, order_matching),
     *(baskets, demand, segments, recommendations),
 )

@@ -20,14 +20,14 @@ def landed_schema_inference(spark: SparkSession, source_dir: str) -> DataFrame:
     are, so that a few typing errors do not turn it into a string. Malformed lines are left out.
     """
     # Of a repeated header name only the first counts, so the later ones are blanked.
-    first_names = F.expr("transform(names, (n, i) -> IF(array_position(names, n) = i + 1, n, NULL))")
+    names = F.expr("transform(names, (n, i) -> IF(array_position(names, n) = i + 1, n, NULL))")
     cells = (
-        parsing.split_data_lines(_csv_lines(spark, source_dir), _feed(), first_names.alias("names"))
-        .select("feed", F.inline(F.when(F.col("well_formed"), F.arrays_zip("names", "fields"))))
-        .where("names IS NOT NULL")
-        .select("feed", F.col("names").alias("column_name"), field_text(F.col("fields")).alias("v"))
+        parsing.split_data_lines(_csv_lines(spark, source_dir), _feed(), names.alias("column_name"))
+        .select("feed", F.expr("inline(IF(well_formed, arrays_zip(column_name, fields), NULL))"))
+        .where("column_name IS NOT NULL")
+        .withColumn("value", field_text(F.col("fields")))
     )
-    value = F.col("v")
+    value = F.col("value")
     fits = {
         "bigint": F.count(BIGINT.parse(value)),
         "decimal": F.count_if(has_form(value, DECIMAL_FORM)),
@@ -39,12 +39,10 @@ def landed_schema_inference(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count_if(value.isNull()).alias("null_count"),
         *(count.alias(f"fit_{name}") for name, count in fits.items()),
     )
-    majority = {
-        name: F.expr(f"value_count > 0 AND fit_{name} * 100 >= value_count * {TYPE_MAJORITY_PERCENT}")
-        for name in fits
-    }
-    inferred = (F.when(holds, name) for name, holds in majority.items())
-    misfits = (F.when(holds, F.expr(f"value_count - fit_{name}")) for name, holds in majority.items())
+    enough = F.expr(f"greatest(value_count * {TYPE_MAJORITY_PERCENT}, 1)")
+    most_fit = {name: F.col(f"fit_{name}") * 100 >= enough for name in fits}
+    inferred = (F.when(most_fit[name], name) for name in fits)
+    misfits = (F.when(most_fit[name], F.expr(f"value_count - fit_{name}")) for name in fits)
     return counts.select(
         "feed",
         "column_name",
@@ -65,7 +63,8 @@ def landed_header_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     files = (
         parsing.headers(lines)
         .where("names IS NOT NULL")
-        .select("file_path", _feed(), "header", F.expr("array_distinct(array_compact(names)) AS own"))
+        .withColumn("own", F.array_distinct(F.array_compact("names")))
+        .select("file_path", _feed(), "header", "own")
     )
     votes = files.groupBy("feed", "header", "own").count()
     usual = totals_to_join(votes, ["feed"], F.expr("min_by(own, (-count, header)) AS usual"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions.measures import ratio
+from sparkmart.operators.broadcasting import broadcast_if_small
 from sparkmart.operators.grouping import totals_to_join, union_all
 from sparkmart.operators.ordering import number_rows
 from sparkmart.session import concurrently, materialize
@@ -99,14 +100,15 @@ class Recommender:
         within_order = [F.xxhash64("order_id", "stock_item_id"), "stock_item_id"]
         in_time = ["customer_id", "order_date", "order_id", *within_order]
         sequence = number_rows(bought, in_time, "place")
-        total, self.items, self._histories = concurrently(
+        total, ranked, self._histories = concurrently(
             extracts.spark,
             sequence.count,
             lambda: _rank_by_purchases(stock_item_attributes(extracts), sequence),
             lambda: _histories(sequence),
         )
-        self.items = self.items.withColumn("popularity", F.col("purchases") / max(total, 1))
-        self.rules = _rules(sequence, self.items)
+        popularity = F.col("purchases") / max(total, 1)
+        self.items = broadcast_if_small(ranked.withColumn("popularity", popularity))
+        self.rules = broadcast_if_small(materialize(_rules(sequence, self.items)))
 
     def recommend(self, top: int, use_rules: bool = True) -> DataFrame:
         """The `top` best-scoring items of the whole catalogue that each customer has not bought."""

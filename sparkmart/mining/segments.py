@@ -60,10 +60,12 @@ def _standardised_features(customers: DataFrame) -> Column:
         F.log1p("order_count"),
         F.log1p(F.expr("double(greatest(revenue, 0))")),
     ]
-    moments = customers.agg(*(F.struct(F.avg(f), F.stddev_pop(f)) for f in features)).first()
+    moments = customers.agg(
+        *(F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in features)
+    ).first()
     scaled = (
-        (feature - _steady(mean)) / _steady(spread) if spread else F.lit(0.0)
-        for feature, (mean, spread) in zip(features, moments, strict=True)
+        (feature - _steady(mean)) / _steady(spread) if varies else F.lit(0.0)
+        for feature, (mean, spread, varies) in zip(features, moments, strict=True)
     )
     return F.array(*scaled)
 
@@ -74,7 +76,7 @@ def _steady(moment: float) -> float:
 
 
 def _squared_distance_to(centre: list[float]) -> Column:
-    return F.expr(" + ".join(f"pow(point[{axis}] - ({at!r}D), 2)" for axis, at in enumerate(centre)))
+    return sum((F.col("point")[axis] - at) ** 2 for axis, at in enumerate(centre))
 
 
 def _find_centres(points: DataFrame) -> list[list[float]]:

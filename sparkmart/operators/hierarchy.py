@@ -46,5 +46,5 @@ def _jump(reached: DataFrame) -> DataFrame:
         .join(onward, "via")
         .selectExpr("node", "ancestor", "distance + further AS distance", "finished")
     )
-    # Without the rebalance, every pass would add the partitions of the join to those it started with.
+    # Without the rebalance, the number of partitions would grow with every pass.
     return reached.where("finished").unionByName(jumped).hint("rebalance")

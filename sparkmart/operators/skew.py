@@ -55,9 +55,8 @@ def salted_join(
         raise ValueError(f"A {how} join must not copy the rows of its left side")
     if hot_left or hot_right:
         hot_right = set(hot_right) - set(hot_left)
-        salts = _partitions(left)
-        left = _salted(left, on[0], salts, spread=hot_left, copied=hot_right)
-        right = _salted(right, on[0], salts, spread=hot_right, copied=hot_left)
+        left = _salted(left, on[0], spread=hot_left, copied=hot_right)
+        right = _salted(right, on[0], spread=hot_right, copied=hot_left)
         on = [*on, "_salt"]
     if also is None:
         return left.join(right, list(on), how).drop("_salt")
@@ -100,7 +99,8 @@ def _hot_in_samples(samples: Sequence[DataFrame]) -> list[HotValues]:
     return hot
 
 
-def _salted(rows: DataFrame, key: str, salts: int, spread: HotValues, copied: HotValues) -> DataFrame:
+def _salted(rows: DataFrame, key: str, spread: HotValues, copied: HotValues) -> DataFrame:
+    salts = _partitions(rows)
     salt = F.expr(f"IF({_is_among(key, spread)}, spark_partition_id() % {salts}, 0)")
     rows = rows.withColumn("_salt", salt)
     if not copied:

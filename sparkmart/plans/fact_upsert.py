@@ -18,7 +18,7 @@ from sparkmart.plans.fact_loads import FIRST_DAILY_LOAD
 from sparkmart.session import concurrently, materialize
 from sparkmart.sources.lake import Table
 from sparkmart.sources.sales import Sales
-from sparkmart.star.fact import FACT_COLUMNS
+from sparkmart.star.fact import FACT_COLUMNS, FACT_SCHEMA
 from sparkmart.star.keying import FactKeys
 from sparkmart.star.warehouse import Warehouse
 
@@ -49,8 +49,9 @@ def fact_sales_upsert(
 
 
 def current_fact(warehouse: Warehouse) -> Table:
-    columns = ", ".join(f"{name} {kind}" for name, kind in FACT_COLUMNS.items())
-    return warehouse.table("star/fact_sales_current", f"{columns}, order_month string", "order_month")
+    """The fact of latest states, with one folder per month of the order date."""
+    schema = f"{FACT_SCHEMA}, order_month string"
+    return warehouse.table("star/fact_sales_current", schema, partition_by="order_month")
 
 
 def merge_folders(warehouse: Warehouse, keys: FactKeys, fact: Table, through: date) -> None:

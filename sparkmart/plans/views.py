@@ -19,6 +19,8 @@ MASTER_DATA = {
     **dict.fromkeys(LOOKUP_LISTS, "lookup_name"),
 }
 
+DATED_EXTRACTS = ("sales_orders", "sales_order_lines", "supplier_changes")
+
 _DELIVERY_GEOGRAPHY = {
     "city_name": "city_name_delivery",
     "state_province_code": "state_province_code_delivery",
@@ -50,8 +52,26 @@ def source_views_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     return union_all(figures)
 
 
+def daily_views_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish a named view over each extract that comes in dated folders, and report their spans.
+
+    The views show the folder as `folder_date`, and a filter on it reads only that day's folder.
+    """
+    extracts = Extracts(spark, source_dir)
+    return union_all(
+        publish_view(source, extracts.read(source)).selectExpr(
+            f"'{source}' AS view_name",
+            "count(*) AS row_count",
+            "count(DISTINCT folder_date) AS folder_count",
+            "min(folder_date) AS first_folder_date",
+            "max(folder_date) AS last_folder_date",
+        )
+        for source in DATED_EXTRACTS
+    )
+
+
 def customers_wide(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the customers with delivery geography, contact, category, group and delivery method."""
+    """Publish the customers with geography, contact, category, group and delivery method."""
     customers = customer_attributes(
         Extracts(spark, source_dir),
         "customer_name",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkmart.functions.measures import sum_or_zero
+from sparkmart.functions.measures import ratio, sum_or_zero
 from sparkmart.operators.grouping import union_all
 from sparkmart.sources.extracts import Extracts
 
@@ -73,23 +73,9 @@ def fact_day_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Explain, for each day's delivered lines, what a daily load takes, drops and multiplies.
 
     A line is loaded if its order is in the same folder, late if that came earlier, early if it came
-    only later, and otherwise an orphan. Lines and orders are counted per order and day first, so
-    the calendar bounds the rows of one order.
+    only later, and otherwise an orphan.
     """
-    extracts = Extracts(spark, source_dir)
-    lines = extracts.read("sales_order_lines").select(
-        "order_id", "folder_date", "quantity", F.lit(True).alias("is_line")
-    )
-    orders = extracts.read("sales_orders").select("order_id", "folder_date")
-    per_day = (
-        union_all([lines, orders])
-        .groupBy("order_id", "folder_date")
-        .agg(
-            F.count("is_line").alias("lines"),
-            F.count_if(F.isnull("is_line")).alias("orders"),
-            F.sum("quantity").alias("quantity"),
-        )
-    )
+    per_day = _rows_per_order_and_day(Extracts(spark, source_dir))
     day, has_order = F.col("folder_date"), F.col("orders") > 0
     first_order = F.min(F.when(has_order, day)).over(Window.partitionBy("order_id"))
     fate = (
@@ -115,6 +101,29 @@ def fact_day_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def line_lateness_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count the lines by how many days after the first delivery of their order they came.
+
+    `share_by_then` is the share of lines that are in after that many days, which tells how long a
+    match has to wait and how far back a repair has to reach. Lines without any order are left out.
+    """
+    first_order = F.expr("min(IF(orders > 0, folder_date, NULL))").over(
+        Window.partitionBy("order_id")
+    )
+    by_delay = (
+        _rows_per_order_and_day(Extracts(spark, source_dir))
+        .withColumn("days_late", F.datediff("folder_date", first_order))
+        .where("lines > 0 AND days_late IS NOT NULL")
+        .groupBy("days_late")
+        .agg(F.sum("lines").alias("line_count"))
+    )
+    # There is one row per number of days, so the calendar bounds this window.
+    so_far = Window.orderBy("days_late")
+    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    lines = F.sum("line_count")
+    return by_delay.withColumn("share_by_then", ratio(lines.over(so_far), lines.over(overall)))
+
+
 def missing_folder_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the runs of days on which no order folder, or no order line folder, was delivered.
 
@@ -144,6 +153,23 @@ def missing_folder_days(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _rows_per_order_and_day(extracts: Extracts) -> DataFrame:
+    """Count `lines` and `orders` per order id and folder, so the calendar bounds one id's rows."""
+    lines = extracts.read("sales_order_lines").select(
+        "order_id", "folder_date", "quantity", F.lit(True).alias("is_line")
+    )
+    orders = extracts.read("sales_orders").select("order_id", "folder_date")
+    return (
+        union_all([lines, orders])
+        .groupBy("order_id", "folder_date")
+        .agg(
+            F.count("is_line").alias("lines"),
+            F.count_if(F.isnull("is_line")).alias("orders"),
+            F.sum("quantity").alias("quantity"),
+        )
+    )
+
+
 def _repeated_ids(table: str, rows: DataFrame, key: str) -> DataFrame:
     content = [column for column in rows.columns if column not in DELIVERY_COLUMNS]
     versions = rows.groupBy(*content).agg(

@@ -72,7 +72,9 @@ def approx_order_date_histogram(spark: SparkSession, source_dir: str) -> DataFra
         boundaries.withColumn("rows", F.col("through") - F.lag("through", 1, 0).over(by_date))
         .withColumn("bucket", F.explode(F.sequence("first_bucket", "last_bucket")))
         .selectExpr(
-            "bucket", "order_date AS upper_date", "IF(bucket = first_bucket, rows, 0) AS bucket_rows"
+            "bucket",
+            "order_date AS upper_date",
+            "IF(bucket = first_bucket, rows, 0) AS bucket_rows",
         )
     )
 

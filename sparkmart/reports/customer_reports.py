@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkmart.functions.dates import month_number
 from sparkmart.functions.measures import ratio
 from sparkmart.operators.grouping import totals_to_join, union_all
 from sparkmart.operators.hierarchy import find_roots
@@ -23,11 +24,12 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
         .dropna()
         .distinct()
     )
-    months_since = F.expr("(year(month) - year(cohort_month)) * 12 + month(month) - month(cohort_month)")
+    first_month = F.min("month").over(Window.partitionBy("customer_id"))
+    months_since = month_number("month") - month_number("cohort_month")
     # Every member of a cohort is active in its first month, so no later month has more.
     cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     return (
-        active_months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+        active_months.withColumn("cohort_month", first_month)
         .groupBy("cohort_month", months_since.alias("months_since"))
         .agg(F.count("*").alias("active_customers"))
         .withColumn("cohort_size", cohort_size)

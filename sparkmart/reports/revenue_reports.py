@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkmart.functions.dates import month_number
 from sparkmart.functions.measures import MONEY, label, money_sum, ratio, sum_or_zero
 from sparkmart.operators.grouping import union_all
 from sparkmart.operators.ordering import rank_and_accumulate
@@ -78,8 +79,8 @@ def monthly_sales_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     sales = _dated_sales_with_territory(extracts).weighted(
         of_order=["sales_territory", F.trunc("order_date", "month").alias("sales_month")],
     )
-    month_number = F.year("sales_month") * 12 + F.month("sales_month")
-    a_year_ago = Window.partitionBy("sales_territory").orderBy(month_number).rangeBetween(-12, -12)
+    by_month = Window.partitionBy("sales_territory").orderBy(month_number("sales_month"))
+    a_year_ago = by_month.rangeBetween(-12, -12)
     this_year = Window.partitionBy("sales_territory", F.year("sales_month")).orderBy("sales_month")
     return (
         sales.groupBy("sales_territory", "sales_month")
@@ -111,7 +112,8 @@ def stock_item_abc(spark: SparkSession, source_dir: str) -> DataFrame:
     items = (
         stock_item_attributes(extracts)
         .join(sold, "stock_item_id", "left")
-        .selectExpr("stock_item_id", "coalesce(revenue, 0) AS revenue", "greatest(revenue, 0) AS gain")
+        .withColumn("revenue", F.expr("coalesce(revenue, 0)"))
+        .withColumn("gain", F.expr("greatest(revenue, 0)"))
     )
     ranked = rank_and_accumulate(items, [F.desc("revenue"), "stock_item_id"], "gain")
     held_by_better, total = F.expr("running_total - gain"), F.col("grand_total")
@@ -138,7 +140,8 @@ def _orders_by_first_level(sales: DataFrame) -> DataFrame:
     by_place = Window.partitionBy("order_id").orderBy(*GEOGRAPHY)
     first_level = F.when(F.row_number().over(by_place) == 1, 0)
     for level, column in enumerate(GEOGRAPHY, start=1):
-        first_level = first_level.when(~F.lag(column).over(by_place).eqNullSafe(F.col(column)), level)
+        same_as_before = F.lag(column).over(by_place).eqNullSafe(F.col(column))
+        first_level = first_level.when(~same_as_before, level)
     return (
         sales.select("order_id", *GEOGRAPHY)
         .distinct()

@@ -74,7 +74,8 @@ def lines_by_year_supplier_category(spark: SparkSession, source_dir: str) -> Dat
         .weighted([_order_year()], ["supplier_category_id"])
     )
     per_id = _line_sums(sales, "order_date_year", "supplier_category_id")
-    return _line_totals(per_id.join(categories, "supplier_category_id"), "order_date_year", category)
+    named = per_id.join(categories, "supplier_category_id")
+    return _line_totals(named, "order_date_year", category)
 
 
 def lines_by_category_package(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -161,7 +161,7 @@ def supplier_month_end_snapshot(
         .count()
         .withColumn("month", F.explode(F.sequence("first_month", "last_month")))
         .where("month > 0")
-        .groupBy(F.last_day(F.make_date(F.lit(year), "month", F.lit(1))).alias("month_end"), category)
+        .groupBy(F.expr(f"last_day(make_date({year}, month, 1))").alias("month_end"), category)
         .agg(
             F.sum("count").alias("supplier_count"),
             F.expr("sum(IF(joined AND month = first_month, count, 0)) AS joined_count"),

@@ -15,7 +15,7 @@ FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 WRITE_OPTIONS = {**FORMAT, "quoteAll": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-# A header or a value that contradicts the declared schema fails the read instead of binding wrongly.
+# A header or value that contradicts the declared schema fails the read instead of binding wrongly.
 READ_OPTIONS = {
     **FORMAT,
     "multiLine": "true",

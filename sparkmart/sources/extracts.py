@@ -10,7 +10,7 @@ from sparkmart.functions.dates import on_days
 from sparkmart.sources import delimited
 from sparkmart.sources.files import Location
 from sparkmart.sources.schemas import LIST_SCHEMA, LOOKUP_LISTS, SCHEMAS
-from sparkmart.sources.text_lines import read_text_lines
+from sparkmart.sources.text_lines import locate_lines, read_text_lines
 
 
 class Extracts:
@@ -68,6 +68,13 @@ class Extracts:
             return reader.parquet(f"{self.root}/{{{name}.parquet}}")
         return reader.parquet(self.path(name))
 
+    def stream_landing_lines(self) -> DataFrame:
+        """The lines of text files as they arrive. Those of real files still need `number_lines`."""
+        if not self.is_text("landing_lines"):
+            return self.stream("landing_lines")
+        root = self.path("landing_lines")
+        return locate_lines(self.spark.readStream.text(root, recursiveFileLookup=True), root)
+
     def is_text(self, name: str) -> bool:
         return name in self._entries and f"{name}.parquet" not in self._entries
 

@@ -9,31 +9,42 @@ from sparkmart.sources.files import Location
 def read_text_lines(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """The file_path (below `root`), line_number (from 1) and line_text of every line.
 
-    Only files whose path starts with `prefix` are opened. A large file is read in blocks by many
-    tasks: a line's number is its place in its block plus the lines of the blocks before it.
+    Only files whose path starts with `prefix` are opened.
     """
-    depth = Location(spark, root).absolute_path().rstrip("/").count("/") + 1
+    lines = locate_lines(spark.read.text(root, recursiveFileLookup=True), root)
+    return number_lines(lines.where(F.col("file_path").startswith(prefix)))
+
+
+def locate_lines(scan: DataFrame, root: str) -> DataFrame:
+    """The file_path, block and line_text of each line in a batch or streaming text scan."""
+    depth = Location(scan.sparkSession, root).absolute_path().rstrip("/").count("/") + 1
     # The scan gives URIs, in which a plus sign stands for itself and not for a space.
     path = F.url_decode(F.expr("replace(parse_url(_metadata.file_path, 'PATH'), '+', '%2B')"))
-    lines = (
-        spark.read.text(root, recursiveFileLookup=True)
-        .select(
-            F.regexp_replace(path, rf"\A(?:[^/]*/){{{depth}}}", "").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("value").alias("line_text"),
-        )
-        .where(F.col("file_path").startswith(prefix))
-        .withColumn("place", F.monotonically_increasing_id())
+    return scan.select(
+        F.regexp_replace(path, rf"\A(?:[^/]*/){{{depth}}}", "").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line_text"),
     )
+
+
+def number_lines(located: DataFrame) -> DataFrame:
+    """Give line numbers to located lines that are still in the order of their scan.
+
+    A large file is read in blocks by many tasks, and no task needs more than its block: a line's
+    number is its place in the block plus the lines of the blocks before it.
+    """
     earlier_blocks = (
         Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     )
     blocks = (
-        lines.groupBy("file_path", "block")
+        located.groupBy("file_path", "block")
         .count()
         .withColumn("lines_before", F.coalesce(F.sum("count").over(earlier_blocks), F.lit(0)))
     )
     place_in_block = F.row_number().over(Window.partitionBy("file_path", "block").orderBy("place"))
-    return lines.join(blocks, ["file_path", "block"]).select(
-        "file_path", (F.col("lines_before") + place_in_block).alias("line_number"), "line_text"
+    return (
+        located.withColumn("place", F.monotonically_increasing_id())
+        .join(blocks, ["file_path", "block"])
+        .withColumn("line_number", F.col("lines_before") + place_in_block)
+        .select("file_path", "line_number", "line_text")
     )

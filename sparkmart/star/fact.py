@@ -32,8 +32,9 @@ FACT_COLUMNS = {
     "sales_order_quantity": "int",
     "sales_order_unit_price": "decimal(18,2)",
 }
+FACT_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in FACT_COLUMNS.items())
 # These say how a row was loaded. A folder stores them only if its name does not tell.
-LOAD_COLUMNS = {PATH_DATE: "date", "days_late": "int", "load": "string"}
+LOAD_SCHEMA = f"{PATH_DATE} date, days_late int, load string"
 
 INITIAL = "initial"
 LATE_PREFIX = "late-"
@@ -45,8 +46,7 @@ class SalesFact:
     """One row per order line and order, with the surrogate keys of the four dimensions."""
 
     def __init__(self, spark: SparkSession, root: str):
-        schema = ", ".join(f"{name} {kind}" for name, kind in (FACT_COLUMNS | LOAD_COLUMNS).items())
-        self.table = Table(spark, root, schema, partition_by="load")
+        self.table = Table(spark, root, f"{FACT_SCHEMA}, {LOAD_SCHEMA}", partition_by="load")
 
     @property
     def initial_through(self) -> date | None:

@@ -10,6 +10,7 @@ from sparkmart.operators.grouping import union_all
 from sparkmart.session import default_settings
 from sparkmart.sources.lake import Table
 from sparkmart.sources.schemas import SCHEMAS
+from sparkmart.sources.text_lines import number_lines
 from sparkmart.star.warehouse import Warehouse
 from sparkmart.streaming.batches import drain, store_batch
 
@@ -49,10 +50,10 @@ def stream_landed_line_totals(
     totals = warehouse.table("summaries/landed_line_totals", LANDED_TOTALS_SCHEMA)
     quarantine = rejected_lines(warehouse)
 
-    def count_files(lines: DataFrame, batch_id: int) -> None:
-        files = (
-            parsing.lines_of_feed(lines.select("file_path").distinct(), ORDER_LINES)
-        ).selectExpr("file_path_date", "1 AS file_count")
+    def count_files(arrivals: DataFrame, batch_id: int) -> None:
+        lines = arrivals if "line_number" in arrivals.columns else number_lines(arrivals)
+        paths = parsing.lines_of_feed(lines.select("file_path").distinct(), ORDER_LINES)
+        files = paths.selectExpr("file_path_date", "1 AS file_count")
         judged = parsing.judge(lines, ORDER_LINES).persist()
         good = F.isnull("reason")
         verdicts = judged.select(
@@ -69,7 +70,7 @@ def stream_landed_line_totals(
         finally:
             judged.unpersist()
 
-    drain(warehouse.extracts.stream("landing_lines"), totals, count_files)
+    drain(warehouse.extracts.stream_landing_lines(), totals, count_files)
     return totals.read()
 
 

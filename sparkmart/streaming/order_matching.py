@@ -75,7 +75,8 @@ class Matcher:
 
         rows = union_all([self.held.read(), arrivals.withColumn("is_new", F.lit(True))])
         is_waiting = F.expr(f"line_folder_date >= DATE'{waiting_from}'")
-        news = _outcomes(rows).where(F.when(F.col("matched"), F.col("is_new")).otherwise(~is_waiting))
+        is_due = F.when(F.col("matched"), F.col("is_new")).otherwise(~is_waiting)
+        news = _outcomes(rows).where(is_due)
         still_held = rows.where(is_waiting | F.expr(f"order_folder_date >= DATE'{orders_from}'"))
         _, staged = concurrently(
             rows.sparkSession,
@@ -118,7 +119,8 @@ def _outcomes(rows: DataFrame) -> DataFrame:
     )
     (large_orders,) = find_hot_values(lines.select("order_id"))
     in_window = F.abs(F.datediff("line_folder_date", "order_folder_date")) <= MATCH_WINDOW.days
-    return salted_join(lines, orders, ["order_id"], "left", large_orders, also=in_window).selectExpr(
+    paired = salted_join(lines, orders, ["order_id"], "left", large_orders, also=in_window)
+    return paired.selectExpr(
         *LINE_COLUMNS,
         "order_folder_date IS NOT NULL AS matched",
         *ORDER_COLUMNS,

@@ -34,7 +34,10 @@ PRICE_TEXTS = [
     *("2.675", "-2.675", "3", "10.004", " 0.005 ", "", "9999999999999999.994"),
     *("9999999999999999.995", ".5", "5.", "1e2"),
 ]
-DATE_TEXTS = ["2022-01-03", "2022-01-04", " 2020-02-29 ", "2012-01-01", "", "2022-02-30", "2022-1-3"]
+DATE_TEXTS = [
+    *("2022-01-03", "2022-01-04", " 2020-02-29 ", "2012-01-01", ""),
+    *("2022-02-30", "2022-1-3"),
+]
 TIME_TEXTS = [
     *("2022-01-03 10:00:00", "2022-01-03 10:00:00.1234569", "2021-12-01 23:59:59.5"),
     *(" 2022-01-09 00:00:00", "2022-01-03 24:00:00", "2022-01-03T10:00:00", "2022-01-03", ""),
@@ -78,7 +81,9 @@ def make_tables(seed: int) -> dict[str, list[tuple]]:
         return pick([*IDS, *IDS, None, 7, 999])
 
     def near(day: date) -> date:
-        return pick(RARE_DAYS) if dice.random() < 0.1 else day - timedelta(pick([0, 0, 1, 7, 8, -2]))
+        if dice.random() < 0.1:
+            return pick(RARE_DAYS)
+        return day - timedelta(pick([0, 0, 1, 7, 8, -2]))
 
     def moment(day: date) -> datetime:
         return datetime.combine(near(day), pick([time(0), time(2, 30), time(23, 59, 59, 999_990)]))

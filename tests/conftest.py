@@ -1,12 +1,22 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from sparkmart.session import build_session
+from sparkmart.sources.schemas import SCHEMAS
 from tests import awkward
-from tests.support import write_extracts
+from tests.support import run_sql, write_extracts
+
+HOT_VALUES = {
+    "sales_order_lines": {"order_id": 5055, "stock_item_id": 1},
+    "sales_orders": {"order_id": 8000, "customer_id": "NULL"},
+    "sales_customers": {"bill_to_customer_id": 1},
+    "stock_items": {"supplier_id": 5},
+    "supplier_changes": {"supplier_id": 5},
+}
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +51,20 @@ def medium_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def skewed_dir(medium_dir, tmp_path_factory) -> str:
+    """The medium extracts, changed so that one value of each join key has a third of the rows."""
+    root = tmp_path_factory.mktemp("skewed")
+    for name in SCHEMAS:
+        changed = ", ".join(
+            f"if(hash(t, '{column}') % 3 = 0, {hot}, {column}) AS {column}"
+            for column, hot in HOT_VALUES.get(name, {}).items()
+        )
+        sql = f"SELECT * REPLACE ({changed}) FROM {name} t" if changed else f"FROM {name}"
+        pq.write_table(run_sql(medium_dir, sql), root / f"{name}.parquet", row_group_size=2000)
+    return str(root)
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_extracts(tmp_path_factory.mktemp("awkward"), awkward.TABLES)

@@ -55,7 +55,8 @@ def test_distinct_orders_and_customers_at_each_grain(spark, source):
 
 def test_hot_keys_are_those_with_one_percent_of_the_rows(spark, source):
     sql = " UNION ALL ".join(
-        f"""(SELECT '{table}', '{column}', {column}, count(*) AS n, (sum(n) OVER ())::BIGINT AS total
+        f"""(SELECT '{table}', '{column}', {column}, count(*) AS n,
+                   (sum(n) OVER ())::BIGINT AS total
             FROM {table} WHERE {column} IS NOT NULL GROUP BY {column} QUALIFY n * 100 >= total)"""
         for table, column in estimates.JOIN_KEYS
     )

@@ -6,6 +6,7 @@ from unittest import mock
 import pytest
 
 from sparkmart.plans import fact_loads, fact_repairs, fact_upsert, runs, summary
+from sparkmart.quality import control_totals
 from sparkmart.sources.extracts import Extracts
 from sparkmart.sources.lake import AlreadyLoadedError
 from sparkmart.star.fact import PATH_DATE, SalesFact
@@ -140,6 +141,14 @@ def test_late_lines_are_added_once_and_never_repeat_the_initial_load(spark, awkw
     assert bag(fact.read()) <= bag(fact_loads.fact_sales_initial_load(spark, awkward_dir))
 
 
+def test_control_totals_show_the_sales_that_daily_loads_dropped(spark, awkward_dir, lake):
+    loaded = fact_loads.fact_sales_all_loads(spark, awkward_dir, lake).count()
+    months = control_totals.fact_control_totals(spark, awkward_dir, lake).collect()
+    assert sum(month.fact_rows for month in months) == loaded
+    assert {month.balanced for month in months} == {True, False}
+    assert all(month.balanced == (month.fact_rows == month.source_rows) for month in months)
+
+
 def test_rekeying_changes_only_supplier_keys_and_only_once(spark, awkward_dir, lake):
     fact_loads.fact_sales_all_loads(spark, awkward_dir, lake, first_daily_load=date(2020, 1, 1))
     fact_repairs.fact_late_line_repair(spark, awkward_dir, lake)

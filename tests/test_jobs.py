@@ -9,6 +9,8 @@ import pytest
 
 from sparkmart.jobs import JOBS
 from sparkmart.plain_sql import STATEMENTS
+from sparkmart.sources.extracts import Extracts
+from sparkmart.sources.sales import Sales
 from tests.support import assert_matches_sql, plan_of
 
 JOBS_WITH_SQL = [name for name in JOBS if name in STATEMENTS]
@@ -22,10 +24,32 @@ UNUSUAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "3",
 }
 
+# Every join shuffles and every scan has several tasks, so hot keys are really salted.
+SHUFFLING_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.files.maxPartitionBytes": "128k",
+}
+# One job for each way in which salted joins are used.
+SALTING_JOBS = [
+    "fact_sales_all_loads",
+    "fact_sales_full_reload_asof",
+    "fact_sales_upsert",
+    "fact_late_line_repair",
+    "fact_supplier_rekey",
+    "monthly_summary_refresh",
+    "sales_by_territory",
+    "sales_geography_rollup",
+    "lines_by_category_package",
+    "suppliers_per_order",
+    "customer_billing_roots",
+    "stream_order_line_match",
+]
+
 # The jobs that report on a fixed list of things, and the length of that list.
 ROWS_WITHOUT_DATA = {
     "star_initial_build": 5,
     "source_views_publish": 13,
+    "daily_views_publish": 3,
     "source_schema_export": 11,
     "fact_sales_backfill": 258,
     "order_count_on_date": 1,
@@ -72,6 +96,11 @@ def on_awkward(request, awkward_dir):
     yield from run_selected_jobs(request, awkward_dir, UNUSUAL_SETTINGS)
 
 
+@pytest.fixture(scope="module")
+def on_skewed(request, skewed_dir):
+    yield from run_selected_jobs(request, skewed_dir, SHUFFLING_SETTINGS)
+
+
 @pytest.fixture(scope="module")
 def on_empty(request, empty_dir):
     yield from run_selected_jobs(request, empty_dir, {})
@@ -98,6 +127,16 @@ def test_plan_has_no_cross_join_and_no_python(job, on_awkward):
         assert operator not in plan
 
 
+def test_the_skewed_extracts_have_hot_keys_on_every_join(spark, skewed_dir):
+    sales = Sales.of(Extracts(spark, skewed_dir))
+    assert all([sales.hot_items, sales.large_orders, sales.hot_customers, sales.repeated_orders])
+
+
+@pytest.mark.parametrize("job", SALTING_JOBS)
+def test_skewed_extracts(job, on_skewed, skewed_dir):
+    assert_matches_sql(on_skewed[job].result().rows, skewed_dir, job)
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_empty_extracts(job, on_empty):
     assert on_empty[job].result().rows.num_rows == ROWS_WITHOUT_DATA.get(job, 0)

@@ -80,7 +80,9 @@ def test_few_distinct_customers_use_as_many_segments_as_they_can(spark, tmp_path
     tables = {
         "sales_customers": [(n, *[None] * 10) for n in range(len(quantities))],
         "sales_orders": [(n, n, DAY, None, None, DAY) for n in range(len(quantities))],
-        "sales_order_lines": [(n, n, 1, q, Decimal(1), None, DAY) for n, q in enumerate(quantities)],
+        "sales_order_lines": [
+            (n, n, 1, quantity, Decimal(1), None, DAY) for n, quantity in enumerate(quantities)
+        ],
     }
     result = segments.customer_segments(spark, write_extracts(tmp_path, tables))
     assignments = set(bag(result.select("revenue", "segment")))
@@ -116,6 +118,7 @@ def test_recommendations_are_the_best_of_the_whole_catalogue(spark, request, ext
 
 
 def test_recommendations_beat_popularity_on_later_orders(spark, medium_dir):
-    accuracy = {r.method: r for r in recommendations.recommendation_accuracy(spark, medium_dir).collect()}
+    rows = recommendations.recommendation_accuracy(spark, medium_dir).collect()
+    accuracy = {row.method: row for row in rows}
     assert accuracy["rules"].customers == accuracy["popularity"].customers > 100
     assert accuracy["rules"].hits > 1.1 * accuracy["popularity"].hits

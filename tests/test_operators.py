@@ -138,7 +138,8 @@ def test_roots_of_a_long_chain_and_of_loops(spark):
 
 def test_latest_row_wins_whole_and_null_is_least(spark):
     rows = [(1, "old", 1), (1, None, 2), (1, "undated", None), (2, "a", 5), (2, "b", 5)]
-    latest = latest_per_key(spark.createDataFrame(rows, "id int, name string, at int"), ["id"], ["at"])
+    copies = spark.createDataFrame(rows, "id int, name string, at int")
+    latest = latest_per_key(copies, ["id"], ["at"])
     assert bag(latest) == {(1, None, 2): 1, (2, "b", 5): 1}
 
 

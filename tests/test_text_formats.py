@@ -14,10 +14,12 @@ from sparkmart.functions.fields import field_text, split_fields
 from sparkmart.functions.values import BIGINT, DATE, INT, PRICE, TIMESTAMP, TINYINT, Text
 from sparkmart.landing import feeds, intake, parsing
 from sparkmart.sources.delimited import read_delimited, write_delimited
+from sparkmart.sources.lake import Table
 from sparkmart.sources.text_lines import read_text_lines
 from sparkmart.star.warehouse import Warehouse
+from sparkmart.streaming import line_totals
 from tests import awkward
-from tests.support import assert_matches_sql, bag, spoil_files_except
+from tests.support import assert_matches_sql, bag, spoil_files_except, write_extracts
 
 
 def all_texts(alphabet: str, longest: int) -> list[str]:
@@ -131,6 +133,11 @@ def test_text_files_give_the_same_rows_as_their_table_of_lines(spark, tmp_path,
     orders = intake.landed_orders_read(spark, str(tmp_path))
     assert_matches_sql(orders, awkward_dir, "landed_orders_read")
 
+    lines = [(path, *line) for path in files for line in enumerate(files[path], start=1)]
+    as_table = write_extracts(tmp_path / "table", {"landing_lines": lines})
+    totals = line_totals.stream_landed_line_totals(spark, str(tmp_path))
+    assert_matches_sql(totals, as_table, "stream_landed_line_totals")
+
 
 def test_text_files_outside_the_prefix_are_not_opened(spark, tmp_path):
     write_files(tmp_path, {"wanted/a.csv": ["kept"], "other/not-really.gz": ["unreadable as gzip"]})
@@ -152,7 +159,7 @@ def test_every_data_line_is_either_accepted_or_kept_unchanged(spark, awkward_dir
 def test_a_day_taken_in_again_is_replaced_and_read_alone(spark, awkward_dir, lake):
     first = intake.landed_orders_read(spark, awkward_dir, lake)
     again = bag(intake.landed_orders_read(spark, awkward_dir, lake, date(2022, 1, 4)))
-    table = Warehouse(spark, awkward_dir, lake).table("landed/orders", first.schema, "file_path_date")
+    table = Table(spark, f"{lake}/landed/orders", first.schema, "file_path_date")
     assert bag(table.read()) == bag(first)
 
     spoil_files_except(lake, "file_path_date=2022-01-04")

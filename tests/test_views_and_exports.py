@@ -26,7 +26,8 @@ def delimited_dir(root_session, awkward_dir, tmp_path_factory) -> str:
     extracts = Extracts(root_session, awkward_dir)
     for name in (*exports.SOURCE_TABLES, *LOOKUP_LISTS):
         rows = extracts.read(name)
-        write_delimited(rows, str(root / name), "folder_date" if "folder_date" in rows.columns else None)
+        by_day = "folder_date" if "folder_date" in rows.columns else None
+        write_delimited(rows, str(root / name), by_day)
     return str(root)
 
 
@@ -129,7 +130,8 @@ def test_the_flat_extract_is_replaced_whole_and_has_a_folder_per_year(spark, awk
 
 def test_the_command_line_passes_typed_options_to_a_job(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "result")
-    cli.main(["supplier_history_lookup", awkward_dir, "--supplier-ids", "0", "2", "--output", output])
+    ids = ["--supplier-ids", "0", "2"]
+    cli.main(["supplier_history_lookup", awkward_dir, *ids, "--output", output])
     assert {row.supplier_id for row in spark.read.parquet(output).collect()} == {0, 2}
 
     parse = cli.build_parser().parse_args
