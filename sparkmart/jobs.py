@@ -34,21 +34,46 @@ from sparkmart.streaming import line_totals, order_matching, star_streams
 Job = Callable[..., DataFrame]
 
 JOB_MODULES = (
-    *(runs, dimension_loads, dimension_history, fact_loads, fact_repairs, fact_upsert),
-    *(summary, views, exports, intake, inspection),
-    *(source_reports, star_reports, supplier_reports, revenue_reports, customer_reports),
-    *(profiles, estimates, audits, history_audits, control_totals),
-    *(star_streams, line_totals, order_matching),
-    *(baskets, demand, segments, recommendations),
+    runs,
+    dimension_loads,
+    dimension_history,
+    fact_loads,
+    fact_repairs,
+    fact_upsert,
+    summary,
+    views,
+    exports,
+    intake,
+    inspection,
+    star_streams,
+    line_totals,
+    order_matching,
+    source_reports,
+    star_reports,
+    supplier_reports,
+    revenue_reports,
+    customer_reports,
+    profiles,
+    estimates,
+    audits,
+    history_audits,
+    control_totals,
+    baskets,
+    demand,
+    segments,
+    recommendations,
 )
 
+
+def _is_job(name: str, function: Callable) -> bool:
+    signature = inspect.signature(function)
+    takes_source = list(signature.parameters)[:2] == ["spark", "source_dir"]
+    return takes_source and signature.return_annotation is DataFrame and not name.startswith("_")
+
+
 JOBS: dict[str, Job] = {
     name: function
     for module in JOB_MODULES
     for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "source_dir"]
-    and inspect.signature(function).return_annotation is DataFrame
+    if inspect.isfunction(function) and _is_job(name, function)
 }

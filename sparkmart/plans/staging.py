@@ -1,18 +1,26 @@
-"""Keeping a daily extract in the lake with one folder per delivery date."""
+"""Keeping a daily extract with one folder per delivery date, so that a day can be read alone."""
 
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from sparkmart.functions.dates import on_days
-from sparkmart.sources.lake import Table
 from sparkmart.sources.schemas import SCHEMAS
 from sparkmart.star.warehouse import Warehouse
 
 
-def keep_by_delivery_date(warehouse: Warehouse, extract: str, needed: date) -> Table:
-    """The lake's copy of a daily extract. If it lacks the `needed` day, all new days are added."""
+def read_delivery(warehouse: Warehouse, extract: str, day: date) -> DataFrame:
+    """One day's folder of a daily extract.
+
+    An extract that does not come in dated folders is kept that way in the lake. If the lake lacks
+    the day, all days that it lacks are added, so that one scan serves the later calls too.
+    """
+    extracts = warehouse.extracts
+    if extracts.is_split_by_day(extract):
+        return extracts.delivered_on(extract, [day])
     table = warehouse.table(f"deliveries/{extract}", SCHEMAS[extract], partition_by="folder_date")
-    if needed.isoformat() not in table.partitions:
+    if day.isoformat() not in table.partitions:
         kept = on_days("folder_date", map(date.fromisoformat, table.partitions))
-        if staged := table.stage(warehouse.extracts.read(extract).where(~kept)):
+        if staged := table.stage(extracts.read(extract).where(~kept)):
             table.publish(staged)
-    return table
+    return table.read([day.isoformat()])

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.functions.measures import label, money_sum
-from sparkmart.plans.staging import keep_by_delivery_date
+from sparkmart.plans.staging import read_delivery
 from sparkmart.sources.extracts import Extracts
 from sparkmart.sources.sales import Sales
 from sparkmart.star.attributes import customer_attributes, stock_item_attributes
@@ -39,14 +39,9 @@ def orders_by_year_one_folder(
     lake_root: str | None = None,
     folder_date: date = date(2017, 2, 16),
 ) -> DataFrame:
-    """Count one delivery folder's orders per year, without reading or listing the other folders.
-
-    The lake keeps the orders in one folder per delivery date; it is brought up to date if it lacks
-    the day asked for.
-    """
+    """Count one delivery folder's orders per order year, without reading the other folders."""
     warehouse = Warehouse(spark, source_dir, lake_root)
-    orders = keep_by_delivery_date(warehouse, "sales_orders", needed=folder_date)
-    return _count_by_year(orders.read([folder_date.isoformat()]))
+    return _count_by_year(read_delivery(warehouse, "sales_orders", folder_date))
 
 
 def lines_by_colour(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -75,6 +75,11 @@ class Extracts:
         root = self.path("landing_lines")
         return locate_lines(self.spark.readStream.text(root, recursiveFileLookup=True), root)
 
+    def is_split_by_day(self, name: str) -> bool:
+        """Whether the extract is kept in one subfolder per folder_date."""
+        entries = Location(self.spark, self.path(name)).children()
+        return any(entry.startswith("folder_date=") for entry in entries)
+
     def is_text(self, name: str) -> bool:
         return name in self._entries and f"{name}.parquet" not in self._entries
 

@@ -16,9 +16,7 @@ from sparkmart.operators.broadcasting import fits_broadcast
 from sparkmart.operators.skew import HotValues, find_hot_values, salted_join
 from sparkmart.sources.extracts import Extracts
 
-Attributes = Sequence[Column | str]
-
-MEASURES = ("sale_count", "quantity", "unit_price", "revenue")
+MEASURES = {"sale_count": "bigint", "quantity": "bigint", "unit_price": MONEY, "revenue": MONEY}
 
 
 @dataclass(frozen=True)
@@ -93,31 +91,30 @@ class Sales:
         """One row per sale, or per sale whose line and order agree in further columns."""
         return self._paired(self.lines, self.orders, *also_equal)
 
-    def weighted(self, of_order: Attributes = (), of_line: Attributes = ()) -> DataFrame:
+    def weighted(
+        self, of_order: Sequence[Column | str] = (), of_line: Sequence[str] = ()
+    ) -> DataFrame:
         """Rows to be summed: order_id, the wanted attributes, and the additive `MEASURES`.
 
         The pairs are not spelled out. The copies of an order are counted first, and the count
         multiplies the measures of its lines; if nothing is wanted of the lines, they are summed
         first too. `revenue` is quantity times unit price. Measures without any value are null.
         """
-        orders = self.orders.groupBy("order_id", *of_order).agg(F.count("*").alias("copies"))
-        lines = self.lines.select(
-            "order_id",
-            *of_line,
-            F.lit(1).alias("sale_count"),
-            "quantity",
-            "unit_price",
-            line_amount().alias("revenue"),
+        # Unless an id is hot, one shuffle by order_id serves both the count and the join.
+        orders = self.orders if self.repeated_orders else self.orders.repartition("order_id")
+        orders = orders.groupBy("order_id", *of_order).agg(F.count("*").alias("copies"))
+        of_one_line = {"sale_count": F.lit(1), "revenue": line_amount()}
+        if of_line:
+            sales = self._paired(self.lines, orders).withColumns(of_one_line)
+        else:
+            sums = (F.sum(measure).alias(measure) for measure in MEASURES)
+            lines = self.lines.withColumns(of_one_line).groupBy("order_id").agg(*sums)
+            sales = self._paired(lines, orders)
+        multiplied = (
+            f"CAST(IF(copies = 1, {measure}, {measure} * copies) AS {data_type}) AS {measure}"
+            for measure, data_type in MEASURES.items()
         )
-        if not of_line:
-            lines = lines.groupBy("order_id").agg(*(F.sum(name).alias(name) for name in MEASURES))
-        multiplied = {
-            "sale_count": F.expr("sale_count * copies"),
-            "quantity": F.expr("quantity * copies"),
-            "unit_price": F.expr(f"CAST(unit_price * copies AS {MONEY})"),
-            "revenue": F.expr(f"CAST(revenue * copies AS {MONEY})"),
-        }
-        return self._paired(lines, orders).withColumns(multiplied).drop("copies")
+        return sales.selectExpr(*orders.drop("copies").columns, *of_line, *multiplied)
 
     def _paired(self, lines: DataFrame, orders: DataFrame, *also_equal: str) -> DataFrame:
         on = ["order_id", *also_equal]

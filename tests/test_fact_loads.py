@@ -6,6 +6,7 @@ from unittest import mock
 import pytest
 
 from sparkmart.plans import fact_loads, fact_repairs, fact_upsert, runs, summary
+from sparkmart.plans.staging import read_delivery
 from sparkmart.quality import control_totals
 from sparkmart.sources.extracts import Extracts
 from sparkmart.sources.lake import AlreadyLoadedError
@@ -81,6 +82,8 @@ def test_a_day_load_opens_only_that_days_source_folders(spark, tmp_path, awkward
     others = {name: rows for name, rows in awkward.TABLES.items() if name not in DAILY_EXTRACTS}
     loaded = fact_loads.fact_sales_day_load(spark, write_extracts(tmp_path, others))
     assert_matches_sql(loaded, awkward_dir, "fact_sales_day_load")
+    orders = read_delivery(Warehouse(spark, str(tmp_path)), "sales_orders", MONDAY)
+    assert {order.folder_date for order in orders.collect()} == {MONDAY}
 
 
 def test_a_filter_on_the_folder_date_opens_only_that_fact_folder(spark, awkward_dir, lake):
