@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.operators.broadcasting import broadcast_if_small
+from sparkmart.operators.skew import balanced_lookup
 from sparkmart.session import concurrently, materialize
 from sparkmart.sources.extracts import Extracts
 
@@ -36,7 +37,7 @@ def frequent_item_sets(spark: SparkSession, source_dir: str) -> DataFrame:
     threshold = max(MIN_BASKETS, math.ceil(basket_total * MIN_SHARE))
     frequent_items = broadcast_if_small(item_counts.where(F.col("n") >= threshold))
     baskets = materialize(
-        contents.join(frequent_items, "stock_item_id", "semi")
+        balanced_lookup(contents, frequent_items, "stock_item_id", "semi")
         .groupBy("order_id")
         .agg(F.collect_set("stock_item_id").alias("items"))
         .where("size(items) >= 2")

@@ -5,6 +5,7 @@ summed on its own, and only that one figure per slice is needed to continue from
 """
 
 from collections.abc import Sequence
+from decimal import Decimal, localcontext
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,8 @@ Order = Sequence[Column | str]
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _PLACES_PER_SLICE = 1 << 33
+# Spark's decimals have more digits than Python keeps by default.
+_DECIMAL_DIGITS = 38
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, first: int = 1) -> DataFrame:
@@ -23,30 +26,25 @@ def number_rows(rows: DataFrame, order: Order, name: str, first: int = 1) -> Dat
 
     The result is laid out in that order, so writing it gives sorted files.
     """
-    return _numbered(_sorted_slices(rows, order), name, first).drop("_slice", "_place")
+    slices = _sorted_slices(rows, order)
+    (rows_before,) = _totals_before_slices(slices, F.count("*"))
+    number = _of_own_slice([first + count for count in rows_before], "bigint") + F.col("_place")
+    return slices.withColumn(name, number).drop("_slice", "_place")
 
 
 def rank_and_accumulate(rows: DataFrame, order: Order, value: str) -> DataFrame:
     """Add `rank` (1..n), the `running_total` of `value` through each row, and its `grand_total`."""
     slices = _sorted_slices(rows, order)
-    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    every = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    one_row_per_slice = (
-        slices.groupBy("_slice")
-        .agg(F.sum(value).alias("total"))
-        .select(
-            "_slice",
-            F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("_carried"),
-            F.sum("total").over(every).alias("grand_total"),
-        )
-    )
-    so_far = Window.partitionBy("_slice").orderBy("_place")
-    return (
-        _numbered(slices, "rank", 1)
-        .join(F.broadcast(one_row_per_slice), "_slice")
-        .withColumn("running_total", F.col("_carried") + F.sum(value).over(so_far))
-        .drop("_slice", "_place", "_carried")
-    )
+    rows_before, carried = _totals_before_slices(slices, F.count("*"), F.sum(value))
+    ((_, total_type),) = slices.select(F.sum(value)).dtypes
+    in_slice = F.sum(value).over(Window.partitionBy("_slice").orderBy("_place"))
+    return slices.withColumns(
+        {
+            "rank": _of_own_slice(rows_before, "bigint") + F.col("_place") + 1,
+            "running_total": _of_own_slice(carried, total_type) + in_slice,
+            "grand_total": F.lit(str(carried[-1])).cast(total_type),
+        }
+    ).drop("_slice", "_place")
 
 
 def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
@@ -69,8 +67,18 @@ def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     )
 
 
-def _numbered(slices: DataFrame, name: str, first: int) -> DataFrame:
-    sizes = dict(slices.groupBy("_slice").count().collect())
-    in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    starts = ", ".join(f"{start}L" for start in accumulate(in_order, initial=first))
-    return slices.withColumn(name, F.expr(f"array({starts})[_slice] + _place"))
+def _totals_before_slices(slices: DataFrame, *sums: Column) -> list[list[int | Decimal]]:
+    """For each aggregate, its total ahead of slice 0, 1 and so on, and last its overall total."""
+    figures = {index: totals for index, *totals in slices.groupBy("_slice").agg(*sums).collect()}
+    nothing = [0] * len(sums)
+    in_order = [figures.get(index, nothing) for index in range(max(figures, default=0) + 1)]
+    with localcontext(prec=_DECIMAL_DIGITS):
+        return [
+            list(accumulate((total or 0 for total in totals), initial=0))
+            for totals in zip(*in_order, strict=True)
+        ]
+
+
+def _of_own_slice(values: Sequence[int | Decimal], data_type: str) -> Column:
+    listed = ", ".join(f"CAST({value} AS {data_type})" for value in values)
+    return F.expr(f"array({listed})[_slice]")

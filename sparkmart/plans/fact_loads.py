@@ -11,14 +11,14 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.functions.dates import days_between, days_of_month
+from sparkmart.functions.dates import days_between
 from sparkmart.functions.measures import money_sum
 from sparkmart.landing import feeds
 from sparkmart.landing.intake import take_in
 from sparkmart.session import concurrently
 from sparkmart.sources.extracts import folder_dates
 from sparkmart.sources.sales import Sales
-from sparkmart.star.fact import PATH_DATE
+from sparkmart.star.fact import PATH_DATE, month_load
 from sparkmart.star.keying import FactKeys
 from sparkmart.star.warehouse import Warehouse, publish_view
 
@@ -28,7 +28,7 @@ FIRST_DAILY_LOAD = date(2021, 4, 18)
 # A backfill loads this many days in one Spark job and publishes them. A stop loses one such step.
 DAYS_PER_STEP = 92
 
-# A month with at least this many days to load is loaded whole, straight into its monthly folder.
+# If this many days of one month are to be loaded at once, they go into its monthly folder.
 DAYS_FOR_A_MONTHLY_LOAD = 16
 
 # Gets the dimensions ready for a load, and says how its rows are to be keyed.
@@ -179,18 +179,17 @@ def load_delivered_days(warehouse: Warehouse, since: date) -> None:
 
 
 def reload_days(warehouse: Warehouse, keys: FactKeys, days: Sequence[date]) -> None:
-    """Load any number of days afresh, without leaving a small folder for each day of a backlog."""
-    fact = warehouse.fact
-    days = fact.after_initial(days)
-    days_per_month = Counter(day.replace(day=1) for day in days)
-    months = [month for month, count in days_per_month.items() if count >= DAYS_FOR_A_MONTHLY_LOAD]
-    if months:
-        earlier = fact.loaded(day for month in months for day in days_of_month(month))
-        whole = sorted({*earlier, *(day for day in days if day.replace(day=1) in months)})
-        rows = keys.daily_rows(Sales.delivered_on(warehouse.extracts, whole))
-        fact.replace_months(fact.stage_months(rows), whole)
-    if single := [day for day in days if day.replace(day=1) not in months]:
-        _replace_days(warehouse, keys, single)
+    """Load any number of days afresh, apart from those that the initial load holds.
+
+    A backlog goes straight into monthly folders and does not leave a small folder for each day.
+    """
+    days = warehouse.fact.after_initial(days)
+    per_month = Counter(map(month_load, days))
+    if backlog := [day for day in days if per_month[month_load(day)] >= DAYS_FOR_A_MONTHLY_LOAD]:
+        sales = Sales.delivered_on(warehouse.extracts, backlog)
+        warehouse.fact.replace_days_in_months(keys.daily_rows(sales), backlog)
+    if single_days := sorted(set(days) - set(backlog)):
+        _replace_days(warehouse, keys, single_days)
 
 
 def _replace_days(warehouse: Warehouse, keys: FactKeys, days: Sequence[date]) -> None:

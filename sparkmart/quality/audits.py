@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.measures import ratio, sum_or_zero
 from sparkmart.operators.grouping import union_all
+from sparkmart.operators.ordering import rank_and_accumulate
 from sparkmart.sources.extracts import Extracts
 
 # The links that the star load follows: a table, its foreign key, and the extract or list meant.
@@ -117,11 +118,9 @@ def line_lateness_profile(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("days_late")
         .agg(F.sum("lines").alias("line_count"))
     )
-    # There is one row per number of days, so the calendar bounds this window.
-    so_far = Window.orderBy("days_late")
-    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    lines = F.sum("line_count")
-    return by_delay.withColumn("share_by_then", ratio(lines.over(so_far), lines.over(overall)))
+    return rank_and_accumulate(by_delay, ["days_late"], "line_count").select(
+        "days_late", "line_count", ratio("running_total", "grand_total").alias("share_by_then")
+    )
 
 
 def missing_folder_days(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.functions.measures import MONEY, line_amount
 from sparkmart.operators.grouping import union_all
+from sparkmart.operators.ordering import rank_and_accumulate
 from sparkmart.quality.profiles import measure_columns
 from sparkmart.session import concurrently, materialize
 from sparkmart.sources.extracts import Extracts
@@ -57,24 +58,19 @@ def approx_order_date_histogram(spark: SparkSession, source_dir: str) -> DataFra
     """
     orders = Extracts(spark, source_dir).read("sales_orders")
     daily = orders.where("order_date IS NOT NULL").groupBy("order_date").count()
-    by_date = Window.orderBy("order_date")
-    all_dates = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    reached = daily.withColumns(
-        {"through": F.sum("count").over(by_date), "total": F.sum("count").over(all_dates)}
-    )
-    boundaries = reached.selectExpr(
+    spans = rank_and_accumulate(daily, ["order_date"], "count").selectExpr(
         "order_date",
-        "through",
-        f"int((through - count) * {HISTOGRAM_BUCKETS} div total) + 1 AS first_bucket",
-        f"int(through * {HISTOGRAM_BUCKETS} div total) AS last_bucket",
-    ).where("first_bucket <= last_bucket")
+        "count",
+        f"int((running_total - count) * {HISTOGRAM_BUCKETS} div grand_total) + 1 AS own_bucket",
+        f"int(running_total * {HISTOGRAM_BUCKETS} div grand_total) AS last_closed",
+    )
+    buckets = F.sequence("own_bucket", F.greatest("own_bucket", "last_closed"))
     return (
-        boundaries.withColumn("rows", F.col("through") - F.lag("through", 1, 0).over(by_date))
-        .withColumn("bucket", F.explode(F.sequence("first_bucket", "last_bucket")))
-        .selectExpr(
-            "bucket",
-            "order_date AS upper_date",
-            "IF(bucket = first_bucket, rows, 0) AS bucket_rows",
+        spans.withColumn("bucket", F.explode(buckets))
+        .groupBy("bucket")
+        .agg(
+            F.max("order_date").alias("upper_date"),
+            F.expr("sum(IF(bucket = own_bucket, count, 0)) AS bucket_rows"),
         )
     )
 

@@ -58,9 +58,14 @@ class Extracts:
             return read_text_lines(self.spark, self.path("landing_lines"), prefix)
         return self.read("landing_lines").where(F.col("file_path").startswith(prefix))
 
-    def stream(self, name: str) -> DataFrame:
-        """An extract as a stream of the files that arrive in it."""
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """An extract as a stream of the files that arrive in it.
+
+        A batch takes all new files, or the oldest `files_per_batch`, leaving the rest to the next.
+        """
         reader = self.spark.readStream.schema(SCHEMAS[name])
+        if files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self.is_text(name):
             return reader.options(**delimited.READ_OPTIONS).csv(self.path(name))
         if Location(self.spark, self.path(name)).is_file():

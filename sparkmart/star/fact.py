@@ -116,6 +116,12 @@ class SalesFact:
             staged = self.table.stage(rows.selectExpr(*FACT_COLUMNS, f"{PATH_DATE} AS load"))
         self.table.publish({load: staged.get(load, []) for load in loads}, replacing=loads)
 
+    def replace_days_in_months(self, rows: DataFrame, days: Sequence[date]) -> None:
+        """Replace the rows of `days` too, but rewrite their months as monthly folders."""
+        self._require_after_initial(days)
+        other_days = self.read_with_load(loads_of_months(days)).where(~on_days(PATH_DATE, days))
+        self.replace_months(self.stage_months(union_all([rows, other_days])), days)
+
     def stage_months(self, rows: DataFrame) -> Folders:
         """Write dated rows to monthly folders, sorted so that a filter on a day skips the rest."""
         monthly = rows.select(*FACT_COLUMNS, PATH_DATE, month_folder(PATH_DATE).alias("load"))
@@ -123,8 +129,9 @@ class SalesFact:
 
     def replace_months(self, staged: Folders, days: Sequence[date]) -> None:
         """Switch the months of `days` from their daily and monthly folders to the staged ones."""
-        in_months = {*self.table.notes.get("days_in_months", ()), *map(date.isoformat, days)}
         retired = loads_of_months(days)
+        folded = {day.isoformat() for day in (*days, *self.days)}.intersection(retired)
+        in_months = folded.union(self.table.notes.get("days_in_months", ()))
         self.table.publish(staged, replacing=retired, days_in_months=sorted(in_months))
 
     def add_late(self, rows: DataFrame) -> DataFrame:

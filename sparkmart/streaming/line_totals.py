@@ -75,7 +75,10 @@ def stream_landed_line_totals(
 
 
 def stream_daily_line_totals(
-    spark: SparkSession, source_dir: str, lake_root: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    lake_root: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep daily totals of the order line stream by edit date, dropping re-delivered rows.
 
@@ -103,7 +106,7 @@ def stream_daily_line_totals(
         finally:
             lines.unpersist()
 
-    first_copies = _first_copies(warehouse.extracts.stream("sales_order_lines"))
+    first_copies = _first_copies(warehouse.extracts.stream("sales_order_lines", files_per_batch))
     with default_settings(spark, STATE_ON_DISK):
         drain(first_copies, totals, count_lines, mode="update")
     return totals.read()

@@ -32,7 +32,11 @@ ORDER_COLUMNS = ("customer_id", "order_date", "order_folder_date")
 
 
 def stream_order_line_match(
-    spark: SparkSession, source_dir: str, lake_root: str | None = None, feeds_ended: bool = True
+    spark: SparkSession,
+    source_dir: str,
+    lake_root: str | None = None,
+    files_per_batch: int | None = None,
+    feeds_ended: bool = True,
 ) -> DataFrame:
     """Match arriving lines to orders delivered within a week, and emit lines that find none.
 
@@ -42,8 +46,8 @@ def stream_order_line_match(
     """
     warehouse = Warehouse(spark, source_dir, lake_root)
     matcher = Matcher(warehouse)
-    lines = warehouse.extracts.stream("sales_order_lines")
-    orders = warehouse.extracts.stream("sales_orders")
+    lines = warehouse.extracts.stream("sales_order_lines", files_per_batch)
+    orders = warehouse.extracts.stream("sales_orders", files_per_batch)
     arrivals = union_all(
         [
             lines.withColumnRenamed("folder_date", "line_folder_date").select(*LINE_COLUMNS),

@@ -18,7 +18,10 @@ ACTIVE = "Y"
 
 
 def stream_fact_load(
-    spark: SparkSession, source_dir: str, lake_root: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    lake_root: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Load the order and line files that arrived since the last run into the fact, then stop.
 
@@ -28,8 +31,8 @@ def stream_fact_load(
     """
     warehouse = Warehouse(spark, source_dir, lake_root)
     keys = FactKeys.first_versions(warehouse)
-    orders = warehouse.extracts.stream("sales_orders").select("folder_date")
-    lines = warehouse.extracts.stream("sales_order_lines").select("folder_date")
+    orders = warehouse.extracts.stream("sales_orders", files_per_batch).select("folder_date")
+    lines = warehouse.extracts.stream("sales_order_lines", files_per_batch).select("folder_date")
 
     def load_touched_days(arrivals: DataFrame, _batch_id: int) -> None:
         reload_days(warehouse, keys, folder_dates(arrivals))

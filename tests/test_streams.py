@@ -136,6 +136,24 @@ def test_matches_do_not_depend_on_batches(spark, source, lake, line_cuts, order_
     assert_matches_sql(matches, source, "stream_order_line_match")
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        star_streams.stream_fact_load,
+        line_totals.stream_daily_line_totals,
+        order_matching.stream_order_line_match,
+    ],
+)
+def test_a_backlog_can_be_worked_off_in_several_batches(spark, tmp_path, lake, job):
+    source = tmp_path / "source"
+    halves = {name: in_folder_order(name, 0.5) for name in ("sales_orders", "sales_order_lines")}
+    write_extracts(source, awkward.TABLES | {name: halves[name][0] for name in halves})
+    write_extracts(source, {name: halves[name][1] for name in halves})
+
+    assert_matches_sql(job(spark, str(source), lake, files_per_batch=1), source, job.__name__)
+    assert len(list(Path(lake).rglob("_stream/commits/[0-9]"))) == 2
+
+
 def test_rows_too_old_to_match_are_not_held(spark, small_dir, lake):
     order_matching.stream_order_line_match(spark, small_dir, lake, feeds_ended=False)
     held = order_matching.Matcher(Warehouse(spark, small_dir, lake)).held.read().collect()
