@@ -24,6 +24,8 @@ from sparkmart.star.attributes import customer_attributes, stock_item_attributes
 
 # Two purchases of a customer are neighbours if they are at most this many purchases apart.
 NEIGHBOURHOOD = 3
+# No window holds many more purchases than this.
+BLOCK_SIZE = 100_000
 
 # A rule must hold for this many customers, for this share of an item's neighbours, and this many
 # times more often than popularity explains.
@@ -169,15 +171,26 @@ def _histories(sequence: DataFrame) -> DataFrame:
     )
 
 
+def _with_following(sequence: DataFrame) -> DataFrame:
+    """Each purchase once for each `other` item among the customer's next few purchases.
+
+    A long history is taken in blocks. The first purchases of a block also end the block before, so
+    that no pair is missed; a few may come twice.
+    """
+    blocks = f"sequence((place - {NEIGHBOURHOOD}) div {BLOCK_SIZE}, place div {BLOCK_SIZE})"
+    in_block = Window.partitionBy("customer_id", "block").orderBy("place")
+    ahead = (F.lead("stock_item_id", step + 1).over(in_block) for step in range(NEIGHBOURHOOD))
+    return (
+        sequence.withColumn("block", F.explode(F.expr(blocks)))
+        .withColumn("others", F.array(*ahead))
+        .select("customer_id", "stock_item_id", F.explode("others").alias("other"))
+    )
+
+
 def _rules(sequence: DataFrame, items: DataFrame) -> DataFrame:
     """The `confidence` with which a purchase of stock_item_id has a `companion` as neighbour."""
-    earlier = sequence.selectExpr(
-        "customer_id",
-        "stock_item_id AS other",
-        f"explode(sequence(place + 1, place + {NEIGHBOURHOOD})) AS place",
-    )
     neighbours = (
-        sequence.join(earlier, ["customer_id", "place"])
+        _with_following(sequence)
         .where("stock_item_id != other")
         .groupBy(
             F.least("stock_item_id", "other").alias("low"),

@@ -6,7 +6,8 @@ carry the sales look for hot values in a sample first and salt just those. A val
 misjudges costs time but never changes the result.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,11 +24,11 @@ MIN_HOT_ROWS = 2000
 
 
 def find_hot_values(*keys: DataFrame) -> list[HotValues]:
-    """For each frame of one integer column, the values that would fill a shuffle partition alone.
+    """For each column of each frame, the integers that would fill a shuffle partition alone.
 
     All frames are sampled in one Spark job.
     """
-    return _hot_in_samples([_sample(key) for key in keys])
+    return _hot_in_samples([_sample(frame) for frame in keys])
 
 
 def find_hot_links(rows: DataFrame, lookup: DataFrame, key: str, link: str) -> HotValues:
@@ -77,13 +78,11 @@ def _sample(rows: DataFrame) -> DataFrame:
 
 
 def _hot_in_samples(samples: Sequence[DataFrame]) -> list[HotValues]:
-    values = union_all(
-        sample.selectExpr(f"{index} AS sample", f"bigint({sample.columns[0]}) AS value")
-        for index, sample in enumerate(samples)
-    )
-    commonest_first = Window.partitionBy("sample").orderBy(F.desc("rows"))
+    numbers = count()
+    values = union_all(_stacked(sample, numbers) for sample in samples)
+    commonest_first = Window.partitionBy("key").orderBy(F.desc("rows"))
     commonest = (
-        values.groupingSets([["sample", "value"], ["sample"]], "sample", "value")
+        values.groupingSets([["key", "value"], ["key"]], "key", "value")
         .agg(F.expr("count(*) AS rows"), F.expr("grouping(value) = 1 AS is_total"))
         .where(f"rows > {MIN_HOT_ROWS * SAMPLE_FRACTION}")
         .withColumn("rank", F.row_number().over(commonest_first))
@@ -91,14 +90,20 @@ def _hot_in_samples(samples: Sequence[DataFrame]) -> list[HotValues]:
         .collect()
     )
     partitions = _partitions(values)
-    fair_share = {row.sample: row.rows / partitions for row in commonest if row.is_total}
-    hot = [set() for _ in samples]
+    fair_share = {row.key: row.rows / partitions for row in commonest if row.is_total}
+    hot = [set() for sample in samples for _ in sample.columns]
     for row in commonest:
-        if not row.is_total and row.rows > fair_share[row.sample]:
-            hot[row.sample].add(row.value)
+        if not row.is_total and row.rows > fair_share[row.key]:
+            hot[row.key].add(row.value)
     return hot
 
 
+def _stacked(sample: DataFrame, numbers: Iterator[int]) -> DataFrame:
+    """The values of all columns below each other, with the number of their column as `key`."""
+    columns = ", ".join(f"{next(numbers)}, bigint({column})" for column in sample.columns)
+    return sample.selectExpr(f"stack({len(sample.columns)}, {columns}) AS (key, value)")
+
+
 def _salted(rows: DataFrame, key: str, spread: HotValues, copied: HotValues) -> DataFrame:
     salts = _partitions(rows)
     salt = F.expr(f"IF({_is_among(key, spread)}, spark_partition_id() % {salts}, 0)")

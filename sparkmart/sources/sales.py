@@ -38,10 +38,7 @@ class Sales:
     def between(cls, lines: DataFrame, orders: DataFrame) -> "Sales":
         """The sales among the given lines and orders, which are sampled once for hot keys."""
         hot = find_hot_values(
-            lines.select("stock_item_id"),
-            lines.select("order_id"),
-            orders.select("customer_id"),
-            orders.select("order_id"),
+            lines.select("stock_item_id", "order_id"), orders.select("customer_id", "order_id")
         )
         return cls(lines, orders, *hot)
 

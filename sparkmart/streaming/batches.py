@@ -9,6 +9,10 @@ from sparkmart.sources.lake import Table
 BatchHandler = Callable[[DataFrame, int], None]
 
 
+class OutOfOrderDeliveryError(RuntimeError):
+    """Rows arrived behind the stream's watermark and were left out. All others were loaded."""
+
+
 def drain(stream: DataFrame, table: Table, handle: BatchHandler, mode: str = "append") -> None:
     """Feed everything that is new to `handle`, which keeps `table` current, and then stop.
 
@@ -36,6 +40,9 @@ def drain(stream: DataFrame, table: Table, handle: BatchHandler, mode: str = "ap
         query.awaitTermination()
     finally:
         query.stop()
+    states = (state for progress in query.recentProgress for state in progress.stateOperators)
+    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+        raise OutOfOrderDeliveryError(f"{dropped} rows came too late to reach {table.root}")
 
 
 def store_batch(table: Table, rows: DataFrame, batch_id: int | str) -> None:

@@ -7,7 +7,7 @@ joined batch by batch instead: a hot order is split like in any other join, and
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.operators.grouping import union_all
@@ -79,12 +79,11 @@ class Matcher:
 
         rows = union_all([self.held.read(), arrivals.withColumn("is_new", F.lit(True))])
         is_waiting = F.expr(f"line_folder_date >= DATE'{waiting_from}'")
-        is_due = F.when(F.col("matched"), F.col("is_new")).otherwise(~is_waiting)
-        news = _outcomes(rows).where(is_due)
+        news = _outcomes(rows, given_up=~is_waiting)
         still_held = rows.where(is_waiting | F.expr(f"order_folder_date >= DATE'{orders_from}'"))
         _, staged = concurrently(
             rows.sparkSession,
-            lambda: store_batch(self.matches, news.drop("is_new"), batch_id),
+            lambda: store_batch(self.matches, news, batch_id),
             lambda: self.held.stage(still_held.drop("is_new")),
         )
         self.held.publish(
@@ -98,8 +97,8 @@ class Matcher:
         """Emit the held lines that have had no match, and hold nothing any longer."""
         if not self.held.partitions:
             return
-        outcomes = _outcomes(self.held.read().withColumn("is_new", F.lit(False)))
-        unmatched = outcomes.where("NOT matched").drop("is_new")
+        rows = self.held.read().withColumn("is_new", F.lit(False))
+        unmatched = _outcomes(rows, given_up=F.lit(True))
         store_batch(self.matches, unmatched, f"{self.held.notes['last_batch']}-end")
         self.held.publish({}, replacing=self.held.partitions)
 
@@ -113,22 +112,26 @@ class Matcher:
         ]
 
 
-def _outcomes(rows: DataFrame) -> DataFrame:
-    """Each line with each of its matching orders, or alone. A pair is new if either row is."""
-    lines = rows.where("line_folder_date IS NOT NULL").selectExpr(
-        *LINE_COLUMNS, "is_new AS new_line"
-    )
+def _outcomes(rows: DataFrame, given_up: Column) -> DataFrame:
+    """The pairs in which either row is new, and the `given_up` lines that have no match."""
+    lines = rows.where("line_folder_date IS NOT NULL").select(*LINE_COLUMNS, "is_new")
     orders = rows.where("order_folder_date IS NOT NULL").selectExpr(
-        "order_id", *ORDER_COLUMNS, "is_new AS new_order"
+        "order_id", *ORDER_COLUMNS, "is_new AS order_is_new"
     )
-    (large_orders,) = find_hot_values(lines.select("order_id"))
+    large, repeated = find_hot_values(lines.select("order_id"), orders.select("order_id"))
     in_window = F.abs(F.datediff("line_folder_date", "order_folder_date")) <= MATCH_WINDOW.days
-    paired = salted_join(lines, orders, ["order_id"], "left", large_orders, also=in_window)
-    return paired.selectExpr(
-        *LINE_COLUMNS,
-        "order_folder_date IS NOT NULL AS matched",
-        *ORDER_COLUMNS,
-        "new_line OR new_order AS is_new",
+
+    pairs = salted_join(lines, orders, ["order_id"], "inner", large, repeated, also=in_window)
+    order_days = orders.select("order_id", "order_folder_date").distinct()
+    due = lines.where(given_up)
+    alone = salted_join(due, order_days, ["order_id"], "anti", large, also=in_window)
+    return union_all(
+        [
+            pairs.where("is_new OR order_is_new").selectExpr(
+                *LINE_COLUMNS, "true AS matched", *ORDER_COLUMNS
+            ),
+            alone.selectExpr(*LINE_COLUMNS, "false AS matched"),
+        ]
     )
 
 

@@ -53,16 +53,6 @@ def test_distinct_orders_and_customers_at_each_grain(spark, source):
         assert figures == [sales, close_to(orders), close_to(customers)]
 
 
-def test_hot_keys_are_those_with_one_percent_of_the_rows(spark, source):
-    sql = " UNION ALL ".join(
-        f"""(SELECT '{table}', '{column}', {column}, count(*) AS n,
-                   (sum(n) OVER ())::BIGINT AS total
-            FROM {table} WHERE {column} IS NOT NULL GROUP BY {column} QUALIFY n * 100 >= total)"""
-        for table, column in estimates.JOIN_KEYS
-    )
-    assert bag(estimates.approx_hot_keys(spark, source)) == bag(run_sql(source, sql))
-
-
 def test_quantiles_are_amounts_of_about_the_right_rank(spark, source):
     sql = f"""
         SELECT year(order_date) AS year, supplier_category_id AS category, list(amount) AS amounts

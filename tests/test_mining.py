@@ -117,6 +117,14 @@ def test_recommendations_are_the_best_of_the_whole_catalogue(spark, request, ext
     assert bag(model.recommend(5).drop("score")) == expected
 
 
+def test_rules_do_not_depend_on_how_histories_are_cut_into_blocks(spark, small_dir, monkeypatch):
+    source = Extracts(spark, small_dir)
+    bought = recommendations.purchases(source)
+    whole = bag(recommendations.Recommender(source, bought).rules)
+    monkeypatch.setattr(recommendations, "BLOCK_SIZE", 7)
+    assert whole and bag(recommendations.Recommender(source, bought).rules) == whole
+
+
 def test_recommendations_beat_popularity_on_later_orders(spark, medium_dir):
     rows = recommendations.recommendation_accuracy(spark, medium_dir).collect()
     accuracy = {row.method: row for row in rows}

@@ -8,6 +8,7 @@ import pytest
 
 from sparkmart.star.warehouse import Warehouse
 from sparkmart.streaming import line_totals, order_matching, star_streams
+from sparkmart.streaming.batches import OutOfOrderDeliveryError
 from tests import awkward
 from tests.support import (
     assert_matches_sql,
@@ -114,6 +115,18 @@ def test_copies_in_later_batches_are_dropped_and_late_rows_kept(spark, source, l
     assert late.count() == sum(row.late_lines for row in totals.collect()) > 0
 
 
+def test_a_folder_behind_the_watermark_is_not_dropped_silently(spark, source, lake):
+    def deliver(day: int) -> None:
+        line = (1, 1, 1, 1, None, None, date(2021, 3, day))
+        write_extracts(source, {"sales_order_lines": [line]})
+        line_totals.stream_daily_line_totals(spark, source, lake)
+
+    deliver(20)
+    deliver(21)
+    with pytest.raises(OutOfOrderDeliveryError):
+        deliver(1)
+
+
 @pytest.mark.parametrize(
     "line_cuts, order_cuts",
     [((0.3, 0.5), (0.35, 0.5)), ((0.6, 1), (0, 0.45)), ((0, 0.45), (0.6, 1))],
