@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from sparkmart.landing import inspection, intake
+from sparkmart.landing import inspection, intake, snapshots
 from sparkmart.mining import baskets, demand, recommendations, segments
 from sparkmart.plans import (
     dimension_history,
@@ -17,6 +17,7 @@ from sparkmart.plans import (
     fact_loads,
     fact_repairs,
     fact_upsert,
+    order_fact,
     runs,
     summary,
     views,
@@ -40,11 +41,13 @@ JOB_MODULES = (
     fact_loads,
     fact_repairs,
     fact_upsert,
+    order_fact,
     summary,
     views,
     exports,
     intake,
     inspection,
+    snapshots,
     star_streams,
     line_totals,
     order_matching,

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from sparkmart.functions.fields import field_text, split_fields
 from sparkmart.functions.values import DATE
 from sparkmart.landing.feeds import Feed, Field
-from sparkmart.operators.broadcasting import broadcast_if_small
+from sparkmart.operators.broadcasting import fits_broadcast
+from sparkmart.operators.skew import find_hot_values, salted_join
 
 # Why a line is rejected, in the order in which the reasons are checked.
 BAD_FOLDER_DATE = "bad_folder_date"
@@ -35,8 +36,7 @@ def split_data_lines(lines: DataFrame, *of_header: Column) -> DataFrame:
     """
     layouts = headers(lines).select("file_path", F.array_size("names").alias("width"), *of_header)
     return (
-        lines.where("line_number > 1")
-        .join(broadcast_if_small(layouts), "file_path", "left")
+        _with_layout(lines.where("line_number > 1"), layouts)
         .withColumn("fields", split_fields(F.col("line_text")))
         .withColumn("well_formed", F.expr("coalesce(array_size(fields) = width, false)"))
     )
@@ -98,6 +98,15 @@ def rejected(judged: DataFrame, feed: Feed) -> DataFrame:
     return judged.where("reason IS NOT NULL").drop(*(field.name for field in feed.fields))
 
 
+def _with_layout(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    if fits_broadcast(layouts):
+        return lines.join(F.broadcast(layouts), "file_path", "left")
+    # There are too many files for that. A hash of the path gives huge files a number to salt.
+    lines, layouts = (side.withColumn("file", F.xxhash64("file_path")) for side in (lines, layouts))
+    (huge_files,) = find_hot_values(lines.select("file"))
+    return salted_join(lines, layouts, ["file", "file_path"], "left", huge_files).drop("file")
+
+
 def _position(field: Field) -> Column:
     """Where the field stands in a file, from 1; 0 if the header lacks it."""
     if isinstance(field.source, int):

@@ -15,7 +15,8 @@ def find_roots(links: DataFrame) -> DataFrame:
     In every pass an unfinished node jumps to where its ancestor has got to, which doubles the
     distance covered, so a chain of length d takes about log2(d) passes. While any unfinished node
     can reach a root, the nearest of them finishes in the next pass. A pass that finishes none
-    therefore leaves only loops.
+    therefore leaves only loops. The jumps are plain joins of stored rows, so adaptive execution
+    splits the partition of an ancestor that very many nodes share.
     """
     known_parents = links.selectExpr("node AS parent", "true AS known")
     has_parent = F.expr("known IS NOT NULL AND parent != node")

@@ -16,7 +16,7 @@ KEYS_PER_BLOCK = 100_000
 def with_next(
     rows: DataFrame, member: str, key: str, value: str, keys_per_block: int = KEYS_PER_BLOCK
 ) -> DataFrame:
-    """Add `next`: `value` in the member's row with the next higher `key`, a unique integer.
+    """Add `next`: the never-null `value` of the member's row with the next unique integer `key`.
 
     This is `lead` over the member, except that no task needs all rows of a member. They are taken
     in blocks of consecutive keys, and the last row of a block looks at the head of the next one.

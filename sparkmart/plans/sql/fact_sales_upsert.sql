@@ -1,14 +1,4 @@
--- uses: customer_keys, item_keys
-WITH latest_lines AS (
-    SELECT DISTINCT ON (order_line_id) * FROM sales_order_lines
-    ORDER BY order_line_id, last_edited_when DESC NULLS LAST, folder_date DESC,
-             order_id DESC NULLS LAST, stock_item_id DESC NULLS LAST, quantity DESC NULLS LAST,
-             unit_price DESC NULLS LAST
-), latest_orders AS (
-    SELECT DISTINCT ON (order_id) * FROM sales_orders
-    ORDER BY order_id, last_edited_when DESC NULLS LAST, folder_date DESC,
-             customer_id DESC NULLS LAST, order_date DESC NULLS LAST
-)
+-- uses: latest_lines, latest_orders, customer_keys, item_keys
 SELECT customer_key, strftime(order_date, '%Y%m%d')::INT AS order_date_key, stock_item_key,
        supplier_key, order_id, order_line_id, quantity AS sales_order_quantity,
        unit_price AS sales_order_unit_price

@@ -1,4 +1,4 @@
-"""Audits of the deliveries: broken links, repeated ids, dropped lines and missing days."""
+"""Audits of the deliveries: broken links, repeated ids and names, dropped lines, missing days."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +28,12 @@ LINKS = (
 
 DAILY_EXTRACTS = {"sales_orders": "order_id", "sales_order_lines": "order_line_id"}
 
+NAMED_MEMBERS = {
+    "sales_customers": "customer",
+    "stock_items": "stock_item",
+    "purchasing_suppliers": "supplier",
+}
+
 # These columns say when a row was sent, not what it says.
 DELIVERY_COLUMNS = ("last_edited_when", "folder_date")
 
@@ -70,6 +76,38 @@ def repeated_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def shared_name_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find customers, stock items and suppliers whose names are the same to a reader.
+
+    Case, accents and surrounding spaces are disregarded. Such members may have been entered twice,
+    and a report by name merges those with one spelling while it splits those with several.
+    """
+    extracts = Extracts(spark, source_dir)
+    names = union_all(
+        extracts.read(table).selectExpr(
+            f"'{table}' AS table_name", f"{member}_id AS id", f"{member}_name AS spelling"
+        )
+        for table, member in NAMED_MEMBERS.items()
+    )
+    spellings = (
+        names.where("trim(spelling) != ''")
+        .groupBy("table_name", "spelling")
+        .agg(F.count("*").alias("members"), F.min("id").alias("first_id"))
+    )
+    alike = F.collate(F.trim("spelling"), "UNICODE_CI_AI").alias("alike")
+    return (
+        spellings.groupBy("table_name", alike)
+        .agg(
+            F.min_by("spelling", "first_id").alias("name"),
+            F.min("first_id").alias("first_id"),
+            F.sum("members").alias("members"),
+            F.count("*").alias("spellings"),
+        )
+        .where("members > 1")
+        .drop("alike")
+    )
+
+
 def fact_day_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Explain, for each day's delivered lines, what a daily load takes, drops and multiplies.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sparkmart.functions.dates import month_number
 from sparkmart.functions.measures import MONEY, label, money_sum, ratio, sum_or_zero
 from sparkmart.operators.grouping import union_all
+from sparkmart.operators.history import periods_by_date
 from sparkmart.operators.ordering import rank_and_accumulate
 from sparkmart.sources.extracts import Extracts
 from sparkmart.sources.sales import Sales
@@ -130,6 +131,33 @@ def stock_item_abc(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def stock_item_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reconstruct the periods in which each stock item sold at one price.
+
+    The extract has only today's list price, so the history comes from the sales. A month's price is
+    the positive one charged most often, the higher on a tie, and it holds until the next differs.
+    """
+    extracts = Extracts(spark, source_dir)
+    lines = extracts.read("sales_order_lines").where("unit_price > 0 AND stock_item_id IS NOT NULL")
+    sales = Sales.between(
+        lines.withColumn("price", F.col("unit_price")),
+        extracts.read("sales_orders").where("order_date IS NOT NULL"),
+    )
+    month = F.trunc("order_date", "month").alias("valid_from_date")
+    by_month = Window.partitionBy("stock_item_id").orderBy("valid_from_date")
+    new_prices = (
+        sales.weighted([month], ["stock_item_id", "price"])
+        .groupBy("stock_item_id", "valid_from_date", "price")
+        .agg(F.sum("sale_count").alias("sales"))
+        .groupBy("stock_item_id", "valid_from_date")
+        .agg(F.max_by("price", F.struct("sales", "price")).alias("unit_price"))
+        .withColumn("previous", F.lag("unit_price").over(by_month))
+        .where("unit_price IS DISTINCT FROM previous")
+        .select("stock_item_id", "unit_price", "valid_from_date")
+    )
+    return periods_by_date(new_prices, "stock_item_id", "unit_price")
+
+
 def _orders_by_first_level(sales: DataFrame) -> DataFrame:
     """Count the orders of each place by the rollup level from which on they count there.
 

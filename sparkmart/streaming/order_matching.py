@@ -118,21 +118,25 @@ def _outcomes(rows: DataFrame, given_up: Column) -> DataFrame:
     orders = rows.where("order_folder_date IS NOT NULL").selectExpr(
         "order_id", *ORDER_COLUMNS, "is_new AS order_is_new"
     )
+    matched = F.isnotnull("order_folder_date")
+    return (
+        _with_orders_in_window(lines, orders)
+        .where(F.when(matched, F.expr("is_new OR order_is_new")).otherwise(given_up))
+        .select(*LINE_COLUMNS, matched.alias("matched"), *ORDER_COLUMNS)
+    )
+
+
+def _with_orders_in_window(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each line with each of its matching orders, or once with nulls."""
     large, repeated = find_hot_values(lines.select("order_id"), orders.select("order_id"))
     in_window = F.abs(F.datediff("line_folder_date", "order_folder_date")) <= MATCH_WINDOW.days
-
+    if not repeated:
+        return salted_join(lines, orders, ["order_id"], "left", large, also=in_window)
+    # A left join cannot spread the copies of an order, so lines without a match are found apart.
     pairs = salted_join(lines, orders, ["order_id"], "inner", large, repeated, also=in_window)
     order_days = orders.select("order_id", "order_folder_date").distinct()
-    due = lines.where(given_up)
-    alone = salted_join(due, order_days, ["order_id"], "anti", large, also=in_window)
-    return union_all(
-        [
-            pairs.where("is_new OR order_is_new").selectExpr(
-                *LINE_COLUMNS, "true AS matched", *ORDER_COLUMNS
-            ),
-            alone.selectExpr(*LINE_COLUMNS, "false AS matched"),
-        ]
-    )
+    alone = salted_join(lines, order_days, ["order_id"], "anti", large, also=in_window)
+    return union_all([pairs, alone])
 
 
 def _a_window_before(day: date) -> date:

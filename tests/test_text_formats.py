@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sparkmart.functions.fields import field_text, split_fields
 from sparkmart.functions.values import BIGINT, DATE, INT, PRICE, TIMESTAMP, TINYINT, Text
 from sparkmart.landing import feeds, intake, parsing
+from sparkmart.session import materialize
 from sparkmart.sources.delimited import read_delimited, write_delimited
 from sparkmart.sources.lake import Table
 from sparkmart.sources.text_lines import read_text_lines
@@ -144,6 +145,17 @@ def test_text_files_outside_the_prefix_are_not_opened(spark, tmp_path):
     assert bag(read_text_lines(spark, str(tmp_path), "wanted/")) == {("wanted/a.csv", 1, "kept"): 1}
 
 
+def test_one_huge_file_is_parsed_by_many_tasks(spread_spark):
+    lines = spread_spark.range(1, 40_001, numPartitions=8).selectExpr(
+        "'orders/OrderDatePartition=2022-01-03/huge.csv' AS file_path",
+        "id AS line_number",
+        "IF(id = 1, 'OrderID', string(id)) AS line_text",
+    )
+    judged = parsing.judge(materialize(lines), feeds.ORDERS).where("order_id = line_number")
+    sizes = [size for _, size in judged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 39_999 and max(sizes) <= 20_000
+
+
 def test_every_data_line_is_either_accepted_or_kept_unchanged(spark, awkward_dir):
     delivered = {
         line

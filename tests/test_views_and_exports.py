@@ -9,14 +9,21 @@ import pytest
 from sparkmart import cli
 from sparkmart.jobs import JOBS
 from sparkmart.plans import exports, views
-from sparkmart.quality import profiles
+from sparkmart.quality import audits, profiles
 from sparkmart.reports import revenue_reports, source_reports, star_reports, supplier_reports
 from sparkmart.sources.delimited import write_delimited
 from sparkmart.sources.extracts import Extracts
 from sparkmart.sources.schemas import LOOKUP_LISTS
 from sparkmart.star.attributes import customer_attributes
 from sparkmart.star.warehouse import Warehouse
-from tests.support import assert_matches_sql, bag, data_files, plan_of, spoil_files_except
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    data_files,
+    plan_of,
+    spoil_files_except,
+    write_extracts,
+)
 
 
 @pytest.fixture(scope="module")
@@ -99,6 +106,18 @@ def test_the_star_is_described_as_stored(spark, awkward_dir, lake):
     assert len(expected) == 43 and sorted(bag(described)) == sorted(expected)
 
 
+def test_names_that_differ_in_case_accents_or_padding_are_found(spark, tmp_path):
+    names = ["Älder", "ALDER ", " alder", "Älder", "Alders", "Birch", "Birch", "", " ", None, None]
+    tables = {
+        "purchasing_suppliers": [(own, name, None, None) for own, name in enumerate(names)],
+        "sales_customers": [(1, "Alder", *[None] * 9)],
+    }
+    assert bag(audits.shared_name_audit(spark, write_extracts(tmp_path, tables))) == {
+        ("purchasing_suppliers", "Älder", 0, 4, 3): 1,
+        ("purchasing_suppliers", "Birch", 5, 2, 1): 1,
+    }
+
+
 def test_a_schema_export_skips_views_and_a_rerun_appends_nothing(spark, awkward_dir, lake):
     source_files = data_files(awkward_dir)
     with exports.registered_extracts(Extracts(spark, awkward_dir)) as schema:
