@@ -22,6 +22,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser whose subcommands, options and help follow the jobs' signatures and docstrings."""
     parser = argparse.ArgumentParser(prog="sparkmart", description="Run a warehouse job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():

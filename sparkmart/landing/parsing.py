@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from sparkmart.functions.fields import field_text, split_fields
 from sparkmart.functions.values import DATE
 from sparkmart.landing.feeds import Feed, Field
-from sparkmart.operators.broadcasting import fits_broadcast
-from sparkmart.operators.skew import find_hot_values, salted_join
+from sparkmart.operators.skew import balanced_lookup
 
 # Why a line is rejected, in the order in which the reasons are checked.
 BAD_FOLDER_DATE = "bad_folder_date"
@@ -99,12 +98,9 @@ def rejected(judged: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _with_layout(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    if fits_broadcast(layouts):
-        return lines.join(F.broadcast(layouts), "file_path", "left")
-    # There are too many files for that. A hash of the path gives huge files a number to salt.
+    # Only numbers can be salted, so a hash of the path leads the join key.
     lines, layouts = (side.withColumn("file", F.xxhash64("file_path")) for side in (lines, layouts))
-    (huge_files,) = find_hot_values(lines.select("file"))
-    return salted_join(lines, layouts, ["file", "file_path"], "left", huge_files).drop("file")
+    return balanced_lookup(lines, layouts, ["file", "file_path"], "left").drop("file")
 
 
 def _position(field: Field) -> Column:

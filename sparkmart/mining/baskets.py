@@ -7,7 +7,6 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.operators.broadcasting import broadcast_if_small
 from sparkmart.operators.skew import balanced_lookup
 from sparkmart.session import concurrently, materialize
 from sparkmart.sources.extracts import Extracts
@@ -35,7 +34,7 @@ def frequent_item_sets(spark: SparkSession, source_dir: str) -> DataFrame:
         spark, contents.select("order_id").distinct().count, lambda: materialize(baskets_per_item)
     )
     threshold = max(MIN_BASKETS, math.ceil(basket_total * MIN_SHARE))
-    frequent_items = broadcast_if_small(item_counts.where(F.col("n") >= threshold))
+    frequent_items = item_counts.where(F.col("n") >= threshold)
     baskets = materialize(
         balanced_lookup(contents, frequent_items, "stock_item_id", "semi")
         .groupBy("order_id")

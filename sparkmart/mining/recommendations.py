@@ -17,6 +17,7 @@ from sparkmart.functions.measures import ratio
 from sparkmart.operators.broadcasting import broadcast_if_small
 from sparkmart.operators.grouping import totals_to_join, union_all
 from sparkmart.operators.ordering import number_rows
+from sparkmart.operators.skew import balanced_lookup
 from sparkmart.session import concurrently, materialize
 from sparkmart.sources.extracts import Extracts
 from sparkmart.sources.sales import Sales
@@ -160,12 +161,12 @@ def _rank_by_purchases(catalogue: DataFrame, sequence: DataFrame) -> DataFrame:
 
 def _histories(sequence: DataFrame) -> DataFrame:
     """Each customer's items, with their `share` of the customer's purchases."""
-    per_item = sequence.groupBy("customer_id", "stock_item_id").count()
-    per_customer = totals_to_join(
-        per_item, ["customer_id"], F.sum("count").alias("total"), F.count("*").alias("items_bought")
+    per_item = materialize(sequence.groupBy("customer_id", "stock_item_id").count())
+    per_customer = per_item.groupBy("customer_id").agg(
+        F.sum("count").alias("total"), F.count("*").alias("items_bought")
     )
     return materialize(
-        per_item.join(per_customer, "customer_id").selectExpr(
+        balanced_lookup(per_item, per_customer, "customer_id").selectExpr(
             "customer_id", "stock_item_id", "count / total AS share", "items_bought"
         )
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkmart.operators.skew import balanced_lookup
 from sparkmart.session import materialize
 
 
@@ -15,13 +16,12 @@ def find_roots(links: DataFrame) -> DataFrame:
     In every pass an unfinished node jumps to where its ancestor has got to, which doubles the
     distance covered, so a chain of length d takes about log2(d) passes. While any unfinished node
     can reach a root, the nearest of them finishes in the next pass. A pass that finishes none
-    therefore leaves only loops. The jumps are plain joins of stored rows, so adaptive execution
-    splits the partition of an ancestor that very many nodes share.
+    therefore leaves only loops.
     """
     known_parents = links.selectExpr("node AS parent", "true AS known")
     has_parent = F.expr("known IS NOT NULL AND parent != node")
     reached = materialize(
-        links.join(known_parents, "parent", "left").select(
+        balanced_lookup(links, known_parents, "parent", "left").select(
             "node",
             F.when(has_parent, F.col("parent")).otherwise(F.col("node")).alias("ancestor"),
             has_parent.cast("long").alias("distance"),
@@ -41,11 +41,9 @@ def find_roots(links: DataFrame) -> DataFrame:
 
 def _jump(reached: DataFrame) -> DataFrame:
     onward = reached.selectExpr("node AS via", "ancestor", "distance AS further", "finished")
-    jumped = (
-        reached.where("NOT finished")
-        .selectExpr("node", "ancestor AS via", "distance")
-        .join(onward, "via")
-        .selectExpr("node", "ancestor", "distance + further AS distance", "finished")
+    unfinished = reached.where("NOT finished").selectExpr("node", "ancestor AS via", "distance")
+    jumped = balanced_lookup(unfinished, onward, "via").selectExpr(
+        "node", "ancestor", "distance + further AS distance", "finished"
     )
     # Without the rebalance, the number of partitions would grow with every pass.
     return reached.where("finished").unionByName(jumped).hint("rebalance")

@@ -4,11 +4,13 @@ A period runs from `valid_from_date` to `valid_to_date`, both included. One that
 starts is empty and matches nothing.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.operators.grouping import union_all
-from sparkmart.operators.skew import HotValues, salted_join
+from sparkmart.operators.skew import HotValues, balanced_lookup
 from sparkmart.session import materialize
 
 NOT_EMPTY = "valid_from_date <= valid_to_date"
@@ -54,14 +56,16 @@ class PeriodIndex:
         """Add what `join` needs to know about the member of each row."""
         return rows.join(self._busy_spans, self._member, "left")
 
-    def join(self, prepared: DataFrame, day: Column, hot_members: HotValues = ()) -> DataFrame:
+    def join(
+        self, prepared: DataFrame, day: Column, hot_members: Callable[[], HotValues]
+    ) -> DataFrame:
         """One row per period of the member that covers `day`, or one with nulls if none does."""
-        matched = salted_join(
+        matched = balanced_lookup(
             prepared.withColumn("_bucket", _bucket(day)).drop("_busy_from", "_busy_to"),
             self._filed,
             on=[self._member, "_bucket"],
             how="left",
-            hot_left=hot_members,
+            find_hot=hot_members,
             also=day.between(F.col("valid_from_date"), F.col("valid_to_date")),
         )
         return matched.drop("_bucket")

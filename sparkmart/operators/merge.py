@@ -9,7 +9,7 @@ from sparkmart.sources.lake import Table
 
 def key_set(rows: DataFrame, key: str) -> DataFrame:
     """The distinct values of a key, stored for picking their rows out of much larger tables."""
-    return broadcast_if_small(materialize(rows.select(key).distinct()))
+    return materialize(rows.select(key).distinct())
 
 
 def partitions_of(rows: DataFrame, table: Table) -> list[str]:
@@ -19,6 +19,7 @@ def partitions_of(rows: DataFrame, table: Table) -> list[str]:
 
 def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, **notes: str) -> None:
     """In one step, take the rows with one of `keys` out of the table and put `rows` in."""
+    keys = broadcast_if_small(keys)
     touched = partitions_of(table.read().join(keys, keys.columns, "semi"), table)
     kept = table.read(touched).join(keys, keys.columns, "anti")
     table.publish(table.stage(rows.unionByName(kept)), replacing=touched, **notes)

@@ -6,12 +6,13 @@ carry the sales look for hot values in a sample first and salt just those. A val
 misjudges costs time but never changes the result.
 """
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkmart.operators.broadcasting import fits_broadcast
 from sparkmart.operators.grouping import union_all
 
 HotValues = Collection[int | None]
@@ -67,10 +68,23 @@ def salted_join(
     return joined.drop("_salt", *partners.values())
 
 
-def balanced_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join rows that are cheap to sample, such as a scan, with a table of one row per key."""
-    (hot,) = find_hot_values(rows.select(key))
-    return salted_join(rows, lookup, [key], how, hot)
+def balanced_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    find_hot: Callable[[], HotValues] | None = None,
+    also: Column | None = None,
+) -> DataFrame:
+    """Join rows with a table that has few rows per key: by broadcast if it fits, else salted.
+
+    Hot values are found by sampling `rows`. Pass `find_hot` where those are costly to compute.
+    """
+    on = [on] if isinstance(on, str) else on
+    if fits_broadcast(lookup):
+        return salted_join(rows, F.broadcast(lookup), on, how, also=also)
+    hot = find_hot() if find_hot else find_hot_values(rows.select(on[0]))[0]
+    return salted_join(rows, lookup, on, how, hot, also=also)
 
 
 def _sample(rows: DataFrame) -> DataFrame:

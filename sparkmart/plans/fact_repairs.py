@@ -1,6 +1,7 @@
 """Upkeep of a loaded fact: adding late lines, restating supplier keys, and compacting folders."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from sparkmart.operators.grouping import totals_to_join
 from sparkmart.operators.history import periods_by_date
 from sparkmart.operators.intervals import PeriodIndex
 from sparkmart.operators.merge import partitions_of
-from sparkmart.operators.skew import find_hot_links, find_hot_values, salted_join
+from sparkmart.operators.skew import balanced_lookup, find_hot_links, find_hot_values, salted_join
 from sparkmart.plans.fact_loads import (
     FIRST_DAILY_LOAD,
     load_delivered_days,
@@ -90,15 +91,9 @@ def fact_supplier_rekey(
     items = warehouse.stock_items.read().join(item_suppliers(warehouse), "stock_item_id")
     items = versions.prepare(items.select("stock_item_key", "supplier_id"))
 
-    sold = fact.read().select("stock_item_key")
-    (hot_items,), hot_suppliers = concurrently(
-        spark,
-        lambda: find_hot_values(sold),
-        lambda: find_hot_links(sold, items, "stock_item_key", "supplier_id"),
-    )
-
     def with_new_key(rows: DataFrame) -> DataFrame:
-        supplied = salted_join(rows, items, ["stock_item_key"], "left", hot_items)
+        supplied = balanced_lookup(rows, items, "stock_item_key", "left")
+        hot_suppliers = partial(find_hot_links, rows, items, "stock_item_key", "supplier_id")
         return versions.join(supplied, date_of_key("order_date_key"), hot_suppliers)
 
     changed = (

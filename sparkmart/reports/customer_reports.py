@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.dates import month_number
 from sparkmart.functions.measures import ratio
-from sparkmart.operators.grouping import totals_to_join, union_all
+from sparkmart.operators.grouping import union_all
 from sparkmart.operators.hierarchy import find_roots
 from sparkmart.operators.skew import balanced_lookup
+from sparkmart.session import materialize
 from sparkmart.sources.extracts import Extracts
 from sparkmart.star.attributes import stock_item_attributes
 
@@ -80,11 +81,10 @@ def customer_billing_roots(spark: SparkSession, source_dir: str) -> DataFrame:
         .select("root_customer_id", "order_id")
         .distinct()
     )
-    groups = totals_to_join(
-        union_all([grouped, orders]),
-        ["root_customer_id"],
-        F.count("customer_id").alias("group_size"),
-        F.count("order_id").alias("group_orders"),
+    groups = materialize(
+        union_all([grouped, orders])
+        .groupBy("root_customer_id")
+        .agg(F.count("customer_id").alias("group_size"), F.count("order_id").alias("group_orders"))
     )
     return balanced_lookup(roots, groups, "root_customer_id", "left").select(
         *roots.columns, F.isnull("root_customer_id").alias("in_loop"), "group_size", "group_orders"

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions.measures import money_sum
-from sparkmart.operators.grouping import totals_to_join, union_all
+from sparkmart.operators.grouping import union_all
 from sparkmart.operators.ordering import number_rows
+from sparkmart.operators.skew import balanced_lookup
 from sparkmart.plans.dimension_history import dim_supplier_scd2
 from sparkmart.sources.extracts import Extracts
 from sparkmart.sources.sales import Sales
@@ -66,7 +67,7 @@ def supplier_change_detection(spark: SparkSession, source_dir: str) -> DataFrame
     previous = states.selectExpr(
         "supplier_id", "place + 1 AS place", f"struct({', '.join(TRACKED_ATTRIBUTES)}) AS old"
     )
-    first_changes = totals_to_join(changes, ["supplier_id"], F.min("place").alias("first_place"))
+    first_changes = changes.groupBy("supplier_id").agg(F.min("place").alias("first_place"))
     comparisons = (
         F.struct(
             F.lit(name).alias("attribute"),
@@ -76,8 +77,8 @@ def supplier_change_detection(spark: SparkSession, source_dir: str) -> DataFrame
         for name in TRACKED_ATTRIBUTES
     )
     return (
-        changes.join(previous, ["supplier_id", "place"], "left")
-        .join(first_changes, "supplier_id")
+        balanced_lookup(changes, first_changes, "supplier_id")
+        .join(previous, ["supplier_id", "place"], "left")
         .select(
             "supplier_id",
             F.expr("int(place - first_place + 1) AS change_number"),

@@ -86,6 +86,7 @@ class Extracts:
         return any(entry.startswith("folder_date=") for entry in entries)
 
     def is_text(self, name: str) -> bool:
+        """Whether the extract comes as text files. Parquet is preferred where both are there."""
         return name in self._entries and f"{name}.parquet" not in self._entries
 
     def path(self, name: str) -> str:

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.measures import MONEY, line_amount
-from sparkmart.operators.broadcasting import fits_broadcast
-from sparkmart.operators.skew import HotValues, find_hot_values, salted_join
+from sparkmart.operators.broadcasting import broadcast_if_small
+from sparkmart.operators.skew import HotValues, balanced_lookup, find_hot_values, salted_join
 from sparkmart.sources.extracts import Extracts
 
 MEASURES = {"sale_count": "bigint", "quantity": "bigint", "unit_price": MONEY, "revenue": MONEY}
@@ -66,6 +66,7 @@ class Sales:
 
     def of_orders(self, order_ids: DataFrame) -> "Sales":
         """Keep only the lines and orders with one of the given ids."""
+        order_ids = broadcast_if_small(order_ids)
         return self.reduced_to(
             salted_join(self.lines, order_ids, ["order_id"], "semi", self.large_orders),
             salted_join(self.orders, order_ids, ["order_id"], "semi", self.repeated_orders),
@@ -73,10 +74,7 @@ class Sales:
 
     def with_items(self, items: DataFrame, how: str = "left") -> "Sales":
         """Add the columns of a table with one row per stock_item_id to the lines."""
-        if fits_broadcast(items):
-            lines = self.lines.join(F.broadcast(items), "stock_item_id", how)
-        else:
-            lines = salted_join(self.lines, items, ["stock_item_id"], how, self.hot_items)
+        lines = balanced_lookup(self.lines, items, "stock_item_id", how, lambda: self.hot_items)
         return replace(self, lines=lines)
 
     def with_customers(self, customers: DataFrame, how: str = "left") -> "Sales":

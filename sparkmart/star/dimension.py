@@ -101,7 +101,8 @@ class Dimension:
     ) -> None:
         """Write one batch for each folder_date of `changes` that has not been applied yet.
 
-        Keys continue by folder, then by member, then by `order`.
+        Keys continue by folder, then by member, then by `order`. A folder is applied once, so it
+        has to be complete by then.
         """
         if not self.table.published:
             raise RuntimeError(f"{self.table.root} needs its first batch before any changes")

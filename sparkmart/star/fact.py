@@ -172,6 +172,7 @@ class SalesFact:
 
 
 def month_load(day: date) -> str:
+    """The name of the monthly folder that a day belongs to."""
     return day.isoformat()[: len("yyyy-MM")]
 
 

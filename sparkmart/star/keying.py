@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,7 +61,7 @@ class FactKeys:
         rows = keyed.pairs(*also_equal)
         if self._supplier_periods is not None:
             suppliers = item_suppliers(warehouse)
-            hot = find_hot_links(sales.lines, suppliers, "stock_item_id", "supplier_id")
+            hot = partial(find_hot_links, sales.lines, suppliers, "stock_item_id", "supplier_id")
             rows = self._supplier_periods.join(rows, F.col("order_date"), hot)
         return (
             rows.withColumn("order_date_key", date_key("order_date"))

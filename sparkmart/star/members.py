@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from sparkmart.functions.casts import checked_cast
 from sparkmart.operators.flatten import flatten
 from sparkmart.operators.grouping import union_all
+from sparkmart.operators.skew import balanced_lookup
 from sparkmart.sources.extracts import Extracts
 from sparkmart.star.attributes import CUSTOMER_LOOKUPS, SUPPLIER_LOOKUPS, stock_item_attributes
 from sparkmart.star.dimension import FIRST_VALID_FROM, DimensionSpec
@@ -74,7 +75,7 @@ def changed_customers(extracts: Extracts, changes: DataFrame) -> DataFrame:
     not_in_feed = extracts.read("sales_customers").select(
         "customer_id", "buying_group_id", "delivery_method_id", "delivery_city_id"
     )
-    versions = valid_from_the_change(changes).join(not_in_feed, "customer_id", "left")
+    versions = balanced_lookup(valid_from_the_change(changes), not_in_feed, "customer_id", "left")
     return _described_customers(extracts, versions)
 
 
@@ -115,14 +116,17 @@ def calendar(extracts: Extracts) -> DataFrame:
 
 
 def valid_from_the_start(rows: DataFrame) -> DataFrame:
+    """Date rows of a first extract, which do not say since when they hold."""
     return rows.withColumn("valid_from_date", F.lit(FIRST_VALID_FROM))
 
 
 def valid_from_the_change(changes: DataFrame) -> DataFrame:
+    """Date changes by the day they take effect, which need not be that of their folder."""
     return changes.withColumn("valid_from_date", F.col("valid_from").cast("date"))
 
 
 def with_supplier_category(extracts: Extracts, suppliers: DataFrame) -> DataFrame:
+    """Add supplier_category_name; null for a null or unknown category."""
     columns = [*suppliers.columns, "supplier_category_name"]
     return flatten(suppliers, SUPPLIER_LOOKUPS, columns, extracts.read)
 

@@ -24,6 +24,8 @@ def root_session() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Lets the tests' sessions share generated code.
+        "spark.sql.artifact.isolation.enabled": "false",
         # On data this small the JVM's optimizing compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }

@@ -98,7 +98,7 @@ def test_period_lookup_finds_every_covering_period(
 ):
     index = PeriodIndex(spread_spark.createDataFrame(periods, PERIOD_SCHEMA), "member", few_periods)
     rows = index.prepare(spread_spark.createDataFrame(days, "member bigint, day date"))
-    found = index.join(rows, F.col("day"), hot_members).select("member", "day", "key")
+    found = index.join(rows, F.col("day"), lambda: hot_members).select("member", "day", "key")
     assert bag(found) == Counter(
         (member, on, key) for member, on in days for key in covering(periods, member, on) or [None]
     )
