@@ -2,18 +2,18 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Any, get_args, get_origin
 
-from sparkmart.jobs import JOBS
+from sparkmart.jobs import JOBS, Job
 from sparkmart.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job named in the arguments, and show or store what it returns."""
-    options = vars(build_parser().parse_args(arguments))
-    job, output, shown = JOBS[options.pop("job")], options.pop("output"), options.pop("show")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, output, shown = jobs[options.pop("job")], options.pop("output"), options.pop("show")
     result = job(build_session(), **options)
     if output:
         result.write.parquet(output)
@@ -21,15 +21,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(shown, truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser whose subcommands, options and help follow the jobs' signatures and docstrings."""
-    parser = argparse.ArgumentParser(prog="sparkmart", description="Run a warehouse job.")
+    parser = argparse.ArgumentParser(prog="sparkmart", description="Run a job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("source_dir", help="the folder that holds the source extracts")
+        command.add_argument("source_dir", help="the folder that holds the source tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",

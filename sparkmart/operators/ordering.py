@@ -47,6 +47,18 @@ def rank_and_accumulate(rows: DataFrame, order: Order, value: str) -> DataFrame:
     ).drop("_slice", "_place")
 
 
+def running_totals(rows: DataFrame, order: Order, /, **counts: Column) -> DataFrame:
+    """Add, under each given name, the bigint sum of a whole number through each row."""
+    slices = _sorted_slices(rows, order)
+    carried = _totals_before_slices(slices, *map(F.sum, counts.values()))
+    in_slice = Window.partitionBy("_slice").orderBy("_place")
+    totals = {
+        name: _of_own_slice(before, "bigint") + F.sum(count).over(in_slice)
+        for (name, count), before in zip(counts.items(), carried, strict=True)
+    }
+    return slices.withColumns(totals).drop("_slice", "_place")
+
+
 def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     # Ties are cut by the partition they come from. That spreads any number of equal rows and,
     # unlike a random salt, sends a row the same way when its task is run again.

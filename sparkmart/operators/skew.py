@@ -18,8 +18,6 @@ from sparkmart.operators.grouping import union_all
 HotValues = Collection[int | None]
 
 SAMPLE_FRACTION = 0.02
-# Only this many values are salted. Any further ones are left to adaptive execution.
-MAX_HOT_VALUES = 128
 # Below this many rows a value is not worth splitting, whatever its share.
 MIN_HOT_ROWS = 2000
 
@@ -94,16 +92,17 @@ def _sample(rows: DataFrame) -> DataFrame:
 def _hot_in_samples(samples: Sequence[DataFrame]) -> list[HotValues]:
     numbers = count()
     values = union_all(_stacked(sample, numbers) for sample in samples)
+    partitions = _partitions(values)
+    # Fewer values than there are partitions can each fill one, so the ranks below miss none.
     commonest_first = Window.partitionBy("key").orderBy(F.desc("rows"))
     commonest = (
         values.groupingSets([["key", "value"], ["key"]], "key", "value")
         .agg(F.expr("count(*) AS rows"), F.expr("grouping(value) = 1 AS is_total"))
         .where(f"rows > {MIN_HOT_ROWS * SAMPLE_FRACTION}")
         .withColumn("rank", F.row_number().over(commonest_first))
-        .where(f"rank <= {MAX_HOT_VALUES + 1}")
+        .where(f"rank <= {partitions + 1}")
         .collect()
     )
-    partitions = _partitions(values)
     fair_share = {row.key: row.rows / partitions for row in commonest if row.is_total}
     hot = [set() for sample in samples for _ in sample.columns]
     for row in commonest:

@@ -48,16 +48,25 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Make this file appear with all of its text at once. It must not exist yet."""
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
+        """Make this file appear with all of its content at once. It must not exist yet."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self.uri)
 
+    def rename(self, uri: str) -> None:
+        """Give this file or folder a name that is not taken yet, on the same file system."""
+        target = self._hadoop.fs.Path(uri)
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise FileExistsError(uri)
+
     @classmethod
     def new_scratch_folder(cls, spark: SparkSession) -> "Location":
         """Make an empty folder inside the shared folder that lasts until the application ends."""
