@@ -1,11 +1,12 @@
 """Recommending stock items that a customer has not bought yet.
 
-Items that customers buy shortly before or after one another give rules "who buys this also buys
-that". An item's score for a customer is the confidence of the rules that lead to it, weighted by
-what the customer usually orders, plus a little of the item's overall popularity.
+Customers and items are clustered together by label propagation (Barber and Clark, "Detecting
+network communities by propagating labels under constraints", 2009): in turns, every customer joins
+the cluster that they buy from most beyond chance, and every item the cluster that buys it most. An
+item's score for a customer is the share of their purchases in its cluster times its own share of
+that cluster, plus its overall popularity.
 
-The work is linear in the purchases: a purchase is compared only with its neighbours in time, and
-as an item's confidences add up to at most 1, it has at most 1 / MIN_CONFIDENCE rules.
+Every purchase counts, and the work is linear in them: no two items are ever paired.
 """
 
 from datetime import date
@@ -14,29 +15,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions.measures import ratio
-from sparkmart.operators.broadcasting import broadcast_if_small
 from sparkmart.operators.grouping import totals_to_join, union_all
 from sparkmart.operators.ordering import number_rows
-from sparkmart.operators.skew import balanced_lookup
+from sparkmart.operators.skew import balanced_lookup, find_hot_values
 from sparkmart.session import concurrently, materialize
 from sparkmart.sources.extracts import Extracts
 from sparkmart.sources.sales import Sales
 from sparkmart.star.attributes import customer_attributes, stock_item_attributes
 
-# Two purchases of a customer are neighbours if they are at most this many purchases apart.
-NEIGHBOURHOOD = 3
-# No window holds many more purchases than this.
-BLOCK_SIZE = 100_000
+PASSES = 3
+# Purchases count for a cluster beyond this many times what its size alone would explain.
+RESOLUTION = 4
+# Purchases added to a cluster's and a customer's own, so that a few of them prove little.
+CLUSTER_SMOOTHING, CUSTOMER_SMOOTHING = 5, 1
+POPULARITY_WEIGHT = 1.5
 
-# A rule must hold for this many customers, for this share of an item's neighbours, and this many
-# times more often than popularity explains.
-MIN_CUSTOMERS = 2
-MIN_CONFIDENCE = 0.01
-MIN_LIFT = 3
-
-# Purchases added to an item's own, so that a rarely bought item gives no confident rules.
-SMOOTHING = 5
-POPULARITY_WEIGHT = 0.15
+_PAIR = ["customer_id", "stock_item_id"]
 
 
 def item_recommendations(spark: SparkSession, source_dir: str, top: int = 5) -> DataFrame:
@@ -59,16 +53,15 @@ def recommendation_accuracy(
     extracts = Extracts(spark, source_dir)
     bought = materialize(purchases(extracts))
     is_later = F.coalesce(F.col("order_date") >= held_out_from, F.lit(False))
-    pair = ["customer_id", "stock_item_id"]
-    new_items = bought.groupBy(*pair).agg(F.bool_and(is_later).alias("is_new")).where("is_new")
+    new_items = bought.groupBy(_PAIR).agg(F.bool_and(is_later).alias("is_new")).where("is_new")
     recommender = Recommender(extracts, bought.where(~is_later))
     listed = union_all(
-        recommender.recommend(top, use_rules).withColumn("method", F.lit(method))
-        for method, use_rules in (("rules", True), ("popularity", False))
+        recommender.recommend(top, use_clusters).withColumn("method", F.lit(method))
+        for method, use_clusters in (("clusters", True), ("popularity", False))
     )
     return (
         listed.join(totals_to_join(new_items, ["customer_id"]), "customer_id")
-        .join(new_items, pair, "left")
+        .join(new_items, _PAIR, "left")
         .groupBy("method", "customer_id")
         .agg(F.count("is_new").alias("hits"))
         .groupBy("method")
@@ -95,116 +88,114 @@ def purchases(extracts: Extracts) -> DataFrame:
 
 
 class Recommender:
-    """Rules, item popularity and customer histories, learned from rows of `purchases`."""
+    """Item clusters, item popularity and customer histories, learned from rows of `purchases`."""
 
     def __init__(self, extracts: Extracts, bought: DataFrame):
-        self._customers = customer_attributes(extracts)
-        # The lines of an order have no order in time; a hash keeps item ids from imposing one.
-        within_order = [F.xxhash64("order_id", "stock_item_id"), "stock_item_id"]
-        in_time = ["customer_id", "order_date", "order_id", *within_order]
-        sequence = number_rows(bought, in_time, "place")
-        total, ranked, self._histories = concurrently(
+        self._customers, catalogue = customer_attributes(extracts), stock_item_attributes(extracts)
+        self._histories = materialize(bought.groupBy(_PAIR).agg(F.count("*").alias("purchases")))
+        (total,), hot, *sizes = concurrently(
             extracts.spark,
-            sequence.count,
-            lambda: _rank_by_purchases(stock_item_attributes(extracts), sequence),
-            lambda: _histories(sequence),
+            self._histories.agg(F.sum("purchases")).first,
+            lambda: find_hot_values(self._histories.select(_PAIR)),
+            self._customers.count,
+            catalogue.count,
         )
-        popularity = F.col("purchases") / max(total, 1)
-        self.items = broadcast_if_small(ranked.withColumn("popularity", popularity))
-        self.rules = broadcast_if_small(materialize(_rules(sequence, self.items)))
+        self._total = total or 1
+        self._hot = dict(zip(_PAIR, hot, strict=True))
+        self._sizes = dict(zip(_PAIR, sizes, strict=True))
+        self.items = self._ranked(catalogue.join(self._item_clusters(), "stock_item_id", "left"))
 
-    def recommend(self, top: int, use_rules: bool = True) -> DataFrame:
+    def recommend(self, top: int, use_clusters: bool = True) -> DataFrame:
         """The `top` best-scoring items of the whole catalogue that each customer has not bought."""
-        pair = ["customer_id", "stock_item_id"]
-        rules = self.rules if use_rules else self.rules.limit(0)
-        by_rules = self._histories.join(rules, "stock_item_id").selectExpr(
-            "customer_id", "companion AS stock_item_id", "share * confidence AS affinity"
+        owned = self._with(self._histories, "stock_item_id", self.items)
+        tastes = owned.groupBy("customer_id", "cluster").agg(F.expr("sum(purchases) AS in_cluster"))
+        totals = self._histories.groupBy("customer_id").agg(F.expr("sum(purchases) AS in_all"))
+        shares = self._with(tastes, "customer_id", totals).selectExpr(
+            "customer_id", "cluster", f"in_cluster / (in_all + {CUSTOMER_SMOOTHING}) AS taste"
         )
-        owned = self._histories.selectExpr(*pair, "true AS bought")
+        affinity = "coalesce(taste * cluster_share, 0)" if use_clusters else "0"
+        # Rounding keeps the order of floating-point operations from deciding ties.
+        score = F.round(F.expr(f"{affinity} + {POPULARITY_WEIGHT} * popularity"), 12)
         best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "popularity_rank")
-        # Rounding keeps the order of a floating-point sum from deciding ties.
-        score = F.round(F.expr(f"coalesce(affinity, 0) + {POPULARITY_WEIGHT} * popularity"), 12)
         return (
-            union_all([by_rules, self._popular_items(top), owned])
-            .groupBy(*pair)
-            .agg(F.sum("affinity").alias("affinity"), F.count("bought").alias("times_bought"))
-            .where("times_bought = 0")
-            .join(self.items, "stock_item_id")
+            self._candidates(owned, top)
+            .join(self._histories, _PAIR, "anti")
+            .join(shares, ["customer_id", "cluster"], "left")
             .withColumn("score", score)
             .withColumn("item_rank", F.row_number().over(best_first))
             .where(F.col("item_rank") <= top)
             .select("customer_id", "item_rank", "stock_item_id", "score")
         )
 
-    def _popular_items(self, top: int) -> DataFrame:
-        """Items among which are each customer's `top` most popular ones not bought.
+    def _candidates(self, owned: DataFrame, top: int) -> DataFrame:
+        """Items among which are each customer's `top` best ones not bought.
 
-        Each of those lies at most `top` ranks behind the head of the list or behind a bought item,
-        and no further down than `top` plus the number of items bought.
+        Within a cluster, and among the items of no cluster that they buy from, the more popular
+        item scores higher. So in one of the two rankings each of the best lies at most `top` ranks
+        behind the head of its list or behind a bought item.
         """
-        ranks = self.items.select("stock_item_id", "popularity_rank")
-        bought_near_head = (
-            self._histories.join(ranks, "stock_item_id")
-            .where(F.col("popularity_rank") < F.col("items_bought") + top)
-            .selectExpr("customer_id", "popularity_rank AS behind")
+        starts = {
+            "cluster_rank": owned.selectExpr(
+                "customer_id", "explode(array(cluster_head - 1, cluster_rank)) AS behind"
+            ).distinct(),
+            "popularity_rank": self._customers.withColumn("behind", F.lit(0)).union(
+                owned.select("customer_id", "popularity_rank")
+            ),
+        }
+        following = f"explode(sequence(behind + 1, behind + {top}))"
+        by_ranking = (
+            balanced_lookup(
+                rows.selectExpr("customer_id", f"{following} AS {ranking}"),
+                self.items,
+                ranking,
+                max_rows=self._sizes["stock_item_id"],
+            )
+            for ranking, rows in starts.items()
         )
-        starts = bought_near_head.unionByName(self._customers.withColumn("behind", F.lit(0)))
-        following = F.expr(f"explode(sequence(behind + 1, behind + {top})) AS popularity_rank")
-        return starts.select("customer_id", following).join(ranks, "popularity_rank")
-
-
-def _rank_by_purchases(catalogue: DataFrame, sequence: DataFrame) -> DataFrame:
-    sold = sequence.groupBy("stock_item_id").agg(F.count("*").alias("purchases"))
-    items = catalogue.join(sold, "stock_item_id", "left").fillna(0, ["purchases"])
-    return number_rows(items, [F.desc("purchases"), "stock_item_id"], "popularity_rank")
-
-
-def _histories(sequence: DataFrame) -> DataFrame:
-    """Each customer's items, with their `share` of the customer's purchases."""
-    per_item = materialize(sequence.groupBy("customer_id", "stock_item_id").count())
-    per_customer = per_item.groupBy("customer_id").agg(
-        F.sum("count").alias("total"), F.count("*").alias("items_bought")
-    )
-    return materialize(
-        balanced_lookup(per_item, per_customer, "customer_id").selectExpr(
-            "customer_id", "stock_item_id", "count / total AS share", "items_bought"
+        return union_all(by_ranking).drop("cluster_head", "cluster_rank").dropDuplicates(_PAIR)
+
+    def _item_clusters(self) -> DataFrame:
+        """Each sold item with its own purchases, its `cluster` and the purchases of that cluster."""
+        items = self._histories.groupBy("stock_item_id").agg(F.expr("sum(purchases) AS own"))
+        items = items.selectExpr("*", "stock_item_id AS cluster", "own AS of_cluster")
+        customers = self._histories.groupBy("customer_id").agg(F.expr("sum(purchases) AS own"))
+        for _ in range(PASSES):
+            customers = self._choose_clusters(customers, "customer_id", items, "stock_item_id")
+            items = self._choose_clusters(items, "stock_item_id", customers, "customer_id")
+        return items
+
+    def _choose_clusters(
+        self, choosers: DataFrame, chooser: str, partners: DataFrame, partner: str
+    ) -> DataFrame:
+        """Move each customer, or each item, to the cluster that its partners are in most."""
+        votes = (
+            self._with(self._histories, partner, partners.drop("own"))
+            .groupBy(chooser, "cluster", "of_cluster")
+            .agg(F.sum("purchases").alias("votes"))
         )
-    )
-
-
-def _with_following(sequence: DataFrame) -> DataFrame:
-    """Each purchase once for each `other` item among the customer's next few purchases.
-
-    A long history is taken in blocks. The first purchases of a block also end the block before, so
-    that no pair is missed; a few may come twice.
-    """
-    blocks = f"sequence((place - {NEIGHBOURHOOD}) div {BLOCK_SIZE}, place div {BLOCK_SIZE})"
-    in_block = Window.partitionBy("customer_id", "block").orderBy("place")
-    ahead = (F.lead("stock_item_id", step + 1).over(in_block) for step in range(NEIGHBOURHOOD))
-    return (
-        sequence.withColumn("block", F.explode(F.expr(blocks)))
-        .withColumn("others", F.array(*ahead))
-        .select("customer_id", "stock_item_id", F.explode("others").alias("other"))
-    )
-
-
-def _rules(sequence: DataFrame, items: DataFrame) -> DataFrame:
-    """The `confidence` with which a purchase of stock_item_id has a `companion` as neighbour."""
-    neighbours = (
-        _with_following(sequence)
-        .where("stock_item_id != other")
-        .groupBy(
-            F.least("stock_item_id", "other").alias("low"),
-            F.greatest("stock_item_id", "other").alias("high"),
+        gain = f"votes - double(own) * of_cluster * {RESOLUTION} / {self._total}"
+        chosen = materialize(
+            self._with(votes, chooser, choosers.select(chooser, "own"))
+            .groupBy(chooser, "own")
+            .agg(F.expr(f"max(struct({gain}, cluster)).cluster AS cluster"))
         )
-        .agg(F.countDistinct("customer_id").alias("customers"))
-        .where(F.col("customers") >= MIN_CUSTOMERS)
-        .selectExpr("stack(2, low, high, high, low) AS (stock_item_id, companion)", "customers")
-    )
-    confidence = F.col("customers") / (2 * NEIGHBOURHOOD * (F.col("purchases") + SMOOTHING))
-    return (
-        neighbours.join(items.select("stock_item_id", "purchases"), "stock_item_id")
-        .join(items.selectExpr("stock_item_id AS companion", "popularity"), "companion")
-        .where((confidence >= MIN_CONFIDENCE) & (confidence > MIN_LIFT * F.col("popularity")))
-        .select("stock_item_id", "companion", confidence.alias("confidence"))
-    )
+        sizes = chosen.groupBy("cluster").agg(F.sum("own").alias("of_cluster"))
+        return balanced_lookup(chosen, sizes, "cluster", max_rows=self._sizes["stock_item_id"])
+
+    def _ranked(self, items: DataFrame) -> DataFrame:
+        """Number the items by popularity: over the catalogue, and cluster after cluster."""
+        popular_first = [F.desc("own"), "stock_item_id"]
+        items = number_rows(items.fillna(0, ["own"]), popular_first, "popularity_rank")
+        items = number_rows(items, ["cluster", "popularity_rank"], "cluster_rank")
+        heads = items.groupBy("cluster").agg(F.min("cluster_rank").alias("cluster_head"))
+        shares = {
+            "popularity": F.col("own") / self._total,
+            "cluster_share": F.col("own") / (F.col("of_cluster") + CLUSTER_SMOOTHING),
+        }
+        items = balanced_lookup(items, heads, "cluster", "left", max_rows=self._sizes["stock_item_id"])
+        return materialize(items.withColumns(shares).drop("own", "of_cluster"))
+
+    def _with(self, rows: DataFrame, key: str, lookup: DataFrame) -> DataFrame:
+        """Join rows that stem from the histories with a table of customers or of items."""
+        hot = self._hot[key]
+        return balanced_lookup(rows, lookup, key, find_hot=lambda: hot, max_rows=self._sizes[key])

@@ -19,6 +19,8 @@ POINTS_PER_PARTITION = 50_000
 TOLERANCE = 0.004
 MAX_ITERATIONS = 200
 MAX_ATTEMPTS = 8
+# However k-means stopped, it goes on until this share of customers is nearest to their own mean.
+SETTLED_SHARE = 0.98
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -33,9 +35,7 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     located = customers.withColumn("point", _standardised_features(customers))
     centres = _find_centres(located.groupBy("point").agg(F.count("*").alias("customers")))
     by_revenue = sorted(centres, key=lambda centre: centre[::-1], reverse=True)
-    distances = F.array(*map(_squared_distance_to, by_revenue))
-    nearest = F.array_position(distances, F.array_min(distances))
-    return located.select(*customers.columns, nearest.cast("int").alias("segment"))
+    return located.select(*customers.columns, _nearest(by_revenue).alias("segment"))
 
 
 def _buying_habits(extracts: Extracts) -> DataFrame:
@@ -75,6 +75,12 @@ def _steady(moment: float) -> float:
     return float(f"{moment:.9g}")
 
 
+def _nearest(centres: list[list[float]]) -> Column:
+    """The number, from 1, of the centre that a row's point is nearest to."""
+    distances = F.array(*map(_squared_distance_to, centres))
+    return F.array_position(distances, F.array_min(distances)).cast("int")
+
+
 def _squared_distance_to(centre: list[float]) -> Column:
     return sum((F.col("point")[axis] - at) ** 2 for axis, at in enumerate(centre))
 
@@ -101,6 +107,24 @@ def _find_centres(points: DataFrame) -> list[list[float]]:
             tol=TOLERANCE,
             maxIter=MAX_ITERATIONS,
         ).fit(laid_out)
-        if sum(size > 0 for size in model.summary.clusterSizes) == SEGMENTS:
-            return [centre.tolist() for centre in model.clusterCenters()]
+        if centres := _settled(points, [centre.tolist() for centre in model.clusterCenters()]):
+            return centres
     raise RuntimeError(f"k-means left a segment empty in each of {MAX_ATTEMPTS} attempts")
+
+
+def _settled(points: DataFrame, centres: list[list[float]]) -> list[list[float]] | None:
+    """Move the centres to their segments' means until few customers would change segment.
+
+    Each move lowers the sum of squared distances, so this ends. None if a segment is empty.
+    """
+    weighted = (f"sum(point[{axis}] * customers) / sum(customers)" for axis in range(3))
+    mean = F.expr(f"array({', '.join(weighted)})")
+    while True:
+        segments = sorted(points.groupBy(_nearest(centres)).agg(mean).collect())
+        if len(segments) < SEGMENTS:
+            return None
+        means = [list(map(_steady, centre)) for _, centre in segments]
+        staying = F.when(_nearest(means) == _nearest(centres), F.col("customers")).otherwise(0)
+        if points.agg(F.sum(staying) / F.sum("customers")).first()[0] >= SETTLED_SHARE:
+            return centres
+        centres = means

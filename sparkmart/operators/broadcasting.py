@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from sparkmart.session import materialize
+
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 # What a row takes in a broadcast hash table, apart from the content of its variable-length values.
@@ -17,19 +19,35 @@ BYTES_PER_COLUMN = 16
 _VARIABLE_LENGTH = StringType | BinaryType | ArrayType | MapType | StructType
 
 
-def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Whether the rows take at most `max_bytes`. Never so if the session forbids broadcasts."""
+def fits_broadcast(
+    rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES, max_rows: int | None = None
+) -> bool:
+    """Whether the rows take at most `max_bytes`. Never so if the session forbids broadcasts.
+
+    A known bound `max_rows` spares the measuring if it proves that rows of fixed width fit.
+    """
     if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    sizes = [f"{BYTES_PER_ROW + BYTES_PER_COLUMN * len(rows.columns)}L"] + [
+    fixed_bytes = BYTES_PER_ROW + BYTES_PER_COLUMN * len(rows.columns)
+    variable_bytes = [
         f"coalesce(octet_length(string({field.name})), 0)"
         for field in rows.schema
         if isinstance(field.dataType, _VARIABLE_LENGTH)
     ]
-    (size,) = rows.selectExpr(f"sum({' + '.join(sizes)})").first()
+    if max_rows is not None and not variable_bytes and max_rows * fixed_bytes <= max_bytes:
+        return True
+    (size,) = rows.selectExpr(f"sum({' + '.join([f'{fixed_bytes}L', *variable_bytes])})").first()
     return (size or 0) <= max_bytes
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(
+    rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES, max_rows: int | None = None
+) -> DataFrame:
     """The rows marked for broadcast if they fit; otherwise unmarked, for a join that shuffles."""
-    return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows
+    return F.broadcast(rows) if fits_broadcast(rows, max_bytes, max_rows) else rows
+
+
+def part_needed_by(lookup: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Of a large lookup, the keys that `rows` have. If those are many too, all of the lookup."""
+    keys = materialize(rows.select(key).distinct())
+    return lookup.join(F.broadcast(keys), key, "semi") if fits_broadcast(keys) else lookup

@@ -16,6 +16,7 @@ from sparkmart.operators.broadcasting import fits_broadcast
 from sparkmart.operators.grouping import union_all
 
 HotValues = Collection[int | None]
+FindHot = Callable[[], HotValues]
 
 SAMPLE_FRACTION = 0.02
 # Below this many rows a value is not worth splitting, whatever its share.
@@ -71,15 +72,17 @@ def balanced_lookup(
     lookup: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    find_hot: Callable[[], HotValues] | None = None,
+    find_hot: FindHot | None = None,
     also: Column | None = None,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Join rows with a table that has few rows per key: by broadcast if it fits, else salted.
 
-    Hot values are found by sampling `rows`. Pass `find_hot` where those are costly to compute.
+    Hot values are found by sampling `rows`. Pass `find_hot` where those are costly to compute,
+    and `max_rows` where a bound on the lookup's rows is known.
     """
     on = [on] if isinstance(on, str) else on
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, max_rows=max_rows):
         return salted_join(rows, F.broadcast(lookup), on, how, also=also)
     hot = find_hot() if find_hot else find_hot_values(rows.select(on[0]))[0]
     return salted_join(rows, lookup, on, how, hot, also=also)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.functions.measures import MONEY, line_amount
+from sparkmart.operators.broadcasting import broadcast_if_small
 from sparkmart.operators.grouping import union_all
 from sparkmart.operators.ordering import rank_and_accumulate
 from sparkmart.quality.profiles import measure_columns
@@ -147,7 +148,7 @@ def _restore_cents(estimates: DataFrame, amounts: DataFrame, groups: list[str])
     by_group = amounts.select(F.struct(*groups).alias("group"), "amount")
     restored = (F.expr(f"min(IF(double(amount) = {p}, amount, NULL)) AS {p}") for p in QUANTILES)
     return (
-        by_group.join(estimates, F.col("group") == F.struct(*groups))
+        by_group.join(broadcast_if_small(estimates), F.col("group") == F.struct(*groups))
         .groupBy(*groups, "amount_count")
         .agg(*restored)
     )

@@ -51,7 +51,11 @@ def test_the_forecast_is_the_least_squares_fit(spark, request, extracts):
         assert figures == pytest.approx(expected, rel=1e-12, abs=1e-9)
 
 
-def test_segments_are_tight_and_do_not_depend_on_partitioning(spark, medium_dir):
+@pytest.mark.parametrize("iterations", [segments.MAX_ITERATIONS, 1])
+def test_segments_are_tight_and_do_not_depend_on_partitioning(
+    spark, medium_dir, monkeypatch, iterations
+):
+    monkeypatch.setattr(segments, "MAX_ITERATIONS", iterations)
     result = segments.customer_segments(spark, medium_dir)
     sql = f"""
         SELECT customer_id, max(max(order_date)) OVER () - max(order_date),
@@ -95,18 +99,24 @@ def test_recommendations_are_the_best_of_the_whole_catalogue(spark, request, ext
     source = Extracts(spark, request.getfixturevalue(extracts))
     model = recommendations.Recommender(source, recommendations.purchases(source))
     items = sorted(model.items.collect(), key=lambda item: item.popularity_rank)
-    confidence = {(rule.stock_item_id, rule.companion): rule[2] for rule in model.rules.collect()}
+    cluster = {item.stock_item_id: item.cluster for item in items}
     sql = f"""
         SELECT customer_id, stock_item_id, count(DISTINCT order_id)
-        FROM ({plain_sql("keyed_sales")}) WHERE stock_item_key IS NOT NULL GROUP BY ALL"""
+        FROM ({plain_sql("keyed_sales")})
+        WHERE stock_item_key IS NOT NULL AND customer_key IS NOT NULL GROUP BY ALL"""
     bought = defaultdict(Counter)
     for customer, item, orders in bag(run_sql(source.root, sql)):
         bought[customer][item] = orders
+    sold, cluster_sizes = sum(bought.values(), Counter()), Counter()
+    for item, orders in sold.items():
+        cluster_sizes[cluster[item]] += orders
 
     def score(history: Counter, item) -> float:
-        rules = sum(n * confidence.get((own, item.stock_item_id), 0) for own, n in history.items())
-        popularity = recommendations.POPULARITY_WEIGHT * item.popularity
-        return round(rules / max(history.total(), 1) + popularity, 12)
+        in_cluster = sum(n for own, n in history.items() if cluster[own] == item.cluster)
+        taste = in_cluster / (history.total() + recommendations.CUSTOMER_SMOOTHING)
+        popularity = recommendations.POPULARITY_WEIGHT * sold[item.stock_item_id] / sold.total()
+        size = cluster_sizes[item.cluster] + recommendations.CLUSTER_SMOOTHING
+        return round(taste * (sold[item.stock_item_id] / size) + popularity, 12)
 
     expected = Counter()
     for (customer,) in source.read("sales_customers").select("customer_id").collect():
@@ -117,16 +127,20 @@ def test_recommendations_are_the_best_of_the_whole_catalogue(spark, request, ext
     assert bag(model.recommend(5).drop("score")) == expected
 
 
-def test_rules_do_not_depend_on_how_histories_are_cut_into_blocks(spark, small_dir, monkeypatch):
-    source = Extracts(spark, small_dir)
-    bought = recommendations.purchases(source)
-    whole = bag(recommendations.Recommender(source, bought).rules)
-    monkeypatch.setattr(recommendations, "BLOCK_SIZE", 7)
-    assert whole and bag(recommendations.Recommender(source, bought).rules) == whole
+def test_all_of_a_large_basket_counts(spark, tmp_path):
+    baskets = {1: range(40), 2: range(40), 3: range(1, 39), **dict.fromkeys(range(4, 99), range(50, 60))}
+    tables = {
+        "sales_customers": [(customer, *[None] * 10) for customer in baskets],
+        "stock_items": [(item, *[None] * 9) for item in range(60)],
+        "sales_orders": [(customer, customer, DAY, None, None, DAY) for customer in baskets],
+        "sales_order_lines": [(0, c, item, 1, None, None, DAY) for c in baskets for item in baskets[c]],
+    }
+    best = recommendations.item_recommendations(spark, write_extracts(tmp_path, tables), top=2)
+    assert set(bag(best.where("customer_id = 3").select("stock_item_id"))) == {(0,), (39,)}
 
 
 def test_recommendations_beat_popularity_on_later_orders(spark, medium_dir):
     rows = recommendations.recommendation_accuracy(spark, medium_dir).collect()
     accuracy = {row.method: row for row in rows}
-    assert accuracy["rules"].customers == accuracy["popularity"].customers > 100
-    assert accuracy["rules"].hits > 1.1 * accuracy["popularity"].hits
+    assert accuracy["clusters"].customers == accuracy["popularity"].customers > 100
+    assert accuracy["clusters"].hits > 1.3 * accuracy["popularity"].hits
