@@ -22,7 +22,7 @@ from sparkmart.sources.schemas import SCHEMAS
 from sparkmart.star.attributes import customer_attributes, stock_item_attributes
 from sparkmart.star.warehouse import Warehouse, publish_view
 
-SOURCE_TABLES = tuple(name for name in SCHEMAS if name != "landing_lines")
+SOURCE_TABLES = tuple(name for name in SCHEMAS if name not in ("landing_lines", "stock_item_changes"))
 
 FLAT_SALES_SCHEMA = """
     order_line_id bigint, order_id bigint, order_date date, sales_year int, sales_quarter int,
@@ -88,10 +88,9 @@ def sales_flat_extract(
         .pairs()
         .withColumn("line_amount", line_amount())
     )
-    table = warehouse.table("exports/sales_flat", FLAT_SALES_SCHEMA, partition_by="sales_year")
+    flat = sales.to(StructType.fromDDL(FLAT_SALES_SCHEMA))
     # With so few folders, each task writes its own part of every year and no shuffle is needed.
-    table.publish(table.stage(sales.to(table.schema), shuffle=False), replacing=table.partitions)
-    return publish_view("sales_flat", table.read())
+    return publish_view("sales_flat", _export(warehouse, flat, "exports/sales_flat", "sales_year"))
 
 
 @contextmanager
@@ -127,13 +126,26 @@ def _export_schema(warehouse: Warehouse, schema: str, folder: str) -> DataFrame:
 
 def _export_table(warehouse: Warehouse, schema: str, name: str, folder: str) -> DataFrame:
     source = warehouse.spark.table(f"{schema}.`{name}`")
-    copy = warehouse.table(folder, source.schema)
-    copy.replace(source)
     null_cells = " + ".join(f"count_if(`{column}` IS NULL)" for column in source.columns)
-    return copy.read().select(
+    return _export(warehouse, source, folder).select(
         F.lit(name).alias("table_name"),
         F.lit(folder).alias("folder"),
         F.lit(len(source.columns)).alias("column_count"),
         F.count("*").alias("row_count"),
         F.expr(null_cells).alias("null_cells"),
     )
+
+
+def _export(warehouse: Warehouse, rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    """Make a lake folder a plain Parquet copy of `rows` for any reader, and read it back.
+
+    The copy is written aside and then takes the folder's name, so a reader never finds half of it
+    or two at once. The copy before it is kept below `_exports` for a retention job.
+    """
+    spark, aside = warehouse.spark, f"{warehouse.root}/_exports/{uuid.uuid4().hex}"
+    rows.write.partitionBy(*partition_by).parquet(f"{aside}/new")
+    target = Location(spark, f"{warehouse.root}/{folder}")
+    if target.exists():
+        target.rename(f"{aside}/replaced")
+    Location(spark, f"{aside}/new").rename(target.uri)
+    return spark.read.schema(rows.schema).parquet(target.uri).to(rows.schema.toNullable())

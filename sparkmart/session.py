@@ -1,6 +1,8 @@
 """Session set-up, shared scratch space, and running independent Spark jobs side by side."""
 
 import tempfile
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -24,6 +26,9 @@ RECOMMENDED_SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+_settings_lock = threading.Lock()
+_holders: Counter[tuple[str, str]] = Counter()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -59,15 +64,25 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of `settings` that the session does not set itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Within the block, apply those of `settings` that the session does not set itself.
+
+    Blocks in several threads share a setting, which lasts until the last of them ends.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _settings_lock:
+        held = [key for key in settings if _holders[session, key] or not spark.conf.get(key, None)]
+        for key in held:
+            _holders[session, key] += 1
+            spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _settings_lock:
+            for key in held:
+                _holders[session, key] -= 1
+                if not _holders[session, key]:
+                    del _holders[session, key]
+                    spark.conf.unset(key)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

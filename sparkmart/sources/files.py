@@ -3,6 +3,7 @@
 They go through the session's Hadoop file systems, so they work wherever Spark itself can write.
 """
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -64,6 +65,7 @@ class Location:
     def rename(self, uri: str) -> None:
         """Give this file or folder a name that is not taken yet, on the same file system."""
         target = self._hadoop.fs.Path(uri)
+        self._files.mkdirs(target.getParent())
         if self._files.exists(target) or not self._files.rename(self._path, target):
             raise FileExistsError(uri)
 
@@ -74,3 +76,8 @@ class Location:
         folder._files.mkdirs(folder._path)
         folder._files.deleteOnExit(folder._path)
         return folder
+
+
+def without_wildcards(path: str) -> str:
+    """The path in a form that Spark's readers do not take for a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)

@@ -89,3 +89,13 @@ def test_concurrent_steps_return_in_order_and_raise_failures(spark):
     assert concurrently(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def test_a_default_setting_lasts_until_its_last_user_is_done(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    first, second = (default_settings(spark, {key: "7"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key) == "7"
+    assert spark.conf.get(key, None) is None

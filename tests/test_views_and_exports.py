@@ -1,6 +1,5 @@
 """Views, exports, and what the reports read and join."""
 
-import json
 from datetime import date
 from pathlib import Path
 
@@ -133,18 +132,22 @@ def test_a_schema_export_skips_views_and_a_rerun_appends_nothing(spark, awkward_
 
 def test_extracts_in_dated_folders_are_exported_with_their_dates(spark, delimited_dir, lake):
     exports.source_schema_export(spark, delimited_dir, lake)
-    warehouse = Warehouse(spark, delimited_dir, lake)
-    lines = warehouse.extracts.read("sales_order_lines")
-    copy = warehouse.table("sourcedata/sales/sales_order_lines", lines.schema)
-    assert bag(copy.read()) == bag(lines)
+    exports.source_schema_export(spark, delimited_dir, lake)
+    lines = Extracts(spark, delimited_dir).read("sales_order_lines")
+    copy = spark.read.parquet(f"{lake}/sourcedata/sales/sales_order_lines")
+    assert copy.dtypes == lines.dtypes and bag(copy) == bag(lines)
 
 
 def test_the_flat_extract_is_replaced_whole_and_has_a_folder_per_year(spark, awkward_dir, lake):
     exports.sales_flat_extract(spark, awkward_dir, lake)
     again = exports.sales_flat_extract(spark, awkward_dir, lake)
     assert_matches_sql(again, awkward_dir, "sales_flat_extract")
-    manifest = json.loads(max(Path(lake).rglob("_manifests/*.json")).read_text())
-    assert sorted(manifest["folders"]) == ["2020", "2021", "__HIVE_DEFAULT_PARTITION__"]
+    folder = Path(lake, "exports/sales_flat")
+    years = sorted(year.name.removeprefix("sales_year=") for year in folder.glob("*/"))
+    assert years == ["2020", "2021", "__HIVE_DEFAULT_PARTITION__"]
+    plain = spark.read.parquet(str(folder))
+    assert sorted(plain.columns) == sorted(again.columns)
+    assert bag(plain.select(again.columns)) == bag(again)
 
 
 def test_the_command_line_passes_typed_options_to_a_job(spark, awkward_dir, tmp_path):
