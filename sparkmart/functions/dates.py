@@ -38,9 +38,3 @@ def on_days(column: str, days: Iterable[date]) -> Column:
 def days_between(first: date, last: date) -> list[date]:
     """Every day from `first` to `last`, both included."""
     return [first + timedelta(offset) for offset in range((last - first).days + 1)]
-
-
-def days_of_month(month: date) -> list[date]:
-    """Every day of the month in which `month` lies."""
-    first = month.replace(day=1)
-    return [day for day in days_between(first, first + timedelta(30)) if day.month == first.month]

@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame
 from sparkmart.landing import inspection, intake, snapshots
 from sparkmart.mining import baskets, demand, recommendations, segments
 from sparkmart.plans import (
+    catalog,
     dimension_history,
     dimension_loads,
     exports,
     fact_loads,
     fact_repairs,
     fact_upsert,
+    item_history,
+    landed_runs,
     order_fact,
     runs,
     summary,
@@ -41,9 +44,12 @@ JOB_MODULES = (
     fact_loads,
     fact_repairs,
     fact_upsert,
+    item_history,
+    landed_runs,
     order_fact,
     summary,
     views,
+    catalog,
     exports,
     intake,
     inspection,

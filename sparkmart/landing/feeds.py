@@ -1,6 +1,6 @@
 """The delivered text feeds: where their files lie and which columns are read from them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from sparkmart.functions.values import (
@@ -88,6 +88,16 @@ SUPPLIER_CHANGES = Feed(
     ),
 )
 
+# The same files as the dimension takes them: without an id or a start, a change is no version.
+SUPPLIER_VERSIONS = replace(
+    SUPPLIER_CHANGES,
+    name="supplier_versions",
+    fields=tuple(
+        replace(field, required=field.name in ("supplier_id", "valid_from"))
+        for field in SUPPLIER_CHANGES.fields
+    ),
+)
+
 CUSTOMER_CHANGES = Feed(
     name="customer_changes",
     folder="changes/{date}/customers",

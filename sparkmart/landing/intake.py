@@ -38,6 +38,13 @@ def take_in(
     With `balance`, the written lines are counted against the delivered ones before they show.
     """
     lines = warehouse.extracts.landing_lines(feed.path_prefix(folder_date))
+    return store_lines(warehouse, feed, lines, balance)
+
+
+def store_lines(
+    warehouse: Warehouse, feed: Feed, lines: DataFrame, balance: bool = False
+) -> Delivery:
+    """Parse and store the numbered lines of whole folders of a feed."""
     judged = parsing.judge(lines, feed).persist()
     good, bad = parsing.accepted(judged, feed), parsing.rejected(judged, feed)
     by_day = "file_path_date" if feed.dated else None
@@ -85,14 +92,16 @@ def landed_state_provinces_by_name(
     spark: SparkSession, source_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Read the state province snapshots by header name, enforcing narrow types and lengths."""
-    return take_in(Warehouse(spark, source_dir, lake_root), feeds.STATE_PROVINCES).accepted
+    warehouse = Warehouse(spark, source_dir, lake_root)
+    return take_in(warehouse, feeds.STATE_PROVINCES).accepted.drop(*parsing.PLACE)
 
 
 def landed_countries_by_position(
     spark: SparkSession, source_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Read the country snapshots by column position, enforcing narrow types and lengths."""
-    return take_in(Warehouse(spark, source_dir, lake_root), feeds.COUNTRIES).accepted
+    warehouse = Warehouse(spark, source_dir, lake_root)
+    return take_in(warehouse, feeds.COUNTRIES).accepted.drop(*parsing.PLACE)
 
 
 def landed_order_lines_validate(

@@ -12,6 +12,9 @@ from sparkmart.functions.fields import field_text, split_fields
 from sparkmart.functions.values import DATE
 from sparkmart.landing.feeds import Feed, Field
 from sparkmart.operators.skew import balanced_lookup
+from sparkmart.session import materialize
+
+PLACE = ("file_path", "line_number")
 
 # Why a line is rejected, in the order in which the reasons are checked.
 BAD_FOLDER_DATE = "bad_folder_date"
@@ -45,10 +48,13 @@ def lines_of_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     """The lines of the feed's files; if it is dated, with file_path_date, null for no real date."""
     path = F.col("file_path")
     lines = lines.where(path.startswith(feed.path_prefix()) & path.rlike(feed.path_pattern))
-    if not feed.dated:
-        return lines
-    folder = F.regexp_extract(path, feed.path_pattern, 1)
-    return lines.withColumn("file_path_date", F.when(~folder.contains(" "), DATE.parse(folder)))
+    return lines.withColumn("file_path_date", path_date(feed)) if feed.dated else lines
+
+
+def path_date(feed: Feed) -> Column:
+    """The date in the file_path of a dated feed's file; null if it is no real date."""
+    folder = F.regexp_extract("file_path", feed.path_pattern, 1)
+    return F.when(~folder.contains(" "), DATE.parse(folder))
 
 
 def judge(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -87,9 +93,9 @@ def judge(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def accepted(judged: DataFrame, feed: Feed) -> DataFrame:
-    """The typed values of the accepted lines."""
+    """The typed values of the accepted lines, with their date or, lacking one, their place."""
     names = (field.name for field in feed.fields)
-    return judged.where("reason IS NULL").select(*names, *_date_column(feed))
+    return judged.where("reason IS NULL").select(*names, *(_date_column(feed) or PLACE))
 
 
 def rejected(judged: DataFrame, feed: Feed) -> DataFrame:
@@ -100,7 +106,7 @@ def rejected(judged: DataFrame, feed: Feed) -> DataFrame:
 def _with_layout(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     # Only numbers can be salted, so a hash of the path leads the join key.
     lines, layouts = (side.withColumn("file", F.xxhash64("file_path")) for side in (lines, layouts))
-    return balanced_lookup(lines, layouts, ["file", "file_path"], "left").drop("file")
+    return balanced_lookup(lines, materialize(layouts), ["file", "file_path"], "left").drop("file")
 
 
 def _position(field: Field) -> Column:

@@ -5,18 +5,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from sparkmart.operators.skew import balanced_lookup
+
 
 @dataclass(frozen=True)
 class Lookup:
     """A link from the column `via` to the unique column `key` of `source`.
 
-    `columns` maps the names that the link adds to the source's own names for them.
+    `columns` maps the names that the link adds to the source's own names for them. A source that
+    `grows` with the business is joined with care for hot keys.
     """
 
     via: str
     source: str
     key: str
     columns: Mapping[str, str]
+    grows: bool = False
 
 
 def flatten(
@@ -39,5 +43,6 @@ def flatten(
     for lookup in needed:
         added = (f"{source} AS {name}" for name, source in lookup.columns.items())
         target = read(lookup.source).selectExpr(f"{lookup.key} AS {lookup.via}", *added)
-        rows = rows.join(target, lookup.via, "left")
+        join = balanced_lookup if lookup.grows else type(rows).join
+        rows = join(rows, target, lookup.via, "left")
     return rows.select(*columns)

@@ -46,6 +46,25 @@ def periods_by_key(versions: DataFrame, member: str, key: str) -> DataFrame:
     return _closed(with_next(versions, member, key, "valid_from_date"), OPEN_END)
 
 
+def periods_as_known(versions: DataFrame, member: str, key: str) -> DataFrame:
+    """The periods in key order as they looked on any day from `known_from` to `known_to`.
+
+    Versions come with `known_from`, which never falls as keys rise. Each is open-ended until its
+    successor is known and closed from then on, which makes up to two rows.
+    """
+    starts = versions.withColumn("_starts", F.struct("valid_from_date", "known_from"))
+    while_open = f"DATE'{OPEN_END}', known_from, coalesce(next.known_from - 1, DATE'{date.max}')"
+    once_closed = f"next.valid_from_date - 1, next.known_from, DATE'{date.max}'"
+    return (
+        with_next(starts, member, key, "_starts")
+        .selectExpr(
+            *versions.drop("known_from").columns,
+            f"stack(2, {while_open}, {once_closed}) AS (valid_to_date, known_from, known_to)",
+        )
+        .where("known_from <= known_to")
+    )
+
+
 def periods_by_date(
     versions: DataFrame, member: str, key: str, open_end: date = OPEN_END
 ) -> DataFrame:

@@ -4,13 +4,11 @@ A period runs from `valid_from_date` to `valid_to_date`, both included. One that
 starts is empty and matches nothing.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkmart.operators.grouping import union_all
-from sparkmart.operators.skew import HotValues, balanced_lookup
+from sparkmart.operators.grouping import latest_per_key, union_all
+from sparkmart.operators.skew import FindHot, balanced_lookup
 from sparkmart.session import materialize
 
 NOT_EMPTY = "valid_from_date <= valid_to_date"
@@ -35,16 +33,17 @@ class PeriodIndex:
         self._member = member
         periods = materialize(periods.where(NOT_EMPTY))
         # Before a member's first period ends and after its last one starts, one bucket will do.
-        self._busy_spans = materialize(
-            periods.groupBy(member)
-            .agg(
-                F.count("*").alias("periods"),
-                F.min("valid_to_date").alias("_busy_from"),
-                F.max("valid_from_date").alias("_busy_to"),
-            )
-            .where(F.col("periods") > few_periods)
-            .drop("periods")
+        spans = periods.groupBy(member).agg(
+            F.count("*").alias("periods"),
+            F.min("valid_to_date").alias("_busy_from"),
+            F.max("valid_from_date").alias("_busy_to"),
         )
+        is_busy = F.col("periods") > few_periods
+        weeks = F.when(is_busy, _bucket(F.col("_busy_to")) - _bucket(F.col("_busy_from")) + 1)
+        most_entries = F.sum(F.col("periods") * weeks.otherwise(1))
+        self._n_busy, self._max_filed = spans.agg(F.count_if(is_busy), most_entries).first()
+        busy_spans = spans.where(is_busy).drop("periods")
+        self._busy_spans = materialize(busy_spans) if self._n_busy else busy_spans.limit(0)
         buckets = F.sequence(_bucket(F.col("valid_from_date")), _bucket(F.col("valid_to_date")))
         self._filed = (
             self.prepare(periods)
@@ -52,25 +51,53 @@ class PeriodIndex:
             .drop("_busy_from", "_busy_to")
         )
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
+    def prepare(self, rows: DataFrame, hot_members: FindHot | None = None) -> DataFrame:
         """Add what `join` needs to know about the member of each row."""
-        return rows.join(self._busy_spans, self._member, "left")
+        return balanced_lookup(
+            rows, self._busy_spans, self._member, "left", hot_members, max_rows=self._n_busy
+        )
 
     def join(
-        self, prepared: DataFrame, day: Column, hot_members: Callable[[], HotValues]
+        self,
+        prepared: DataFrame,
+        day: Column,
+        hot_members: FindHot | None = None,
+        also: Column | None = None,
     ) -> DataFrame:
-        """One row per period of the member that covers `day`, or one with nulls if none does."""
+        """A row per period of the member that covers `day` and meets `also`, or one with nulls."""
+        covers = day.between(F.col("valid_from_date"), F.col("valid_to_date"))
         matched = balanced_lookup(
             prepared.withColumn("_bucket", _bucket(day)).drop("_busy_from", "_busy_to"),
             self._filed,
             on=[self._member, "_bucket"],
             how="left",
             find_hot=hot_members,
-            also=day.between(F.col("valid_from_date"), F.col("valid_to_date")),
+            also=covers if also is None else covers & also,
+            max_rows=self._max_filed,
         )
         return matched.drop("_bucket")
 
 
+def without_overlaps(periods: DataFrame, member: str, key: str) -> DataFrame:
+    """Cut the periods so that each day keeps only the one with the highest key.
+
+    A member's days are cut wherever one of its periods starts or ends, so the calendar bounds the
+    stretches. What covers the first day of a stretch covers all of it.
+    """
+    bounds = ["valid_from_date", "valid_to_date"]
+    periods = materialize(latest_per_key(periods.where(NOT_EMPTY), [member, *bounds], [key]))
+    next_start = F.lead("_first").over(Window.partitionBy(member).orderBy("_first"))
+    stretches = (
+        periods.selectExpr(member, "explode(array(valid_from_date, valid_to_date + 1)) AS _first")
+        .distinct()
+        .withColumn("_last", F.date_sub(next_start, 1))
+    )
+    index = PeriodIndex(periods, member)
+    covered = index.join(index.prepare(stretches), F.col("_first")).dropna(subset=key).drop(*bounds)
+    highest = latest_per_key(covered, [member, "_first", "_last"], [key])
+    return highest.withColumnsRenamed(dict(zip(["_first", "_last"], bounds, strict=True)))
+
+
 def _bucket(day: Column) -> Column:
     within_span = F.least(F.greatest(day, "_busy_from"), "_busy_to")
     week = F.floor(F.unix_date(within_span) / DAYS_PER_BUCKET)

@@ -1,5 +1,8 @@
 """Merging rows into a partitioned table, rewriting only the partitions that lose a row."""
 
+from collections.abc import Iterable
+from typing import Any
+
 from pyspark.sql import DataFrame
 
 from sparkmart.operators.broadcasting import broadcast_if_small
@@ -17,9 +20,14 @@ def partitions_of(rows: DataFrame, table: Table) -> list[str]:
     return [str(name) for (name,) in rows.select(table.partition_by).distinct().collect()]
 
 
-def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, **notes: str) -> None:
-    """In one step, take the rows with one of `keys` out of the table and put `rows` in."""
+def replace_keys(
+    table: Table, keys: DataFrame, rows: DataFrame, within: Iterable[str] | None = None, **notes: Any
+) -> None:
+    """In one step, take the rows with one of `keys` out of the table and put `rows` in.
+
+    If the keys are known to lie `within` some partitions, no other is read.
+    """
     keys = broadcast_if_small(keys)
-    touched = partitions_of(table.read().join(keys, keys.columns, "semi"), table)
+    touched = partitions_of(table.read(within).join(keys, keys.columns, "semi"), table)
     kept = table.read(touched).join(keys, keys.columns, "anti")
     table.publish(table.stage(rows.unionByName(kept)), replacing=touched, **notes)

@@ -26,10 +26,15 @@ def number_rows(rows: DataFrame, order: Order, name: str, first: int = 1) -> Dat
 
     The result is laid out in that order, so writing it gives sorted files.
     """
+    return number_and_count(rows, order, name, first)[0]
+
+
+def number_and_count(rows: DataFrame, order: Order, name: str, first: int) -> tuple[DataFrame, int]:
+    """The rows as `number_rows` gives them, and how many they are."""
     slices = _sorted_slices(rows, order)
     (rows_before,) = _totals_before_slices(slices, F.count("*"))
     number = _of_own_slice([first + count for count in rows_before], "bigint") + F.col("_place")
-    return slices.withColumn(name, number).drop("_slice", "_place")
+    return slices.withColumn(name, number).drop("_slice", "_place"), rows_before[-1]
 
 
 def rank_and_accumulate(rows: DataFrame, order: Order, value: str) -> DataFrame:

@@ -11,7 +11,7 @@ from sparkmart.landing.intake import take_in
 from sparkmart.operators.grouping import union_all
 from sparkmart.operators.history import periods_by_date
 from sparkmart.session import concurrently
-from sparkmart.sources.extracts import folder_dates
+from sparkmart.sources.extracts import rows_per_folder
 from sparkmart.sources.lake import Table
 from sparkmart.star import members
 from sparkmart.star.dimension import FIRST_VALID_FROM
@@ -96,11 +96,7 @@ def dim_supplier_current_upsert(
     """
     warehouse = Warehouse(spark, source_dir, lake_root)
     table = warehouse.table("star/dim_supplier_current", CURRENT_SUPPLIER_SCHEMA)
-    if not table.published:
-        untouched = {"change_count": F.lit(0), "in_first_extract": F.lit(True)}
-        first_extract = members.first_suppliers(warehouse.extracts).withColumns(untouched)
-        table.replace(first_extract.to(table.schema), merged_folders=[])
-    _merge_new_folders(warehouse, table)
+    _merge_new_rows(warehouse, table)
     return table.read().select(
         "supplier_id",
         "supplier_name",
@@ -115,15 +111,22 @@ def dim_supplier_current_upsert(
     )
 
 
-def _merge_new_folders(warehouse: Warehouse, table: Table) -> None:
-    merged = [date.fromisoformat(day) for day in table.notes["merged_folders"]]
-    changes = warehouse.extracts.read("supplier_changes").where(~on_days("folder_date", merged))
-    new_folders = folder_dates(changes)
-    if not new_folders:
+def _merge_new_rows(warehouse: Warehouse, table: Table) -> None:
+    changes = warehouse.extracts.read("supplier_changes")
+    delivered = {day.isoformat(): rows for day, rows in rows_per_folder(changes).items()}
+    merged = table.notes.get("merged_rows")
+    if delivered == merged:
         return
+    if merged is None or any(delivered.get(day, rows) != rows for day, rows in merged.items()):
+        # The table cannot tell which rows of a grown folder it has counted, so it starts afresh.
+        untouched = {"change_count": F.lit(0), "in_first_extract": F.lit(True)}
+        states, merged = members.first_suppliers(warehouse.extracts).withColumns(untouched), {}
+    else:
+        states = table.read()
+    changes = changes.where(~on_days("folder_date", map(date.fromisoformat, merged)))
     counted = changes.withColumns({"change_count": F.lit(1), "in_first_extract": F.lit(False)})
     latest = (
-        union_all([table.read(), counted])
+        union_all([states, counted])
         .groupBy("supplier_id")
         .agg(
             F.max(F.struct(*STATE_PRECEDENCE)).alias("state"),
@@ -134,5 +137,5 @@ def _merge_new_folders(warehouse: Warehouse, table: Table) -> None:
     )
     table.replace(
         members.with_supplier_category(warehouse.extracts, latest).to(table.schema),
-        merged_folders=[day.isoformat() for day in sorted(merged + new_folders)],
+        merged_rows=merged | delivered,
     )

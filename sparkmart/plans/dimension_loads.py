@@ -55,8 +55,8 @@ def dim_supplier_change_load(
 ) -> DataFrame:
     """Append one folder of changed suppliers as a new batch, and return that batch.
 
-    Keys continue from the highest one stored. Running a date again adds nothing, and a date
-    without changes makes no batch.
+    Keys continue from the highest one stored. Running a date again adds only the rows that have
+    joined its folder since, and a date without changes makes no batch.
     """
     warehouse = Warehouse(spark, source_dir, lake_root)
     warehouse.ensure_dimensions("dim_supplier")
@@ -65,8 +65,7 @@ def dim_supplier_change_load(
     suppliers.append_changes(
         members.changed_suppliers(extracts, changes), members.SUPPLIER_CHANGE_ORDER
     )
-    batch = suppliers.folder_batches.get(process_date)
-    return suppliers.read([] if batch is None else [batch])
+    return suppliers.read(suppliers.batches_of(process_date))
 
 
 def dim_supplier_catch_up(

@@ -3,22 +3,24 @@
 Each job first loads whichever dimension the lake does not hold yet.
 """
 
-from collections import Counter
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from itertools import batched
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.functions.dates import days_between
+from sparkmart.functions.dates import days_between, on_days
 from sparkmart.functions.measures import money_sum
 from sparkmart.landing import feeds
 from sparkmart.landing.intake import take_in
+from sparkmart.operators.grouping import union_all
+from sparkmart.operators.merge import key_set
 from sparkmart.session import concurrently
-from sparkmart.sources.extracts import folder_dates
-from sparkmart.sources.sales import Sales
-from sparkmart.star.fact import PATH_DATE, month_load
+from sparkmart.sources.extracts import folder_dates, rows_per_folder
+from sparkmart.sources.sales import SALES_EXTRACTS, Sales
+from sparkmart.star.fact import PATH_DATE
 from sparkmart.star.keying import FactKeys
 from sparkmart.star.warehouse import Warehouse, publish_view
 
@@ -28,9 +30,6 @@ FIRST_DAILY_LOAD = date(2021, 4, 18)
 # A backfill loads this many days in one Spark job and publishes them. A stop loses one such step.
 DAYS_PER_STEP = 92
 
-# If this many days of one month are to be loaded at once, they go into its monthly folder.
-DAYS_FOR_A_MONTHLY_LOAD = 16
-
 # Gets the dimensions ready for a load, and says how its rows are to be keyed.
 Keying = Callable[[Warehouse], FactKeys]
 
@@ -68,7 +67,7 @@ def fact_sales_day_load(
     """Load one day's order and line folders into that day's fact folder, and return its rows.
 
     Running a day again replaces its rows, even with none, and touches no other day. A line whose
-    order lies only in another folder is left to `fact_late_line_repair`.
+    order lies only in another folder is left to `fact_late_line_repair`, whose rows a rerun keeps.
     """
     warehouse = Warehouse(spark, source_dir, lake_root)
     return load_day(warehouse, FactKeys.first_versions, process_date)
@@ -114,13 +113,14 @@ def fact_sales_backfill(
 ) -> DataFrame:
     """Load the days of a range that the fact lacks, with date-valid supplier keys.
 
-    Finished days are skipped, so a restart goes on where the last run stopped. Returns one row
-    for every day of the range, measured on the written fact.
+    Finished days are skipped, so a restart goes on where the last run stopped. A range that reaches
+    into the initial load is refused. Returns a row for every day, measured on the written fact.
     """
     if last_date < first_date:
         raise ValueError(f"The range ends on {last_date}, before it starts on {first_date}")
     warehouse = Warehouse(spark, source_dir, lake_root)
     days = days_between(first_date, last_date)
+    warehouse.fact.require_after_initial(days)
     if missing := warehouse.fact.not_loaded(days):
         keys = FactKeys.valid_on_order_date(warehouse)
         for step in batched(missing, DAYS_PER_STEP):
@@ -154,7 +154,8 @@ def landed_fact_load(
 
 def load_initial(warehouse: Warehouse, through: date | None = None) -> None:
     """Start the fact from all folders, or from those up to `through`."""
-    warehouse.fact.write_initial(*_history(warehouse, FactKeys.first_versions, through))
+    warehouse.fact.require_empty()
+    warehouse.fact.replace_all(*_history(warehouse, FactKeys.first_versions, through))
 
 
 def load_day(warehouse: Warehouse, keying: Keying, day: date) -> DataFrame:
@@ -178,18 +179,34 @@ def load_delivered_days(warehouse: Warehouse, since: date) -> None:
         _replace_days(warehouse, keys, days)
 
 
-def reload_days(warehouse: Warehouse, keys: FactKeys, days: Sequence[date]) -> None:
-    """Load any number of days afresh, apart from those that the initial load holds.
+def reload_days(warehouse: Warehouse, keys: FactKeys, days: Sequence[date], **notes: Any) -> None:
+    """Bring the fact up to what the folders of any number of days hold now.
+
+    Days that are new to it are added to their monthly folders, and `notes` are published with them.
+    A day that it had gets a daily folder, which leaves the rest of its month alone.
+    """
+    fact = warehouse.fact
+    complete_initial(warehouse, keys, days)
+    if loaded_before := fact.loaded(fact.after_initial(days)):
+        _replace_days(warehouse, keys, loaded_before)
+    if new_days := fact.not_loaded(days):
+        sales = Sales.delivered_on(warehouse.extracts, new_days)
+        fact.add_days_to_months(keys.daily_rows(sales), new_days, **notes)
+
+
+def complete_initial(warehouse: Warehouse, keys: FactKeys, days: Sequence[date]) -> None:
+    """Take in what the folders of `days` have gained since the initial load read them.
 
-    A backlog goes straight into monthly folders and does not leave a small folder for each day.
+    The orders that such a folder names are paired again, across folders as that load does.
     """
-    days = warehouse.fact.after_initial(days)
-    per_month = Counter(map(month_load, days))
-    if backlog := [day for day in days if per_month[month_load(day)] >= DAYS_FOR_A_MONTHLY_LOAD]:
-        sales = Sales.delivered_on(warehouse.extracts, backlog)
-        warehouse.fact.replace_days_in_months(keys.daily_rows(sales), backlog)
-    if single_days := sorted(set(days) - set(backlog)):
-        _replace_days(warehouse, keys, single_days)
+    fact, extracts = warehouse.fact, warehouse.extracts
+    if not (held := sorted(set(days) - set(fact.after_initial(days)))):
+        return
+    delivered = union_all(extracts.delivered_on(name, held) for name in SALES_EXTRACTS)
+    if grown := dict(rows_per_folder(delivered).items() - fact.initial_sources.items()):
+        order_ids = key_set(delivered.where(on_days("folder_date", grown)), "order_id")
+        sales = Sales.delivered_through(extracts, fact.initial_through).of_orders(order_ids)
+        fact.replace_initial_orders(keys.fact_rows(sales, few=True), order_ids, grown)
 
 
 def _replace_days(warehouse: Warehouse, keys: FactKeys, days: Sequence[date]) -> None:
@@ -199,15 +216,18 @@ def _replace_days(warehouse: Warehouse, keys: FactKeys, days: Sequence[date]) ->
 
 def _history(
     warehouse: Warehouse, keying: Keying, through: date | None = None
-) -> tuple[DataFrame, date | None]:
-    """The fact rows of all folders up to a day, by default the newest one, and that day."""
-
-    def delivered() -> tuple[Sales, date | None]:
-        last_day = through or warehouse.extracts.latest_sales_folder()
-        return Sales.delivered_through(warehouse.extracts, last_day), last_day
-
-    keys, (sales, last_day) = concurrently(warehouse.spark, lambda: keying(warehouse), delivered)
-    return keys.fact_rows(sales), last_day
+) -> tuple[DataFrame, date | None, dict[date, int]]:
+    """The fact rows of all folders up to a day, by default the newest; that day; their sizes."""
+    lines, orders = (
+        warehouse.extracts.delivered_through(name, through or date.max) for name in SALES_EXTRACTS
+    )
+    keys, sales, sources = concurrently(
+        warehouse.spark,
+        lambda: keying(warehouse),
+        lambda: Sales.between(lines, orders),
+        lambda: rows_per_folder(lines, orders),
+    )
+    return keys.fact_rows(sales), through or max(sources, default=None), sources
 
 
 def _daily_figures(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.dates import date_of_key
 from sparkmart.functions.measures import money_sum
-from sparkmart.operators.grouping import totals_to_join
 from sparkmart.operators.history import periods_by_date
 from sparkmart.operators.intervals import PeriodIndex
 from sparkmart.operators.merge import partitions_of
 from sparkmart.operators.skew import balanced_lookup, find_hot_links, find_hot_values, salted_join
+from sparkmart.plans.deliveries import SalesLog
 from sparkmart.plans.fact_loads import (
     FIRST_DAILY_LOAD,
+    complete_initial,
     load_delivered_days,
     load_initial,
     reload_days,
@@ -22,13 +23,10 @@ from sparkmart.plans.fact_loads import (
 from sparkmart.session import concurrently, materialize
 from sparkmart.sources.extracts import folder_dates
 from sparkmart.sources.sales import Sales
-from sparkmart.star.fact import PATH_DATE, SalesFact, loads_of_months
+from sparkmart.star.fact import PATH_DATE, SalesFact
 from sparkmart.star.keying import FactKeys, item_suppliers
 from sparkmart.star.warehouse import Warehouse
 
-# Together these name the delivery of a line and the delivery of the order it was paired with.
-LATE_PAIR = ("order_line_id", "order_id", PATH_DATE, "days_late")
-
 REKEY_LOG_SCHEMA = """
     order_id bigint, order_line_id bigint, order_date_key int, old_supplier_key bigint,
     new_supplier_key bigint, load string, fact_version int"""
@@ -43,18 +41,23 @@ def fact_late_line_repair(
 ) -> DataFrame:
     """Add the lines that daily loads dropped because their order came in another folder.
 
-    They go in under the order's folder date, beside the rows loaded earlier. Returns the rows that
-    this run added; `days_late` is negative if the line came first. An empty lake gets all daily
-    loads first.
+    They go in under the order's folder date, beside the rows loaded earlier. Only the orders that
+    files since the last repair name are looked at. Returns the late rows that this run added;
+    `days_late` is negative if the line came first. Files for days of the initial load complete that
+    load. An empty lake gets all daily loads first.
     """
     warehouse = Warehouse(spark, source_dir, lake_root)
     fact = warehouse.fact
-    lines = warehouse.extracts.read("sales_order_lines")
-    orders = warehouse.extracts.read("sales_orders")
-    keys = FactKeys.first_versions(warehouse)
-    if not fact.table.published:
-        reload_days(warehouse, keys, folder_dates(lines))
+    keys, log = concurrently(
+        spark, lambda: FactKeys.first_versions(warehouse), lambda: SalesLog(warehouse)
+    )
+    repaired, mark = fact.table.notes.get("repaired"), log.mark()
+    if mark == repaired:
+        return fact.table.read([]).drop("load")
+    catch_up = complete_initial if fact.table.published else reload_days
+    catch_up(warehouse, keys, folder_dates(log.added_between(repaired, mark)))
 
+    lines, orders = log.of_touched_orders(repaired, mark)
     same_folder = ["order_id", "folder_date"]
     (large_orders,) = find_hot_values(lines.select("order_id"))
     missed = salted_join(
@@ -64,13 +67,15 @@ def fact_late_line_repair(
         materialize(missed.drop("last_edited_when")),
         orders.withColumnRenamed("folder_date", PATH_DATE),
     )
-    late = keys.fact_rows(sales, keep=["folder_date", PATH_DATE])
-    late = late.withColumn("days_late", F.datediff("folder_date", PATH_DATE))
+    late = (
+        keys.fact_rows(sales, ["folder_date", PATH_DATE, "new_line", "new_order"], few=True)
+        .where("new_line OR new_order")
+        .withColumn("days_late", F.datediff("folder_date", PATH_DATE))
+    )
     if fact.initial_through is not None:
         # The initial load pairs across folders, so it has the pairs that lie wholly within it.
         late = late.where(F.greatest("folder_date", PATH_DATE) > fact.initial_through)
-    repaired = totals_to_join(fact.table.read(fact.late_loads), LATE_PAIR)
-    return fact.add_late(late.join(repaired, list(LATE_PAIR), "anti"))
+    return fact.add_late(late, repaired=mark)
 
 
 def fact_supplier_rekey(
@@ -78,7 +83,7 @@ def fact_supplier_rekey(
 ) -> DataFrame:
     """Give each fact row the supplier version that started last on or before its order date.
 
-    Only folders with a row to change are rewritten, and nothing but the supplier key changes.
+    Only days and months with a row to change are rewritten, and only the supplier key changes.
     Returns the changed rows with both keys, which are also kept in `audit/supplier_rekey`. An
     empty lake gets the initial load first.
     """
@@ -130,18 +135,18 @@ def fact_folder_compaction(
 
 
 def compact(fact: SalesFact) -> None:
-    """Fold all daily folders into their months. Readers switch once every day's count agrees."""
-    days = fact.days
-    if not days:
+    """Gather each month into a single folder. Readers switch once every day's count agrees."""
+    loads = fact.scattered_loads()
+    if not loads:
         return
-    before = fact.read_with_load(loads_of_months(days))
+    before = fact.read_with_load(loads)
     staged, expected = concurrently(
         before.sparkSession, lambda: fact.stage_months(before), lambda: _rows_per_day(before)
     )
     written = _rows_per_day(fact.table.read_staged(staged))
     if differing := sorted(day for day, _ in expected.items() ^ written.items()):
         raise CompactionError(f"Row counts differ after compaction, first on {differing[0]}")
-    fact.replace_months(staged, days)
+    fact.replace_by_months(staged, loads)
 
 
 def _rows_per_day(rows: DataFrame) -> dict[date, int]:

@@ -1,24 +1,23 @@
 """A sales fact in which every order line appears once, in its latest state.
 
 A correction can arrive out of turn and a line can come before its order, so the fact alone cannot
-tell what a delivery changes. The extracts keep every delivery, though: a merge works out which
-lines the new folders touch, and settles just those from all copies delivered so far.
+tell what a delivery changes. The sales log keeps every delivery, though: a merge works out which
+lines the new files touch, and settles just those from all copies delivered so far.
 """
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sparkmart.functions.dates import month_folder
-from sparkmart.operators.grouping import latest_per_key
-from sparkmart.operators.merge import key_set, replace_keys
-from sparkmart.operators.skew import balanced_lookup
+from sparkmart.functions.dates import date_of_key, month_folder
+from sparkmart.operators.grouping import latest_per_key, union_all
+from sparkmart.operators.merge import key_set, partitions_of, replace_keys
+from sparkmart.plans.deliveries import SalesLog
 from sparkmart.plans.fact_loads import FIRST_DAILY_LOAD
-from sparkmart.session import concurrently, materialize
+from sparkmart.session import concurrently
 from sparkmart.sources.lake import Table
 from sparkmart.sources.sales import Sales
-from sparkmart.star.fact import FACT_COLUMNS, FACT_SCHEMA
+from sparkmart.star.fact import FACT_SCHEMA
 from sparkmart.star.keying import FactKeys
 from sparkmart.star.warehouse import Warehouse
 
@@ -39,12 +38,12 @@ def fact_sales_upsert(
     """
     warehouse = Warehouse(spark, source_dir, lake_root)
     fact = current_fact(warehouse)
-    keys, newest = concurrently(
-        spark, lambda: FactKeys.first_versions(warehouse), warehouse.extracts.latest_sales_folder
+    keys, log = concurrently(
+        spark, lambda: FactKeys.first_versions(warehouse), lambda: SalesLog(warehouse)
     )
-    if newest is not None:
-        merge_folders(warehouse, keys, fact, min(newest, first_daily_load - timedelta(1)))
-        merge_folders(warehouse, keys, fact, newest)
+    if not fact.published:
+        merge_deliveries(log, keys, fact, first_daily_load - timedelta(1))
+    merge_deliveries(log, keys, fact)
     return fact.read().drop("order_month")
 
 
@@ -54,37 +53,30 @@ def current_fact(warehouse: Warehouse) -> Table:
     return warehouse.table("star/fact_sales_current", schema, partition_by="order_month")
 
 
-def merge_folders(warehouse: Warehouse, keys: FactKeys, fact: Table, through: date) -> None:
-    """Merge the folders up to `through` that the fact has not had yet, in one step."""
-    merged = date.fromisoformat(fact.notes["through"]) if fact.published else None
-    if merged is not None and through <= merged:
-        return
-    lines = warehouse.extracts.delivered_through("sales_order_lines", through)
-    # The comments come last among an order's columns, so they decide nothing that the fact shows.
-    orders = warehouse.extracts.delivered_through("sales_orders", through).drop("order_comments")
-
+def merge_deliveries(log: SalesLog, keys: FactKeys, fact: Table, through: date = date.max) -> None:
+    """Merge the rows of the folders up to `through` that the fact has not had yet, in one step."""
+    merged = fact.notes.get("merged")
+    mark = log.mark(through, after=merged)
     if merged is None:
-        fact.replace(_latest_sales(keys, lines, orders), through=through.isoformat())
-        return
-    touched = _touched_line_ids(lines, orders, after=merged)
-    copies = materialize(balanced_lookup(lines, touched, "order_line_id", "semi"))
-    their_orders = balanced_lookup(orders, key_set(copies, "order_id"), "order_id", "semi")
-    rows = _latest_sales(keys, copies, materialize(their_orders))
-    replace_keys(fact, touched, rows, through=through.isoformat())
-
-
-def _touched_line_ids(lines: DataFrame, orders: DataFrame, after: date) -> DataFrame:
-    """The lines that were delivered after a day, or that ever named an order that was."""
-    is_new = F.col("folder_date") > after
-    new_orders = key_set(orders.where(is_new), "order_id")
-    of_new_orders = balanced_lookup(lines.where(~is_new), new_orders, "order_id", "semi")
-    return key_set(lines.where(is_new).unionByName(of_new_orders), "order_line_id")
-
-
-def _latest_sales(keys: FactKeys, lines: DataFrame, orders: DataFrame) -> DataFrame:
-    sales = Sales.between(lines, orders).reduced_to(
+        sales = _latest_sales(log.lines.read(mark), log.orders.read(mark))
+        fact.replace(_with_month(keys.fact_rows(sales)), merged=mark)
+    elif mark != merged:
+        new_orders = key_set(log.orders.added_between(merged, mark), "order_id")
+        restated = [log.lines.added_between(merged, mark), log.lines.with_ids(new_orders, mark)]
+        touched = key_set(union_all(restated), "order_line_id")
+        copies = log.lines.with_ids(touched, mark)
+        their_orders = log.orders.with_ids(key_set(copies, "order_id"), mark)
+        rows = _with_month(keys.fact_rows(_latest_sales(copies, their_orders), few=True))
+        months = their_orders.select(month_folder("order_date").alias("order_month"))
+        replace_keys(fact, touched, rows, within=partitions_of(months, fact), merged=mark)
+
+
+def _latest_sales(lines: DataFrame, orders: DataFrame) -> Sales:
+    return Sales.between(lines, orders).reduced_to(
         latest_per_key(lines, ["order_line_id"], RECENCY),
         latest_per_key(orders, ["order_id"], RECENCY),
     )
-    rows = keys.fact_rows(sales, keep=["order_date"])
-    return rows.select(*FACT_COLUMNS, month_folder("order_date").alias("order_month"))
+
+
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("order_month", month_folder(date_of_key("order_date_key")))

@@ -67,12 +67,12 @@ def warehouse_daily_run(
             F.sum("sales_order_quantity").alias("sales_order_quantity"),
         )
     )
-    todays_batch = warehouse.suppliers.folder_batches.get(process_date)
+    is_todays = F.col("batch_number").isin(warehouse.suppliers.batches_of(process_date))
     return sales.join(warehouse.suppliers.read_numbered(), "supplier_key", "left").select(
         "supplier_key",
         "supplier_id",
         "valid_from_date",
-        (F.col("batch_number") == (todays_batch or 0)).alias("new_version"),
+        F.when(F.isnotnull("supplier_key"), is_todays).alias("new_version"),
         "fact_rows",
         "sales_order_quantity",
     )

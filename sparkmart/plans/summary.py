@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from sparkmart.functions.dates import month_folder
 from sparkmart.functions.measures import money_sum
 from sparkmart.operators.grouping import union_all
-from sparkmart.operators.merge import key_set, partitions_of
+from sparkmart.operators.merge import partitions_of
+from sparkmart.plans.deliveries import SalesLog
 from sparkmart.plans.fact_loads import FIRST_DAILY_LOAD
 from sparkmart.session import materialize
-from sparkmart.sources.extracts import Extracts
 from sparkmart.sources.lake import Table
 from sparkmart.sources.sales import Sales
 from sparkmart.star.warehouse import Warehouse
@@ -27,17 +27,16 @@ def monthly_summary_refresh(
     lake_root: str | None = None,
     first_daily_load: date = FIRST_DAILY_LOAD,
 ) -> DataFrame:
-    """Bring the month-by-item summary up to the newest folder, late rows for old months included.
+    """Bring the month-by-item summary up to the newest files, late rows for old months included.
 
     An empty lake first gets the summary of the folders before `first_daily_load`. The outcome
     equals a full recomputation, but only the months that new rows touch are rewritten.
     """
     warehouse = Warehouse(spark, source_dir, lake_root)
-    summary = summary_table(warehouse)
-    if newest := warehouse.extracts.latest_sales_folder():
-        if not summary.published:
-            build(summary, warehouse.extracts, min(newest, first_daily_load - timedelta(1)))
-        refresh(summary, warehouse.extracts, newest)
+    summary, log = summary_table(warehouse), SalesLog(warehouse)
+    if not summary.published:
+        refresh(summary, log, first_daily_load - timedelta(1))
+    refresh(summary, log)
     return summary.read().drop("month")
 
 
@@ -45,33 +44,29 @@ def summary_table(warehouse: Warehouse) -> Table:
     return warehouse.table("summaries/monthly_item_sales", SUMMARY_SCHEMA, partition_by="month")
 
 
-def build(summary: Table, extracts: Extracts, through: date) -> None:
-    """Write the summary of all folders up to `through`."""
-    sales = Sales.delivered_through(extracts, through)
-    summary.replace(_totals(_measured(sales)), through=through.isoformat())
-
-
-def refresh(summary: Table, extracts: Extracts, through: date) -> None:
-    """Add the sales whose line or order came after the last refresh and by `through`."""
-    summarised = date.fromisoformat(summary.notes["through"])
-    if through <= summarised:
+def refresh(summary: Table, log: SalesLog, through: date = date.max) -> None:
+    """Add the sales in the folders up to `through` whose line or order the summary has not had."""
+    summarised = summary.notes.get("summarised")
+    mark = log.mark(through, after=summarised)
+    if mark == summarised:
+        return
+    increase = _totals(_new_sales(Sales.between(*log.of_touched_orders(summarised, mark))))
+    if summarised is None:
+        summary.replace(increase, summarised=mark)
         return
-    sales = Sales.delivered_through(extracts, through)
-    new_rows = union_all([sales.lines, sales.orders]).where(F.col("folder_date") > summarised)
-    touched = sales.of_orders(key_set(new_rows, "order_id"))
-    new_sales = _measured(touched).where(F.col("last_folder_date") > summarised)
-    increase = materialize(_totals(new_sales))
-    months = partitions_of(increase, summary)
+    months = partitions_of(increase := materialize(increase), summary)
     refreshed = _totals(union_all([summary.read(months), increase]))
-    summary.publish(summary.stage(refreshed), replacing=months, through=through.isoformat())
+    summary.publish(summary.stage(refreshed), replacing=months, summarised=mark)
 
 
-def _measured(sales: Sales) -> DataFrame:
+def _new_sales(sales: Sales) -> DataFrame:
     of_order = [
         F.trunc("order_date", "month").alias("sales_month"),
         F.col("folder_date").alias("order_folder_date"),
+        "new_order",
     ]
-    return sales.weighted(of_order, ["stock_item_id", "folder_date"]).selectExpr(
+    weighted = sales.weighted(of_order, ["stock_item_id", "folder_date", "new_line"])
+    return weighted.where("new_line OR new_order").selectExpr(
         "sales_month",
         "stock_item_id",
         "sale_count",

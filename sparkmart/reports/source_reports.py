@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.functions.measures import label, money_sum
-from sparkmart.plans.staging import read_delivery
+from sparkmart.plans.deliveries import read_delivery
 from sparkmart.sources.extracts import Extracts
 from sparkmart.sources.sales import Sales
 from sparkmart.star.attributes import customer_attributes, stock_item_attributes

@@ -73,10 +73,9 @@ def quarter_sales_by_weekday(
         .where((F.col("year_number") == year) & (F.col("quarter_number") == quarter))
         .selectExpr("date_key AS order_date_key", "int(week_day) AS week_day")
     )
-    # As literals, the quarter's first and last key reach the fact scan and skip row groups.
-    first_key, last_key = days.agg(F.min("order_date_key"), F.max("order_date_key")).first()
+    span = days.agg(F.min("order_date_key"), F.max("order_date_key")).first()
     categories = star.customers.read().select("customer_key", label("customer_category_name"))
-    sales = star.fact.read().where(F.col("order_date_key").between(first_key, last_key))
+    sales = star.fact.read_ordered(*span)
     return (
         balanced_lookup(sales, categories, "customer_key")
         .join(days, "order_date_key")

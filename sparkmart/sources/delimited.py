@@ -1,6 +1,14 @@
 """Folders of pipe-delimited UTF-8 files with a header row."""
 
+import csv
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from sparkmart.operators.grouping import union_all
+from sparkmart.sources.files import without_wildcards
 
 # The file format. Naming the line separator keeps carriage returns inside values as they are.
 FORMAT = {
@@ -40,3 +48,40 @@ def write_delimited(rows: DataFrame, folder: str, partition_by: str | None = Non
 def read_delimited(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read all files of a folder under a declared schema. Empty fields are null."""
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(folder)
+
+
+def read_by_header(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Read the declared columns wherever each file's own header puts them, and skip all others.
+
+    Case and underscores in a name do not count, so CityID is city_id. Of a repeated name the first
+    is read. A file that lacks a declared column fails the read.
+    """
+    first_blocks = (
+        spark.read.text(folder, lineSep="\n", pathGlobFilter=READ_OPTIONS["pathGlobFilter"])
+        .where("_metadata.file_block_start = 0")
+        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+    )
+    headers = first_blocks.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
+    layouts = headers.groupBy("header").agg(F.collect_list("file_path")).collect()
+    parts = [_read_layout(spark, header, files, schema) for header, files in layouts]
+    return union_all(parts) if parts else read_delimited(spark, folder, schema)
+
+
+def _read_layout(spark: SparkSession, header: str, files: list[str], schema: str) -> DataFrame:
+    declared = StructType.fromDDL(schema)
+    unbound = {_plain_name(field.name): field for field in declared}
+    (names,) = csv.reader([header.removeprefix("\N{BYTE ORDER MARK}")], delimiter=FORMAT["sep"])
+    fields = [
+        unbound.pop(_plain_name(name), StructField(f"_skipped_{place}", StringType()))
+        for place, name in enumerate(names)
+    ]
+    if unbound:
+        raise ValueError(f"{files[0]} lacks {', '.join(field.name for field in unbound.values())}")
+    line_end = "\r\n" if header.endswith("\r") else "\n"
+    options = {**READ_OPTIONS, "enforceSchema": "true", "lineSep": line_end}
+    paths = [without_wildcards(unquote(file)) for file in files]
+    return spark.read.schema(StructType(fields)).options(**options).csv(paths).select(declared.names)
+
+
+def _plain_name(name: str) -> str:
+    return name.replace("_", "").lower()

@@ -3,14 +3,18 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.functions.dates import on_days
+from sparkmart.operators.grouping import union_all
 from sparkmart.sources import delimited
-from sparkmart.sources.files import Location
+from sparkmart.sources.files import Location, without_wildcards
 from sparkmart.sources.schemas import LIST_SCHEMA, LOOKUP_LISTS, SCHEMAS
-from sparkmart.sources.text_lines import locate_lines, read_text_lines
+from sparkmart.sources.text_lines import locate_lines, path_below, read_text_lines
+
+# The text files of these extracts may move and add columns, and are bound by their headers.
+SENT_BY_OTHERS = ("cities", "state_provinces", "countries")
 
 
 class Extracts:
@@ -32,9 +36,24 @@ class Extracts:
             return self.read("lookup_names").where(F.col("list_name") == name).drop("list_name")
         schema = LIST_SCHEMA if name in LOOKUP_LISTS else SCHEMAS[name]
         if self.is_text(name):
-            return delimited.read_delimited(self.spark, self.path(name), schema)
+            read = delimited.read_by_header if name in SENT_BY_OTHERS else delimited.read_delimited
+            return read(self.spark, self.path(name), schema)
         return self.spark.read.schema(schema).parquet(self.path(name))
 
+    def files(self, name: str) -> DataFrame:
+        """The `path` and `length` of each file of an extract. None of them is opened."""
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return listing.load(self.path(name)).select("path", "length")
+
+    def read_files(self, name: str, paths: Iterable[str]) -> DataFrame:
+        """The rows in some files of a daily extract."""
+        reader, paths = self.spark.read.schema(SCHEMAS[name]), list(map(without_wildcards, paths))
+        if self.is_split_by_day(name):
+            reader = reader.option("basePath", self.path(name))
+        if self.is_text(name):
+            return reader.options(**delimited.READ_OPTIONS).csv(paths)
+        return reader.parquet(*paths)
+
     def delivered_on(self, name: str, days: Iterable[date]) -> DataFrame:
         """The rows of a daily extract in the folders of `days`. Other folders are not read."""
         return self.read(name).where(on_days("folder_date", days))
@@ -43,27 +62,30 @@ class Extracts:
         """The rows of a daily extract in the folders up to a day; none if there is no such day."""
         return self.read(name).where(F.col("folder_date") <= F.lit(day))
 
-    def latest_sales_folder(self) -> date | None:
-        """The date of the newest folder of orders or order lines."""
-        orders = self.read("sales_orders").select("folder_date")
-        lines = self.read("sales_order_lines").select("folder_date")
-        return orders.union(lines).agg(F.max("folder_date")).first()[0]
-
-    def landing_lines(self, prefix: str = "") -> DataFrame:
+    def landing_lines(self, prefix: str = "", only: Column | str = "true") -> DataFrame:
         """The numbered lines of the delivered text files whose path starts with `prefix`.
 
         They come from the files below `landing_lines/`, or from a Parquet table of such lines.
+        `only` is a further condition on `file_path`.
         """
         if self.is_text("landing_lines"):
-            return read_text_lines(self.spark, self.path("landing_lines"), prefix)
-        return self.read("landing_lines").where(F.col("file_path").startswith(prefix))
+            return read_text_lines(self.spark, self.path("landing_lines"), prefix, only)
+        return self.read("landing_lines").where(F.col("file_path").startswith(prefix)).where(only)
+
+    def landing_files(self) -> DataFrame:
+        """The `file_path` of each delivered text file, and its `length` in bytes or in lines."""
+        if self.is_text("landing_lines"):
+            path = path_below(self.spark, self.path("landing_lines")).alias("file_path")
+            return self.files("landing_lines").select(path, "length")
+        return self.read("landing_lines").groupBy("file_path").agg(F.count("*").alias("length"))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """An extract as a stream of the files that arrive in it.
 
         A batch takes all new files, or the oldest `files_per_batch`, leaving the rest to the next.
         """
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # By default Spark ignores a file that is over a week older than the newest it has seen.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self.is_text(name):
@@ -96,3 +118,9 @@ class Extracts:
 def folder_dates(rows: DataFrame) -> list[date]:
     """The sorted dates of the folders that `rows` came in. The calendar bounds their number."""
     return sorted(row.folder_date for row in rows.select("folder_date").distinct().collect())
+
+
+def rows_per_folder(*extracts: DataFrame) -> dict[date, int]:
+    """How many rows came in each folder, over one or several daily extracts."""
+    folders = union_all(rows.select("folder_date") for rows in extracts)
+    return dict(folders.groupBy("folder_date").count().collect())

@@ -4,7 +4,7 @@ A load first *stages* its rows with Spark's ordinary writer into a folder that n
 It then *publishes* a small manifest naming the folders that make up the table from now on:
 
     fact_sales/_manifests/00000002.json
-    fact_sales/write_id=v1-5f0c9a1e/load=initial/part-*.parquet
+    fact_sales/write_id=v1-5f0c9a1e/load=initial-2020-12/part-*.parquet
     fact_sales/write_id=v2-b7d24c03/load=2021-04-19/part-*.parquet
 
 Readers follow the newest manifest, so a stopped load leaves nothing visible behind. Files are
@@ -172,6 +172,9 @@ class Table:
             return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.root)
         cores = str(self.spark.sparkContext.defaultParallelism)
-        listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-        with default_settings(self.spark, listing_tasks):
+        listing = {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+        }
+        with default_settings(self.spark, listing):
             return reader.parquet(*paths).to(self.schema.toNullable())

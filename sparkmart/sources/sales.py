@@ -16,6 +16,7 @@ from sparkmart.operators.broadcasting import broadcast_if_small
 from sparkmart.operators.skew import HotValues, balanced_lookup, find_hot_values, salted_join
 from sparkmart.sources.extracts import Extracts
 
+SALES_EXTRACTS = ("sales_order_lines", "sales_orders")
 MEASURES = {"sale_count": "bigint", "quantity": "bigint", "unit_price": MONEY, "revenue": MONEY}
 
 
@@ -72,9 +73,11 @@ class Sales:
             salted_join(self.orders, order_ids, ["order_id"], "semi", self.repeated_orders),
         )
 
-    def with_items(self, items: DataFrame, how: str = "left") -> "Sales":
-        """Add the columns of a table with one row per stock_item_id to the lines."""
-        lines = balanced_lookup(self.lines, items, "stock_item_id", how, lambda: self.hot_items)
+    def with_items(self, items: DataFrame, how: str = "left", at_most: int | None = None) -> "Sales":
+        """Add the columns of a table with one row per stock_item_id, `at_most` so many, to lines."""
+        lines = balanced_lookup(
+            self.lines, items, "stock_item_id", how, lambda: self.hot_items, max_rows=at_most
+        )
         return replace(self, lines=lines)
 
     def with_customers(self, customers: DataFrame, how: str = "left") -> "Sales":

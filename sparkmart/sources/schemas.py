@@ -21,6 +21,10 @@ SCHEMAS = {
     "supplier_changes": """
         supplier_id bigint, supplier_name string, supplier_category_id bigint, payment_days int,
         valid_from timestamp_ntz, folder_date date""",
+    "stock_item_changes": """
+        stock_item_id bigint, stock_item_name string, supplier_id bigint, color_id bigint,
+        outer_package_id bigint, lead_time_days int, unit_price decimal(18,2),
+        valid_from timestamp_ntz, folder_date date""",
     "lookup_names": "lookup_id bigint, list_name string, lookup_name string",
     "cities": """
         city_id bigint, city_name string, state_province_id bigint,

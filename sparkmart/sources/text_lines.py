@@ -1,50 +1,53 @@
 """Reading a tree of text files as numbered lines."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkmart.operators.broadcasting import broadcast_if_small
+from sparkmart.session import materialize
 from sparkmart.sources.files import Location
 
 
-def read_text_lines(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+def read_text_lines(
+    spark: SparkSession, root: str, prefix: str = "", only: Column | str = "true"
+) -> DataFrame:
     """The file_path (below `root`), line_number (from 1) and line_text of every line.
 
-    Only files whose path starts with `prefix` are opened.
+    Only files whose path starts with `prefix` and meets the condition `only` are opened.
     """
     lines = locate_lines(spark.read.text(root, recursiveFileLookup=True), root)
-    return number_lines(lines.where(F.col("file_path").startswith(prefix)))
+    return number_lines(lines.where(F.col("file_path").startswith(prefix)).where(only))
 
 
 def locate_lines(scan: DataFrame, root: str) -> DataFrame:
     """The file_path, block and line_text of each line in a batch or streaming text scan."""
-    depth = Location(scan.sparkSession, root).absolute_path().rstrip("/").count("/") + 1
-    # The scan gives URIs, in which a plus sign stands for itself and not for a space.
-    path = F.url_decode(F.expr("replace(parse_url(_metadata.file_path, 'PATH'), '+', '%2B')"))
     return scan.select(
-        F.regexp_replace(path, rf"\A(?:[^/]*/){{{depth}}}", "").alias("file_path"),
+        path_below(scan.sparkSession, root).alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line_text"),
     )
 
 
+def path_below(spark: SparkSession, root: str) -> Column:
+    """In a scan of the folder `root`, the path of a row's file from there."""
+    depth = Location(spark, root).absolute_path().rstrip("/").count("/") + 1
+    # The scan gives URIs, in which a plus sign stands for itself and not for a space.
+    path = F.url_decode(F.expr("replace(parse_url(_metadata.file_path, 'PATH'), '+', '%2B')"))
+    return F.regexp_replace(path, rf"\A(?:[^/]*/){{{depth}}}", "")
+
+
 def number_lines(located: DataFrame) -> DataFrame:
     """Give line numbers to located lines that are still in the order of their scan.
 
-    A large file is read in blocks by many tasks, and no task needs more than its block: a line's
-    number is its place in the block plus the lines of the blocks before it.
+    A large file is read in blocks by many tasks. A line's number is its place in its block plus
+    the lines of the blocks before it, so the files are read once and the lines need no shuffle.
     """
-    earlier_blocks = (
-        Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    blocks = (
-        located.groupBy("file_path", "block")
-        .count()
-        .withColumn("lines_before", F.coalesce(F.sum("count").over(earlier_blocks), F.lit(0)))
-    )
-    place_in_block = F.row_number().over(Window.partitionBy("file_path", "block").orderBy("place"))
-    return (
-        located.withColumn("place", F.monotonically_increasing_id())
-        .join(blocks, ["file_path", "block"])
-        .withColumn("line_number", F.col("lines_before") + place_in_block)
-        .select("file_path", "line_number", "line_text")
+    placed = materialize(located.withColumn("place", F.monotonically_increasing_id()))
+    so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block"))
+    blocks = materialize(
+        placed.groupBy("file_path", "block")
+        .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+        .select("file_path", "block", (so_far - F.col("last_place")).alias("shift"))
     )
+    numbered = placed.join(broadcast_if_small(blocks), ["file_path", "block"])
+    return numbered.selectExpr("file_path", "place + shift AS line_number", "line_text")

@@ -62,6 +62,7 @@ STOCK_ITEM_LOOKUPS = (
             "payment_days": "payment_days",
             "supplier_category_id": "supplier_category_id",
         },
+        grows=True,
     ),
     *SUPPLIER_LOOKUPS,
 )

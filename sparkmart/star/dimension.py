@@ -1,18 +1,20 @@
 """A dimension kept as numbered, append-only batches with dense surrogate keys."""
 
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from itertools import batched
+from itertools import accumulate, batched
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.functions.dates import on_days
-from sparkmart.operators.grouping import totals_to_join
+from sparkmart.operators.grouping import totals_to_join, union_all
 from sparkmart.operators.history import periods_by_key
-from sparkmart.operators.ordering import number_rows
-from sparkmart.sources.extracts import folder_dates
+from sparkmart.operators.ordering import number_and_count
+from sparkmart.sources.extracts import rows_per_folder
 from sparkmart.sources.lake import AlreadyLoadedError, Table
 
 # The day from which the members of a first extract are taken to be valid.
@@ -21,6 +23,9 @@ FIRST_VALID_FROM = date(2013, 1, 1)
 # Change folders are keyed and written together, this many at a time. A stop loses one such step.
 FOLDERS_PER_STEP = 32
 
+# Changes come as a typed extract or as landed text files. Both can have a folder of the same date.
+EXTRACT, LANDED = "extract", "landed"
+
 
 @dataclass(frozen=True)
 class DimensionSpec:
@@ -32,6 +37,15 @@ class DimensionSpec:
     schema: str
 
 
+class ChangeBatch(NamedTuple):
+    """What a batch after the first was made of. `folder` is a date in ISO form."""
+
+    number: int
+    feed: str
+    folder: str
+    rows: int
+
+
 class Dimension:
     """Batch 01 holds the first extract. Later batches add versions and continue its keys."""
 
@@ -45,10 +59,12 @@ class Dimension:
         return sorted(map(int, self.table.partitions))
 
     @property
-    def folder_batches(self) -> dict[date, int]:
-        """The change folders applied so far, and the batch that each became."""
-        applied = self.table.notes.get("folder_batches", {})
-        return {date.fromisoformat(day): batch for day, batch in applied.items()}
+    def change_batches(self) -> list[ChangeBatch]:
+        return [ChangeBatch(*batch) for batch in self.table.notes.get("change_batches", ())]
+
+    def batches_of(self, day: date) -> list[int]:
+        """The batches that the change folders of a day became."""
+        return [batch.number for batch in self.change_batches if batch.folder == day.isoformat()]
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The stored versions, of all batches or of those given."""
@@ -63,67 +79,118 @@ class Dimension:
         names = None if batches is None else map(batch_folder, batches)
         return self.table.read(names).selectExpr(*self.columns, "int(batch) AS batch_number")
 
+    def known_on(self, day: date) -> DataFrame:
+        """The stored versions, leaving out the change folders after a day."""
+        later = {batch.number for batch in self.change_batches if batch.folder > day.isoformat()}
+        return self.read(batch for batch in self.batches if batch not in later)
+
+    def with_known_from(self, feed: str) -> DataFrame:
+        """The stored versions, each `known_from` the feed's newest folder up to its own batch."""
+        folders = {batch.number: batch.folder for batch in self.change_batches if batch.feed == feed}
+        newest = accumulate((folders.get(batch, str(date.min)) for batch in self.batches), max)
+        return self._dated(dict(zip(self.batches, newest, strict=True)), "known_from")
+
     def history(self, known_on: date = date.max) -> DataFrame:
         """The type 2 view: each version with its period, leaving out folders after `known_on`."""
-        later = {batch for day, batch in self.folder_batches.items() if day > known_on}
-        versions = self.read(batch for batch in self.batches if batch not in later)
-        return periods_by_key(versions, self.spec.member, self.spec.key)
+        return periods_by_key(self.known_on(known_on), self.spec.member, self.spec.key)
 
-    def first_keys(self) -> DataFrame:
-        """Each member with the key of its first version, so that a lookup never multiplies rows."""
+    def first_keys(self, versions: DataFrame | None = None) -> DataFrame:
+        """Each member with the key of its first version, so that a lookup never multiplies rows.
+
+        Pass the stored `versions` of some members to get just these.
+        """
         member, key = self.spec.member, self.spec.key
-        if self.batches == [1]:
-            return self.read().select(member, key)
-        return totals_to_join(self.read(), [member], F.min(key).alias(key))
+        versions = self.read() if versions is None else versions
+        if not self.change_batches:
+            return versions.select(member, key)
+        return totals_to_join(versions, [member], F.min(key).alias(key))
 
     def highest_key(self) -> int:
-        """The highest stored key; 0 if the dimension is empty."""
-        if not self.batches:
-            return 0
+        """The highest stored key, and so the number of versions; 0 if the dimension is empty."""
+        batches, key = self.table.notes.get("highest_key", (0, 0))
+        if batches == len(self.batches):
+            return key
+        # Another tool has added a batch.
         return self.read().agg(F.max(self.spec.key)).first()[0] or 0
 
     def load_first_batch(self, members: DataFrame) -> None:
         """Write batch 01 from one row per member, keyed 1..n in the order of their ids."""
+        self.require_empty()
+        self.append_batch(members)
+
+    def require_empty(self) -> None:
         if self.table.published:
             raise AlreadyLoadedError(f"{self.table.root} already holds its first batch")
-        self.append_batch(members)
 
     def append_batch(self, members: DataFrame) -> int:
-        """Write one row per member as the next batch, in the order of ids; return its number."""
-        batch = len(self.batches) + 1
-        keyed = number_rows(members, [self.spec.member], self.spec.key, self.highest_key() + 1)
+        """Write one row per new member as the next batch, in the order of ids; return its number."""
+        batch, highest = len(self.batches) + 1, self.highest_key()
+        keyed, count = number_and_count(members, [self.spec.member], self.spec.key, highest + 1)
         staged = self.table.stage_partition(keyed.select(*self.columns), batch_folder(batch))
-        self.table.publish(staged)
+        self.table.publish(staged, highest_key=(batch, highest + count))
         return batch
 
     def append_changes(
-        self, changes: DataFrame, order: Sequence[str], folders_per_step: int = FOLDERS_PER_STEP
+        self,
+        changes: DataFrame,
+        order: Sequence[str],
+        folders_per_step: int = FOLDERS_PER_STEP,
+        feed: str = EXTRACT,
     ) -> None:
-        """Write one batch for each folder_date of `changes` that has not been applied yet.
+        """Write one batch for each folder_date of `changes` that has rows not applied yet.
 
-        Keys continue by folder, then by member, then by `order`. A folder is applied once, so it
-        has to be complete by then.
+        Keys continue by folder, then by member, then by `order`. Rows that join a folder after it
+        was applied become a further batch, so no stored key changes.
         """
         if not self.table.published:
             raise RuntimeError(f"{self.table.root} needs its first batch before any changes")
-        applied = self.folder_batches
-        pending = folder_dates(changes.where(~on_days("folder_date", applied)))
-        for days in batched(pending, folders_per_step):
-            numbers = {day: batch for batch, day in enumerate(days, len(self.batches) + 1)}
-            keyed = number_rows(
-                changes.where(on_days("folder_date", days)),
-                ["folder_date", self.spec.member, *order],
-                self.spec.key,
-                first=self.highest_key() + 1,
-            )
-            folders = ", ".join(f"DATE'{day}', '{batch_folder(numbers[day])}'" for day in days)
-            versions = keyed.selectExpr(*self.columns, f"map({folders})[folder_date] AS batch")
-            applied |= numbers
+        applied = Counter()
+        for batch in self.change_batches:
+            applied[batch.feed, date.fromisoformat(batch.folder)] += batch.rows
+        new_rows = {day: rows - applied[feed, day] for day, rows in rows_per_folder(changes).items()}
+        for days in batched(sorted(day for day in new_rows if new_rows[day] > 0), folders_per_step):
+            added = [
+                ChangeBatch(number, feed, day.isoformat(), new_rows[day])
+                for number, day in enumerate(days, len(self.batches) + 1)
+            ]
+            pending = self._not_stored(changes.where(on_days("folder_date", days)), order, added)
+            highest, in_order = self.highest_key(), ["folder_date", self.spec.member, *order]
+            keyed, count = number_and_count(pending, in_order, self.spec.key, highest + 1)
+            names = ", ".join(f"DATE'{new.folder}', '{batch_folder(new.number)}'" for new in added)
+            versions = keyed.selectExpr(*self.columns, f"map({names})[folder_date] AS batch")
             self.table.publish(
                 self.table.stage(versions, sort_by=[self.spec.key], shuffle=False),
-                folder_batches={day.isoformat(): batch for day, batch in applied.items()},
+                change_batches=[*self.change_batches, *added],
+                highest_key=(added[-1].number, highest + count),
             )
 
+    def _not_stored(
+        self, changes: DataFrame, order: Sequence[str], added: Sequence[ChangeBatch]
+    ) -> DataFrame:
+        """The changes, less one for each equal version that an earlier batch has of their folder."""
+        sources = {(batch.feed, batch.folder) for batch in added}
+        earlier = {b.number: b.folder for b in self.change_batches if (b.feed, b.folder) in sources}
+        if not earlier:
+            return changes
+        stored = self._dated(earlier, "folder_date").drop(self.spec.key)
+        is_reopened = on_days("folder_date", map(date.fromisoformat, earlier.values()))
+        delivered = changes.where(is_reopened).withColumn("surplus", F.lit(1))
+        only_for_order = (F.max(name).alias(name) for name in order if name not in stored.columns)
+        further = (
+            union_all([delivered, stored.withColumn("surplus", F.lit(-1))])
+            .groupBy(stored.columns)
+            .agg(F.sum("surplus").alias("surplus"), *only_for_order)
+            .where("surplus > 0")
+            .withColumn("surplus", F.expr("explode(sequence(1, surplus))"))
+        )
+        return union_all([changes.where(~is_reopened), further])
+
+    def _dated(self, days: Mapping[int, str], name: str) -> DataFrame:
+        """The versions of some batches, with the day given for each batch as a column."""
+        listed = ", ".join(f"{batch}, DATE'{day}'" for batch, day in days.items())
+        dated = f"map({listed})[batch_number] AS {name}"
+        return self.read_numbered(days).selectExpr(*self.columns, dated)
+
 
 def batch_folder(batch: int) -> str:
     return f"{batch:02d}"

@@ -1,23 +1,27 @@
 """The sales fact and the folders in which its loads are kept.
 
-    load=initial        the history up to a day; its rows have no folder date
-    load=2021-04-19     one daily load
-    load=2021-04        the daily loads of a month, in few files
-    load=late-2021-04   lines that came apart from their order, whose folder was in that month
+    load=initial-2020-12   the history up to a day, by order month; its rows have no folder date
+    load=2021-04-19        one daily load
+    load=2021-04           daily loads of a month, in few files
+    load=late-2021-04      lines that came apart from their order, whose folder was in that month
 
 A daily folder, even an empty one, takes the place of that day's rows in the monthly folder. So a
-day can be reloaded after compaction without rewriting its month.
+day can be reloaded after compaction without rewriting its month. Late lines are no part of a daily
+load, and stay when their day is reloaded.
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.functions.dates import days_of_month, month_folder, on_days
+from sparkmart.functions.dates import date_of_key, month_folder, on_days
+from sparkmart.operators.broadcasting import broadcast_if_small
 from sparkmart.operators.grouping import union_all
+from sparkmart.operators.merge import partitions_of
 from sparkmart.sources.lake import AlreadyLoadedError, Folders, Table
 
 PATH_DATE = "sales_order_path_date"
@@ -36,7 +40,7 @@ FACT_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in FACT_COLUMN
 # These say how a row was loaded. A folder stores them only if its name does not tell.
 LOAD_SCHEMA = f"{PATH_DATE} date, days_late int, load string"
 
-INITIAL = "initial"
+INITIAL_PREFIX = "initial-"
 LATE_PREFIX = "late-"
 _DAY = re.compile(r"\d{4}-\d{2}-\d{2}")
 _MONTH = re.compile(r"\d{4}-\d{2}")
@@ -54,6 +58,16 @@ class SalesFact:
         day = self.table.notes.get("initial_through")
         return date.fromisoformat(day) if day else None
 
+    @property
+    def initial_sources(self) -> dict[date, int]:
+        """How many orders and lines the initial load took from each folder."""
+        counts = self.table.notes.get("initial_sources", {})
+        return {date.fromisoformat(day): rows for day, rows in counts.items()}
+
+    @property
+    def initial_loads(self) -> list[str]:
+        return [load for load in self.table.partitions if load.startswith(INITIAL_PREFIX)]
+
     @property
     def days(self) -> list[date]:
         """The days that have a folder of their own."""
@@ -71,6 +85,15 @@ class SalesFact:
         """The fact columns of all loads, or of those named."""
         return self.read_with_load(loads).select(*FACT_COLUMNS)
 
+    def read_ordered(self, first_key: int | None, last_key: int | None) -> DataFrame:
+        """The rows between two order date keys. Other months of the history are not even listed."""
+        if first_key is None or last_key is None:
+            return self.read([])
+        months = (divmod(month, 100) for month in range(first_key // 100, last_key // 100 + 1))
+        wanted = {f"{INITIAL_PREFIX}{year:04d}-{month:02d}" for year, month in months}
+        rows = self.read(wanted.union(self.table.partitions) - (set(self.initial_loads) - wanted))
+        return rows.where(F.col("order_date_key").between(first_key, last_key))
+
     def read_dated(self, days: Sequence[date] | None = None) -> DataFrame:
         """The fact columns and each row's folder date, for all loads or for some days."""
         if days is None:
@@ -85,8 +108,8 @@ class SalesFact:
         stored = set(self.table.partitions)
         loads = sorted(stored if loads is None else stored.intersection(loads))
         parts = [self.table.read(load for load in loads if load.startswith(LATE_PREFIX))]
-        if INITIAL in loads:
-            parts.append(self.table.read([INITIAL]).withColumn(PATH_DATE, F.lit(None).cast("date")))
+        if initial := [load for load in loads if load.startswith(INITIAL_PREFIX)]:
+            parts.append(self.table.read(initial).withColumn(PATH_DATE, F.lit(None).cast("date")))
         if days := list(filter(_DAY.fullmatch, loads)):
             parts.append(self.table.read(days).withColumn(PATH_DATE, F.col("load").cast("date")))
         if months := list(filter(_MONTH.fullmatch, loads)):
@@ -94,59 +117,78 @@ class SalesFact:
             parts.append(self.table.read(months).where(~on_days(PATH_DATE, reloaded)))
         return union_all(parts)
 
-    def write_initial(self, rows: DataFrame, through: date | None) -> None:
-        """Start the fact with the rows of all folders up to `through`."""
+    def require_empty(self) -> None:
         if self.table.published:
             raise AlreadyLoadedError(f"{self.table.root} has already been loaded")
-        self.replace_all(rows, through)
 
-    def replace_all(self, rows: DataFrame, through: date | None) -> None:
+    def replace_all(self, rows: DataFrame, through: date | None, sources: Mapping[date, int]) -> None:
         """Put a new initial load in the place of all loads. Until it is whole, they stay."""
-        staged = self.table.stage_partition(rows.select(*FACT_COLUMNS), INITIAL)
-        last_day = through.isoformat() if through else None
-        self.table.publish(staged, replacing=self.table.partitions, initial_through=last_day)
-
-    def replace_days(self, rows: DataFrame, days: Sequence[date]) -> None:
+        self.table.publish(
+            self._stage_initial(rows),
+            replacing=self.table.partitions,
+            initial_through=through.isoformat() if through else None,
+            initial_sources=_by_iso_date(sources),
+            days_in_months=[],
+        )
+
+    def replace_initial_orders(
+        self, rows: DataFrame, order_ids: DataFrame, sources: Mapping[date, int]
+    ) -> None:
+        """Make `rows` all that the initial load holds of these orders, rewriting only their months."""
+        order_ids = broadcast_if_small(order_ids)
+        stored = self.table.read(self.initial_loads).join(order_ids, "order_id", "semi")
+        months = partitions_of(stored, self.table)
+        kept = self.read(months).join(order_ids, "order_id", "anti")
+        self.table.publish(
+            self._stage_initial(kept.unionByName(rows)),
+            replacing=months,
+            initial_sources=_by_iso_date({**self.initial_sources, **sources}),
+        )
+
+    def replace_days(self, rows: DataFrame, days: Sequence[date], **notes: Any) -> None:
         """Make `rows` the content of the folders of `days`. A day without rows ends up empty."""
-        self._require_after_initial(days)
+        self.require_after_initial(days)
         loads = [day.isoformat() for day in days]
         if len(loads) == 1:
             staged = self.table.stage_partition(rows.select(*FACT_COLUMNS), loads[0])
         else:
             staged = self.table.stage(rows.selectExpr(*FACT_COLUMNS, f"{PATH_DATE} AS load"))
-        self.table.publish({load: staged.get(load, []) for load in loads}, replacing=loads)
+        self.table.publish({load: staged.get(load, []) for load in loads}, loads, **notes)
+
+    def add_days_to_months(self, rows: DataFrame, days: Sequence[date], **notes: Any) -> None:
+        """Add the rows of days that are not loaded yet to their months, and rewrite nothing."""
+        if len(self.not_loaded(days)) < len(days):
+            raise AlreadyLoadedError(f"{self.table.root} holds some of these days already")
+        in_months = self._days_in_months_with(map(date.isoformat, days))
+        self.table.publish(self.stage_months(rows), days_in_months=in_months, **notes)
 
-    def replace_days_in_months(self, rows: DataFrame, days: Sequence[date]) -> None:
-        """Replace the rows of `days` too, but rewrite their months as monthly folders."""
-        self._require_after_initial(days)
-        other_days = self.read_with_load(loads_of_months(days)).where(~on_days(PATH_DATE, days))
-        self.replace_months(self.stage_months(union_all([rows, other_days])), days)
+    def scattered_loads(self) -> list[str]:
+        """The daily and monthly loads of each month that does not lie in one monthly folder."""
+        months = set(map(month_load, self.days))
+        scattered = (m for m in self.monthly_loads if m in months or len(self.table.paths([m])) > 1)
+        return [*map(date.isoformat, self.days), *scattered]
 
     def stage_months(self, rows: DataFrame) -> Folders:
         """Write dated rows to monthly folders, sorted so that a filter on a day skips the rest."""
         monthly = rows.select(*FACT_COLUMNS, PATH_DATE, month_folder(PATH_DATE).alias("load"))
         return self.table.stage(monthly, sort_by=[PATH_DATE])
 
-    def replace_months(self, staged: Folders, days: Sequence[date]) -> None:
-        """Switch the months of `days` from their daily and monthly folders to the staged ones."""
-        retired = loads_of_months(days)
-        folded = {day.isoformat() for day in (*days, *self.days)}.intersection(retired)
-        in_months = folded.union(self.table.notes.get("days_in_months", ()))
-        self.table.publish(staged, replacing=retired, days_in_months=sorted(in_months))
+    def replace_by_months(self, staged: Folders, loads: Sequence[str]) -> None:
+        """Switch from these daily and monthly loads to the staged monthly folders."""
+        in_months = self._days_in_months_with(filter(_DAY.fullmatch, loads))
+        self.table.publish(staged, replacing=loads, days_in_months=in_months)
 
-    def add_late(self, rows: DataFrame) -> DataFrame:
+    def add_late(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Add dated rows with their days_late beside the earlier loads; return them as stored."""
         load = F.concat(F.lit(LATE_PREFIX), month_folder(PATH_DATE)).alias("load")
         late = rows.select(*FACT_COLUMNS, PATH_DATE, "days_late", load)
         staged = self.table.stage(late, sort_by=[PATH_DATE])
-        if staged:
-            self.table.publish(staged)
+        self.table.publish(staged, **notes)
         return self.table.read_staged(staged).drop("load")
 
     def rewrite(self, rows: DataFrame, loads: Sequence[str]) -> None:
         """Put corrected rows, as `read_with_load` gave them, in the place of `loads`."""
-        # Rows of a single load need no gathering, which spares the initial load a shuffle.
-        staged = self.table.stage(rows.to(self.table.schema), [PATH_DATE], shuffle=len(loads) > 1)
+        staged = self.table.stage(rows.to(self.table.schema), [PATH_DATE, "order_date_key"])
         self.table.publish(staged, replacing=loads)
 
     def after_initial(self, days: Iterable[date]) -> list[date]:
@@ -163,23 +205,26 @@ class SalesFact:
         """Those of `days` that no load has taken yet."""
         return self.after_initial(sorted(set(days) - set(self.loaded(days))))
 
-    def _require_after_initial(self, days: Sequence[date]) -> None:
+    def require_after_initial(self, days: Sequence[date]) -> None:
         if len(self.after_initial(days)) < len(days):
             raise AlreadyLoadedError(
                 f"The initial load holds the days through {self.initial_through}; "
                 f"loading {min(days)} would count its sales twice"
             )
 
+    def _stage_initial(self, rows: DataFrame) -> Folders:
+        load = F.concat(F.lit(INITIAL_PREFIX), month_folder(date_of_key("order_date_key")))
+        monthly = rows.select(*FACT_COLUMNS, load.alias("load"))
+        return self.table.stage(monthly, sort_by=["order_date_key"])
+
+    def _days_in_months_with(self, days: Iterable[str]) -> list[str]:
+        return sorted({*self.table.notes.get("days_in_months", ()), *days})
+
 
 def month_load(day: date) -> str:
     """The name of the monthly folder that a day belongs to."""
     return day.isoformat()[: len("yyyy-MM")]
 
 
-def loads_of_months(days: Iterable[date]) -> list[str]:
-    """The names of the monthly folder and all daily folders of each month in which a day lies."""
-    return [
-        load
-        for month in sorted({day.replace(day=1) for day in days})
-        for load in (month_load(month), *map(date.isoformat, days_of_month(month)))
-    ]
+def _by_iso_date(counts: Mapping[date, int]) -> dict[str, int]:
+    return {day.isoformat(): count for day, count in counts.items()}

@@ -2,34 +2,39 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.dates import date_key
+from sparkmart.operators.broadcasting import broadcast_if_small, part_needed_by
+from sparkmart.operators.history import periods_as_known, periods_by_key
 from sparkmart.operators.intervals import PeriodIndex
-from sparkmart.operators.skew import find_hot_links
+from sparkmart.operators.skew import balanced_lookup, find_hot_links
 from sparkmart.session import concurrently
 from sparkmart.sources.sales import Sales
+from sparkmart.star.dimension import Dimension
 from sparkmart.star.fact import FACT_COLUMNS, PATH_DATE
 from sparkmart.star.warehouse import KEYED_DIMENSIONS, Warehouse
 
-PERIOD_COLUMNS = ("supplier_key", "supplier_id", "valid_from_date", "valid_to_date")
+# Of a dimension with more versions, a load of few sales picks out the members that it needs first.
+SMALL_DIMENSION = 500_000
 
+_VERSION_COLUMNS = ("supplier_key", "supplier_id", "valid_from_date")
 _MEASURES = {"quantity": "sales_order_quantity", "unit_price": "sales_order_unit_price"}
 
 
 class FactKeys:
     """Looks up keys in the written dimensions. An unknown id gives a null key and drops no row."""
 
-    def __init__(self, warehouse: Warehouse, supplier_periods: PeriodIndex | None = None):
+    def __init__(self, warehouse: Warehouse, supplier_versions: DataFrame | None = None):
         self._warehouse = warehouse
-        self._supplier_periods = supplier_periods
+        self._supplier_versions = supplier_versions
 
     @classmethod
     def first_versions(cls, warehouse: Warehouse) -> "FactKeys":
-        """Key each sale to the first version of its supplier, loading missing dimensions first."""
+        """Key each sale to its supplier in the first batch, loading missing dimensions first."""
         warehouse.ensure_dimensions(*KEYED_DIMENSIONS)
         return cls(warehouse)
 
@@ -39,51 +44,84 @@ class FactKeys:
 
         The supplier changes delivered through `known_on` are applied first, and only they count.
         """
-
-        def index_supplier_periods() -> PeriodIndex:
-            warehouse.apply_supplier_changes(through=known_on)
-            history = warehouse.suppliers.history(known_on)
-            return PeriodIndex(history.select(*PERIOD_COLUMNS), "supplier_id")
-
-        periods, _ = concurrently(
+        concurrently(
             warehouse.spark,
-            index_supplier_periods,
+            lambda: warehouse.apply_supplier_changes(through=known_on),
             lambda: warehouse.ensure_dimensions("dim_customer", "dim_stock_item"),
         )
-        return cls(warehouse, periods)
-
-    def fact_rows(
-        self, sales: Sales, also_equal: Sequence[str] = (), keep: Sequence[str] = ()
-    ) -> DataFrame:
-        """The fact columns, and those in `keep`, for each of the sales."""
-        warehouse = self._warehouse
-        keyed = sales.with_customers(warehouse.customers.first_keys()).with_items(self._items())
-        rows = keyed.pairs(*also_equal)
-        if self._supplier_periods is not None:
-            suppliers = item_suppliers(warehouse)
-            hot = partial(find_hot_links, sales.lines, suppliers, "stock_item_id", "supplier_id")
-            rows = self._supplier_periods.join(rows, F.col("order_date"), hot)
-        return (
-            rows.withColumn("order_date_key", date_key("order_date"))
-            .withColumnsRenamed(_MEASURES)
-            .select(*FACT_COLUMNS, *keep)
-        )
+        return cls(warehouse, warehouse.suppliers.known_on(known_on).select(*_VERSION_COLUMNS))
+
+    @classmethod
+    def valid_as_known_each_day(cls, warehouse: Warehouse, feed: str) -> "FactKeys":
+        """For `daily_rows` of many days, each of which sees the feed's folders up to its own."""
+        warehouse.ensure_dimensions(*KEYED_DIMENSIONS)
+        versions = warehouse.suppliers.with_known_from(feed)
+        return cls(warehouse, versions.select(*_VERSION_COLUMNS, "known_from"))
+
+    def fact_rows(self, sales: Sales, keep: Sequence[str] = (), few: bool = False) -> DataFrame:
+        """The fact columns, and those in `keep`, for each sale. `few` is far less than all sales."""
+        return as_fact_rows(self._keyed(sales, few), *keep)
 
     def daily_rows(self, sales: Sales, day: str = "folder_date") -> DataFrame:
         """Dated fact rows as daily loads make them: a line meets only its own day's orders."""
-        rows = self.fact_rows(sales, also_equal=[day], keep=[day])
+        rows = as_fact_rows(self._keyed(sales, few=True, day=day), day)
         return rows.withColumnRenamed(day, PATH_DATE)
 
-    def _items(self) -> DataFrame:
-        """Each item with all that is known of its supplier, so that sales need a single join."""
-        items = self._warehouse.stock_items.first_keys().join(
-            item_suppliers(self._warehouse), "stock_item_id", "left"
-        )
-        if self._supplier_periods is not None:
-            return self._supplier_periods.prepare(items)
-        return items.join(self._warehouse.suppliers.first_keys(), "supplier_id", "left")
+    def _keyed(self, sales: Sales, few: bool, day: str | None = None) -> DataFrame:
+        warehouse, versions = self._warehouse, self._supplier_versions
+
+        def needed(dimension: Dimension, lookup: DataFrame, rows: DataFrame) -> DataFrame:
+            if few and dimension.highest_key() > SMALL_DIMENSION:
+                return part_needed_by(lookup, rows, dimension.spec.member)
+            return lookup
+
+        customers, stock_items = warehouse.customers, warehouse.stock_items
+        customer_keys = customers.first_keys(needed(customers, customers.read(), sales.orders))
+        sales = sales.with_customers(broadcast_if_small(customer_keys, max_rows=customers.highest_key()))
+        suppliers = needed(stock_items, item_suppliers(warehouse), sales.lines)
+        item_keys = stock_items.first_keys(needed(stock_items, stock_items.read(), sales.lines))
+        # Each item gets all that is known of its supplier, so that the sales need a single join.
+        items = item_keys.join(suppliers, "stock_item_id", "left")
+
+        def paired(items: DataFrame) -> DataFrame:
+            with_items = sales.with_items(items, at_most=stock_items.highest_key())
+            return with_items.pairs(day) if day else with_items.pairs()
+
+        if versions is None:
+            first = warehouse.suppliers.read([1]).select("supplier_id", "supplier_key")
+            bound = warehouse.suppliers.highest_key()
+            first = needed(warehouse.suppliers, first, suppliers)
+            return paired(balanced_lookup(items, first, "supplier_id", "left", max_rows=bound))
+        own_versions = needed(warehouse.suppliers, versions, suppliers)
+        periods = self._all_periods if own_versions is versions else _index(own_versions)
+        hot = partial(find_hot_links, sales.lines, suppliers, "stock_item_id", "supplier_id")
+        is_known = F.expr(f"{day} BETWEEN known_from AND known_to") if _is_dated(versions) else None
+        return periods.join(paired(periods.prepare(items)), F.col("order_date"), hot, is_known)
+
+    @cached_property
+    def _all_periods(self) -> PeriodIndex:
+        return _index(self._supplier_versions)
+
+
+def as_fact_rows(keyed_sales: DataFrame, *keep: str) -> DataFrame:
+    """Sales that have their customer, item and supplier keys, in the columns of the fact."""
+    return (
+        keyed_sales.withColumn("order_date_key", date_key("order_date"))
+        .withColumnsRenamed(_MEASURES)
+        .select(*FACT_COLUMNS, *keep)
+    )
 
 
 def item_suppliers(warehouse: Warehouse) -> DataFrame:
     """Who supplies each item. The item dimension does not say, so this comes from the extract."""
     return warehouse.extracts.read("stock_items").select("stock_item_id", "supplier_id")
+
+
+def _index(versions: DataFrame) -> PeriodIndex:
+    to_periods = periods_as_known if _is_dated(versions) else periods_by_key
+    periods = to_periods(versions, "supplier_id", "supplier_key").drop("active_member")
+    return PeriodIndex(periods, "supplier_id")
+
+
+def _is_dated(versions: DataFrame) -> bool:
+    return "known_from" in versions.columns

@@ -1,4 +1,4 @@
-"""The four dimensions: their stored schemas, and the rows that the extracts give them."""
+"""The dimensions: their stored schemas, and the rows that the extracts give them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from sparkmart.operators.flatten import flatten
 from sparkmart.operators.grouping import union_all
 from sparkmart.operators.skew import balanced_lookup
 from sparkmart.sources.extracts import Extracts
-from sparkmart.star.attributes import CUSTOMER_LOOKUPS, SUPPLIER_LOOKUPS, stock_item_attributes
+from sparkmart.star.attributes import CUSTOMER_LOOKUPS, STOCK_ITEM_LOOKUPS, SUPPLIER_LOOKUPS
 from sparkmart.star.dimension import FIRST_VALID_FROM, DimensionSpec
 
 CUSTOMER = DimensionSpec(
@@ -31,6 +31,15 @@ STOCK_ITEM = DimensionSpec(
         stock_item_key bigint, stock_item_id bigint, stock_item_name string, lead_time_days int,
         color_name string, outer_package_type_name string, valid_from_date date""",
 )
+STOCK_ITEM_HISTORY = DimensionSpec(
+    name="dim_stock_item_history",
+    key="stock_item_key",
+    member="stock_item_id",
+    schema="""
+        stock_item_key bigint, stock_item_id bigint, stock_item_name string, supplier_id bigint,
+        lead_time_days int, unit_price decimal(18,2), color_name string,
+        outer_package_type_name string, valid_from_date date""",
+)
 SUPPLIER = DimensionSpec(
     name="dim_supplier",
     key="supplier_key",
@@ -47,6 +56,15 @@ DATE_SCHEMA = """
 # How the changes to one member within one folder are ordered when they get their keys.
 SUPPLIER_CHANGE_ORDER = ("valid_from", "supplier_name", "supplier_category_id")
 CUSTOMER_CHANGE_ORDER = ("valid_from", "customer_name", "customer_category_id")
+STOCK_ITEM_CHANGE_ORDER = (
+    "valid_from",
+    "stock_item_name",
+    "supplier_id",
+    "color_id",
+    "outer_package_id",
+    "lead_time_days",
+    "unit_price",
+)
 
 _CUSTOMER_NAMES = (
     "customer_name",
@@ -65,9 +83,13 @@ _DELIVERY_GEOGRAPHY = {
 }
 
 
-def first_customers(extracts: Extracts) -> DataFrame:
-    """The customers of the first extract, with their names and delivery geography."""
-    return _described_customers(extracts, valid_from_the_start(extracts.read("sales_customers")))
+def first_customers(extracts: Extracts, **lookups: DataFrame) -> DataFrame:
+    """The customers of the first extract, with their names and delivery geography.
+
+    A lookup that is passed by its name takes the place of that extract.
+    """
+    customers = valid_from_the_start(extracts.read("sales_customers"))
+    return _described_customers(extracts, customers, **lookups)
 
 
 def changed_customers(extracts: Extracts, changes: DataFrame) -> DataFrame:
@@ -81,11 +103,15 @@ def changed_customers(extracts: Extracts, changes: DataFrame) -> DataFrame:
 
 def first_stock_items(extracts: Extracts) -> DataFrame:
     """The stock items with their colour and outer package."""
-    items = stock_item_attributes(
-        extracts, "stock_item_name", "lead_time_days", "color_name", "package_type_name_outer"
-    )
-    renamed = items.withColumnRenamed("package_type_name_outer", "outer_package_type_name")
-    return valid_from_the_start(renamed)
+    items = extracts.read("stock_items").select("stock_item_id", *STOCK_ITEM_CHANGE_ORDER[1:])
+    return described_stock_items(extracts, valid_from_the_start(items))
+
+
+def described_stock_items(extracts: Extracts, items: DataFrame) -> DataFrame:
+    """Add color_name and outer_package_type_name; null for a null or unknown id."""
+    columns = [*items.columns, "color_name", "package_type_name_outer"]
+    described = flatten(items, STOCK_ITEM_LOOKUPS, columns, extracts.read)
+    return described.withColumnRenamed("package_type_name_outer", "outer_package_type_name")
 
 
 def first_suppliers(extracts: Extracts) -> DataFrame:
@@ -131,7 +157,10 @@ def with_supplier_category(extracts: Extracts, suppliers: DataFrame) -> DataFram
     return flatten(suppliers, SUPPLIER_LOOKUPS, columns, extracts.read)
 
 
-def _described_customers(extracts: Extracts, customers: DataFrame) -> DataFrame:
+def _described_customers(extracts: Extracts, customers: DataFrame, **lookups: DataFrame) -> DataFrame:
+    def read(name: str) -> DataFrame:
+        return lookups[name] if name in lookups else extracts.read(name)
+
     columns = [*customers.columns, *_CUSTOMER_NAMES, *_DELIVERY_GEOGRAPHY]
-    described = flatten(customers, CUSTOMER_LOOKUPS, columns, extracts.read)
+    described = flatten(customers, CUSTOMER_LOOKUPS, columns, read)
     return described.withColumnsRenamed(_DELIVERY_GEOGRAPHY)

@@ -30,6 +30,7 @@ class Warehouse:
         self.root = str(lake_root or Location.new_scratch_folder(spark).uri).rstrip("/")
         self.customers = self._dimension(members.CUSTOMER)
         self.stock_items = self._dimension(members.STOCK_ITEM)
+        self.item_history = self._dimension(members.STOCK_ITEM_HISTORY)
         self.suppliers = self._dimension(members.SUPPLIER)
         self.dates = self.table("star/dim_date", members.DATE_SCHEMA)
         self.fact = SalesFact(spark, f"{self.root}/star/fact_sales")

@@ -9,11 +9,7 @@ from sparkmart.sources.lake import Table
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-class OutOfOrderDeliveryError(RuntimeError):
-    """Rows arrived behind the stream's watermark and were left out. All others were loaded."""
-
-
-def drain(stream: DataFrame, table: Table, handle: BatchHandler, mode: str = "append") -> None:
+def drain(stream: DataFrame, table: Table, handle: BatchHandler) -> None:
     """Feed everything that is new to `handle`, which keeps `table` current, and then stop.
 
     Spark hands out a batch again if it stopped before noting that the batch was done. A handler
@@ -25,13 +21,9 @@ def drain(stream: DataFrame, table: Table, handle: BatchHandler, mode: str = "ap
     def handle_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id > table.notes.get("last_batch", -1):
             handle(batch, batch_id)
-        else:
-            # A stateful stream rebuilds its own state only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
 
     query = (
         stream.writeStream.foreachBatch(handle_once)
-        .outputMode(mode)
         .option("checkpointLocation", f"{table.root}/_stream")
         .trigger(availableNow=True)
         .start()
@@ -40,9 +32,6 @@ def drain(stream: DataFrame, table: Table, handle: BatchHandler, mode: str = "ap
         query.awaitTermination()
     finally:
         query.stop()
-    states = (state for progress in query.recentProgress for state in progress.stateOperators)
-    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-        raise OutOfOrderDeliveryError(f"{dropped} rows came too late to reach {table.root}")
 
 
 def store_batch(table: Table, rows: DataFrame, batch_id: int | str) -> None:

@@ -1,16 +1,22 @@
 """Running totals per day over the order lines as they arrive."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmart.functions.dates import month_folder, on_days
 from sparkmart.functions.measures import line_amount, sum_or_zero
 from sparkmart.landing import parsing
 from sparkmart.landing.feeds import ORDER_LINES
 from sparkmart.operators.grouping import union_all
-from sparkmart.session import default_settings
+from sparkmart.session import concurrently
+from sparkmart.sources.extracts import folder_dates
 from sparkmart.sources.lake import Table
 from sparkmart.sources.schemas import SCHEMAS
 from sparkmart.sources.text_lines import number_lines
+from sparkmart.star.fact import month_load
 from sparkmart.star.warehouse import Warehouse
 from sparkmart.streaming.batches import drain, store_batch
 
@@ -22,21 +28,12 @@ REJECTED_SCHEMA = """
     file_path_date date, batch bigint"""
 EDIT_TOTALS_SCHEMA = """
     edit_date date, line_count bigint, total_quantity bigint, revenue decimal(38,2),
-    late_lines bigint"""
-LATE_LINES_SCHEMA = f"{SCHEMAS['sales_order_lines']}, batch bigint"
+    late_lines bigint, folder_date date, month string"""
+LATE_LINES_SCHEMA = f"{SCHEMAS['sales_order_lines']}, month string"
 
 # A row is late if it is delivered more than this many days after its last edit.
 LATE_AFTER_DAYS = 7
 
-# Keeps a day's worth of rows on disk instead of on the executors' heaps.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
 
 def stream_landed_line_totals(
     spark: SparkSession, source_dir: str, lake_root: str | None = None
@@ -82,34 +79,36 @@ def stream_daily_line_totals(
 ) -> DataFrame:
     """Keep daily totals of the order line stream by edit date, dropping re-delivered rows.
 
-    Folders must arrive in date order. Rows delivered over a week after their edit are counted
-    apart and kept in `quarantine/late_order_lines`.
+    Copies of a row share its folder, so each folder that gets a new file is totalled afresh. That
+    needs no state, and files may come in any order. Rows delivered over a week after their edit are
+    counted apart and kept in `quarantine/late_order_lines`.
     """
     warehouse = Warehouse(spark, source_dir, lake_root)
-    totals = warehouse.table("summaries/daily_line_totals", EDIT_TOTALS_SCHEMA)
+    totals = warehouse.table("summaries/daily_line_totals", EDIT_TOTALS_SCHEMA, "month")
     quarantine = late_lines(warehouse)
     edit_date = F.col("last_edited_when").cast("date")
     late = F.coalesce(F.datediff("folder_date", edit_date) > LATE_AFTER_DAYS, F.lit(False))
-
-    def count_lines(lines: DataFrame, batch_id: int) -> None:
-        increase = lines.select(
-            edit_date.alias("edit_date"),
-            (~late).cast("int").alias("line_count"),
-            F.when(~late, F.col("quantity")).alias("total_quantity"),
-            F.when(~late, line_amount()).alias("revenue"),
-            late.cast("int").alias("late_lines"),
+    measures = {
+        "line_count": (~late).cast("int"),
+        "total_quantity": F.when(~late, F.col("quantity")),
+        "revenue": F.when(~late, line_amount()),
+        "late_lines": late.cast("int"),
+    }
+
+    def total_touched_folders(arrivals: DataFrame, _batch_id: int) -> None:
+        days = folder_dates(arrivals)
+        lines = warehouse.extracts.delivered_on("sales_order_lines", days).distinct()
+        sums = (F.sum(measure).alias(name) for name, measure in measures.items())
+        by_folder = lines.groupBy("folder_date", edit_date.alias("edit_date")).agg(*sums)
+        concurrently(
+            spark,
+            lambda: _replace_folders(quarantine, lines.where(late), days),
+            lambda: _replace_folders(totals, by_folder, days),
         )
-        lines.persist()
-        try:
-            store_batch(quarantine, lines.where(late), batch_id)
-            _add_to_totals(totals, increase, batch_id)
-        finally:
-            lines.unpersist()
 
-    first_copies = _first_copies(warehouse.extracts.stream("sales_order_lines", files_per_batch))
-    with default_settings(spark, STATE_ON_DISK):
-        drain(first_copies, totals, count_lines, mode="update")
-    return totals.read()
+    arrivals = warehouse.extracts.stream("sales_order_lines", files_per_batch)
+    drain(arrivals.select("folder_date"), totals, total_touched_folders)
+    return totals.read().groupBy("edit_date").agg(*(sum_or_zero(m).alias(m) for m in measures))
 
 
 def rejected_lines(warehouse: Warehouse) -> Table:
@@ -118,26 +117,16 @@ def rejected_lines(warehouse: Warehouse) -> Table:
 
 
 def late_lines(warehouse: Warehouse) -> Table:
-    """The rows that were delivered too long after their edit, by batch."""
-    return warehouse.table("quarantine/late_order_lines", LATE_LINES_SCHEMA, "batch")
+    """The rows that were delivered too long after their edit, by the month of their folder."""
+    return warehouse.table("quarantine/late_order_lines", LATE_LINES_SCHEMA, "month")
 
 
-def _first_copies(lines: DataFrame) -> DataFrame:
-    """Each distinct row of the stream once, in the batch that first brings it.
-
-    `dropDuplicates` would shuffle every copy of a row to one task; an aggregation folds copies
-    where they are read. The clock stands still within a batch, so a row is new if it was first and
-    last seen at the same moment. Copies share their folder, so older folders leave the state.
-    """
-    delivered_at = F.timestamp_seconds(F.unix_date("folder_date").cast("long") * 86_400)
-    return (
-        lines.withColumns({"delivered_at": delivered_at, "seen_at": F.current_timestamp()})
-        .withWatermark("delivered_at", "1 day")
-        .groupBy(*lines.columns, "delivered_at")
-        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-        .where("is_new")
-        .select(*lines.columns)
-    )
+def _replace_folders(table: Table, rows: DataFrame, days: Sequence[date]) -> None:
+    """Make `rows` all that a table kept by month has from the folders of `days`."""
+    months = set(map(month_load, days))
+    kept = table.read(months).where(~on_days("folder_date", days))
+    monthly = rows.withColumn("month", month_folder("folder_date")).to(table.schema)
+    table.publish(table.stage(kept.unionByName(monthly)), replacing=months)
 
 
 def _add_to_totals(totals: Table, increase: DataFrame, batch_id: int) -> None:

@@ -31,6 +31,10 @@ LINE_COLUMNS = ("order_line_id", "order_id", "quantity", "line_folder_date")
 ORDER_COLUMNS = ("customer_id", "order_date", "order_folder_date")
 
 
+class FeedsEndedError(RuntimeError):
+    """Files came after the feeds were declared ended. They were not taken in."""
+
+
 def stream_order_line_match(
     spark: SparkSession,
     source_dir: str,
@@ -42,7 +46,8 @@ def stream_order_line_match(
 
     Each feed must arrive in folder order, but one may run ahead of the other. A pair is emitted as
     soon as both rows are there, and a line alone once no order can come for it. While more is to
-    arrive, pass `feeds_ended=False`; otherwise the lines still waiting are emitted too.
+    arrive, pass `feeds_ended=False`; otherwise the lines still waiting are emitted too, and later
+    files are refused, as they might have matched those.
     """
     warehouse = Warehouse(spark, source_dir, lake_root)
     matcher = Matcher(warehouse)
@@ -71,6 +76,8 @@ class Matcher:
 
     def match_batch(self, arrivals: DataFrame, batch_id: int) -> None:
         """Emit the new pairs and the lines whose wait is over; hold what may still match."""
+        if self.held.notes.get("ended"):
+            raise FeedsEndedError(f"{self.matches.root} is final; match further files in a new lake")
         newest_line, newest_order = self._newest_folders(arrivals)
         # Lines from this day on may yet get an order.
         waiting_from = _a_window_before(newest_order)
@@ -100,7 +107,7 @@ class Matcher:
         rows = self.held.read().withColumn("is_new", F.lit(False))
         unmatched = _outcomes(rows, given_up=F.lit(True))
         store_batch(self.matches, unmatched, f"{self.held.notes['last_batch']}-end")
-        self.held.publish({}, replacing=self.held.partitions)
+        self.held.publish({}, replacing=self.held.partitions, ended=True)
 
     def _newest_folders(self, arrivals: DataFrame) -> list[date]:
         """How far the line feed and the order feed have come, this batch included."""

@@ -27,15 +27,16 @@ def stream_fact_load(
 
     A line pairs only with orders of its own day, so each day that gets a new file on either side is
     loaded again from its two folders. That needs no join state, does not care which side comes
-    first, and can be repeated after a stop without doubling a row.
+    first, and can be repeated after a stop without doubling a row. A file for a day of the initial
+    load completes that load.
     """
     warehouse = Warehouse(spark, source_dir, lake_root)
     keys = FactKeys.first_versions(warehouse)
     orders = warehouse.extracts.stream("sales_orders", files_per_batch).select("folder_date")
     lines = warehouse.extracts.stream("sales_order_lines", files_per_batch).select("folder_date")
 
-    def load_touched_days(arrivals: DataFrame, _batch_id: int) -> None:
-        reload_days(warehouse, keys, folder_dates(arrivals))
+    def load_touched_days(arrivals: DataFrame, batch_id: int) -> None:
+        reload_days(warehouse, keys, folder_dates(arrivals), last_batch=batch_id)
 
     drain(orders.union(lines), warehouse.fact.table, load_touched_days)
     return warehouse.fact.read_dated()

@@ -144,6 +144,14 @@ def make_tables(seed: int) -> dict[str, list[tuple]]:
         "countries": [
             (own, *dice.choices(NAMES, k=3), link(), *dice.choices(NAMES[:7], k=3)) for own in IDS
         ],
+        "stock_item_changes": with_repeats(
+            [
+                (item, pick(NAMES[:5]), pick([5, link()]), link(), link(), maybe(3), pick(PRICES))
+                + (moment(day - timedelta(dice.randrange(90) if item == 2 else 0)), day)
+                for day in CHANGE_FOLDERS
+                for item in dice.choices([1, 14, 999, 2**40, *[2] * 5], k=45)
+            ]
+        ),
     }
 
 

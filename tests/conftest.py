@@ -16,6 +16,7 @@ HOT_VALUES = {
     "sales_customers": {"bill_to_customer_id": 1},
     "stock_items": {"supplier_id": 5},
     "supplier_changes": {"supplier_id": 5},
+    "stock_item_changes": {"stock_item_id": 1, "supplier_id": 5},
 }
 
 
@@ -24,6 +25,8 @@ def root_session() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The plans of finished queries are inspected, so they are kept, in their shortest form.
+        "spark.sql.ui.explainMode": "simple",
         # Lets the tests' sessions share generated code.
         "spark.sql.artifact.isolation.enabled": "false",
         # On data this small the JVM's optimizing compiler costs more time than it saves.
@@ -48,14 +51,25 @@ def spread_spark(spark) -> SparkSession:
     return spark
 
 
+def sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {name}/")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")

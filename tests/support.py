@@ -1,5 +1,6 @@
 """Writing small extracts, and comparing what jobs return with plain SQL."""
 
+import time
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -11,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sparkmart.plain_sql import plain_sql
 from sparkmart.sources.lake import Table
@@ -20,11 +21,11 @@ from sparkmart.sources.schemas import SCHEMAS
 Tables = Mapping[str, Sequence[tuple]]
 
 
-def write_extracts(folder: Path | str, tables: Tables) -> str:
+def write_extracts(folder: Path | str, tables: Tables, but_not: str | None = None) -> str:
     """Deliver one more file to each named extract. Others are created empty if they are missing."""
     for name, columns in SCHEMAS.items():
         extract = Path(folder) / f"{name}.parquet"
-        if name in tables or not extract.exists():
+        if name != but_not and (name in tables or not extract.exists()):
             extract.mkdir(parents=True, exist_ok=True)
             schema = _arrow_schema(columns)
             rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, ())]
@@ -69,9 +70,27 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def spoil_files_except(folder: Path | str, keep: str) -> None:
-    """Overwrite the data files whose path lacks `keep`, so that opening any of them fails."""
-    spoiled = [Path(path) for path in data_files(folder) if keep not in path]
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Yields a list that, after the block, has the physical plan of every query that it ran.
+
+    That includes writes, checkpoints and the queries of the threads and streams that it started.
+    """
+    marker, plans, started = uuid.uuid4().hex, [], 1000 * (time.time() - 5)
+    # Spark keeps, with each query that it has run, the settings in which its session differed.
+    spark.conf.set("sparkmart.test.marker", marker)
+    yield plans
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(300_000)
+    store = spark._jsparkSession.sharedState().statusStore()
+    queries = store.executionsList().reverseIterator()
+    while queries.hasNext() and (query := queries.next()).submissionTime() >= started:
+        if marker in query.modifiedConfigs().toString():
+            plans.append(query.physicalPlanDescription())
+
+
+def spoil_files_except(folder: Path | str, *keep: str) -> None:
+    """Overwrite the data files whose path has none of `keep`, so that opening any of them fails."""
+    spoiled = [Path(path) for path in data_files(folder) if not any(part in path for part in keep)]
     assert spoiled
     for path in filter(Path.is_file, spoiled):
         # Deliberately corrupt content, made up for the test.

@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 
-from sparkmart.plans import dimension_history, dimension_loads, fact_loads
+from sparkmart.plans import dimension_history, dimension_loads, fact_loads, item_history
 from sparkmart.sources.lake import AlreadyLoadedError
 from sparkmart.star import members
 from sparkmart.star.warehouse import Warehouse
@@ -111,8 +111,8 @@ def test_customer_history_has_a_batch_per_folder_and_multiplies_no_sales(spark,
     dimension_history.dim_customer_scd2(spark, awkward_dir, lake)
     history = dimension_history.dim_customer_scd2(spark, awkward_dir, lake)
     assert_matches_sql(history, awkward_dir, "dim_customer_scd2")
-    folders = Warehouse(spark, awkward_dir, lake).customers.folder_batches
-    assert folders == {date(2022, 1, 3): 2, date(2022, 1, 4): 3}
+    batches = Warehouse(spark, awkward_dir, lake).customers.change_batches
+    assert {batch.number: batch.folder for batch in batches} == {2: "2022-01-03", 3: "2022-01-04"}
 
     with_history = fact_loads.fact_sales_initial_load(spark, awkward_dir, lake)
     assert with_history.count() == fact_loads.fact_sales_initial_load(spark, awkward_dir).count()
@@ -129,3 +129,17 @@ def test_current_suppliers_do_not_depend_on_the_order_of_merges(spark, tmp_path,
     current = dimension_history.dim_supplier_current_upsert(spark, source, lake)
     assert_matches_sql(current, source, "dim_supplier_current_upsert")
     assert data_files(lake) == files
+
+
+def test_item_history_is_the_same_over_several_runs_and_a_stop(spark, tmp_path, lake):
+    source = write_extracts(tmp_path / "source", awkward.TABLES | {"stock_item_changes": []})
+    for folders in (awkward.CHANGE_FOLDERS[:1], awkward.CHANGE_FOLDERS[1:]):
+        files = data_files(lake)
+        changes = [row for row in awkward.TABLES["stock_item_changes"] if row[-1] in folders]
+        write_extracts(source, {"stock_item_changes": changes})
+        with stopping_before_publish(lambda table: table.published):
+            item_history.dim_stock_item_scd2(spark, source, lake)
+        item_history.dim_stock_item_scd2(spark, source, lake)
+        assert files.items() < data_files(lake).items()
+    assert_matches_sql(spark.table("dim_stock_item_scd2"), source, "dim_stock_item_scd2")
+    assert Warehouse(spark, source, lake).item_history.batches == [1, 2, 3, 4, 5]

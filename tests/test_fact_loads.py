@@ -1,15 +1,18 @@
 """What fact loads do to the lake: reruns, restarts, repairs, and the folders they leave alone."""
 
-from datetime import date
+from datetime import date, datetime
 from unittest import mock
 
 import pytest
 
 from sparkmart.plans import fact_loads, fact_repairs, fact_upsert, runs, summary
-from sparkmart.plans.staging import read_delivery
+from sparkmart.plans.deliveries import SalesLog, read_delivery
 from sparkmart.quality import control_totals
+from sparkmart.reports import star_reports
 from sparkmart.sources.extracts import Extracts
 from sparkmart.sources.lake import AlreadyLoadedError
+from sparkmart.sources.sales import Sales
+from sparkmart.star import keying
 from sparkmart.star.fact import PATH_DATE, SalesFact
 from sparkmart.star.keying import FactKeys
 from sparkmart.star.warehouse import Warehouse
@@ -18,6 +21,7 @@ from tests.support import (
     assert_matches_sql,
     bag,
     data_files,
+    executed_plans,
     spoil_files_except,
     stopping_before_publish,
     write_extracts,
@@ -214,7 +218,7 @@ def test_the_upsert_does_not_depend_on_how_deliveries_are_split(spark, awkward_d
     warehouse = Warehouse(spark, awkward_dir, lake)
     keys, fact = FactKeys.first_versions(warehouse), fact_upsert.current_fact(warehouse)
     for through in awkward.FOLDERS[2::3]:
-        fact_upsert.merge_folders(warehouse, keys, fact, through)
+        fact_upsert.merge_deliveries(SalesLog(warehouse), keys, fact, through)
     fact_upsert.fact_sales_upsert(spark, awkward_dir, lake)
     files = data_files(lake)
 
@@ -228,13 +232,72 @@ def test_a_summary_refresh_rewrites_only_the_months_that_new_rows_touch(spark, t
     source = write_extracts(tmp_path / "source", awkward.TABLES)
     write_extracts(source, {"sales_orders": [old_order]})
     summary.monthly_summary_refresh(spark, source, lake)
-    before = data_files(lake)
+    before = data_files(f"{lake}/summaries")
 
     late_line = (9000, 5000, 1, 2, None, None, date(2022, 2, 1))
     write_extracts(source, {"sales_order_lines": [late_line]})
     summary.monthly_summary_refresh(spark, source, lake)
-    (new_file,) = data_files(lake).keys() - before.keys()
+    (new_file,) = data_files(f"{lake}/summaries").keys() - before.keys()
     assert "/month=2017-02/" in new_file
 
     refreshed_twice = summary.monthly_summary_refresh(spark, source, lake)
     assert_matches_sql(refreshed_twice, source, "monthly_summary_refresh")
+
+
+def test_a_backfill_into_the_initial_load_is_refused(spark, awkward_dir, lake):
+    fact_loads.fact_sales_initial_load(spark, awkward_dir, lake)
+    with pytest.raises(AlreadyLoadedError, match="twice"):
+        fact_loads.fact_sales_backfill(spark, awkward_dir, lake)
+
+
+def test_the_initial_fact_is_the_same_after_supplier_changes(spark, small_dir, lake):
+    Warehouse(spark, small_dir, lake).apply_supplier_changes()
+    fact = fact_loads.fact_sales_initial_load(spark, small_dir, lake)
+    assert_matches_sql(fact, small_dir, "fact_sales_initial_load")
+
+
+def test_a_quarter_is_reported_without_opening_the_other_months(spread_spark, small_dir, lake):
+    runs.open_star(spread_spark, small_dir, lake)
+    quarter = [f"load=initial-2021-0{month}" for month in (4, 5, 6)]
+    spoil_files_except(f"{lake}/star/fact_sales", *quarter)
+    report = star_reports.quarter_sales_by_weekday(spread_spark, small_dir, lake)
+    assert_matches_sql(report, small_dir, "quarter_sales_by_weekday")
+
+
+def test_rekeying_leaves_the_months_before_a_change_alone(spark, tmp_path, lake):
+    change = (5, "Renamed", None, None, datetime(2021, 8, 1), date(2021, 8, 3))
+    source = write_extracts(tmp_path / "source", awkward.TABLES | {"supplier_changes": [change]})
+    fact_loads.fact_sales_initial_load(spark, source, lake)
+    before = stored_fact(spark, lake).table
+
+    assert not fact_repairs.fact_supplier_rekey(spark, source, lake).isEmpty()
+    after = stored_fact(spark, lake).table
+    rewritten = [load for load in before.partitions if before.paths([load]) != after.paths([load])]
+    assert min(before.partitions) < min(rewritten) == "initial-2021-08"
+
+
+def test_a_rerun_of_a_day_keeps_its_repaired_lines(spark, awkward_dir, empty_dir, lake):
+    late = fact_repairs.fact_late_line_repair(spark, awkward_dir, lake).drop("days_late")
+    fact_loads.fact_sales_day_load(spark, empty_dir, lake, MONDAY)
+    left = bag(stored_fact(spark, lake).read_dated([MONDAY]))
+    assert left and left == bag(late.where(late[PATH_DATE] == MONDAY))
+
+
+@pytest.mark.parametrize("load", [fact_loads.fact_sales_day_load, fact_loads.fact_sales_day_load_asof])
+def test_a_day_takes_only_its_own_members_of_large_dimensions(spark, awkward_dir, monkeypatch, load):
+    monkeypatch.setattr(keying, "SMALL_DIMENSION", 0)
+    with executed_plans(spark) as plans:
+        assert_matches_sql(load(spark, awkward_dir), awkward_dir, load.__name__)
+    semi_joins = [line for plan in plans for line in plan.splitlines() if "LeftSemi" in line]
+    for member in ("customer_id", "stock_item_id", "supplier_id"):
+        assert any(f"BroadcastHashJoin [{member}" in line for line in semi_joins)
+
+
+def test_a_cross_join_inside_a_load_would_be_noticed(spread_spark, awkward_dir, monkeypatch):
+    def all_pairs(sales: Sales):
+        return sales.lines.crossJoin(sales.orders.drop("order_id"))
+
+    monkeypatch.setattr(fact_loads, "Sales", type("CrossedSales", (Sales,), {"pairs": all_pairs}))
+    with executed_plans(spread_spark) as plans:
+        fact_loads.fact_sales_initial_load(spread_spark, awkward_dir)
+    assert unwanted_operators(plans) == {"CartesianProduct"}

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from sparkmart.jobs import JOBS
 from sparkmart.plain_sql import STATEMENTS
 from sparkmart.sources.extracts import Extracts
 from sparkmart.sources.sales import Sales
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, executed_plans
 
 JOBS_WITH_SQL = [name for name in JOBS if name in STATEMENTS]
 
@@ -33,6 +34,7 @@ SHUFFLING_SETTINGS = {
 SALTING_JOBS = [
     "fact_sales_all_loads",
     "fact_sales_full_reload_asof",
+    "fact_sales_item_history_load",
     "fact_sales_upsert",
     "fact_late_line_repair",
     "fact_supplier_rekey",
@@ -48,6 +50,7 @@ SALTING_JOBS = [
 # The jobs that report on a fixed list of things, and the length of that list.
 ROWS_WITHOUT_DATA = {
     "star_initial_build": 5,
+    "star_catalog_publish": 6,
     "source_views_publish": 13,
     "daily_views_publish": 3,
     "source_schema_export": 11,
@@ -65,10 +68,17 @@ ROWS_WITHOUT_DATA = {
 @dataclass
 class Outcome:
     rows: pa.Table
-    plan: str
+    plans: list[str]
 
 
-def run_selected_jobs(request, source_dir: str, settings: dict) -> Iterator[dict[str, Future]]:
+def unwanted_operators(plans: list[str]) -> set[str]:
+    names = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+    return {name for name in names for plan in plans if name in plan}
+
+
+def run_selected_jobs(
+    request, source_dir: str, settings: dict, with_plans: bool = False
+) -> Iterator[dict[str, Future]]:
     """Start the jobs of the selected tests a few at a time; alone, each leaves most cores idle."""
     root_session = request.getfixturevalue("root_session")
 
@@ -76,8 +86,9 @@ def run_selected_jobs(request, source_dir: str, settings: dict) -> Iterator[dict
         spark = root_session.newSession()
         for key, value in settings.items():
             spark.conf.set(key, value)
-        result = JOBS[name](spark, source_dir)
-        return Outcome(result.toArrow(), plan_of(result))
+        with executed_plans(spark) if with_plans else nullcontext([]) as plans:
+            rows = JOBS[name](spark, source_dir).toArrow()
+        return Outcome(rows, plans)
 
     tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
     names = dict.fromkeys(test.callspec.params["job"] for test in tests)
@@ -93,7 +104,7 @@ def on_ordinary(request, medium_dir):
 
 @pytest.fixture(scope="module")
 def on_awkward(request, awkward_dir):
-    yield from run_selected_jobs(request, awkward_dir, UNUSUAL_SETTINGS)
+    yield from run_selected_jobs(request, awkward_dir, UNUSUAL_SETTINGS, with_plans=True)
 
 
 @pytest.fixture(scope="module")
@@ -121,10 +132,9 @@ def test_awkward_extracts(job, on_awkward, awkward_dir):
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_plan_has_no_cross_join_and_no_python(job, on_awkward):
-    plan = on_awkward[job].result().plan
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert operator not in plan
+def test_no_step_has_a_cross_join_or_python(job, on_awkward):
+    plans = on_awkward[job].result().plans
+    assert plans and not unwanted_operators(plans)
 
 
 def test_the_skewed_extracts_have_hot_keys_on_every_join(spark, skewed_dir):

@@ -1,14 +1,15 @@
 """Streams fed in several deliveries, with stops and replayed batches in between."""
 
+import os
 from datetime import date, timedelta
 from itertools import pairwise
 from pathlib import Path
 
 import pytest
 
+from sparkmart.plans import fact_repairs
 from sparkmart.star.warehouse import Warehouse
 from sparkmart.streaming import line_totals, order_matching, star_streams
-from sparkmart.streaming.batches import OutOfOrderDeliveryError
 from tests import awkward
 from tests.support import (
     assert_matches_sql,
@@ -58,7 +59,7 @@ def test_the_fact_takes_files_in_any_order_exactly_once(spark, source, lake):
     assert data_files(lake) == files
 
 
-def test_a_backlog_goes_into_a_monthly_folder_with_the_days_loaded_before(spark, source, lake):
+def test_few_and_many_new_days_are_stored_alike_and_rewrite_nothing(spark, source, lake):
     def deliver(days: range) -> None:
         orders = [(day, 1, None, None, None, date(2021, 3, day)) for day in days]
         lines = [(day, day, 1, 1, None, None, date(2021, 3, day)) for day in days]
@@ -67,8 +68,15 @@ def test_a_backlog_goes_into_a_monthly_folder_with_the_days_loaded_before(spark,
         assert_matches_sql(fact, source, "stream_fact_load")
 
     for days in (range(1, 3), range(5, 32), range(9, 10)):
+        before = Warehouse(spark, source, lake).fact.table.paths()
         deliver(days)
-    assert Warehouse(spark, source, lake).fact.table.partitions == ["2021-03", "2021-03-09"]
+        fact = Warehouse(spark, source, lake).fact
+        assert set(before) < set(fact.table.paths()) and fact.monthly_loads == ["2021-03"]
+    assert fact.days == [date(2021, 3, 9)]
+
+    fact_repairs.compact(fact)
+    assert len(fact.table.paths()) == 1
+    assert_matches_sql(fact.read_dated(), source, "stream_fact_load")
 
 
 def test_supplier_history_keeps_its_keys_through_replays(spark, source, lake):
@@ -115,16 +123,26 @@ def test_copies_in_later_batches_are_dropped_and_late_rows_kept(spark, source, l
     assert late.count() == sum(row.late_lines for row in totals.collect()) > 0
 
 
-def test_a_folder_behind_the_watermark_is_not_dropped_silently(spark, source, lake):
-    def deliver(day: int) -> None:
-        line = (1, 1, 1, 1, None, None, date(2021, 3, day))
-        write_extracts(source, {"sales_order_lines": [line]})
-        line_totals.stream_daily_line_totals(spark, source, lake)
+def test_totals_do_not_depend_on_the_order_or_the_age_of_files(spark, source, lake):
+    oldest, middle, newest = in_folder_order("sales_order_lines", 0.3, 0.6)
+    for lines in (newest, middle):
+        write_extracts(source, {"sales_order_lines": lines})
+    line_totals.stream_daily_line_totals(spark, source, lake, files_per_batch=1)
+    earlier_files = data_files(source)
+    write_extracts(source, {"sales_order_lines": oldest + newest[:9]})
+    for file in data_files(source).keys() - earlier_files:
+        os.utime(file, (10**9, 10**9))
+
+    totals = line_totals.stream_daily_line_totals(spark, source, lake)
+    assert_matches_sql(totals, source, "stream_daily_line_totals")
 
-    deliver(20)
-    deliver(21)
-    with pytest.raises(OutOfOrderDeliveryError):
-        deliver(1)
+
+def test_files_after_the_end_of_the_feeds_are_refused(spark, source, lake):
+    write_extracts(source, {"sales_orders": [(1, 1, None, None, None, date(2021, 3, 1))]})
+    order_matching.stream_order_line_match(spark, source, lake)
+    write_extracts(source, {"sales_order_lines": [(1, 1, 1, 1, None, None, date(2021, 3, 2))]})
+    with pytest.raises(Exception, match="FeedsEndedError"):
+        order_matching.stream_order_line_match(spark, source, lake)
 
 
 @pytest.mark.parametrize(
