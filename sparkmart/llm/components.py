@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.operators.skew import balanced_lookup
 from sparkmart.session import materialize
+from sparkmart.sources.files import Location
 
 # The graph shrinks fast. Its partitions are merged along with it, up to this size.
 LINKS_PER_TASK = 500_000
@@ -21,22 +22,30 @@ def component_labels(links: DataFrame) -> DataFrame:
 
     Two nodes have the same label exactly if links connect them. The label is one of those nodes.
     """
-    links, passes = _without_repeats(links), []
+    folder = Location.new_scratch_folder(links.sparkSession).uri
+    links, passes = _stored(links, f"{folder}/0"), []
     while remaining := links.count():
         links = links.coalesce(remaining // LINKS_PER_TASK + 1)
-        passes.append(labels := materialize(_lowest_neighbours(links, seed=len(passes))))
-        links = _without_repeats(_relabelled(_relabelled(links, "a", labels), "b", labels))
-    if not passes:
-        return links.toDF("node", "label")
-    labels = passes.pop()
-    for earlier in reversed(passes):
-        labels = materialize(_relabelled(earlier, "label", labels))
+        labels = materialize(_lowest_neighbours(links, seed=len(passes)))
+        passes.append((labels, max_nodes := 2 * remaining))
+        merged = _relabelled(_relabelled(links, "a", labels, max_nodes), "b", labels, max_nodes)
+        links = _stored(merged, f"{folder}/{len(passes)}")
+    labels, max_nodes = passes.pop() if passes else (links.toDF("node", "label"), 0)
+    for earlier, earlier_nodes in reversed(passes):
+        labels = materialize(_relabelled(earlier, "label", labels, max_nodes))
+        max_nodes = earlier_nodes
     return labels.select("node", "label")
 
 
-def _without_repeats(links: DataFrame) -> DataFrame:
+def _stored(links: DataFrame, folder: str) -> DataFrame:
+    """The distinct links as a table, whose size Spark knows.
+
+    A checkpoint would carry the estimate of the joins before it along, and each pass would cube
+    that number until planning with it took longer than the pass.
+    """
     ordered = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(ordered.distinct())
+    ordered.distinct().write.parquet(folder)
+    return links.sparkSession.read.schema(ordered.schema).parquet(folder)
 
 
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
@@ -45,7 +54,7 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min_by("lower.node", "lower.priority").alias("label"))
 
 
-def _relabelled(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
+def _relabelled(rows: DataFrame, name: str, labels: DataFrame, max_nodes: int) -> DataFrame:
     labels = labels.selectExpr(f"node AS {name}", "label AS new_label")
-    joined = balanced_lookup(rows, labels, name, "left")
+    joined = balanced_lookup(rows, labels, name, "left", max_rows=max_nodes)
     return joined.withColumn(name, F.coalesce("new_label", name)).drop("new_label")
