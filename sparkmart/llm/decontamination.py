@@ -100,7 +100,7 @@ class Decontamination:
         return materialize(windows.withColumn("window_hash", F.xxhash64("words")).distinct())
 
     def _rarest_shingles(self, windows: DataFrame, texts: DataFrame) -> DataFrame:
-        """For each distinct window the `shingle` that the corpus has least, its `offset` and `size`."""
+        """For each distinct window its `shingle` that is rarest, with `offset` and `size`."""
         shingles = windows.selectExpr(
             "words",
             f"least(size(words), {self.shingle_words}) AS size",
@@ -108,7 +108,8 @@ class Decontamination:
         )
         passing = batch_function(texts.sparkSession, ShingleFilter(shingles).apply, "array<bigint>")
         found = texts.select(passing("text").alias("shingles"))
-        counts = materialize(found.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count())
+        found = found.select(F.explode("shingles").alias("shingle"))
+        counts = materialize(found.groupBy("shingle").count())
         rarity = F.struct(F.coalesce("count", F.lit(0)), "shingle", "offset")
         return materialize(
             balanced_lookup(shingles, counts, "shingle", "left")

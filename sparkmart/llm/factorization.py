@@ -59,7 +59,7 @@ class Training:
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """`weights` has a value for each feature, and `factors` a row of such values for each factor."""
+    """`weights` has a value for each feature, and `factors` a row of those for each factor."""
 
     bias: np.ndarray
     weights: np.ndarray

@@ -4,6 +4,8 @@ A hash rolls over the hashes of a document's lines, and the document is cut betw
 wherever that hash is lower than at the gaps around. A cut thus depends only on the lines next to
 it, and a passage is cut alike wherever it stands. Only the hashes and places of the chunks are
 shuffled. The bytes follow for those whose hash repeats, and decide what goes.
+
+The first and last few lines of a passage may share a chunk with the text around it, and then stay.
 """
 
 from collections.abc import Iterator
@@ -71,12 +73,12 @@ class LineDedup:
         cut = batch_function(docs.sparkSession, _without_spans, "binary")
         rest = unused_name(joined, "rest")
         joined = joined.withColumn(rest, cut(F.when(F.isnotnull(name), text), name))
-        lines = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["n_lines"])
+        lines = F.aggregate(spans, F.lit(0), lambda total, span: total + span["n_lines"])
         return joined.withColumns(
             {
                 self.text_col: F.coalesce(F.col(rest).cast("string"), column(self.text_col)),
                 "removed_chunks": F.array_size(spans).cast("long"),
-                "removed_lines": lines,
+                "removed_lines": lines.cast("long"),
                 "removed_bytes": (F.length(text) - F.length(F.coalesce(rest, text))).cast("long"),
             }
         ).drop(name, rest)
@@ -119,10 +121,10 @@ class LineDedup:
         suspects = balanced_lookup(chunks, materialize(repeated), "hash", "semi")
         suspects = materialize(_per_document(suspects, "spans"))
 
-        with_bytes = "span -> struct(span AS span, substring(text, span.start + 1, span.n_bytes) AS bytes)"
+        with_bytes = "struct(span AS span, substring(text, span.start + 1, span.n_bytes) AS bytes)"
         by_content = (
             texts.join(broadcast_if_small(suspects), "key")
-            .selectExpr("key", f"inline(transform(spans, {with_bytes}))")
+            .selectExpr("key", f"inline(transform(spans, span -> {with_bytes}))")
             .groupBy("bytes")
             .agg(F.min(F.struct("key", "span")).alias("first"), F.count("*").alias("occurrences"))
         )

@@ -73,9 +73,9 @@ def find_spans(text: bytes) -> list[Span]:
     folded = text.lower().decode(errors="replace")
     spans, free_from = [], dict.fromkeys(KINDS, 0)
     for last, (length, parsers) in _anchor_automaton().iter(folded):
-        start = last + 1 - length
+        start, end = last + 1 - length, last + 1
         for kind, parse in parsers:
-            if start >= free_from[kind] and (found := parse(folded, start, last + 1, free_from[kind])):
+            if start >= free_from[kind] and (found := parse(folded, start, end, free_from[kind])):
                 free_from[kind] = found.end
                 if found.is_valid:
                     spans.append(Span(kind, found.start, found.end))

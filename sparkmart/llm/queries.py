@@ -141,7 +141,7 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find the email and IP addresses, card and phone numbers, URLs and accounts in each document."""
+    """Find each document's email and IP addresses, card and phone numbers, URLs and accounts."""
     return pii.find_personal_data(read_table(spark, source_dir, "documents")).select(
         "doc_id",
         *(F.size(_spans_of(kind)).cast("bigint").alias(f"n_{kind}") for kind in pii.BASE_KINDS),
@@ -155,7 +155,7 @@ def _spans_of(*kinds: str) -> Column:
 
 
 def _listed(spans: Column) -> Column:
-    as_text = F.transform(spans, lambda span: F.concat_ws(":", *map(span.getField, pii.Span._fields)))
+    as_text = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
     return F.array_join(as_text, ",")
 
 

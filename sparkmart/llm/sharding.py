@@ -13,7 +13,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Collection, Iterable, Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.llm.documents import column, utf8
@@ -59,22 +59,26 @@ def assign_shards(
 
     def fetch(numbers: Collection[int]) -> list[Boundary]:
         listed = F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>")
-        wanted = docs.sparkSession.range(1, numPartitions=1).select(F.explode(listed).alias("groups"))
-        found = boundaries.join(F.broadcast(wanted), "groups", "semi")
-        return [Boundary(*row) for row in found.collect()]
+        one_row = docs.sparkSession.range(1, numPartitions=1)
+        wanted = F.broadcast(one_row.select(F.explode(listed).alias("groups")))
+        return [Boundary(*row) for row in boundaries.join(wanted, "groups", "semi").collect()]
 
     starts = CapacitySearch(boundaries.count(), n_shards, fetch).shard_starts()
+    placed = _cut(number_rows(rows, ["group", "id"], "position", first=0), starts)
+    return placed.select(F.col("id").alias(id_col), "size", "text_crc32", "shard", "slot")
+
+
+def _cut(numbered: DataFrame, starts: list[Boundary]) -> DataFrame:
+    """Add the `shard` and `slot` of each row's `position`, by a binary search among the starts."""
     first_rows = F.expr(f"array({', '.join(f'{start.rows}L' for start in starts)})")
-    steps = F.lit([2**bit for bit in reversed(range(n_shards.bit_length()))])
     position = F.col("position")
-    shard = F.aggregate(
-        steps,
-        F.lit(0),
-        lambda low, step: F.when(F.get(first_rows, low + step) <= position, low + step).otherwise(low),
-    )
-    placed = number_rows(rows, ["group", "id"], "position", first=0).withColumn("shard", shard)
-    slot = position - F.get(first_rows, F.col("shard"))
-    return placed.select(F.col("id").alias(id_col), "size", "text_crc32", "shard", slot.alias("slot"))
+
+    def advance(shard: Column, step: Column) -> Column:
+        return F.when(F.get(first_rows, shard + step) <= position, shard + step).otherwise(shard)
+
+    steps = F.lit([2**bit for bit in reversed(range(len(starts).bit_length()))])
+    placed = numbered.withColumn("shard", F.aggregate(steps, F.lit(0), advance))
+    return placed.withColumn("slot", position - F.get(first_rows, F.col("shard")))
 
 
 class CapacitySearch:
@@ -113,7 +117,7 @@ class CapacitySearch:
         return enough
 
     def shard_starts(self) -> list[Boundary]:
-        """Where each shard starts. Room that the capacity leaves is shared, not left to the last."""
+        """Where each shard starts. Spare room is shared out, not all left in the last shard."""
         capacity, sizes, last = self.capacity(), self._sizes, len(self._sizes) - 1
         earliest = [last]
         for _ in range(self._n_shards - 1):
@@ -125,7 +129,8 @@ class CapacitySearch:
             below = self._index_at(even)
             nearest = below + (below < last and sizes[below + 1] - even < even - sizes[below])
             latest = min(self._index_at(start + capacity), last - later_shards)
-            starts.append(max(min(nearest, latest), earliest[later_shards], min(starts[-1] + 1, last)))
+            not_empty = min(starts[-1] + 1, last)
+            starts.append(max(min(nearest, latest), earliest[later_shards], not_empty))
         return [self._known[index] for index in starts]
 
     def _least(self, anywhere: bool) -> int:

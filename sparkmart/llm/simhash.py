@@ -114,7 +114,7 @@ class SimHashDedup:
         )
 
     def _links_in_crowd(self, crowd: DataFrame) -> DataFrame:
-        """Near fingerprints share a point halfway. Link all around a point to one of the closest."""
+        """Near fingerprints share a point halfway. Link all around a point to a close one."""
         inner = self.max_distance // 2
         ball = _hamming_ball(BITS, self.max_distance - inner)
         listed = ", ".join(f"{flips}L" for flips in ball)
@@ -124,7 +124,7 @@ class SimHashDedup:
         return around.select("a", hub.alias("b")).where("a != b")
 
     def _with_keepers(self, docs: DataFrame, how: str) -> DataFrame:
-        """Join every row's `key` and `fingerprint` with the `keeper` of its group, if it has one."""
+        """Join every row's `key` and `fingerprint` with the `keeper` of its group, if any."""
         fingerprint = batch_function(docs.sparkSession, self._fingerprints, "bigint")
         texts = keyed_texts(docs, self.id_col, self.text_col)
         prints = materialize(texts.select("key", fingerprint("text").alias("fingerprint")))

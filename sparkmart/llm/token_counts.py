@@ -65,12 +65,14 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
 def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame:
     """For each `share`, the least `n_tokens` that this share of the documents does not exceed."""
     asked = histogram.withColumn("share", F.explode(F.lit(list(shares)).cast("array<double>")))
-    return asked.where("quantile >= share").groupBy("share").agg(F.expr("min(n_tokens) AS n_tokens"))
+    reached = asked.where("quantile >= share")
+    return reached.groupBy("share").agg(F.min("n_tokens").alias("n_tokens"))
 
 
 def truncation_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
     """For each `context_limit`, the `truncated_docs` beyond it and the `truncated_tokens` left."""
-    asked = histogram.withColumn("context_limit", F.explode(F.lit(list(limits)).cast("array<long>")))
+    listed = F.lit(list(limits)).cast("array<bigint>")
+    asked = histogram.withColumn("context_limit", F.explode(listed))
     docs, tokens = (
         f"max(IF(n_tokens > context_limit, {name}, 0))"
         for name in ("docs_at_least", "tokens_at_least")

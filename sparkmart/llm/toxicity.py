@@ -94,8 +94,8 @@ class ToxicityTrainer:
 
     These two bound the memory of the fit. The sample is chosen by a hash of the id. Rows with a
     null id or label are left out; an id with several labels takes the highest, and one with several
-    texts the greatest. A term must be in `min_documents` and reach `min_association`, a G statistic.
-    Without any labelled document, every text scores 0.1.
+    texts the greatest. A term must be in `min_documents` and its G statistic reach
+    `min_association`. Without any labelled document, every text scores 0.1.
     """
 
     max_documents: int = 30_000
@@ -163,7 +163,8 @@ class ToxicityTrainer:
 
 def _log_likelihood(toxic: Column, docs: Column) -> Column:
     """Of the labels of some documents, under their own share of toxic ones."""
-    of_toxic, of_clean, of_all = (n * F.log(F.greatest(n, F.lit(1))) for n in (toxic, docs - toxic, docs))
+    counts = toxic, docs - toxic, docs
+    of_toxic, of_clean, of_all = (count * F.log(F.greatest(count, F.lit(1))) for count in counts)
     return of_toxic + of_clean - of_all
 
 

@@ -18,10 +18,13 @@ from sparkmart.session import materialize
 
 # The standard's name for a revisit whose payload equals that of an earlier record.
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _REVISIT_FIELDS = ("profile", "refers_to", "refers_to_uri", "refers_to_date")
 # The digits that `conv` writes in base 32, and those of RFC 4648.
-_CONV_DIGITS, _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+_CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+_BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
 def page_captures(
@@ -90,7 +93,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     largest page id; that id is added as `original_page_id`. All three are null for a revisit
     whose original is not among the records.
     """
-    revisits = materialize(records.where("record_type = 'revisit'").drop("payload", "payload_bytes"))
+    headers = records.drop("payload", "payload_bytes")
+    revisits = materialize(headers.where("record_type = 'revisit'"))
     responses = records.where("record_type = 'response'")
     wanted = broadcast_if_small(revisits.select("payload_digest").distinct())
     original = F.struct(F.col("page_id").alias("original_page_id"), "payload_bytes", "payload")

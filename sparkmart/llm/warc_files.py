@@ -73,7 +73,8 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     """
     prepare_workers(spark)
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}")
-    return files.select("content").mapInArrow(partial(_unpack, payloads), from_arrow_schema(RECORDS))
+    unpack = partial(_unpack, payloads)
+    return files.select("content").mapInArrow(unpack, from_arrow_schema(RECORDS))
 
 
 def serialize(record: Record) -> bytes:

@@ -23,7 +23,7 @@ BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * 2
 def batch_function(
     spark: SparkSession, compute: Callable[..., Sequence | pa.Array], result_type: str
 ) -> Callable[..., Column]:
-    """Make a column function of `compute`, which takes a list per column and returns a value a row."""
+    """Make a column function of `compute`, which maps a list per column to a value per row."""
     prepare_workers(spark)
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)

@@ -49,7 +49,7 @@ def documents(spark: SparkSession, rows: Sequence[Document], id_col: str = "doc_
     """The rows in several partitions, with a column of every clashing name."""
     ids, texts = zip(*rows, strict=True) if rows else ((), ())
     columns = {id_col: pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())}
-    extra = {name: pa.array([name, None] * len(rows), pa.string())[: len(rows)] for name in CLASHING}
+    extra = {name: pa.array([name, None] * (len(rows) + 1))[: len(rows)] for name in CLASHING}
     return spark.createDataFrame(pa.table(columns | extra)).repartition(3)
 
 

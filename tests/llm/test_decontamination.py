@@ -97,11 +97,13 @@ def test_dense_overlaps_match_brute_force(spread_spark, monkeypatch, shingle_wor
 def test_the_filter_drops_from_a_twentieth_of_the_words_on(spark):
     generator = random.Random(5)
     item = prose(generator, 20)
-    texts = [[*prose(generator, clean), *item[3:end]] for clean, end in ((247, 16), (248, 16), (0, 15))]
+    clean_and_copied = (247, 13), (248, 13), (0, 12)
+    texts = [[*prose(generator, clean), *item[-copied:]] for clean, copied in clean_and_copied]
     docs = documents(spark, [*((None, " ".join(words)) for words in texts), *ODD_DOCUMENTS])
     kept = Decontamination().filter(docs, documents(spark, [(1, " ".join(item))], "item_id"))
     assert bag(kept) == bag(docs.where(~docs.text.eqNullSafe(" ".join(texts[0]))))
 
 
 def test_an_empty_benchmark_hits_nothing(spark):
-    assert overlaps(spark, Decontamination(), ODD_DOCUMENTS, []) == by_brute_force(ODD_DOCUMENTS, [])
+    expected = by_brute_force(ODD_DOCUMENTS, [])
+    assert overlaps(spark, Decontamination(), ODD_DOCUMENTS, []) == expected

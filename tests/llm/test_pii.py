@@ -60,7 +60,8 @@ def test_anchors_find_what_a_scan_with_regular_expressions_finds(text):
         ("http:// and http://nowhere", []),
         ("IBAN: GB82 WEST 1234 5698 7654 32 is it", [("account", "GB82 WEST 1234 5698 7654 32")]),
         ("IBAN GB83 WEST 1234 5698 7654 32", []),
-        ("Account no. 12-345678, ssn 000-12-3456", [("account", "12-345678"), ("account", "000-12-3456")]),
+        ("Account no. 12-345678, please", [("account", "12-345678")]),
+        ("SSN 000-12-3456", [("account", "000-12-3456")]),
         ("on account of 1234567 things, my subaccount 1234567", []),
         ("😀 username: ann_b. Ask @ann_b!", [("account", "ann_b"), ("account", "@ann_b")]),
         ("login failed for word@@@ @ @x a@handle", []),

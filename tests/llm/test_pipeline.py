@@ -53,7 +53,8 @@ def test_each_stage_drops_just_what_was_planted_for_it(spark, source, tmp_path):
 def test_a_stage_takes_odd_rows_or_none(spark, source, name, stage, rows):
     docs = documents(spark, rows)
     result = stage(spark, docs, source).toArrow()
-    assert result.num_rows == min({"exact_dedup": 11, "simhash_near_dedup": 10}.get(name, 17), len(rows))
+    kept = {"exact_dedup": 11, "simhash_near_dedup": 10} if rows else {}
+    assert result.num_rows == kept.get(name, len(rows))
     if name != "sentencepiece":
         assert result.column_names == docs.columns and bag(result) <= bag(docs)
 

@@ -18,7 +18,8 @@ def least_capacity(sizes: list[int], n_shards: int) -> int:
     totals = np.cumsum([0, *sizes])
     best = totals
     for _ in range(n_shards - 1):
-        best = [np.maximum(best[: n + 1], end - totals[: n + 1]).min() for n, end in enumerate(totals)]
+        ends = enumerate(totals, start=1)
+        best = [np.maximum(best[:n], end - totals[:n]).min() for n, end in ends]
     return best[-1]
 
 

@@ -55,7 +55,8 @@ def test_an_encoder_that_keeps_forgetting_encodes_the_same(monkeypatch, small_di
     monkeypatch.setattr(pieces, "REMEMBERED_WORDS", 3)
     monkeypatch.setattr(pieces, "REMEMBERED_PAIRS", 3)
     text = stored_texts(small_dir)[0][1]
-    assert array("i", pieces.PieceEncoder(MODEL_BYTES).encode(text)).tolist() == LIBRARY.encode(text)
+    packed = pieces.PieceEncoder(MODEL_BYTES).encode(text)
+    assert array("i", packed).tolist() == LIBRARY.encode(text)
 
 
 def test_the_sample_corpus_matches_the_library(spark, small_dir):
@@ -78,8 +79,8 @@ def test_odd_rows_make_the_round_trip(spark):
 
 def test_null_ids_decode_to_nothing(spark):
     rows = [(1, None), (2, []), (3, [None, *LIBRARY.encode("so")])]
-    decoded = PieceTokenizer(MODEL).decode(spark.createDataFrame(rows, "doc_id int, ids array<int>"))
-    assert decoded.collect() == [(1, ""), (2, ""), (3, "so")]
+    encoded = spark.createDataFrame(rows, "doc_id int, ids array<int>")
+    assert PieceTokenizer(MODEL).decode(encoded).collect() == [(1, ""), (2, ""), (3, "so")]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_50k.json", PIECE_MODEL])

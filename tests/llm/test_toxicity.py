@@ -68,7 +68,7 @@ def test_held_out_documents_of_the_sample_corpus_are_classified_well(spark, larg
     assert len(rows) == len(stored_texts(large_dir))
     assert all(row.held_out == is_held_out(row.doc_id) and 0 <= row.score <= 1 for row in rows)
     assert all(row.predicted == (row.score >= 0.3) for row in rows)
-    judged = [(labels[row.doc_id], row.predicted) for row in rows if row.held_out and row[0] in labels]
+    judged = [(labels.get(row.doc_id), row.predicted) for row in rows if row.held_out]
     caught, missed, wronged = map(judged.count, [(1, 1), (1, 0), (0, 1)])
     assert caught / (caught + missed) > 0.85 and caught / (caught + wronged) > 0.9
 

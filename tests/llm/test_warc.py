@@ -63,7 +63,8 @@ def test_odd_pages_come_back_whole(spark, tmp_path):
     assert bag(records.select(["page_id", "payload", "payload_bytes"])) == expected
     links = bag(records.select(["page_id", "original_page_id"]))
     assert {link for link in links if link[1]} == {(1, 2), (None, 2), (None, 4), (9, 2**63 - 1)}
-    assert set(records["target_uri"].to_pylist()) == {"about:blank", "http://example.org/é%20A:%20b"}
+    uris = set(records["target_uri"].to_pylist())
+    assert uris == {"about:blank", "http://example.org/é%20A:%20b"}
 
 
 def test_archives_are_bounded_and_hold_one_valid_record_per_gzip_member(spark, tmp_path):
@@ -107,7 +108,8 @@ def test_archives_of_other_tools_are_rewritten_with_each_payload_once(spark, tmp
 
     warc.rewrite_archives(spark, str(tmp_path), f"{tmp_path}/out")
     rewritten = warc_files.read_archives(spark, f"{tmp_path}/out")
-    assert sorted(bag(rewritten.select("target_uri", "record_type", "refers_to_uri", "payload"))) == [
+    links = rewritten.select("target_uri", "record_type", "refers_to_uri", "payload")
+    assert sorted(bag(links)) == [
         ("a", "revisit", "c", b""),
         ("b", "revisit", "c", b""),
         ("c", "response", None, b"\xff\0body"),
