@@ -22,8 +22,12 @@ from sparkmart.llm.workers import batch_function
 from sparkmart.operators.ordering import running_totals
 from sparkmart.session import materialize
 
-# How the byte-level vocabularies in .tiktoken rank files split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the byte-level vocabularies in .tiktoken rank files split a text before merging. White space
+# is first taken in blocks, which matches the same but keeps a long run off the matcher's stack.
+SPLIT_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+    r"|(?:\s{1024}(?=\s\s))*+\s+(?!\S)|\s+"
+)
 
 
 def token_lengths(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:

@@ -85,7 +85,8 @@ def test_null_ids_decode_to_nothing(spark):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_50k.json", PIECE_MODEL])
 def test_odd_rows_are_counted_by_each_kind_of_tokenizer(spark, name):
-    rows = [*ODD_DOCUMENTS[:-1], (10, "<|endoftext|> </s>")]
+    rows = [*ODD_DOCUMENTS[:-1], (10, "<|endoftext|> </s>"), (11, "\n" * 1_100_000 + " end")]
+    rows += [(length, "\n" * length + "x") for length in range(1023, 1028)]
     ids, texts = zip(*rows, strict=True)
     by_pieces = (len(LIBRARY.encode(text or "")) for text in texts)
     expected = by_pieces if name == PIECE_MODEL else byte_level_lengths(texts)
