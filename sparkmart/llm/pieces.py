@@ -20,20 +20,23 @@ from sentencepiece import SentencePieceProcessor
 
 # No piece reaches from a character over the space marker that follows it.
 _WORD = re.compile("▁+[^▁]*|[^▁]+")
-REMEMBERED_WORDS = 340_000
+# These keep what a worker remembers to some 150 MB.
+REMEMBERED_WORDS, LONGEST_REMEMBERED = 340_000, 24
 REMEMBERED_PAIRS = 690_000
 
 
 class Memo(dict):
-    """The results of a function by argument. It starts afresh when it holds `limit` of them."""
+    """The results of a function for arguments `worth` keeping. It starts afresh at `limit`."""
 
-    def __init__(self, compute: Callable, limit: int):
-        self._compute, self._limit = compute, limit
+    def __init__(self, compute: Callable, limit: int, worth: Callable = lambda argument: True):
+        self._compute, self._limit, self._worth = compute, limit, worth
 
     def __missing__(self, argument: Hashable):
-        if len(self) >= self._limit:
-            self.clear()
-        result = self[argument] = self._compute(argument)
+        result = self._compute(argument)
+        if self._worth(argument):
+            if len(self) >= self._limit:
+                self.clear()
+            self[argument] = result
         return result
 
 
@@ -58,7 +61,9 @@ class PieceEncoder:
             self._automaton.add_word(self._pieces[i], (i, self._lengths[i], i * (self._count + 1)))
         self._automaton.make_automaton()
         self._compatible = Memo(self._are_compatible, REMEMBERED_PAIRS)
-        self._words = Memo(self._encode_word, REMEMBERED_WORDS)
+        self._words = Memo(
+            self._encode_word, REMEMBERED_WORDS, lambda word: len(word) <= LONGEST_REMEMBERED
+        )
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as packed 32-bit integers."""
