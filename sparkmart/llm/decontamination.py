@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 
 from sparkmart.llm.documents import column, document_key, join_by_key, keyed_texts, utf8
 from sparkmart.llm.words import Words, mix
-from sparkmart.llm.workers import batch_function
+from sparkmart.llm.workers import batch_function, flat_map_texts
 from sparkmart.operators.broadcasting import broadcast_if_small
 from sparkmart.operators.skew import balanced_lookup
 from sparkmart.session import materialize
 
 _WINDOWS = "array<struct<words: array<binary>, shingles: array<bigint>>>"
-_PROBES = "array<struct<shingle: bigint, position: int, before: int, context: array<binary>>>"
+_PROBES = "n_words bigint, shingle bigint, position int, before int, context array<binary>"
 
 
 @dataclass(frozen=True)
@@ -71,16 +71,13 @@ class Decontamination:
         texts = keyed_texts(docs, self.id_col, self.text_col)
         windows = self._windows(items)
         prefixes = self._rarest_shingles(windows, texts)
-        probe = batch_function(
-            docs.sparkSession,
-            partial(self._probes, ShingleFilter(prefixes)),
-            f"struct<n_words: bigint, probes: {_PROBES}>",
-        )
-        probed = materialize(texts.select("key", probe("text").alias("p")).select("key", "p.*"))
-        hits = self._hits(self._occurrences(probed, prefixes), windows)
+        probe = partial(self._probes, ShingleFilter(prefixes))
+        probed = materialize(flat_map_texts(texts, probe, _PROBES))
+        hits = self._hits(self._occurrences(probed.dropna(subset="shingle"), prefixes), windows)
         part, whole = self.min_share.as_integer_ratio()
         return (
-            probed.join(broadcast_if_small(hits), "key", "left")
+            probed.where("shingle IS NULL")
+            .join(broadcast_if_small(hits), "key", "left")
             .selectExpr(
                 "key",
                 "n_words",
@@ -118,9 +115,8 @@ class Decontamination:
             .select("words", "size", "rarest.shingle", "rarest.offset")
         )
 
-    def _occurrences(self, probed: DataFrame, prefixes: DataFrame) -> DataFrame:
+    def _occurrences(self, probes: DataFrame, prefixes: DataFrame) -> DataFrame:
         """The document's `key`, the `start` and the window's `words` of every occurrence."""
-        probes = probed.select("key", "n_words", F.inline("probes"))
         in_bounds = "position >= offset AND position - offset + size(words) <= n_words"
         contained = "slice(context, before - offset + 1, size(words)) = words"
         verified = F.expr(f"IF({in_bounds}, {contained}, false)")
@@ -130,9 +126,17 @@ class Decontamination:
     def _hits(self, occurrences: DataFrame, windows: DataFrame) -> DataFrame:
         """`hit_words` and `item_ids` for each `key` with an occurrence."""
         occurrences = materialize(occurrences.withColumn("window_hash", F.xxhash64("words")))
-        covered = "flatten(collect_set(sequence(start, start + size(words) - 1)))"
-        words = occurrences.groupBy("key").agg(
-            F.expr(f"sort_array(array_distinct({covered})) AS hit_words")
+        # Occurrences overlap, so the words that they cover are gathered as bits, 64 to a block.
+        blocks = "sequence(start - start % 64, start + size(words) - 1, 64)"
+        from_start = "shiftleft(-1L, greatest(start - block, 0))"
+        to_end = "shiftrightunsigned(-1L, greatest(block + 64 - start - size(words), 0))"
+        numbers = "filter(sequence(block, block + 63), word -> bit_get(bits, word - block) = 1)"
+        words = (
+            occurrences.withColumn("block", F.explode(F.expr(blocks)))
+            .groupBy("key", "block")
+            .agg(F.expr(f"bit_or({from_start} & {to_end}) AS bits"))
+            .groupBy("key")
+            .agg(F.expr(f"sort_array(flatten(collect_list({numbers}))) AS hit_words"))
         )
         window = ["window_hash", "words"]
         held = occurrences.select("key", *window).distinct()
@@ -155,18 +159,18 @@ class Decontamination:
             for start in range(n_words - length + 1):
                 yield words[start : start + length], shingles[start : start + length - size + 1]
 
-    def _probes(self, prefixes: "ShingleFilter", texts: list[bytes]) -> list[tuple[int, list]]:
-        """Each text's word count, and its likely prefix shingles with the words a window can reach."""
+    def _probes(self, prefixes: "ShingleFilter", texts: list[bytes]) -> Iterator[tuple]:
+        """A row for each text, and one for each likely prefix shingle with the words around it."""
         words = Words(texts)
-        bounds, probes = words.bounds.tolist(), [[] for _ in texts]
+        bounds, n_words = words.bounds.tolist(), np.diff(words.bounds).tolist()
+        yield from ((text, count, None, None, None, None) for text, count in enumerate(n_words))
         numbers, sizes, shingles = prefixes.search(words)
         found = (part.tolist() for part in (words.text_of(numbers), numbers, sizes, shingles))
         for text, number, size, shingle in zip(*found, strict=True):
             reach = self.window_words - size if size == self.shingle_words else 0
             first = max(number - reach, bounds[text])
             context = words.between(first, min(number + size + reach, bounds[text + 1]))
-            probes[text].append((shingle, number - bounds[text], number - first, context))
-        return list(zip(np.diff(words.bounds).tolist(), probes, strict=True))
+            yield text, n_words[text], shingle, number - bounds[text], number - first, context
 
 
 class ShingleFilter:

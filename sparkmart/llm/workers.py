@@ -2,22 +2,26 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Sequence
-from functools import cache
+from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
 from pathlib import Path
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 import sparkmart
 from sparkmart.sources.files import Location
 
 # A worker needs some tens of bytes for each byte of its batch, so Spark's default is too large.
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * 2**20
+ROWS_PER_RESULT_BATCH = 4096
+
+_supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def batch_function(
@@ -38,15 +42,37 @@ def batch_function(
     return F.arrow_udf(over_batch, spark_type).asNondeterministic()
 
 
+def flat_map_texts(
+    texts: DataFrame, compute: Callable[[list[bytes]], Iterator[tuple]], columns: str
+) -> DataFrame:
+    """Any number of rows for each `key` and `text`, which leave the worker a few at a time.
+
+    `compute` yields the number of a text in its batch, followed by the values of `columns`.
+    """
+    prepare_workers(texts.sparkSession)
+    added = StructType.fromDDL(columns)
+    added_in_arrow = to_arrow_schema(added)
+
+    def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in batched(compute(batch["text"].to_pylist()), ROWS_PER_RESULT_BATCH):
+                numbers, *values = map(list, zip(*rows, strict=True))
+                result = pa.record_batch(values, schema=added_in_arrow)
+                yield result.add_column(0, "key", batch["key"].take(numbers))
+
+    return texts.mapInArrow(over_batches, StructType([texts.schema["key"], *added]))
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Let the executors import this package, and bound their batches unless the session does."""
-    _ship_package(spark.sparkContext)
+    if spark.sparkContext not in _supplied:
+        _ship_package(spark)
+        _supplied.add(spark.sparkContext)
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
-@cache
-def _ship_package(context: SparkContext) -> None:
+def _ship_package(spark: SparkSession) -> None:
     package = Path(sparkmart.__file__).parent
     if not package.is_dir():
         return  # It runs from an archive, which spark-submit has shipped.
@@ -54,7 +80,7 @@ def _ship_package(context: SparkContext) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    spark = SparkSession.active()
-    shipped = Location(spark, f"{Location.new_scratch_folder(spark).uri}/sparkmart-modules.zip")
+    folder = Location.new_scratch_folder(spark).uri
+    shipped = Location(spark, f"{folder}/{Path(folder).name}.zip")
     shipped.create(content.getvalue())
-    context.addPyFile(shipped.absolute_uri())
+    spark.sparkContext.addPyFile(shipped.absolute_uri())

@@ -104,6 +104,11 @@ def test_the_filter_drops_from_a_twentieth_of_the_words_on(spark):
     assert bag(kept) == bag(docs.where(~docs.text.eqNullSafe(" ".join(texts[0]))))
 
 
+def test_a_long_text_that_is_hit_at_every_word(spark):
+    rows, items = [(1, "so " * 50_000 + "end " + "so " * 12)], [(1, "so " * 20)]
+    assert overlaps(spark, Decontamination(), rows, items) == by_brute_force(rows, items)
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     expected = by_brute_force(ODD_DOCUMENTS, [])
     assert overlaps(spark, Decontamination(), ODD_DOCUMENTS, []) == expected
