@@ -155,7 +155,7 @@ class Recommender:
         return union_all(by_ranking).drop("cluster_head", "cluster_rank").dropDuplicates(_PAIR)
 
     def _item_clusters(self) -> DataFrame:
-        """Each sold item with its own purchases, its `cluster` and the purchases of that cluster."""
+        """Each sold item with its `cluster`, its `own` purchases and those `of_cluster`."""
         items = self._histories.groupBy("stock_item_id").agg(F.expr("sum(purchases) AS own"))
         items = items.selectExpr("*", "stock_item_id AS cluster", "own AS of_cluster")
         customers = self._histories.groupBy("customer_id").agg(F.expr("sum(purchases) AS own"))
@@ -192,7 +192,8 @@ class Recommender:
             "popularity": F.col("own") / self._total,
             "cluster_share": F.col("own") / (F.col("of_cluster") + CLUSTER_SMOOTHING),
         }
-        items = balanced_lookup(items, heads, "cluster", "left", max_rows=self._sizes["stock_item_id"])
+        n_items = self._sizes["stock_item_id"]
+        items = balanced_lookup(items, heads, "cluster", "left", max_rows=n_items)
         return materialize(items.withColumns(shares).drop("own", "of_cluster"))
 
     def _with(self, rows: DataFrame, key: str, lookup: DataFrame) -> DataFrame:

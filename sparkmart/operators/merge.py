@@ -21,7 +21,11 @@ def partitions_of(rows: DataFrame, table: Table) -> list[str]:
 
 
 def replace_keys(
-    table: Table, keys: DataFrame, rows: DataFrame, within: Iterable[str] | None = None, **notes: Any
+    table: Table,
+    keys: DataFrame,
+    rows: DataFrame,
+    within: Iterable[str] | None = None,
+    **notes: Any,
 ) -> None:
     """In one step, take the rows with one of `keys` out of the table and put `rows` in.
 

@@ -42,9 +42,11 @@ _IS_DAILY, _IS_MONTHLY = "string(load) LIKE '____-__-__'", "string(load) LIKE '_
 _NOT_RELOADED = f"""
     NOT ({_IS_MONTHLY}
          AND array_contains((SELECT map_keys(own.folders) FROM manifest), string({PATH_DATE})))"""
-# As in `with_next`, versions are taken in blocks of keys, so that no task needs all of a supplier's.
+# As in `with_next`, versions are taken in blocks of keys, so no task needs all of a supplier's.
 _SUPPLIER_PERIODS = f"""
-    WITH versions AS (SELECT *, supplier_key div {KEYS_PER_BLOCK} AS block FROM {{schema}}.dim_supplier),
+    WITH versions AS (
+        SELECT *, supplier_key div {KEYS_PER_BLOCK} AS block FROM {{schema}}.dim_supplier
+    ),
     bridges AS (
         SELECT supplier_id, block,
                lead(min_by(valid_from_date, supplier_key))
@@ -68,7 +70,7 @@ def star_catalog_publish(
 ) -> DataFrame:
     """Publish the star and its type 2 supplier view in a catalog schema, and measure each view.
 
-    The schema is `star` by default. A trial run makes up a name, so that it replaces nobody's views.
+    The schema is `star` by default. A trial run makes up a name, and so replaces nobody's views.
     """
     schema = schema or ("star" if lake_root else trial_schema())
     publish_star(open_star(spark, source_dir, lake_root), schema)
@@ -100,7 +102,7 @@ def publish_star(warehouse: Warehouse, schema: str) -> None:
 
 
 def measure_views(spark: SparkSession, schema: str) -> DataFrame:
-    """Each view's rows, distinct ids, latest date and inactive versions, found by its name alone."""
+    """Each view's rows, distinct ids, latest date and inactive versions, by its name alone."""
 
     def measure(name: str, own_id: str, recency: str) -> DataFrame:
         view = spark.table(f"{schema}.{name}")

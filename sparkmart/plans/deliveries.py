@@ -23,7 +23,7 @@ from sparkmart.sources.schemas import SCHEMAS
 from sparkmart.star.fact import month_load
 from sparkmart.star.warehouse import Warehouse
 
-# How far a job has come in the sales log: the last intake of each extract, and the last folder date.
+# How far a job has come in the sales log: each extract's last intake, and the last folder date.
 Mark = dict[str, int | str]
 
 
@@ -90,9 +90,9 @@ class DeliveryLog:
         return self.read(later).where(~self.is_within(earlier))
 
     def with_ids(self, ids: DataFrame, mark: Mark) -> DataFrame:
-        """The rows up to a mark that have one of the ids. Of other months only that column is read."""
-        months = partitions_of(balanced_lookup(self.table.read(), ids, ids.columns, "semi"), self.table)
-        rows = self.table.read(months).where(self.is_within(mark))
+        """The rows up to a mark with one of the ids. Of other months only that column is read."""
+        anywhere = balanced_lookup(self.table.read(), ids, ids.columns, "semi")
+        rows = self.table.read(partitions_of(anywhere, self.table)).where(self.is_within(mark))
         found = balanced_lookup(rows, ids, ids.columns, "semi")
         return materialize(found.select(*self._columns, "intake"))
 
@@ -115,7 +115,7 @@ class DeliveryLog:
 
 
 class SalesLog:
-    """The logs of the order lines and the orders, for jobs that take up only what is new to them."""
+    """The logs of the order lines and the orders, for jobs that take up only what is new."""
 
     def __init__(self, warehouse: Warehouse):
         openings = (partial(DeliveryLog, warehouse, extract) for extract in SALES_EXTRACTS)

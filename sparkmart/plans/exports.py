@@ -22,7 +22,8 @@ from sparkmart.sources.schemas import SCHEMAS
 from sparkmart.star.attributes import customer_attributes, stock_item_attributes
 from sparkmart.star.warehouse import Warehouse, publish_view
 
-SOURCE_TABLES = tuple(name for name in SCHEMAS if name not in ("landing_lines", "stock_item_changes"))
+_OTHER_FEEDS = ("landing_lines", "stock_item_changes")
+SOURCE_TABLES = tuple(name for name in SCHEMAS if name not in _OTHER_FEEDS)
 
 FLAT_SALES_SCHEMA = """
     order_line_id bigint, order_id bigint, order_date date, sales_year int, sales_quarter int,

@@ -32,7 +32,8 @@ def landed_customer_dimension_load(
     warehouse.customers.require_empty()
 
     def latest_states(feed: Feed) -> DataFrame:
-        return latest_per_key(take_in(warehouse, feed).accepted, [feed.fields[0].name], parsing.PLACE)
+        snapshots = take_in(warehouse, feed).accepted
+        return latest_per_key(snapshots, [feed.fields[0].name], parsing.PLACE)
 
     provinces, countries = concurrently(
         spark, *(partial(latest_states, feed) for feed in (feeds.STATE_PROVINCES, feeds.COUNTRIES))
@@ -95,7 +96,8 @@ def _folder_signatures(warehouse: Warehouse) -> dict[str, int]:
     """For each dated folder name of the daily feeds, a number that changes when its files do."""
     folder = F.coalesce(*map(_folder_of, DAILY_FEEDS)).alias("folder")
     signature = F.bit_xor(F.xxhash64("file_path", "length"))
-    return dict(warehouse.extracts.landing_files().groupBy(folder).agg(signature).dropna().collect())
+    files = warehouse.extracts.landing_files()
+    return dict(files.groupBy(folder).agg(signature).dropna().collect())
 
 
 def _folder_of(feed: Feed) -> Column:

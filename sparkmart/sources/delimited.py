@@ -80,7 +80,8 @@ def _read_layout(spark: SparkSession, header: str, files: list[str], schema: str
     line_end = "\r\n" if header.endswith("\r") else "\n"
     options = {**READ_OPTIONS, "enforceSchema": "true", "lineSep": line_end}
     paths = [without_wildcards(unquote(file)) for file in files]
-    return spark.read.schema(StructType(fields)).options(**options).csv(paths).select(declared.names)
+    rows = spark.read.schema(StructType(fields)).options(**options).csv(paths)
+    return rows.select(declared.names)
 
 
 def _plain_name(name: str) -> str:

@@ -73,10 +73,12 @@ class Sales:
             salted_join(self.orders, order_ids, ["order_id"], "semi", self.repeated_orders),
         )
 
-    def with_items(self, items: DataFrame, how: str = "left", at_most: int | None = None) -> "Sales":
-        """Add the columns of a table with one row per stock_item_id, `at_most` so many, to lines."""
+    def with_items(
+        self, items: DataFrame, how: str = "left", max_rows: int | None = None
+    ) -> "Sales":
+        """Add the columns of a table with one row per stock_item_id to the lines."""
         lines = balanced_lookup(
-            self.lines, items, "stock_item_id", how, lambda: self.hot_items, max_rows=at_most
+            self.lines, items, "stock_item_id", how, lambda: self.hot_items, max_rows=max_rows
         )
         return replace(self, lines=lines)
 

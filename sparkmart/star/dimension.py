@@ -86,7 +86,7 @@ class Dimension:
 
     def with_known_from(self, feed: str) -> DataFrame:
         """The stored versions, each `known_from` the feed's newest folder up to its own batch."""
-        folders = {batch.number: batch.folder for batch in self.change_batches if batch.feed == feed}
+        folders = {each.number: each.folder for each in self.change_batches if each.feed == feed}
         newest = accumulate((folders.get(batch, str(date.min)) for batch in self.batches), max)
         return self._dated(dict(zip(self.batches, newest, strict=True)), "known_from")
 
@@ -123,7 +123,7 @@ class Dimension:
             raise AlreadyLoadedError(f"{self.table.root} already holds its first batch")
 
     def append_batch(self, members: DataFrame) -> int:
-        """Write one row per new member as the next batch, in the order of ids; return its number."""
+        """Write a row per new member as the next batch, in the order of ids; return its number."""
         batch, highest = len(self.batches) + 1, self.highest_key()
         keyed, count = number_and_count(members, [self.spec.member], self.spec.key, highest + 1)
         staged = self.table.stage_partition(keyed.select(*self.columns), batch_folder(batch))
@@ -147,7 +147,8 @@ class Dimension:
         applied = Counter()
         for batch in self.change_batches:
             applied[batch.feed, date.fromisoformat(batch.folder)] += batch.rows
-        new_rows = {day: rows - applied[feed, day] for day, rows in rows_per_folder(changes).items()}
+        delivered = rows_per_folder(changes)
+        new_rows = {day: rows - applied[feed, day] for day, rows in delivered.items()}
         for days in batched(sorted(day for day in new_rows if new_rows[day] > 0), folders_per_step):
             added = [
                 ChangeBatch(number, feed, day.isoformat(), new_rows[day])
@@ -167,7 +168,7 @@ class Dimension:
     def _not_stored(
         self, changes: DataFrame, order: Sequence[str], added: Sequence[ChangeBatch]
     ) -> DataFrame:
-        """The changes, less one for each equal version that an earlier batch has of their folder."""
+        """The changes, less one for each equal version in an earlier batch of their folder."""
         sources = {(batch.feed, batch.folder) for batch in added}
         earlier = {b.number: b.folder for b in self.change_batches if (b.feed, b.folder) in sources}
         if not earlier:

@@ -121,7 +121,9 @@ class SalesFact:
         if self.table.published:
             raise AlreadyLoadedError(f"{self.table.root} has already been loaded")
 
-    def replace_all(self, rows: DataFrame, through: date | None, sources: Mapping[date, int]) -> None:
+    def replace_all(
+        self, rows: DataFrame, through: date | None, sources: Mapping[date, int]
+    ) -> None:
         """Put a new initial load in the place of all loads. Until it is whole, they stay."""
         self.table.publish(
             self._stage_initial(rows),
@@ -134,7 +136,7 @@ class SalesFact:
     def replace_initial_orders(
         self, rows: DataFrame, order_ids: DataFrame, sources: Mapping[date, int]
     ) -> None:
-        """Make `rows` all that the initial load holds of these orders, rewriting only their months."""
+        """Make `rows` all that the initial load has of these orders. Other months stay as is."""
         order_ids = broadcast_if_small(order_ids)
         stored = self.table.read(self.initial_loads).join(order_ids, "order_id", "semi")
         months = partitions_of(stored, self.table)

@@ -59,7 +59,7 @@ class FactKeys:
         return cls(warehouse, versions.select(*_VERSION_COLUMNS, "known_from"))
 
     def fact_rows(self, sales: Sales, keep: Sequence[str] = (), few: bool = False) -> DataFrame:
-        """The fact columns, and those in `keep`, for each sale. `few` is far less than all sales."""
+        """The fact columns, and those in `keep`, for each sale. `few` means far from all sales."""
         return as_fact_rows(self._keyed(sales, few), *keep)
 
     def daily_rows(self, sales: Sales, day: str = "folder_date") -> DataFrame:
@@ -77,14 +77,15 @@ class FactKeys:
 
         customers, stock_items = warehouse.customers, warehouse.stock_items
         customer_keys = customers.first_keys(needed(customers, customers.read(), sales.orders))
-        sales = sales.with_customers(broadcast_if_small(customer_keys, max_rows=customers.highest_key()))
+        customer_keys = broadcast_if_small(customer_keys, max_rows=customers.highest_key())
+        sales = sales.with_customers(customer_keys)
         suppliers = needed(stock_items, item_suppliers(warehouse), sales.lines)
         item_keys = stock_items.first_keys(needed(stock_items, stock_items.read(), sales.lines))
         # Each item gets all that is known of its supplier, so that the sales need a single join.
         items = item_keys.join(suppliers, "stock_item_id", "left")
 
         def paired(items: DataFrame) -> DataFrame:
-            with_items = sales.with_items(items, at_most=stock_items.highest_key())
+            with_items = sales.with_items(items, max_rows=stock_items.highest_key())
             return with_items.pairs(day) if day else with_items.pairs()
 
         if versions is None:

@@ -157,7 +157,9 @@ def with_supplier_category(extracts: Extracts, suppliers: DataFrame) -> DataFram
     return flatten(suppliers, SUPPLIER_LOOKUPS, columns, extracts.read)
 
 
-def _described_customers(extracts: Extracts, customers: DataFrame, **lookups: DataFrame) -> DataFrame:
+def _described_customers(
+    extracts: Extracts, customers: DataFrame, **lookups: DataFrame
+) -> DataFrame:
     def read(name: str) -> DataFrame:
         return lookups[name] if name in lookups else extracts.read(name)
 

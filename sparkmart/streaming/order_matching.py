@@ -77,7 +77,7 @@ class Matcher:
     def match_batch(self, arrivals: DataFrame, batch_id: int) -> None:
         """Emit the new pairs and the lines whose wait is over; hold what may still match."""
         if self.held.notes.get("ended"):
-            raise FeedsEndedError(f"{self.matches.root} is final; match further files in a new lake")
+            raise FeedsEndedError(f"{self.matches.root} is final; later files need a new lake")
         newest_line, newest_order = self._newest_folders(arrivals)
         # Lines from this day on may yet get an order.
         waiting_from = _a_window_before(newest_order)

@@ -283,8 +283,10 @@ def test_a_rerun_of_a_day_keeps_its_repaired_lines(spark, awkward_dir, empty_dir
     assert left and left == bag(late.where(late[PATH_DATE] == MONDAY))
 
 
-@pytest.mark.parametrize("load", [fact_loads.fact_sales_day_load, fact_loads.fact_sales_day_load_asof])
-def test_a_day_takes_only_its_own_members_of_large_dimensions(spark, awkward_dir, monkeypatch, load):
+@pytest.mark.parametrize(
+    "load", [fact_loads.fact_sales_day_load, fact_loads.fact_sales_day_load_asof]
+)
+def test_a_day_takes_only_its_members_of_large_dimensions(spark, awkward_dir, monkeypatch, load):
     monkeypatch.setattr(keying, "SMALL_DIMENSION", 0)
     with executed_plans(spark) as plans:
         assert_matches_sql(load(spark, awkward_dir), awkward_dir, load.__name__)

@@ -26,11 +26,16 @@ def every_other_row(first: int, *extracts: str) -> dict[str, list[tuple]]:
     return {name: awkward.TABLES[name][first::2] for name in extracts}
 
 
+def half_delivered(folder: Path, *extracts: str) -> str:
+    """The awkward extracts, with every other row of those named still to come."""
+    return write_extracts(folder / "source", awkward.TABLES | every_other_row(0, *extracts))
+
+
 @pytest.mark.parametrize(
     "job", ["fact_sales_upsert", "monthly_summary_refresh", "orders_by_year_one_folder"]
 )
 def test_further_files_of_either_feed_give_what_a_fresh_run_gives(spark, tmp_path, lake, job):
-    source = write_extracts(tmp_path / "in", awkward.TABLES | every_other_row(0, *SALES_EXTRACTS))
+    source = half_delivered(tmp_path, *SALES_EXTRACTS)
     JOBS[job](spark, source, lake)
     write_extracts(source, every_other_row(1, "sales_orders"))
     with stopping_before_publish(lambda table: table.root.endswith("_files")):
@@ -47,7 +52,7 @@ def test_the_same_rows_in_other_files_are_not_counted_again(spark, tmp_path, awk
 
 
 def test_repairs_of_lines_in_several_deliveries_add_up_to_one_repair(spark, tmp_path, lake):
-    source = write_extracts(tmp_path / "in", awkward.TABLES | every_other_row(0, "sales_order_lines"))
+    source = half_delivered(tmp_path, "sales_order_lines")
     first = JOBS["fact_late_line_repair"](spark, source, lake)
     write_extracts(source, every_other_row(1, "sales_order_lines"))
     second = JOBS["fact_late_line_repair"](spark, source, lake)
@@ -56,14 +61,15 @@ def test_repairs_of_lines_in_several_deliveries_add_up_to_one_repair(spark, tmp_
 
 @pytest.mark.parametrize("job", ["stream_fact_load", "fact_late_line_repair"])
 def test_files_for_days_of_the_initial_load_complete_it(spark, tmp_path, lake, job):
-    source = write_extracts(tmp_path / "in", awkward.TABLES | every_other_row(0, *SALES_EXTRACTS))
+    source = half_delivered(tmp_path, *SALES_EXTRACTS)
     fact_loads.fact_sales_initial_load(spark, source, lake)
     files = data_files(f"{lake}/star")
     JOBS[job](spark, source, lake)
     assert data_files(f"{lake}/star") == files
 
     JOBS[job](spark, write_extracts(source, every_other_row(1, *SALES_EXTRACTS)), lake)
-    assert_matches_sql(Warehouse(spark, source, lake).fact.read(), source, "fact_sales_initial_load")
+    fact = Warehouse(spark, source, lake).fact
+    assert_matches_sql(fact.read(), source, "fact_sales_initial_load")
 
 
 @pytest.mark.parametrize(
@@ -78,7 +84,7 @@ def test_a_new_day_opens_no_other_source_folder(spark, tmp_path, lake, job):
 
     source = str(tmp_path / "source")
     deliver_in_dated_folders(awkward.TABLES)
-    write_extracts(source, {n: rows for n, rows in awkward.TABLES.items() if n not in SALES_EXTRACTS})
+    write_extracts(source, {n: awkward.TABLES[n] for n in awkward.TABLES.keys() - SALES_EXTRACTS})
     before = JOBS[job](spark, source, lake)
     for name in SALES_EXTRACTS:
         spoil_files_except(Path(source, f"{name}.parquet"))
@@ -108,7 +114,7 @@ def test_a_further_file_in_a_change_folder_becomes_a_further_batch(spark, tmp_pa
 
 def test_current_suppliers_take_further_files_of_merged_folders(spark, tmp_path, lake):
     job = "dim_supplier_current_upsert"
-    source = write_extracts(tmp_path / "in", awkward.TABLES | every_other_row(0, "supplier_changes"))
+    source = half_delivered(tmp_path, "supplier_changes")
     JOBS[job](spark, source, lake)
     write_extracts(source, every_other_row(1, "supplier_changes"))
     assert_matches_sql(JOBS[job](spark, source, lake), source, job)

@@ -128,12 +128,13 @@ def test_recommendations_are_the_best_of_the_whole_catalogue(spark, request, ext
 
 
 def test_all_of_a_large_basket_counts(spark, tmp_path):
-    baskets = {1: range(40), 2: range(40), 3: range(1, 39), **dict.fromkeys(range(4, 99), range(50, 60))}
+    others = {customer: range(40 + customer % 20, 200, 20) for customer in range(4, 104)}
+    bought = {1: range(40), 2: range(40), 3: range(1, 39), **others}
     tables = {
-        "sales_customers": [(customer, *[None] * 10) for customer in baskets],
-        "stock_items": [(item, *[None] * 9) for item in range(60)],
-        "sales_orders": [(customer, customer, DAY, None, None, DAY) for customer in baskets],
-        "sales_order_lines": [(0, c, item, 1, None, None, DAY) for c in baskets for item in baskets[c]],
+        "sales_customers": [(customer, *[None] * 10) for customer in bought],
+        "stock_items": [(item, *[None] * 9) for item in range(200)],
+        "sales_orders": [(customer, customer, DAY, None, None, DAY) for customer in bought],
+        "sales_order_lines": [(0, c, i, 1, None, None, DAY) for c in bought for i in bought[c]],
     }
     best = recommendations.item_recommendations(spark, write_extracts(tmp_path, tables), top=2)
     assert set(bag(best.where("customer_id = 3").select("stock_item_id"))) == {(0,), (39,)}

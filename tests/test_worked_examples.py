@@ -139,7 +139,9 @@ def test_text_files_reach_the_fact_alike_day_by_day_and_together(spark, tmp_path
             f"orders/OrderDatePartition=2022-01-0{day}/a.csv": (
                 f"OrderID|OrderDate\n{day}1|2022-01-01\n{day}3|2022-01-03"
             ),
-            f"orderlines/OrderDate=2022-01-0{day}/a.csv": f"OrderID|StockItemID\n{day}1|1\n{day}3|1",
+            f"orderlines/OrderDate=2022-01-0{day}/a.csv": (
+                f"OrderID|StockItemID\n{day}1|1\n{day}3|1"
+            ),
         }
 
     def run(lake_root: str | None) -> Counter:
@@ -165,7 +167,7 @@ def test_text_files_reach_the_fact_alike_day_by_day_and_together(spark, tmp_path
     ]
 
 
-def test_cities_with_moved_and_extra_columns_give_the_same_customers(spark, tmp_path, awkward_dir, lake):
+def test_moved_and_extra_city_columns_give_the_same_customers(spark, tmp_path, awkward_dir, lake):
     source = write_extracts(tmp_path / "my source", awkward.TABLES, but_not="cities")
     cities = Extracts(spark, awkward_dir).read("cities")
     moved = cities.selectExpr("'x|y' AS remark", *reversed(cities.columns), "0 AS CityID")
@@ -184,7 +186,7 @@ def test_cities_with_moved_and_extra_columns_give_the_same_customers(spark, tmp_
         Extracts(spark, source).read("cities")
 
 
-def test_catalog_views_show_another_session_every_finished_load(spark, awkward_dir, empty_dir, lake):
+def test_catalog_views_show_other_sessions_each_finished_load(spark, awkward_dir, empty_dir, lake):
     def assert_views_are_current() -> None:
         warehouse = Warehouse(spark, awkward_dir, lake)
         expected = warehouse.views() | {
