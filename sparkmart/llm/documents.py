@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from sparkmart.operators.broadcasting import broadcast_if_small
 
 
+def quoted(name: str) -> str:
+    """A column's name in a form that may hold dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The top-level column of that name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def utf8(name: str) -> Column:
@@ -24,9 +28,10 @@ def document_key(id_col: str, text_col: str) -> Column:
     return F.struct(column(id_col).alias("id"), F.xxhash64(utf8(text_col)).alias("text_hash"))
 
 
-def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The documents as `key` and the bytes of their `text`."""
-    return docs.select(document_key(id_col, text_col).alias("key"), utf8(text_col).alias("text"))
+def keyed_texts(docs: DataFrame, id_col: str, text_col: str, *carried: Column) -> DataFrame:
+    """The documents as `key`, the bytes of their `text`, and the `carried` columns."""
+    key, text = document_key(id_col, text_col).alias("key"), utf8(text_col).alias("text")
+    return docs.select(key, text, *carried)
 
 
 def join_by_key(docs: DataFrame, key: Column, verdicts: DataFrame, how: str) -> DataFrame:

@@ -11,17 +11,10 @@ from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.llm.documents import (
-    column,
-    document_key,
-    join_by_key,
-    keep_one_per_group,
-    keyed_texts,
-    unused_name,
-)
+from sparkmart.llm.documents import document_key, keep_one_per_group, keyed_texts, quoted
 from sparkmart.llm.workers import batch_function
 from sparkmart.operators.broadcasting import broadcast_if_small
 from sparkmart.operators.skew import balanced_lookup
@@ -55,59 +48,60 @@ class ExactDedup:
             raise ValueError(f"Chunks take 1 to {MAX_CHUNK_BYTES} bytes, and primes 31 bits")
 
     def mark(self, docs: DataFrame) -> DataFrame:
-        """Every row with `keep_id`, `group_size` and `kept`, which replace columns of these names.
+        """Every row without its text, and with `keep_id`, `group_size` and `kept`.
 
-        Rows that repeat both id and text all count in `group_size` and share their `kept`.
+        These replace columns of the same names. Rows that repeat both id and text all count in
+        `group_size` and share their `kept`.
         """
-        name = unused_name(docs, "verdict")
-        verdict = F.struct(
-            F.col("keeper.id"), "group_size", (F.col("key") == F.col("keeper")).alias("kept")
+        others = F.struct("*").dropFields(quoted(self.text_col), "keep_id", "group_size", "kept")
+        prints = self.fingerprints(docs, others.alias("row"))
+        verdicts = self._members(docs, prints).select("key", "keeper", "group_size")
+        return prints.join(broadcast_if_small(verdicts), "key", "left").selectExpr(
+            "row.*",
+            "coalesce(keeper, key).id AS keep_id",
+            "coalesce(group_size, 1) AS group_size",
+            "key = coalesce(keeper, key) AS kept",
         )
-        verdicts = self._members(docs).select("key", verdict.alias(name))
-        marked = join_by_key(docs, document_key(self.id_col, self.text_col), verdicts, "left")
-        return marked.withColumns(
-            {
-                "keep_id": F.coalesce(F.col(name)["id"], column(self.id_col)),
-                "group_size": F.coalesce(F.col(name)["group_size"], F.lit(1)),
-                "kept": F.coalesce(F.col(name)["kept"], F.lit(True)),
-            }
-        ).drop(name)
 
     def filter(self, docs: DataFrame) -> DataFrame:
         """One row for each text, with its columns unchanged. Of repeated rows one stays, too."""
         key = document_key(self.id_col, self.text_col)
-        return keep_one_per_group(docs, key, self._members(docs))
+        return keep_one_per_group(docs, key, self._members(docs, self.fingerprints(docs)))
 
-    def fingerprints(self, docs: DataFrame) -> DataFrame:
-        """Each document's `key`, `fingerprint` and `n_bytes`, and how many `rows` it stands for."""
-        texts = self._texts(docs)
+    def fingerprints(self, docs: DataFrame, *carried: Column) -> DataFrame:
+        """For every row its `key`, `fingerprint` and `n_bytes`, and the `carried` columns."""
         shifted_hash = batch_function(docs.sparkSession, self._shifted_hashes, "array<bigint>")
         is_huge = F.col("n_bytes") > self.chunk_bytes
-        whole = texts.where(~is_huge).select(
-            "key", "n_bytes", shifted_hash("text", F.lit(0)).alias("hash"), F.lit(1).alias("rows")
+        one_chunk = F.when(is_huge, F.lit(b"")).otherwise(F.col("text"))
+        # A text of one chunk is hashed where it is read. Only the huge ones are kept and dealt out.
+        scanned = materialize(
+            self._texts(docs, *carried).withColumns(
+                {"hash": shifted_hash(one_chunk, F.lit(0)), "text": F.when(is_huge, F.col("text"))}
+            )
         )
         sums = (F.sum(F.col("hash")[index]) % prime for index, prime in enumerate(self.primes))
-        combined = (
-            self._chunks(texts.where(is_huge))
+        combined = materialize(
+            self._chunks(scanned.where(is_huge).select("key", "n_bytes", "text"))
             .hint("rebalance", "key", "offset")
-            .withColumn("hash", shifted_hash("chunk", "offset"))
-            .groupBy("key", "n_bytes", "offset", "hash")
-            .count()
-            .groupBy("key", "n_bytes")
-            .agg(F.array(*sums).alias("hash"), F.max("count").alias("rows"))
+            .select("key", "offset", shifted_hash("chunk", "offset").alias("hash"))
+            .distinct()
+            .groupBy("key")
+            .agg(F.array(*sums).alias("combined"))
         )
-        return whole.unionByName(combined).selectExpr(
-            "key", "shiftleft(hash[0], 31) | hash[1] AS fingerprint", "n_bytes", "rows"
+        return materialize(
+            scanned.join(broadcast_if_small(combined), "key", "left")
+            .withColumn("hash", F.coalesce("combined", "hash"))
+            .withColumn("fingerprint", F.expr("shiftleft(hash[0], 31) | hash[1]"))
+            .drop("text", "hash", "combined")
         )
 
-    def _members(self, docs: DataFrame) -> DataFrame:
+    def _members(self, docs: DataFrame, prints: DataFrame) -> DataFrame:
         """`key`, `rows`, `keeper` and `group_size` of the documents that share a fingerprint."""
-        prints = materialize(self.fingerprints(docs))
-        shared = prints.groupBy(_PRINT).agg(F.sum("rows").alias("rows")).where("rows > 1")
+        shared = materialize(prints.groupBy(_PRINT).count().where("count > 1").select(_PRINT))
         suspects = materialize(
-            balanced_lookup(prints, shared.select(_PRINT), _PRINT, "semi")
+            balanced_lookup(prints, shared, _PRINT, "semi")
             .groupBy("key", *_PRINT)
-            .agg(F.sum("rows").alias("rows"))
+            .agg(F.count("*").alias("rows"))
         )
         compared = self._compared(docs, suspects)
         same_text = [*_PRINT, "variant"]
@@ -139,8 +133,8 @@ class ExactDedup:
         )
         return suspects.join(variants, "key", "left").withColumn("variant", F.struct("variant"))
 
-    def _texts(self, docs: DataFrame) -> DataFrame:
-        texts = keyed_texts(docs, self.id_col, self.text_col)
+    def _texts(self, docs: DataFrame, *carried: Column) -> DataFrame:
+        texts = keyed_texts(docs, self.id_col, self.text_col, *carried)
         return texts.withColumn("n_bytes", F.octet_length("text"))
 
     def _chunks(self, texts: DataFrame) -> DataFrame:

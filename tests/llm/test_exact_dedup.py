@@ -29,7 +29,8 @@ def test_the_sample_corpus_matches_plain_sql(spark, medium_dir):
 def test_odd_rows_are_all_marked(spark):
     docs = documents(spark, ODD_DOCUMENTS)
     marked = ExactDedup().mark(docs)
-    assert marked.columns == [*docs.columns, "keep_id", "group_size"]
+    assert marked.columns == [*docs.drop("text", "kept").columns, *VERDICT[1:]]
+    assert bag(marked.drop(*VERDICT[1:])) == bag(docs.drop("text", "kept"))
     assert bag(marked.select(*VERDICT)) == by_brute_force(ODD_DOCUMENTS)
 
 
@@ -48,8 +49,7 @@ def test_chunk_hashes_combine_to_the_polynomial_of_the_whole_text(spark, chunk_b
     data = lower_ascii(text).encode()
     high, low = (sum(x * pow(BASE, i, p) for i, x in enumerate(data)) % p for p in PRIMES)
     prints = ExactDedup(chunk_bytes=chunk_bytes).fingerprints(documents(spark, [(1, text)] * 2))
-    total = prints.groupBy("fingerprint", "n_bytes").sum("rows")
-    assert total.collect() == [(high << 31 | low, len(data), 2)]
+    assert prints.select("fingerprint", "n_bytes").collect() == [(high << 31 | low, len(data))] * 2
 
 
 def test_colliding_fingerprints_are_told_apart_by_their_bytes(spark):
