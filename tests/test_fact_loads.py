@@ -24,6 +24,7 @@ from tests.support import (
     executed_plans,
     spoil_files_except,
     stopping_before_publish,
+    unwanted_operators,
     write_extracts,
 )
 
@@ -272,8 +273,10 @@ def test_rekeying_leaves_the_months_before_a_change_alone(spark, tmp_path, lake)
 
     assert not fact_repairs.fact_supplier_rekey(spark, source, lake).isEmpty()
     after = stored_fact(spark, lake).table
-    rewritten = [load for load in before.partitions if before.paths([load]) != after.paths([load])]
-    assert min(before.partitions) < min(rewritten) == "initial-2021-08"
+    untouched = {load for load in before.partitions if before.paths([load]) == after.paths([load])}
+    # Sales from before 2013 lose their key, as no version had started by then.
+    earlier = {load for load in before.partitions if "initial-2013" < load < "initial-2021-08"}
+    assert earlier and earlier <= untouched and "initial-2021-08" not in untouched
 
 
 def test_a_rerun_of_a_day_keeps_its_repaired_lines(spark, awkward_dir, empty_dir, lake):

@@ -12,7 +12,7 @@ from sparkmart.jobs import JOBS
 from sparkmart.plain_sql import STATEMENTS
 from sparkmart.sources.extracts import Extracts
 from sparkmart.sources.sales import Sales
-from tests.support import assert_matches_sql, executed_plans
+from tests.support import assert_matches_sql, executed_plans, unwanted_operators
 
 JOBS_WITH_SQL = [name for name in JOBS if name in STATEMENTS]
 
@@ -71,11 +71,6 @@ class Outcome:
     plans: list[str]
 
 
-def unwanted_operators(plans: list[str]) -> set[str]:
-    names = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
-    return {name for name in names for plan in plans if name in plan}
-
-
 def run_selected_jobs(
     request, source_dir: str, settings: dict, with_plans: bool = False
 ) -> Iterator[dict[str, Future]]:
