@@ -23,6 +23,7 @@ from sparkmart.llm.tokenization import PieceTokenizer, tokenizer_file
 from sparkmart.llm.toxicity import ToxicityModel, ToxicityTrainer
 from sparkmart.llm.warc_files import read_archives, write_archives
 from sparkmart.llm.workers import batch_function
+from sparkmart.session import materialize
 from sparkmart.sources.files import Location
 
 TOXIC_FROM = 0.3
@@ -52,7 +53,8 @@ def archived_pages(
     folder = archive_dir or f"{Location.new_scratch_folder(spark).uri}/archives"
     captures = warc.page_captures(read_table(spark, source_dir, "pages"), datetime.now(UTC))
     write_archives(warc.deduplicate(captures), folder)
-    return warc.resolve_revisits(read_archives(spark, folder, payloads=False)).select(
+    headers = materialize(read_archives(spark, folder, payloads=False))
+    return warc.resolve_revisits(headers).select(
         "page_id",
         "payload_bytes",
         F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
