@@ -116,6 +116,19 @@ class FactorizationMachine:
         return [np.full((1, 1), errors.sum()), by_weight[None].astype(float), by_factor]
 
 
+def pair_scores(present: np.ndarray, labels: np.ndarray, rows_per_block: int = 4096) -> np.ndarray:
+    """For each two columns, how their centred product goes with the label, in standard errors."""
+    shares, surprises = present.mean(axis=0), (labels - labels.mean()).astype(np.float32)
+    sums, squares = np.zeros((2, len(shares), len(shares)))
+    for first in range(0, len(labels), rows_per_block):
+        block = slice(first, first + rows_per_block)
+        centred = (present[block] - shares).astype(np.float32)
+        weighted = centred * surprises[block, None]
+        sums += weighted.T @ centred
+        squares += (weighted**2).T @ centred**2
+    return sums / np.sqrt(squares + 1e-9)
+
+
 class _ProximalAdam:
     """Updates a matrix in place, and shrinks the length of each column towards zero."""
 

@@ -6,7 +6,7 @@ score. Beside a weight, each term has a factor vector, so that an insult and the
 can count together for far more than they do apart.
 
 Spark draws a bounded sample of the labelled documents, counts its terms and keeps those most tied
-to the label. The model is fitted to these, and then scores every whole text in one pass.
+to the label, alone or in a pair. The model is fitted to these, and then scores every whole text.
 """
 
 import re
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.llm.documents import column, utf8
-from sparkmart.llm.factorization import FactorizationMachine, SparseRows, Training
+from sparkmart.llm.factorization import FactorizationMachine, SparseRows, Training, pair_scores
 from sparkmart.llm.words import Words
 from sparkmart.llm.workers import batch_function
 from sparkmart.operators.broadcasting import broadcast_if_small
@@ -32,6 +32,8 @@ SMOOTHING_WORDS = 30
 # Latin-1, general and CJK punctuation and spaces, which would otherwise stick to words.
 _WIDE_PUNCTUATION = re.compile(r"[\xa0-\xbf\u2000-\u206f\u3000-\u303f]")
 _SIEVE_SIZE = 2**18
+# A pair counts from this many standard errors on, which chance hardly reaches among all pairs.
+MIN_PAIR_SCORE = 5
 
 
 class Vocabulary:
@@ -61,6 +63,13 @@ class Vocabulary:
         entries = pa.StructArray.from_arrays([features, values], ["feature", "value"])
         return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(n_rows + 1)), entries)
 
+    def presence_bits(self, texts: list[bytes]) -> list[bytes]:
+        """For each text, a bit per term that says whether it occurs."""
+        rows, features, _, n_rows = self.features(texts)
+        present = np.zeros((n_rows, len(self.terms)), bool)
+        present[rows, features] = True
+        return [bits.tobytes() for bits in np.packbits(present, axis=1)]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -90,18 +99,23 @@ class ToxicityModel:
 
 @dataclass(frozen=True)
 class ToxicityTrainer:
-    """Fits a model to at most `max_documents` labelled documents and `max_terms` of their terms.
+    """Fits a model to a sample of at most `max_documents` labelled documents.
+
+    It uses at most `max_terms` terms that are in `min_documents` and whose G statistic reaches
+    `min_association`. Of the `common_terms` most frequent others, `max_pair_terms` may join that
+    tell the label only in pairs. These numbers bound the memory of the fit.
 
-    These two bound the memory of the fit. The sample is chosen by a hash of the id. Rows with a
-    null id or label are left out; an id with several labels takes the highest, and one with several
-    texts the greatest. A term must be in `min_documents` and its G statistic reach
-    `min_association`. Without any labelled document, every text scores 0.1.
+    The sample is chosen by a hash of the id. Rows with a null id or label are left out; an id with
+    several labels takes the highest, and one with several texts the greatest. Without any labelled
+    document, every text scores 0.1.
     """
 
     max_documents: int = 30_000
     max_terms: int = 1024
     min_documents: int = 2
     min_association: float = 6.6
+    common_terms: int = 512
+    max_pair_terms: int = 128
     training: Training = Training()
     id_col: str = "doc_id"
     text_col: str = "text"
@@ -110,7 +124,11 @@ class ToxicityTrainer:
     def fit(self, docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         """Learn from the texts in `docs` whose ids have a label of 0 or 1 in `labels`."""
         sample = self._sample(docs, labels)
-        vocabulary = self._telling_terms(sample)
+        counts = self._term_counts(sample)
+        is_telling = F.col("association") >= self.min_association
+        telling = _first_terms(counts.where(is_telling), self.max_terms, "association", "docs")
+        common = Vocabulary(_first_terms(counts.where(~is_telling), self.common_terms, "docs"))
+        vocabulary = Vocabulary(np.concatenate([telling, self._pair_terms(sample, common)]))
         entries = "array<struct<feature: int, value: float>>"
         features = batch_function(docs.sparkSession, vocabulary.feature_lists, entries)
         table = sample.select("id", "label", features("text").alias("row")).toArrow().sort_by("id")
@@ -135,8 +153,8 @@ class ToxicityTrainer:
         labelled = texts.join(broadcast_if_small(drawn), "id")
         return materialize(labelled.groupBy("id", "label").agg(F.max("text").alias("text")))
 
-    def _telling_terms(self, sample: DataFrame) -> Vocabulary:
-        """The terms whose presence is least likely to be independent of the label."""
+    def _term_counts(self, sample: DataFrame) -> DataFrame:
+        """Each `term` with its number of `docs` and its `association` with the label."""
         n_docs, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         distinct_terms = batch_function(sample.sparkSession, _distinct_terms, "array<bigint>")
         counts = (
@@ -151,14 +169,26 @@ class ToxicityTrainer:
             + _log_likelihood(n_toxic - toxic, n_docs - docs)
             - _log_likelihood(F.lit(n_toxic), F.lit(n_docs))
         )
-        telling = (
-            counts.where(docs >= self.min_documents)
-            .withColumn("association", F.abs(association))
-            .where(F.col("association") >= self.min_association)
-            .orderBy(F.desc("association"), F.desc("docs"), "term")
-            .limit(self.max_terms)
-        )
-        return Vocabulary(np.array([row.term for row in telling.collect()], np.int64))
+        frequent = counts.where(docs >= self.min_documents)
+        return materialize(frequent.select("term", "docs", F.abs(association).alias("association")))
+
+    def _pair_terms(self, sample: DataFrame, candidates: Vocabulary) -> np.ndarray:
+        """The candidates that, together with another one, are most tied to the label."""
+        bits = batch_function(sample.sparkSession, candidates.presence_bits, "binary")
+        rows = sorted(sample.select("label", bits("text")).collect())
+        if not rows:
+            return candidates.terms
+        labels, packed = zip(*rows, strict=True)
+        present = np.unpackbits(np.frombuffer(b"".join(packed), np.uint8)).reshape(len(rows), -1)
+        scores = pair_scores(present[:, : len(candidates.terms)], np.array(labels))
+        best = np.abs(scores).max(axis=1, initial=0)
+        strongest = np.argsort(-best, kind="stable")[: self.max_pair_terms]
+        return candidates.terms[strongest[best[strongest] >= MIN_PAIR_SCORE]]
+
+
+def _first_terms(counts: DataFrame, limit: int, *greatest: str) -> np.ndarray:
+    first = counts.orderBy(*map(F.desc, greatest), "term").limit(limit)
+    return np.array([row.term for row in first.collect()], np.int64)
 
 
 def _log_likelihood(toxic: Column, docs: Column) -> Column:

@@ -62,6 +62,17 @@ def test_pairs_are_learned_that_no_sum_of_weights_can_express(spark):
     assert held_out_accuracy(Training(factors=0)) < 0.92
 
 
+def test_pairs_are_learned_even_if_none_of_their_words_tells_anything_alone(spark):
+    generator = random.Random(15)
+    rows = [
+        (n, " ".join([INSULTS[n % 2], *prose(generator, 20, 300), GROUPS[n // 2 % 2]]))
+        for n in range(400)
+    ]
+    docs, labels = documents(spark, rows), [(n, int(n % 2 == n // 2 % 2)) for n in range(400)]
+    scored = ToxicityTrainer().fit(docs, labels_of(spark, labels[:200])).score(docs)
+    assert sorted(scored.selectExpr("doc_id", "int(score >= 0.3)").collect()) == labels
+
+
 def test_held_out_documents_of_the_sample_corpus_are_classified_well(spark, large_dir):
     labels = stored_labels(large_dir)
     rows = toxicity_scores(spark, large_dir).collect()
