@@ -2,7 +2,8 @@
 
 A stage takes the session, the documents that the stage before it kept, and the source folder with
 the labels and the benchmark. All but the last return rows of their input unchanged, whatever other
-columns it has. A null text is an empty one throughout, and no documents give no documents.
+columns it has. A null text is an empty one throughout, a long one is taken whole, and no documents
+give no documents. Of repeated rows the two deduplicating stages keep one; the rest judge each.
 """
 
 from pyspark.sql import DataFrame, SparkSession
