@@ -39,7 +39,9 @@ class Decontamination:
     window is `window_words` consecutive words of an item, or all words of a shorter one. Null and
     wordless texts have no windows and no hits. A document is contaminated if it has hits and they
     are at least `min_share` of its words. Items with one id count as one, a null id included.
-    `shingle_words` decides only how the work is done, never the result.
+
+    Repeated rows get the same result. Texts of any length are searched whole, other columns play
+    no part, and an empty benchmark hits nothing. `shingle_words` decides only how the work is done.
     """
 
     window_words: int = 13

@@ -34,7 +34,8 @@ class ExactDedup:
     """Groups documents with equal texts. Of each group, the one with the largest id stays.
 
     With `fold_case`, A-Z equal a-z. A null text equals an empty one, and a null id is the
-    smallest. `chunk_bytes` and `primes` decide only how the work is done, never the groups.
+    smallest. Texts of any length are compared whole, other columns play no part, and no rows give
+    no rows. `chunk_bytes` and `primes` decide only how the work is done, never the groups.
     """
 
     fold_case: bool = True

@@ -44,7 +44,8 @@ class LineDedup:
 
     With `keep_first`, the occurrence in the document with the smallest id, nulls first, and there
     the earliest stays. Rows that repeat both id and text count as one document and are cut alike.
-    `hash_bits` decides only how the work is done, never the result.
+    Texts of any length are cut whole, null and empty ones stay as they are, other columns play no
+    part, and no rows give no rows. `hash_bits` decides only how the work is done.
     """
 
     window: int = 2

@@ -49,7 +49,8 @@ def find_personal_data(
     """For every row its id and its `spans` of `kind`, `start` and `end`, by start and then kind.
 
     Spans of different kinds may overlap. A null or empty text has none. Bytes that are no UTF-8
-    are read as U+FFFD. Each row is searched on its own, so repeated rows stay repeated.
+    are read as U+FFFD. Each row is searched on its own whole text and no other column, so repeated
+    rows stay repeated and no rows give no rows.
     """
     spans = "array<struct<kind: string, start: int, end: int>>"
     find = batch_function(docs.sparkSession, _find_in_each, spans)

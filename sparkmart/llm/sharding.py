@@ -40,7 +40,8 @@ def assign_shards(
     """For every row its id, `size`, `text_crc32`, its `shard` from 0 and its `slot` there from 0.
 
     A null text is an empty one. Within a group rows are ordered by id, nulls first, and repeated
-    rows get a slot each. A shard is empty only if there are fewer groups than shards.
+    rows get a slot each. A shard is empty only if there are fewer groups than shards, and a huge
+    group makes its shard as large as it needs. Other columns play no part; no rows give no rows.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")

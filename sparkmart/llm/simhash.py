@@ -38,7 +38,8 @@ class SimHashDedup:
     A null or wordless text has the fingerprint zero, which links like any other.
 
     The smallest id names a group and stays; a null id does so only where a group has no other.
-    `segments` and `crowded_bucket` decide only how the work is done, never the groups.
+    Repeated rows share a group. Texts of any length count whole, other columns play no part, and
+    no rows give no rows. `segments` and `crowded_bucket` decide only how the work is done.
     """
 
     shingle_words: int = 3

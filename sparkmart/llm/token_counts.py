@@ -45,7 +45,7 @@ def token_lengths(docs: DataFrame, tokenizer_path: str, text_col: str = "text")
 
 
 def length_histogram(lengths: DataFrame) -> DataFrame:
-    """One row for each value of `n_tokens`, a null being 0. Repeated rows all count.
+    """One row for each value of `n_tokens`, a null being 0; none for no rows. Repeats all count.
 
     - `n_docs` have this length. `docs_at_least` have it or more, with `tokens_at_least` tokens.
     - `total_docs` and `total_tokens` are those of the corpus.

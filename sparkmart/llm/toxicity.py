@@ -76,7 +76,7 @@ class ToxicityModel:
     """A fitted classifier.
 
     A null or empty text, like any without a known term, scores as the bias alone does. Each row is
-    scored on its own text and nothing else, so repeated rows stay repeated.
+    scored on its own whole text and no other column, so repeated rows stay repeated.
     """
 
     vocabulary: Vocabulary

@@ -38,6 +38,7 @@ def page_captures(
 
     A null html is an empty payload and a null or empty URL is about:blank. Spaces in a URL are
     escaped and control characters dropped, as they would break the header. A null id stays null.
+    Pages of any length are kept whole, other columns play no part, and no rows give no captures.
     """
     payload = utf8(html_col)
     url = F.replace(F.regexp_replace(column(url_col), r"\p{Cntrl}", ""), F.lit(" "), F.lit("%20"))
