@@ -2,42 +2,51 @@
 
 Two pieces are compatible if merging their characters from scratch gives these two pieces again. A
 sequence of pieces is the encoding of its text exactly if all neighbours in it are compatible (van
-Antwerpen and Neubeck, "So many tokens, so little time", 2024). So of the pieces that end at some
-position, just one is compatible with the last piece of the prefix before it, and that one is the
-last piece of this prefix. One pass fills the table; the ids are then read from its end backwards.
-The time is linear in the length, even for a text without a single space.
+Antwerpen and Neubeck, "So many tokens, so little time", 2024). So of the pieces that an automaton
+finds ending at some position, just one is compatible with the last piece of the prefix before it,
+and that one is the last piece of this prefix. One pass fills the table, in linear time even for a
+text without a single space; the ids are then read from its end backwards.
+
+The distinct words of a batch share one table, and advance through it together.
 """
 
 import re
-from array import array
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 from itertools import pairwise
 from math import inf
 
-import ahocorasick
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-# No piece reaches from a character over the space marker that follows it.
-_WORD = re.compile("▁+[^▁]*|[^▁]+")
-# These keep what a worker remembers to some 150 MB.
-REMEMBERED_WORDS, LONGEST_REMEMBERED = 340_000, 24
-REMEMBERED_PAIRS = 690_000
+from sparkmart.llm.words import mix
+
+# A normalized text has this for each space. No piece reaches from a character over the next one.
+SPACE = "▁"
+_WORD = re.compile(f"{SPACE}*[^{SPACE}]*")
+# Longer words are too few to gain from advancing together.
+LONGEST_IN_STEP = 64
+MEMO_SLOTS = 2**20
+# Two numbers, each a state, a piece or a code point, are packed into one as `high << _LOW | low`.
+_LOW = 21
 
 
-class Memo(dict):
-    """The results of a function for arguments `worth` keeping. It starts afresh at `limit`."""
+class Memo:
+    """A function from integer to integer that remembers its results, in bounded memory."""
 
-    def __init__(self, compute: Callable, limit: int, worth: Callable = lambda argument: True):
-        self._compute, self._limit, self._worth = compute, limit, worth
+    def __init__(self, compute: Callable[[int], int]):
+        self.of_one = lru_cache(maxsize=2**16)(compute)
+        self._slots = np.full((MEMO_SLOTS, 2), -1)
 
-    def __missing__(self, argument: Hashable):
-        result = self._compute(argument)
-        if self._worth(argument):
-            if len(self) >= self._limit:
-                self.clear()
-            self[argument] = result
-        return result
+    def of_each(self, arguments: np.ndarray) -> np.ndarray:
+        places = mix(arguments.view(np.uint64)).view(np.int64) & len(self._slots) - 1
+        held, results = self._slots.take(places, axis=0).T
+        if len(missed := np.flatnonzero(held != arguments)):
+            results[missed] = list(map(self.of_one, arguments[missed].tolist()))
+            self._slots[places[missed]] = np.column_stack([arguments[missed], results[missed]])
+        return results
 
 
 class PieceEncoder:
@@ -49,70 +58,139 @@ class PieceEncoder:
     def __init__(self, model: bytes):
         self.library = library = SentencePieceProcessor(model_proto=model)
         is_special = (library.is_control, library.is_unknown, library.is_byte, library.is_unused)
-        self._count = library.vocab_size()
         # The empty piece, numbered last, stands before a word and for a character without a piece.
-        self._pieces = [*library.id_to_piece(list(range(self._count))), ""]
-        self._lengths = [len(piece) for piece in self._pieces]
-        ordinary = [i for i in range(self._count) if not any(test(i) for test in is_special)]
-        self._scores = {self._pieces[i]: library.get_score(i) for i in ordinary}
-        self._byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        self._automaton = ahocorasick.Automaton()
-        for i in ordinary:
-            self._automaton.add_word(self._pieces[i], (i, self._lengths[i], i * (self._count + 1)))
-        self._automaton.make_automaton()
-        self._compatible = Memo(self._are_compatible, REMEMBERED_PAIRS)
-        self._words = Memo(
-            self._encode_word, REMEMBERED_WORDS, lambda word: len(word) <= LONGEST_REMEMBERED
-        )
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text, as packed 32-bit integers."""
-        return b"".join(map(self._words.__getitem__, _WORD.findall(self.library.normalize(text))))
+        self._none = library.vocab_size()
+        self._pieces = [*library.id_to_piece(list(range(self._none))), ""]
+        self._lengths = np.array([len(piece) or 1 for piece in self._pieces])
+        ordinary = (i for i in range(self._none) if not any(test(i) for test in is_special))
+        ids = {self._pieces[i]: i for i in ordinary}
+        self._scores = {piece: library.get_score(i) for piece, i in ids.items()}
+        self._byte_ids = np.array([library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
+
+        # An Aho-Corasick automaton. Its state is the longest start of a piece that was just read.
+        self._states = sorted({piece[:end] for piece in ids for end in range(len(piece) + 1)})
+        self._state_numbers = {state: number for number, state in enumerate(self._states)}
+        ids[""] = self._none
+        self._longest_match = np.array([_longest_suffix(state, ids) for state in self._states])
+        self._shorter_match = np.array([_longest_suffix(piece[1:], ids) for piece in self._pieces])
+        self._next_state, self._clashes = Memo(self._follow), Memo(self._is_incompatible)
+
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        words, first_words = _split([self.library.normalize(text).encode() for text in texts])
+        distinct = words.dictionary_encode()
+        by_word = self._encode_words(distinct.dictionary).take(distinct.indices)
+        ids, bounds = by_word.values.to_numpy(), by_word.offsets.to_numpy()[first_words]
+        return [ids[start:end] for start, end in pairwise(bounds.tolist())]
 
     def check_model(self) -> None:
         """Raise ValueError for a model whose encoding is not that of plain merges within words."""
-        sample = " ".join(a + b for a, b in pairwise(list(self._scores)[::16]))
+        sample = " ".join(a + b for a, b in pairwise(list(self._scores)[::64]))
         if not (
-            all(map(self.library.is_byte, self._byte_ids))
+            all(map(self.library.is_byte, self._byte_ids.tolist()))
             and all(map(_WORD.fullmatch, self._scores))
             and set("".join(self._scores)) <= self._scores.keys()
-            and array("i", self.encode(sample)).tolist() == self.library.encode(sample)
+            and self.encode([sample])[0].tolist() == self.library.encode(sample)
         ):
             raise ValueError("The model must be of the BPE type, with byte fallback")
 
-    def _encode_word(self, word: str) -> bytes:
-        no_piece, compatible = self._count, self._compatible
-        # last[i] ends the prefix through character i. The spare entry is the empty prefix, at -1.
-        last, settled = [no_piece] * (len(word) + 1), -1
-        for end, match in self._automaton.iter(word):
-            if end != settled:
-                piece, length, pairs_of_piece = match
-                if compatible[pairs_of_piece + last[end - length]]:
-                    last[end], settled = piece, end
-        ids, end, lengths = array("i"), len(word) - 1, self._lengths
-        while end >= 0:
-            if (piece := last[end]) == no_piece:
-                ids.extend(self._byte_ids[byte] for byte in reversed(word[end].encode()))
-                end -= 1
-            else:
-                ids.append(piece)
-                end -= lengths[piece]
-        ids.reverse()
-        return ids.tobytes()
-
-    def _are_compatible(self, pair: int) -> bool:
+    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        # The table has a spare entry before each word, for its empty prefix.
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py()
+        characters = np.frombuffer(f" {joined}".encode("utf-32-le"), "<i4")
+        lengths = pc.utf8_length(words).to_numpy()
+        ends = np.cumsum(lengths + 1)
+        starts, is_long = ends - lengths, lengths > LONGEST_IN_STEP
+        last = np.full(len(characters), self._none)
+        self._fill_in_step(last, characters, starts[~is_long], lengths[~is_long])
+        for start, end in zip(starts[is_long], ends[is_long], strict=True):
+            last[start - 1 : end] = self._last_pieces(characters[start:end].tolist())
+
+        ends_a_piece, at = np.zeros(len(last), bool), ends - 1
+        while len(at):
+            ends_a_piece[at] = True
+            at = at - self._lengths[last[at]]
+            at, starts = at[unfinished := at >= starts], starts[unfinished]
+        places = np.flatnonzero(ends_a_piece)
+        ids, counts = self._with_byte_fallback(last[places], characters[places])
+        offsets = np.cumsum(counts)[np.searchsorted(places, ends - 1)]
+        return pa.ListArray.from_arrays(np.append(0, offsets), ids.astype(np.int32))
+
+    def _fill_in_step(
+        self, last: np.ndarray, characters: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> None:
+        """Do what `_last_pieces` does, for the first character of all words, then the second..."""
+        starts = starts[np.argsort(-lengths.astype(np.int16), kind="stable")]
+        states = np.zeros(len(starts), np.int64)
+        for depth, still_going in enumerate(len(starts) - np.cumsum(np.bincount(lengths))):
+            at = starts[:still_going] + depth
+            states = self._next_state.of_each(states[:still_going] << _LOW | characters[at])
+            pieces = self._longest_match[states]
+            while len(at):
+                last[at] = pieces
+                before = last[at - self._lengths[pieces]]
+                clashing = np.flatnonzero(self._clashes.of_each(before << _LOW | pieces))
+                at, pieces = at[clashing], self._shorter_match[pieces[clashing]]
+
+    def _last_pieces(self, word: list[int]) -> list[int]:
+        """The last piece of each prefix of a word, from the empty one on."""
+        last, state = [self._none], 0
+        for character in word:
+            state = self._next_state.of_one(state << _LOW | character)
+            piece = self._longest_match.item(state)
+            while self._clashes.of_one(last[-self._lengths.item(piece)] << _LOW | piece):
+                piece = self._shorter_match.item(piece)
+            last.append(piece)
+        return last
+
+    def _with_byte_fallback(
+        self, pieces: np.ndarray, characters: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids with each character without a piece spelled in bytes, and how many each gave."""
+        unknown, counts = pieces == self._none, np.ones(len(pieces), np.int64)
+        counts[unknown] += np.searchsorted([0x80, 0x800, 0x10000], characters[unknown], "right")
+        spelled = characters[unknown].tobytes().decode("utf-32-le").encode()
+        ids = np.repeat(pieces, counts)
+        ids[ids == self._none] = self._byte_ids[np.frombuffer(spelled, np.uint8)]
+        return ids, counts
+
+    def _follow(self, state_and_character: int) -> int:
+        state, character = divmod(state_and_character, 1 << _LOW)
+        return _longest_suffix(self._states[state] + chr(character), self._state_numbers)
+
+    def _is_incompatible(self, pair: int) -> bool:
         """Merge the characters of two pieces, best score first and leftmost among equals."""
-        right, left = (self._pieces[piece] for piece in divmod(pair, self._count + 1))
+        left, right = (self._pieces[piece] for piece in divmod(pair, 1 << _LOW))
         parts = list(left + right)
         while scores := [self._scores.get(a + b, -inf) for a, b in pairwise(parts)]:
             if (best := max(scores)) == -inf:
                 break
             at = scores.index(best)
             parts[at] += parts.pop(at + 1)
-        return parts == ([left, right] if left else [right])
+        return parts != [piece for piece in (left, right) if piece]
 
 
 @lru_cache(maxsize=1)
 def encoder_of(model: bytes) -> PieceEncoder:
     """The encoder of this process, which keeps what it remembers from task to task."""
     return PieceEncoder(model)
+
+
+def _longest_suffix(text: str, numbers: dict[str, int]) -> int:
+    """The number of the longest end of a text that has one. The empty text must."""
+    while text not in numbers:
+        text = text[1:]
+    return numbers[text]
+
+
+def _split(texts: list[bytes]) -> tuple[pa.StringArray, np.ndarray]:
+    """The words of normalized texts, and where each text starts and the last ends among them."""
+    joined, marker = b"".join(texts), SPACE.encode()
+    data, bounds = np.frombuffer(joined, np.uint8), np.cumsum([0, *map(len, texts)])
+    spaces = np.flatnonzero(data == marker[0])
+    spaces = spaces[(data[spaces + 1] == marker[1]) & (data[spaces + 2] == marker[2])]
+    is_edge = np.zeros(len(data) + 1, bool)
+    is_edge[bounds] = is_edge[spaces[np.diff(spaces, prepend=0) != len(marker)]] = True
+    edges = np.flatnonzero(is_edge).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(joined))
+    return words, np.searchsorted(edges, bounds)

@@ -6,7 +6,6 @@ from functools import partial
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,19 +66,17 @@ class PieceTokenizer:
         encoder_of(model).check_model()
         return spark.sparkContext.broadcast(model)
 
-    def _encode(self, model: Broadcast, texts: list[bytes]) -> pa.ListArray:
+    def _encode(self, model: Broadcast, texts: list[bytes]) -> list[np.ndarray]:
         encoder = encoder_of(model.value)
-        start = np.int32(encoder.library.bos_id()).tobytes() if self.add_start else b""
-        end = np.int32(encoder.library.eos_id()).tobytes() if self.add_end else b""
-        packed = [start + encoder.encode(text.decode(errors="replace")) + end for text in texts]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, packed)]) // ids.itemsize, ids)
+        start = np.array([encoder.library.bos_id()] * self.add_start, np.int32)
+        end = np.array([encoder.library.eos_id()] * self.add_end, np.int32)
+        encoded = encoder.encode([text.decode(errors="replace") for text in texts])
+        return [np.concatenate([start, ids, end]) for ids in encoded]
 
-    def _round_trip(self, model: Broadcast, texts: list[bytes]) -> pa.StructArray:
-        ids = self._encode(model, texts)
-        decoded = _decode(model, ids.to_numpy(zero_copy_only=False))
-        return pa.StructArray.from_arrays([ids, pa.array(decoded, pa.string())], ["ids", "decoded"])
+    def _round_trip(self, model: Broadcast, texts: list[bytes]) -> list[tuple[np.ndarray, str]]:
+        id_lists = self._encode(model, texts)
+        return list(zip(id_lists, _decode(model, id_lists), strict=True))
 
 
-def _decode(model: Broadcast, id_lists: list[list[int]] | np.ndarray) -> list[str]:
+def _decode(model: Broadcast, id_lists: list[list[int] | np.ndarray]) -> list[str]:
     return list(map(encoder_of(model.value).library.decode_ids, id_lists))

@@ -1,6 +1,5 @@
 import math
 import random
-from array import array
 from collections import Counter
 from pathlib import Path
 
@@ -23,7 +22,7 @@ PIECES = LIBRARY.id_to_piece(list(range(LIBRARY.vocab_size())))
 
 
 def encode(text: str) -> list[int]:
-    return array("i", pieces.encoder_of(MODEL_BYTES).encode(text)).tolist()
+    return pieces.encoder_of(MODEL_BYTES).encode(["", " ", text, "▁"])[2].tolist()
 
 
 def byte_level_lengths(texts) -> list[int]:
@@ -52,11 +51,11 @@ def test_runs_whose_merges_tie_are_encoded_as_by_the_library(unit):
 
 
 def test_an_encoder_that_keeps_forgetting_encodes_the_same(monkeypatch, small_dir):
-    monkeypatch.setattr(pieces, "REMEMBERED_WORDS", 3)
-    monkeypatch.setattr(pieces, "REMEMBERED_PAIRS", 3)
-    text = stored_texts(small_dir)[0][1]
-    packed = pieces.PieceEncoder(MODEL_BYTES).encode(text)
-    assert array("i", packed).tolist() == LIBRARY.encode(text)
+    monkeypatch.setattr(pieces, "MEMO_SLOTS", 4)
+    texts = [text for _, text in stored_texts(small_dir)[:20]]
+    encoder = pieces.PieceEncoder(MODEL_BYTES)
+    for batch in (texts, [""], []):
+        assert [ids.tolist() for ids in encoder.encode(batch)] == list(map(LIBRARY.encode, batch))
 
 
 def test_the_sample_corpus_matches_the_library(spark, small_dir):
