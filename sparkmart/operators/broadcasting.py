@@ -2,6 +2,7 @@
 
 Spark sizes a filtered or joined table by its whole inputs, so it takes a small one for huge.
 Adaptive execution finds out in the end, but only after it has shuffled the large side as well.
+It also takes a table that was exploded from a small one for small, and would broadcast it.
 """
 
 from pyspark.sql import DataFrame
@@ -43,8 +44,8 @@ def fits_broadcast(
 def broadcast_if_small(
     rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES, max_rows: int | None = None
 ) -> DataFrame:
-    """The rows marked for broadcast if they fit; otherwise unmarked, for a join that shuffles."""
-    return F.broadcast(rows) if fits_broadcast(rows, max_bytes, max_rows) else rows
+    """The rows marked for broadcast if they fit, and otherwise for a join that shuffles."""
+    return F.broadcast(rows) if fits_broadcast(rows, max_bytes, max_rows) else rows.hint("merge")
 
 
 def part_needed_by(lookup: DataFrame, rows: DataFrame, key: str) -> DataFrame:

@@ -85,7 +85,7 @@ def balanced_lookup(
     if fits_broadcast(lookup, max_rows=max_rows):
         return salted_join(rows, F.broadcast(lookup), on, how, also=also)
     hot = find_hot() if find_hot else find_hot_values(rows.select(on[0]))[0]
-    return salted_join(rows, lookup, on, how, hot, also=also)
+    return salted_join(rows, lookup.hint("merge"), on, how, hot, also=also)
 
 
 def _sample(rows: DataFrame) -> DataFrame:

@@ -77,10 +77,6 @@ class SalesFact:
     def monthly_loads(self) -> list[str]:
         return list(filter(_MONTH.fullmatch, self.table.partitions))
 
-    @property
-    def late_loads(self) -> list[str]:
-        return [load for load in self.table.partitions if load.startswith(LATE_PREFIX)]
-
     def read(self, loads: Iterable[str] | None = None) -> DataFrame:
         """The fact columns of all loads, or of those named."""
         return self.read_with_load(loads).select(*FACT_COLUMNS)

@@ -31,6 +31,8 @@ def root_session() -> SparkSession:
         "spark.sql.artifact.isolation.enabled": "false",
         # On data this small the JVM's optimizing compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # No checksum file is written beside each of the many tiny files.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -12,7 +12,12 @@ from sparkmart.operators.broadcasting import broadcast_if_small
 from sparkmart.operators.grouping import latest_per_key, totals_to_join
 from sparkmart.operators.hierarchy import find_roots
 from sparkmart.operators.history import OPEN_END, periods_by_date, with_next
-from sparkmart.operators.intervals import PeriodIndex, count_covering, count_overlapping
+from sparkmart.operators.intervals import (
+    PeriodIndex,
+    count_covering,
+    count_overlapping,
+    without_overlaps,
+)
 from sparkmart.operators.ordering import number_rows, rank_and_accumulate
 from sparkmart.operators.skew import find_hot_links, find_hot_values, salted_join
 from tests.support import bag, plan_of
@@ -186,3 +191,22 @@ def test_a_side_is_broadcast_only_while_its_measured_size_allows(spark):
         side = spark.range(100).withColumn("text", F.lit("x" * width))
         joined = spark.range(100).join(broadcast_if_small(side, max_bytes=50_000), "id")
         assert ("Broadcast" in plan_of(joined)) == is_broadcast
+
+
+def test_a_side_measured_as_large_is_not_broadcast_on_a_low_estimate(spark):
+    exploded = spark.range(1).selectExpr("explode(sequence(id, 9999L)) AS id")
+    joined = spark.range(10**8).join(broadcast_if_small(exploded, max_bytes=50_000), "id")
+    assert "Broadcast" not in plan_of(joined)
+
+
+def test_as_many_values_can_be_hot_as_there_are_partitions(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", "400")
+    (hot,) = find_hot_values(spark.range(2_000_000).selectExpr("id % 200 AS key"))
+    assert hot == set(range(200))
+
+
+def test_without_overlaps_each_day_keeps_its_highest_key(spark, periods, days):
+    cut = without_overlaps(spark.createDataFrame(periods, PERIOD_SCHEMA), "member", "key")
+    pieces = cut.select("key", "member", "valid_from_date", "valid_to_date").collect()
+    for member, on in days:
+        assert covering(pieces, member, on) == covering(periods, member, on)[-1:]
