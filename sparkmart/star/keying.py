@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,9 @@ class FactKeys:
     def __init__(self, warehouse: Warehouse, supplier_versions: DataFrame | None = None):
         self._warehouse = warehouse
         self._supplier_versions = supplier_versions
+        self._all_periods = None
+        if supplier_versions is not None and warehouse.suppliers.highest_key() <= SMALL_DIMENSION:
+            self._all_periods = _index(supplier_versions)
 
     @classmethod
     def first_versions(cls, warehouse: Warehouse) -> "FactKeys":
@@ -44,12 +47,17 @@ class FactKeys:
 
         The supplier changes delivered through `known_on` are applied first, and only they count.
         """
-        concurrently(
+
+        def after_supplier_changes() -> FactKeys:
+            warehouse.apply_supplier_changes(through=known_on)
+            return cls(warehouse, warehouse.suppliers.known_on(known_on).select(*_VERSION_COLUMNS))
+
+        keys, _ = concurrently(
             warehouse.spark,
-            lambda: warehouse.apply_supplier_changes(through=known_on),
+            after_supplier_changes,
             lambda: warehouse.ensure_dimensions("dim_customer", "dim_stock_item"),
         )
-        return cls(warehouse, warehouse.suppliers.known_on(known_on).select(*_VERSION_COLUMNS))
+        return keys
 
     @classmethod
     def valid_as_known_each_day(cls, warehouse: Warehouse, feed: str) -> "FactKeys":
@@ -93,16 +101,11 @@ class FactKeys:
             bound = warehouse.suppliers.highest_key()
             first = needed(warehouse.suppliers, first, suppliers)
             return paired(balanced_lookup(items, first, "supplier_id", "left", max_rows=bound))
-        own_versions = needed(warehouse.suppliers, versions, suppliers)
-        periods = self._all_periods if own_versions is versions else _index(own_versions)
+        periods = self._all_periods or _index(needed(warehouse.suppliers, versions, suppliers))
         hot = partial(find_hot_links, sales.lines, suppliers, "stock_item_id", "supplier_id")
         is_known = F.expr(f"{day} BETWEEN known_from AND known_to") if _is_dated(versions) else None
         return periods.join(paired(periods.prepare(items)), F.col("order_date"), hot, is_known)
 
-    @cached_property
-    def _all_periods(self) -> PeriodIndex:
-        return _index(self._supplier_versions)
-
 
 def as_fact_rows(keyed_sales: DataFrame, *keep: str) -> DataFrame:
     """Sales that have their customer, item and supplier keys, in the columns of the fact."""
