@@ -18,6 +18,7 @@ from sparkmart.operators.merge import key_set, partitions_of
 from sparkmart.operators.skew import balanced_lookup
 from sparkmart.session import concurrently, materialize
 from sparkmart.sources.extracts import folder_dates
+from sparkmart.sources.files import Location
 from sparkmart.sources.sales import SALES_EXTRACTS
 from sparkmart.sources.schemas import SCHEMAS
 from sparkmart.star.fact import month_load
@@ -32,9 +33,12 @@ class NewFiles:
 
     def __init__(self, warehouse: Warehouse, extract: str, folder: str):
         self._extracts, self._extract = warehouse.extracts, extract
-        self._seen = warehouse.table(f"{folder}/_files", "path string, length bigint")
-        listed = self._extracts.files(extract)
-        self._files = materialize(listed.join(self._seen.read(), listed.columns, "anti"))
+        self._seen = Location(warehouse.spark, f"{warehouse.root}/seen_files/{folder}")
+        files = self._extracts.files(extract)
+        if self._seen.exists():
+            seen = warehouse.spark.read.json(self._seen.uri, files.schema)
+            files = files.join(seen, files.columns, "anti")
+        self._files = materialize(files)
         # Spark itself lists these paths on the submitting machine in order to read them.
         self.paths = [file.path for file in self._files.collect()]
 
@@ -44,7 +48,7 @@ class NewFiles:
 
     def mark_seen(self) -> None:
         """Do this last: after a stop before it, their days are only looked at once more."""
-        self._seen.publish(self._seen.stage(self._files.coalesce(1)))
+        self._files.hint("rebalance").write.json(self._seen.uri, mode="append")
 
 
 def read_delivery(warehouse: Warehouse, extract: str, day: date) -> DataFrame:

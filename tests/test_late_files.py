@@ -3,23 +3,18 @@
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from sparkmart.jobs import JOBS
 from sparkmart.plans import dimension_loads, fact_loads
+from sparkmart.plans.deliveries import NewFiles
 from sparkmart.sources.extracts import Extracts
 from sparkmart.sources.sales import SALES_EXTRACTS
 from sparkmart.star.warehouse import Warehouse
 from tests import awkward
-from tests.support import (
-    assert_matches_sql,
-    bag,
-    data_files,
-    spoil_files_except,
-    stopping_before_publish,
-    write_extracts,
-)
+from tests.support import assert_matches_sql, bag, data_files, spoil_files_except, write_extracts
 
 
 def every_other_row(first: int, *extracts: str) -> dict[str, list[tuple]]:
@@ -38,7 +33,7 @@ def test_further_files_of_either_feed_give_what_a_fresh_run_gives(spark, tmp_pat
     source = half_delivered(tmp_path, *SALES_EXTRACTS)
     JOBS[job](spark, source, lake)
     write_extracts(source, every_other_row(1, "sales_orders"))
-    with stopping_before_publish(lambda table: table.root.endswith("_files")):
+    with mock.patch.object(NewFiles, "mark_seen", side_effect=OSError), pytest.raises(OSError):
         JOBS[job](spark, source, lake)
     JOBS[job](spark, source, lake)
     write_extracts(source, every_other_row(1, "sales_order_lines"))
