@@ -1,10 +1,10 @@
 """Finding benchmark passages in documents, by a prefix-filtered set join.
 
-A window of a benchmark item is a set of word shingles, each at a fixed offset. A document can hold
-the window only if it holds all of them, so with the shingles ordered by their rarity in the corpus
-the necessary prefix is the first alone. Documents are joined with the windows on that shingle. A
-match fixes where the window would have to lie; if the document is long enough on both sides, the
-words there are compared with the window's.
+A window of a benchmark item is a set of word shingles, each at a fixed offset. If a document may
+lack k of them and still hold the window, it has one of any k + 1. So the shingles are ordered by
+their rarity in the corpus, and documents are joined with the windows on that prefix alone. A match
+fixes where the window would have to lie; if the document is long enough on both sides, the words
+there are compared with the window's.
 
 Tasks pass on only the shingles that a bit filter of bounded size lets through. A large benchmark
 makes the filter let more through, which costs time but changes no result.
@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -40,12 +41,17 @@ class Decontamination:
     wordless texts have no windows and no hits. A document is contaminated if it has hits and they
     are at least `min_share` of its words. Items with one id count as one, a null id included.
 
+    A window occurs where at least `min_containment` of its shingles stand at their places. At 1
+    that is word for word, and `shingle_words` decides only how the work is done. At 8/11, the
+    default window is also found with any one word changed. All words of an occurrence are hit.
+
     Repeated rows get the same result. Texts of any length are searched whole, other columns play
-    no part, and an empty benchmark hits nothing. `shingle_words` decides only how the work is done.
+    no part, and an empty benchmark hits nothing.
     """
 
     window_words: int = 13
     min_share: Fraction = Fraction(1, 20)
+    min_containment: Fraction = Fraction(1)
     shingle_words: int = 3
     id_col: str = "doc_id"
     text_col: str = "text"
@@ -55,6 +61,8 @@ class Decontamination:
     def __post_init__(self):
         if min(self.window_words, self.shingle_words) < 1:
             raise ValueError("Windows and shingles need at least one word")
+        if not 0 < self.min_containment <= 1:
+            raise ValueError("The containment must be above 0 and at most 1")
 
     def overlaps(self, docs: DataFrame, items: DataFrame) -> DataFrame:
         """For every row its id, `n_words`, `n_hit` and `contaminated`, and two sorted arrays.
@@ -72,7 +80,7 @@ class Decontamination:
     def _overlaps(self, docs: DataFrame, items: DataFrame) -> DataFrame:
         texts = keyed_texts(docs, self.id_col, self.text_col)
         windows = self._windows(items)
-        prefixes = self._rarest_shingles(windows, texts)
+        prefixes = self._prefixes(windows, texts)
         probe = partial(self._probes, ShingleFilter(prefixes))
         probed = materialize(flat_map_texts(texts, probe, _PROBES))
         hits = self._hits(self._occurrences(probed.dropna(subset="shingle"), prefixes), windows)
@@ -98,8 +106,11 @@ class Decontamination:
         windows = by_item.select("item_id", F.inline("windows"))
         return materialize(windows.withColumn("window_hash", F.xxhash64("words")).distinct())
 
-    def _rarest_shingles(self, windows: DataFrame, texts: DataFrame) -> DataFrame:
-        """For each distinct window its `shingle` that is rarest, with `offset` and `size`."""
+    def _prefixes(self, windows: DataFrame, texts: DataFrame) -> DataFrame:
+        """The rarest shingles of each distinct window, one more than it can `spare`.
+
+        Each `shingle` is a row, with its `offset` and `size`.
+        """
         shingles = windows.selectExpr(
             "words",
             f"least(size(words), {self.shingle_words}) AS size",
@@ -110,17 +121,26 @@ class Decontamination:
         found = found.select(F.explode("shingles").alias("shingle"))
         counts = materialize(found.groupBy("shingle").count())
         rarity = F.struct(F.coalesce("count", F.lit(0)), "shingle", "offset")
+        by_length = [n - ceil(n * self.min_containment) for n in range(self.window_words + 1)]
         return materialize(
             balanced_lookup(shingles, counts, "shingle", "left")
             .groupBy("words", "size")
-            .agg(F.min(rarity).alias("rarest"))
-            .select("words", "size", "rarest.shingle", "rarest.offset")
+            .agg(F.sort_array(F.collect_set(rarity)).alias("by_rarity"))
+            .withColumn("spare", F.get(F.lit(by_length), F.size("by_rarity")))
+            .withColumn("rare", F.expr("explode(slice(by_rarity, 1, spare + 1))"))
+            .select("words", "size", "spare", "rare.shingle", "rare.offset")
         )
 
     def _occurrences(self, probes: DataFrame, prefixes: DataFrame) -> DataFrame:
-        """The document's `key`, the `start` and the window's `words` of every occurrence."""
+        """The document's `key`, the `start` and the window's `words` of every occurrence.
+
+        An occurrence comes once for each prefix shingle that it has.
+        """
         in_bounds = "position >= offset AND position - offset + size(words) <= n_words"
-        contained = "slice(context, before - offset + 1, size(words)) = words"
+        equal = "slice(context, before - offset + 1, size(words)) = words"
+        differs = "slice(context, before - offset + at, size) != slice(words, at, size)"
+        lacking = f"size(filter(sequence(1, size(words) - size + 1), at -> {differs}))"
+        contained = equal if self.min_containment == 1 else f"{lacking} <= spare"
         verified = F.expr(f"IF({in_bounds}, {contained}, false)")
         matches = balanced_lookup(probes, prefixes, "shingle", also=verified)
         return matches.selectExpr("key", "position - offset AS start", "words")

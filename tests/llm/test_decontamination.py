@@ -1,6 +1,8 @@
 import random
 import re
 from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -94,6 +96,43 @@ def test_dense_overlaps_match_brute_force(spread_spark, monkeypatch, shingle_wor
     assert overlaps(spread_spark, search, rows, items) == by_brute_force(rows, items, 5)
 
 
+@pytest.mark.parametrize("containment", [Fraction(1, 2), Fraction(4, 5)])
+def test_partial_containment_matches_a_comparison_at_every_place(spread_spark, containment):
+    generator = random.Random(16)
+    texts = [prose(generator, generator.randrange(30), 4) for _ in range(80)]
+    items = [prose(generator, generator.randrange(3, 10), 4) for _ in range(12)]
+
+    def placed_shingles(words: list[str], size: int) -> list[set]:
+        runs = (words[start : start + size] for start in range(len(words) - size + 1))
+        return [set(enumerate(zip(run, run[1:]))) for run in runs]
+
+    expected = {}
+    for doc_id, words in enumerate(texts):
+        hit, found = set(), set()
+        for item_id, item in enumerate(items):
+            size = min(6, len(item))
+            places = enumerate(placed_shingles(words, size))
+            for (start, held), window in product(places, placed_shingles(item, size)):
+                if len(held & window) >= containment * len(window):
+                    hit.update(range(start, start + size))
+                    found.add(item_id)
+        expected[doc_id] = (*sorted(hit),), found
+    search = Decontamination(window_words=6, shingle_words=2, min_containment=containment)
+    tables = (list(enumerate(map(" ".join, table))) for table in (texts, items))
+    assert {row[0]: row[3:5] for row in overlaps(spread_spark, search, *tables)} == expected
+
+
+def test_an_item_with_every_tenth_word_changed_is_found_by_partial_containment(spark):
+    generator = random.Random(17)
+    item = prose(generator, 60)
+    edited = ["changed" if number % 10 == 5 else word for number, word in enumerate(item)]
+    docs = documents(spark, [(1, " ".join(edited)), (2, " ".join(prose(generator, 60)))])
+    items = documents(spark, [(1, " ".join(item))], "item_id")
+    assert Decontamination().filter(docs, items).count() == 2
+    kept = Decontamination(min_containment=Fraction(8, 11)).filter(docs, items)
+    assert kept.select("doc_id").collect() == [(2,)]
+
+
 def test_the_filter_drops_from_a_twentieth_of_the_words_on(spark):
     generator = random.Random(5)
     item = prose(generator, 20)
