@@ -4,12 +4,13 @@ Files pass through Spark's own reader and writer. So they can lie on any file sy
 reaches, and a task that is lost and run again leaves no second copy of its records.
 """
 
-import gzip
 import io
 import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import Any, BinaryIO
 
 import pyarrow as pa
@@ -42,7 +43,9 @@ RECORDS = pa.schema(
 )
 
 BLOCK_BYTES = 2**20
-_GZIP_WINDOW, _GZIP_MAGIC = 31, b"\x1f\x8b"
+_GZIP_WINDOW = 31
+# Every record starts with this. A payload may hold it too, so only Content-Length ends a record.
+_RECORD_START = "WARC/"
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
 
 
@@ -68,13 +71,19 @@ def write_archives(records: DataFrame, folder: str, archive_bytes: int = 32 * 2*
 def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """The response and revisit records in the .warc and .warc.gz files of a folder.
 
-    A task holds one file as stored and unpacks it record by record. Without `payloads` that column
-    is null. A damaged file is an error, never a shorter result.
+    A .warc.gz file of any size streams through its task a few records at a time. A plain .warc
+    file is held whole, as Spark might otherwise split it inside a payload. Without `payloads` that
+    column is null. A damaged file is an error, never a shorter result.
     """
     prepare_workers(spark)
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}")
-    unpack = partial(_unpack, payloads)
-    return files.select("content").mapInArrow(unpack, from_arrow_schema(RECORDS))
+
+    def pieces(pattern: str, **options: str | bool) -> DataFrame:
+        reader = spark.read.options(pathGlobFilter=pattern, ignoreCorruptFiles=False, **options)
+        scan = reader.format("text").load(folder)
+        return scan.select("_metadata.file_path", F.col("value").cast("binary"))
+
+    files = pieces("*.warc.gz", lineSep=_RECORD_START).union(pieces("*.warc", wholetext=True))
+    return files.mapInArrow(partial(_unpack, payloads), from_arrow_schema(RECORDS))
 
 
 def serialize(record: Record) -> bytes:
@@ -112,7 +121,7 @@ def _read_fields(archive: BinaryIO) -> dict[str, str]:
     fields, name = {}, ""
     while line := archive.readline().decode(errors="replace").rstrip("\r\n"):
         if line[0] in " \t":
-            fields[name] += " " + line.strip(" \t")
+            fields[name] = (fields[name] + " " + line.lstrip(" \t")).strip(" \t")
         else:
             name, _, value = line.partition(":")
             fields[name := name.lower()] = value.strip(" \t")
@@ -129,9 +138,9 @@ def _blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _unpack(payloads: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for content in (file.as_py() for batch in batches for file in batch["content"]):
-        stored = io.BytesIO(content)
-        records = parse(gzip.open(stored) if content.startswith(_GZIP_MAGIC) else stored)
+    pieces = (piece for batch in batches for piece in batch.to_pylist())
+    for _, of_file in groupby(pieces, itemgetter("file_path")):
+        records = parse(io.BufferedReader(_Rejoined(map(itemgetter("value"), of_file))))
         weighed = (
             (record if payloads else record | {"payload": None}, record["payload_bytes"] + 512)
             for record in records
@@ -140,6 +149,23 @@ def _unpack(payloads: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             yield pa.RecordBatch.from_pylist(group, RECORDS)
 
 
+class _Rejoined(io.RawIOBase):
+    """The bytes of a file, from the pieces that the text reader has cut it into."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._current = pieces, io.BytesIO(next(pieces))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        count = self._current.readinto(buffer)
+        if not count and (piece := next(self._pieces, None)) is not None:
+            self._current = io.BytesIO(_RECORD_START.encode() + piece)
+            count = self._current.readinto(buffer)
+        return count
+
+
 def _groups[Item](weighed: Iterable[tuple[Item, int]], limit: int) -> Iterator[list[Item]]:
     """Consecutive items, closing a group as soon as its weight reaches the limit."""
     group, total = [], 0

@@ -117,6 +117,27 @@ def test_archives_of_other_tools_are_rewritten_with_each_payload_once(spark, tmp
     ]
 
 
+@pytest.mark.parametrize("name, pack", [("a.warc.gz", gzip.compress), ("a.warc", bytes)])
+def test_payloads_full_of_record_starts_survive_any_cut(spark, tmp_path, name, pack):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    generator = random.Random(18)
+    parts = [b"W", b"WA", b"WAR", b"WARC", b"C/", b"\r\n", b"\xff\0", LOOKS_LIKE_A_RECORD.encode()]
+    payloads = [b"".join(generator.choices(parts, k=n * 10)) for n in range(200)]
+    records = (foreign_record("response", str(n), payload) for n, payload in enumerate(payloads))
+    Path(tmp_path, name).write_bytes(b"".join(map(pack, records)))
+    found = warc_files.read_archives(spark, str(tmp_path)).select("target_uri", "payload")
+    assert bag(found) == Counter((str(n), payload) for n, payload in enumerate(payloads))
+
+
+def test_a_packed_archive_that_is_cut_off_is_an_error_in_any_session(spark, tmp_path):
+    spark.conf.set("spark.sql.files.ignoreCorruptFiles", "true")
+    member = gzip.compress(foreign_record("response", "a", random.Random(19).randbytes(5000)))
+    Path(tmp_path, "a.warc.gz").write_bytes(member + member[:-2000])
+    with pytest.raises(Exception, match="a.warc.gz"):
+        warc_files.read_archives(spark, str(tmp_path)).collect()
+
+
 @pytest.mark.parametrize("damage", [lambda whole: whole[:-8], lambda whole: whole + b"junk"])
 def test_a_damaged_archive_is_an_error(damage):
     with pytest.raises(ValueError):
