@@ -108,7 +108,7 @@ def registered_extracts(extracts: Extracts) -> Iterator[str]:
                 path=Location(spark, extracts.path(name)).absolute_uri(),
                 source="csv" if is_text else "parquet",
                 schema=StructType.fromDDL(SCHEMAS[name]),
-                **(delimited.READ_OPTIONS if is_text else {}),
+                **(delimited.read_options(SCHEMAS[name]) if is_text else {}),
             )
         yield schema
     finally:

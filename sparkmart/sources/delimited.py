@@ -24,15 +24,9 @@ FORMAT = {
 }
 WRITE_OPTIONS = {**FORMAT, "quoteAll": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 # A header or value that contradicts the declared schema fails the read instead of binding wrongly.
-READ_OPTIONS = {
-    **FORMAT,
-    "multiLine": "true",
-    "enforceSchema": "false",
-    "mode": "FAILFAST",
-    "pathGlobFilter": "*.csv",
-}
+_READ_OPTIONS = {**FORMAT, "enforceSchema": "false", "mode": "FAILFAST", "pathGlobFilter": "*.csv"}
 
-# Values may span lines, so one task has to read a whole file. This keeps that task short.
+# Where values may span lines, one task has to read a whole file. This keeps that task short.
 ROWS_PER_FILE = 1_000_000
 
 
@@ -45,9 +39,20 @@ def write_delimited(rows: DataFrame, folder: str, partition_by: str | None = Non
     writer.options(**WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
 
 
+def read_options(schema: str | StructType) -> dict[str, str]:
+    """The reader's options for files with these columns.
+
+    Only text can hold a line break. A file without any, such as one of order lines, is therefore
+    split at line ends and read by as many tasks as its size calls for.
+    """
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    has_text = any(isinstance(field.dataType, StringType) for field in fields)
+    return {**_READ_OPTIONS, "multiLine": str(has_text).lower()}
+
+
 def read_delimited(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read all files of a folder under a declared schema. Empty fields are null."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(folder)
+    return spark.read.schema(schema).options(**read_options(schema)).csv(folder)
 
 
 def read_by_header(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -57,7 +62,7 @@ def read_by_header(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     is read. A file that lacks a declared column fails the read.
     """
     first_blocks = (
-        spark.read.text(folder, lineSep="\n", pathGlobFilter=READ_OPTIONS["pathGlobFilter"])
+        spark.read.text(folder, lineSep="\n", pathGlobFilter=_READ_OPTIONS["pathGlobFilter"])
         .where("_metadata.file_block_start = 0")
         .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
     )
@@ -78,7 +83,7 @@ def _read_layout(spark: SparkSession, header: str, files: list[str], schema: str
     if unbound:
         raise ValueError(f"{files[0]} lacks {', '.join(field.name for field in unbound.values())}")
     line_end = "\r\n" if header.endswith("\r") else "\n"
-    options = {**READ_OPTIONS, "enforceSchema": "true", "lineSep": line_end}
+    options = {**read_options(StructType(fields)), "enforceSchema": "true", "lineSep": line_end}
     paths = [without_wildcards(unquote(file)) for file in files]
     rows = spark.read.schema(StructType(fields)).options(**options).csv(paths)
     return rows.select(declared.names)

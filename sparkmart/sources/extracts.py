@@ -51,7 +51,7 @@ class Extracts:
         if self.is_split_by_day(name):
             reader = reader.option("basePath", self.path(name))
         if self.is_text(name):
-            return reader.options(**delimited.READ_OPTIONS).csv(paths)
+            return reader.options(**delimited.read_options(SCHEMAS[name])).csv(paths)
         return reader.parquet(*paths)
 
     def delivered_on(self, name: str, days: Iterable[date]) -> DataFrame:
@@ -89,7 +89,7 @@ class Extracts:
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self.is_text(name):
-            return reader.options(**delimited.READ_OPTIONS).csv(self.path(name))
+            return reader.options(**delimited.read_options(SCHEMAS[name])).csv(self.path(name))
         if Location(self.spark, self.path(name)).is_file():
             # A file stream takes a folder or a pattern, but not the name of a single file.
             return reader.parquet(f"{self.root}/{{{name}.parquet}}")

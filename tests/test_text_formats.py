@@ -116,6 +116,14 @@ def test_a_delimited_file_with_another_header_is_refused(spark, tmp_path):
         read_delimited(spark, str(tmp_path), "a int, b int").collect()
 
 
+def test_a_large_delimited_file_without_text_is_read_by_many_tasks(spark, tmp_path):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    write_files(tmp_path, {"large.csv": ["a|b", *(f'"{n}"|{n % 3 or ""}' for n in range(3000))]})
+    rows = read_delimited(spark, str(tmp_path), "a int, b int")
+    assert rows.select(F.spark_partition_id()).distinct().count() > 5
+    assert bag(rows) == Counter((n, n % 3 or None) for n in range(3000))
+
+
 def test_lines_of_a_file_read_in_blocks_keep_their_numbers(spark, tmp_path):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
     files = {"a=1/big file+1.csv": [f"row {n}" * (n % 3) for n in range(3000)], "b.txt": ["one"]}
