@@ -1,20 +1,46 @@
 """Merging rows into a partitioned table, rewriting only the partitions that lose a row."""
 
 from collections.abc import Iterable
+from heapq import nlargest
+from itertools import batched, chain, pairwise
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sparkmart.operators.broadcasting import broadcast_if_small
 from sparkmart.session import materialize
 from sparkmart.sources.lake import Table
 
+# Keys are summed up in about this many stretches at most, and these in a few ranges for the scan.
+MAX_STRETCHES = 4096
+MAX_RANGES = 16
+
 
 def key_set(rows: DataFrame, key: str) -> DataFrame:
     """The distinct values of a key, stored for picking their rows out of much larger tables."""
     return materialize(rows.select(key).distinct())
 
 
+def in_key_ranges(keys: DataFrame) -> Column:
+    """A condition that every value of a set of integer keys meets, and that skips its widest gaps.
+
+    Unlike a join, it reaches a Parquet scan, which then leaves out the row groups and pages whose
+    keys all lie elsewhere. A stray key costs a range of its own and does not widen the others.
+    """
+    (key,), shifts = keys.columns, range(0, 64, 8)
+    keys = keys.dropna().select(F.col(key).cast("bigint"))
+    counts = keys.agg(*(F.approx_count_distinct(F.shiftright(key, by), 0.2) for by in shifts))
+    shift = next(by for by, n in zip(shifts, counts.first(), strict=True) if n <= MAX_STRETCHES)
+    ends = keys.groupBy(F.shiftright(key, shift)).agg(F.min(key), F.max(key)).collect()
+    if not (stretches := sorted((low, high) for _, low, high in ends)):
+        return F.lit(False)
+    gaps = ((high, low) for (_, high), (low, _) in pairwise(stretches))
+    widest = sorted(nlargest(MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    ranges = batched([stretches[0][0], *chain(*widest), stretches[-1][1]], 2)
+    return F.expr(" OR ".join(f"{key} BETWEEN {low}L AND {high}L" for low, high in ranges))
+
+
 def partitions_of(rows: DataFrame, table: Table) -> list[str]:
     """The names of the table's partitions to which `rows` belong."""
     return [str(name) for (name,) in rows.select(table.partition_by).distinct().collect()]

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from sparkmart.functions.dates import month_folder, on_days
 from sparkmart.operators.grouping import union_all
-from sparkmart.operators.merge import key_set, partitions_of
+from sparkmart.operators.merge import in_key_ranges, key_set, partitions_of
 from sparkmart.operators.skew import balanced_lookup
 from sparkmart.session import concurrently, materialize
 from sparkmart.sources.extracts import folder_dates
@@ -94,9 +94,13 @@ class DeliveryLog:
         return self.read(later).where(~self.is_within(earlier))
 
     def with_ids(self, ids: DataFrame, mark: Mark) -> DataFrame:
-        """The rows up to a mark with one of the ids. Of other months only that column is read."""
-        anywhere = balanced_lookup(self.table.read(), ids, ids.columns, "semi")
-        rows = self.table.read(partitions_of(anywhere, self.table)).where(self.is_within(mark))
+        """The rows up to a mark with one of the ids.
+
+        Of other months only that column is read, and only the pages whose ids come near these.
+        """
+        is_candidate = in_key_ranges(ids) & self.is_within(mark)
+        anywhere = balanced_lookup(self.table.read().where(is_candidate), ids, ids.columns, "semi")
+        rows = self.table.read(partitions_of(anywhere, self.table)).where(is_candidate)
         found = balanced_lookup(rows, ids, ids.columns, "semi")
         return materialize(found.select(*self._columns, "intake"))
 
@@ -115,7 +119,8 @@ class DeliveryLog:
 
     def _add(self, rows: DataFrame) -> None:
         placed = {"intake": F.lit(self.table.version + 1), "month": month_folder("folder_date")}
-        self.table.publish(self.table.stage(rows.withColumns(placed), sort_by=["folder_date"]))
+        staged = self.table.stage(rows.withColumns(placed), sort_by=["folder_date", "order_id"])
+        self.table.publish(staged)
 
 
 class SalesLog:
