@@ -34,7 +34,8 @@ def root_session() -> SparkSession:
         # No checksum file is written beside each of the many tiny files.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails is run again.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

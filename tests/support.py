@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmart.plain_sql import plain_sql
@@ -117,6 +118,17 @@ def stopping_before_publish(when: Callable[[Table], bool]) -> Iterator[None]:
             yield
 
 
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, but each task that reads them is lost at their end on its first attempt."""
+
+    def pass_on_then_fail(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost by the test")
+
+    return rows.mapInArrow(pass_on_then_fail, rows.schema)
+
+
 def _arrow_schema(columns: str) -> pa.Schema:
     with duckdb.connect() as connection:
         connection.execute(f"CREATE TABLE t ({columns.replace('timestamp_ntz', 'timestamp')})")
