@@ -10,6 +10,7 @@ import re
 import string
 from collections.abc import Callable, Iterable
 from functools import cache, partial
+from ipaddress import AddressValueError, IPv6Address
 from itertools import product
 from typing import NamedTuple
 
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 from sparkmart.llm.documents import column, utf8
 from sparkmart.llm.workers import batch_function
 
-# Kinds that are known by their form alone, and those that need a scheme or a cue.
+# Kinds that one plain pattern describes, and those that need a scheme, a cue or a fuller grammar.
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "url", "account")
+KINDS = (*BASE_KINDS, "url", "account", "ipv6", "spelled_email")
 
 
 class Span(NamedTuple):
@@ -103,6 +104,9 @@ def _mask_each(kinds: frozenset[str], texts: list[bytes]) -> list[str]:
 _ALPHANUMERIC = frozenset(string.ascii_lowercase + string.digits)
 _MAILBOX = _ALPHANUMERIC | frozenset("._%+-")
 _DOMAIN = re.compile(r"[a-z0-9-]++(?:\.[a-z0-9-]++)++")
+_SPELLED_DOMAIN = re.compile(r" ?[a-z0-9-]++(?:(?:\.| ?[\[({]dot[\])}] ?)[a-z0-9-]++)++")
+# Every IPv6 address of a host starts with four digits, unlike a time or a slice in a program.
+_HEX_GROUPS = re.compile(r"(?<!\w)[0-9a-f]{4}:[0-9a-f:.]{0,39}[0-9a-f](?![:.]{0,2}\w)")
 _DOTTED_NUMBERS = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
 _GROUPED_DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _DIALLED = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
@@ -123,6 +127,18 @@ def _parse_email(text: str, start: int, end: int, free_from: int) -> Candidate |
     return domain and Candidate(first, domain.end(), True)
 
 
+def _parse_spelled_email(text: str, start: int, end: int, free_from: int) -> Candidate | None:
+    last = start - (text[start - 1 : start] == " ")
+    first = _run_start(text, last, free_from, _MAILBOX)
+    domain = _SPELLED_DOMAIN.match(text, end) if first < last else None
+    return domain and Candidate(first, domain.end(), True)
+
+
+def _parse_ipv6(text: str, start: int, end: int, free_from: int) -> Candidate | None:
+    found = _HEX_GROUPS.match(text, max(end - len("2001:"), free_from))
+    return found and Candidate(*found.span(), _is_ipv6(found[0]))
+
+
 def _parse_ip(text: str, start: int, end: int, free_from: int) -> Candidate | None:
     found = _DOTTED_NUMBERS.match(text, _run_start(text, start, free_from, string.digits))
     if found is None:
@@ -178,6 +194,14 @@ def _run_start(text: str, at: int, limit: int, allowed: Iterable[str]) -> int:
     return at
 
 
+def _is_ipv6(candidate: str) -> bool:
+    try:
+        IPv6Address(candidate)
+    except AddressValueError:
+        return False
+    return True
+
+
 def _passes_luhn(digits: str) -> bool:
     backwards = [int(digit) for digit in reversed(digits)]
     return (sum(backwards[::2]) + sum(_LUHN_DOUBLES[digit] for digit in backwards[1::2])) % 10 == 0
@@ -197,6 +221,8 @@ _RULES: list[tuple[str, Iterable[str], Parser]] = [
     ("account", ["iban"], _parse_iban),
     ("account", ["account", "acct", "ssn"], partial(_parse_after_cue, _ACCOUNT_NUMBER)),
     ("account", ["username", "user name", "login"], partial(_parse_after_cue, _USER_NAME)),
+    ("ipv6", [f"{digit:x}:" for digit in range(16)], _parse_ipv6),
+    ("spelled_email", ["[at]", "(at)", "{at}"], _parse_spelled_email),
 ]
 
 

@@ -65,13 +65,20 @@ def test_anchors_find_what_a_scan_with_regular_expressions_finds(text):
         ("on account of 1234567 things, my subaccount 1234567", []),
         ("😀 username: ann_b. Ask @ann_b!", [("account", "ann_b"), ("account", "@ann_b")]),
         ("login failed for word@@@ @ @x a@handle", []),
+        ("ip:2001:DB8::8a2e:7. [fe80::1]:80", [("ipv6", "2001:DB8::8a2e:7"), ("ipv6", "fe80::1")]),
+        ("x[1::2], std::bad, 2021:06:22, 2001:db8::1::2, 12001::1 and 2001:db8::1g", []),
+        ("a.b [AT] example [dot] org.", [("spelled_email", "a.b [AT] example [dot] org")]),
+        ("ann(at)example.org", [("spelled_email", "ann(at)example.org")]),
+        ("[at] example.org, we meet (at) noon", []),
     ],
 )
 def test_schemes_and_cues_add_spans(text, expected):
     assert [(kind, text[a:b]) for kind, a, b in pii.find_spans(text.encode())] == expected
 
 
-@pytest.mark.parametrize("unit", ["a", "a@", "1", "1.", "+1 ", "a.", "http://", "iban "])
+@pytest.mark.parametrize(
+    "unit", ["a", "a@", "1", "1.", "+1 ", "a.", "http://", "iban ", "abcd:", "a[at]"]
+)
 def test_a_long_run_of_near_misses_takes_linear_time(unit):
     text = f"{unit * 200_000} ann@example.org"
     assert pii.find_spans(text.encode())[-1] == ("email", len(text) - 15, len(text))
