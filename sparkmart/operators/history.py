@@ -14,13 +14,21 @@ KEYS_PER_BLOCK = 100_000
 
 
 def with_next(
-    rows: DataFrame, member: str, key: str, value: str, keys_per_block: int = KEYS_PER_BLOCK
+    rows: DataFrame,
+    member: str,
+    key: str,
+    value: str,
+    keys_per_block: int = KEYS_PER_BLOCK,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Add `next`: the never-null `value` of the member's row with the next unique integer `key`.
 
     This is `lead` over the member, except that no task needs all rows of a member. They are taken
     in blocks of consecutive keys, and the last row of a block looks at the head of the next one.
+    A known bound `max_rows` spares that step if it proves that one block would hold all rows.
     """
+    if max_rows is not None and max_rows <= keys_per_block:
+        return rows.withColumn("next", F.lead(value).over(Window.partitionBy(member).orderBy(key)))
     blocked = rows.withColumn("_block", F.floor(F.col(key) / keys_per_block))
     next_head = F.lead("_head").over(Window.partitionBy(member).orderBy("_block"))
     bridges = (
@@ -37,16 +45,20 @@ def with_next(
     )
 
 
-def periods_by_key(versions: DataFrame, member: str, key: str) -> DataFrame:
+def periods_by_key(
+    versions: DataFrame, member: str, key: str, max_rows: int | None = None
+) -> DataFrame:
     """Add `valid_to_date` and `active_member`, taking a member's versions in the order of keys.
 
     Each version ends the day before the next one starts. Order of arrival rules even if dates
     repeat or run backwards, so periods can be empty or overlap.
     """
-    return _closed(with_next(versions, member, key, "valid_from_date"), OPEN_END)
+    return _closed(with_next(versions, member, key, "valid_from_date", max_rows=max_rows), OPEN_END)
 
 
-def periods_as_known(versions: DataFrame, member: str, key: str) -> DataFrame:
+def periods_as_known(
+    versions: DataFrame, member: str, key: str, max_rows: int | None = None
+) -> DataFrame:
     """The periods in key order as they looked on any day from `known_from` to `known_to`.
 
     Versions come with `known_from`, which never falls as keys rise. Each is open-ended until its
@@ -56,7 +68,7 @@ def periods_as_known(versions: DataFrame, member: str, key: str) -> DataFrame:
     while_open = f"DATE'{OPEN_END}', known_from, coalesce(next.known_from - 1, DATE'{date.max}')"
     once_closed = f"next.valid_from_date - 1, next.known_from, DATE'{date.max}'"
     return (
-        with_next(starts, member, key, "_starts")
+        with_next(starts, member, key, "_starts", max_rows=max_rows)
         .selectExpr(
             *versions.drop("known_from").columns,
             f"stack(2, {while_open}, {once_closed}) AS (valid_to_date, known_from, known_to)",

@@ -92,7 +92,8 @@ class Dimension:
 
     def history(self, known_on: date = date.max) -> DataFrame:
         """The type 2 view: each version with its period, leaving out folders after `known_on`."""
-        return periods_by_key(self.known_on(known_on), self.spec.member, self.spec.key)
+        versions = self.known_on(known_on)
+        return periods_by_key(versions, self.spec.member, self.spec.key, self.highest_key())
 
     def first_keys(self, versions: DataFrame | None = None) -> DataFrame:
         """Each member with the key of its first version, so that a lookup never multiplies rows.
@@ -136,18 +137,20 @@ class Dimension:
         order: Sequence[str],
         folders_per_step: int = FOLDERS_PER_STEP,
         feed: str = EXTRACT,
+        delivered: Mapping[date, int] | None = None,
     ) -> None:
         """Write one batch for each folder_date of `changes` that has rows not applied yet.
 
         Keys continue by folder, then by member, then by `order`. Rows that join a folder after it
-        was applied become a further batch, so no stored key changes.
+        was applied become a further batch, so no stored key changes. Pass the rows `delivered` per
+        folder if they have been counted already.
         """
         if not self.table.published:
             raise RuntimeError(f"{self.table.root} needs its first batch before any changes")
         applied = Counter()
         for batch in self.change_batches:
             applied[batch.feed, date.fromisoformat(batch.folder)] += batch.rows
-        delivered = rows_per_folder(changes)
+        delivered = rows_per_folder(changes) if delivered is None else delivered
         new_rows = {day: rows - applied[feed, day] for day, rows in delivered.items()}
         for days in batched(sorted(day for day in new_rows if new_rows[day] > 0), folders_per_step):
             added = [

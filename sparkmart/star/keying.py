@@ -33,7 +33,7 @@ class FactKeys:
         self._supplier_versions = supplier_versions
         self._all_periods = None
         if supplier_versions is not None and warehouse.suppliers.highest_key() <= SMALL_DIMENSION:
-            self._all_periods = _index(supplier_versions)
+            self._all_periods = _index(supplier_versions, warehouse.suppliers.highest_key())
 
     @classmethod
     def first_versions(cls, warehouse: Warehouse) -> "FactKeys":
@@ -121,9 +121,9 @@ def item_suppliers(warehouse: Warehouse) -> DataFrame:
     return warehouse.extracts.read("stock_items").select("stock_item_id", "supplier_id")
 
 
-def _index(versions: DataFrame) -> PeriodIndex:
+def _index(versions: DataFrame, max_rows: int | None = None) -> PeriodIndex:
     to_periods = periods_as_known if _is_dated(versions) else periods_by_key
-    periods = to_periods(versions, "supplier_id", "supplier_key").drop("active_member")
+    periods = to_periods(versions, "supplier_id", "supplier_key", max_rows).drop("active_member")
     return PeriodIndex(periods, "supplier_id")
 
 

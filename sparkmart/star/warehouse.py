@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sparkmart.session import concurrently
-from sparkmart.sources.extracts import Extracts
+from sparkmart.sources.extracts import Extracts, rows_per_folder
 from sparkmart.sources.files import Location
 from sparkmart.sources.lake import AlreadyLoadedError, Table
 from sparkmart.star import members
@@ -71,11 +71,14 @@ class Warehouse:
 
     def apply_supplier_changes(self, through: date = date.max) -> None:
         """Bring the supplier dimension up to a day: one batch per change folder not yet applied."""
-        self.ensure_dimensions("dim_supplier")
         delivered = self.extracts.delivered_through("supplier_changes", through)
-        self.suppliers.append_changes(
-            members.changed_suppliers(self.extracts, delivered), members.SUPPLIER_CHANGE_ORDER
+        _, counts, changes = concurrently(
+            self.spark,
+            lambda: self.ensure_dimensions("dim_supplier"),
+            lambda: rows_per_folder(delivered),
+            lambda: members.changed_suppliers(self.extracts, delivered),
         )
+        self.suppliers.append_changes(changes, members.SUPPLIER_CHANGE_ORDER, delivered=counts)
 
     def views(self) -> dict[str, DataFrame]:
         """The five tables of the star, by the names under which they are published."""

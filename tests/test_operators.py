@@ -77,10 +77,11 @@ def test_running_totals_carry_over_from_slice_to_slice(spread_spark):
     assert {row.grand_total for row in ranked} == {sum(values)}
 
 
+@pytest.mark.parametrize("max_rows", [None, 1000])
 @pytest.mark.parametrize("keys_per_block", [1, 7, 1000])
-def test_next_version_is_found_across_blocks(spread_spark, periods, keys_per_block):
+def test_next_version_is_found_across_blocks(spread_spark, periods, keys_per_block, max_rows):
     rows = spread_spark.createDataFrame(periods, PERIOD_SCHEMA)
-    result = with_next(rows, "member", "key", "valid_from_date", keys_per_block)
+    result = with_next(rows, "member", "key", "valid_from_date", keys_per_block, max_rows)
     expected = {
         key: next((later[2] for later in periods[key + 1 :] if later[1] == member), None)
         for key, member, *_ in periods
