@@ -1,16 +1,19 @@
 """Removing runs of lines that the corpus repeats, by content-defined chunking.
 
-A hash rolls over the hashes of a document's lines, and the document is cut between two lines
-wherever that hash is lower than at the gaps around. A cut thus depends only on the lines next to
-it, and a passage is cut alike wherever it stands. Only the hashes and places of the chunks are
-shuffled. The bytes follow for those whose hash repeats, and decide what goes.
-
-The first and last few lines of a passage may share a chunk with the text around it, and then stay.
+A hash rolls over the hashes of a document's lines and chooses where it is cut, in two ways. No
+repeated chunk can hold a window whose hash occurs only once in the corpus, so such windows part the
+shared stretches from the text around them. A stretch is then cut wherever the hash is lower than
+those next to it. Neither depends on an offset: a passage is cut alike wherever it stands, however
+short it is, and a long quotation from it falls into the same chunks, except at its ends.
+
+Only the hashes and places of the windows are shuffled. The bytes follow for the chunks of the
+shared stretches, and decide what goes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,130 +27,194 @@ from sparkmart.llm.documents import (
     unused_name,
     utf8,
 )
-from sparkmart.llm.workers import batch_function
+from sparkmart.llm.workers import batch_function, flat_map_texts
 from sparkmart.operators.broadcasting import broadcast_if_small
 from sparkmart.operators.skew import balanced_lookup
 from sparkmart.session import materialize
 
 # The rolling hash is a polynomial in this base, modulo the Mersenne prime.
 _BASE, _MODULUS = 1_099_511_628_211, 2**61 - 1
-_CHUNKS = "array<struct<hash: bigint, start: int, n_bytes: int, n_lines: int>>"
+_WINDOW = "start int, end int, line int, hash bigint"
+_SPANS = "array<struct<start: int, end: int>>"
+_REMAINDER = "struct<text: binary, chunks: bigint, lines: bigint, bytes: bigint>"
+
+
+class Span(NamedTuple):
+    """Whole lines of a text, in bytes, without the last line feed."""
+
+    start: int
+    end: int
+
+
+class LineWindow(NamedTuple):
+    """Hashed lines. `line` numbers the first among those not blank; a lone paragraph has none."""
+
+    start: int
+    end: int
+    line: int | None
+    hash: int
 
 
 @dataclass(frozen=True)
 class LineDedup:
     """Removes the chunks of lines that occur more than once in the corpus, byte for byte.
 
-    Lines end at a line feed. The hash rolls over `window` lines, and a cut is its lowest within
-    `horizon` gaps, so chunks have about 2 * `horizon` + 1 lines and never over `max_lines`. Only a
-    chunk of at least `min_bytes` with two lines that are not blank can go.
+    Lines end at a line feed. The hash rolls over `window` lines that are not blank, and a cut is
+    its lowest within `horizon` steps, so chunks have about 2 * `horizon` + 1 lines. They have at
+    least two and `min_bytes`, and are cut after `max_lines` once the rest is long enough. A line of
+    over `paragraph_words` words is a passage that was not wrapped, and also a chunk by itself; with
+    None, no single line is.
 
     With `keep_first`, the occurrence in the document with the smallest id, nulls first, and there
     the earliest stays. Rows that repeat both id and text count as one document and are cut alike.
     Texts of any length are cut whole, null and empty ones stay as they are, other columns play no
-    part, and no rows give no rows. `hash_bits` decides only how the work is done.
+    part, and no rows give no rows. Windows are matched on `hash_bits` of their hash. A collision
+    there can move a cut, but never removes bytes that are not repeated.
     """
 
     window: int = 2
     horizon: int = 1
     max_lines: int = 64
     min_bytes: int = 50
+    paragraph_words: int | None = 50
     keep_first: bool = True
-    hash_bits: int = 63
+    hash_bits: int = 61
     id_col: str = "doc_id"
     text_col: str = "text"
 
     def __post_init__(self):
-        if min(self.window, self.horizon, self.max_lines - 1) < 1 or not 0 < self.hash_bits < 64:
-            raise ValueError("A window, a horizon, two lines and 1 to 63 hash bits are needed")
+        if min(self.window, self.max_lines) < 2 or self.horizon < 1:
+            raise ValueError("Windows and chunks need two lines, and the horizon one step")
+        if not 0 < self.hash_bits <= _MODULUS.bit_length():
+            raise ValueError(f"A hash has 1 to {_MODULUS.bit_length()} bits")
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """Every row with its repeated chunks cut out of its text. A null text stays null.
 
         `removed_chunks`, `removed_lines` and `removed_bytes` replace columns of these names.
         """
-        name = unused_name(docs, "spans")
-        repeats = _per_document(self._repeats(keyed_texts(docs, self.id_col, self.text_col)), name)
-        key = document_key(self.id_col, self.text_col)
-        joined = join_by_key(docs, key, materialize(repeats), "left")
-        spans, text = F.coalesce(name, F.array()), utf8(self.text_col)
-        cut = batch_function(docs.sparkSession, _without_spans, "binary")
-        rest = unused_name(joined, "rest")
-        joined = joined.withColumn(rest, cut(F.when(F.isnotnull(name), text), name))
-        lines = F.aggregate(spans, F.lit(0), lambda total, span: total + span["n_lines"])
-        return joined.withColumns(
-            {
-                self.text_col: F.coalesce(F.col(rest).cast("string"), column(self.text_col)),
-                "removed_chunks": F.array_size(spans).cast("long"),
-                "removed_lines": lines.cast("long"),
-                "removed_bytes": (F.length(text) - F.length(F.coalesce(rest, text))).cast("long"),
-            }
-        ).drop(name, rest)
-
-    def chunks(self, text: bytes) -> Iterator[tuple[int, int, int, int]]:
-        """The hash, first byte, bytes and lines of each chunk of a text that could be removed."""
-        lines = text.split(b"\n")
-        starts = list(accumulate((len(line) + 1 for line in lines), initial=0))
-        for first, end in pairwise([*self._chunk_starts(lines), len(lines)]):
-            chunk = text[starts[first] : starts[end] - 1]
-            filled_lines = sum(1 for line in lines[first:end] if line.strip())
-            if filled_lines > 1 and len(chunk) >= self.min_bytes:
-                chunk_hash = xxh3_64_intdigest(chunk) >> 64 - self.hash_bits
-                yield chunk_hash, starts[first], len(chunk), end - first
-
-    def _chunk_starts(self, lines: list[bytes]) -> Iterator[int]:
-        hashes = [0] * self.window + list(map(xxh3_64_intdigest, lines))
-        leaving_weight, rolling, rolled = pow(_BASE, self.window, _MODULUS), 0, []
-        for leaving, entering in zip(hashes, hashes[self.window :], strict=False):
-            rolling = (rolling * _BASE + entering - leaving * leaving_weight) % _MODULUS
-            rolled.append(rolling)
-        reach = self.horizon
-        cuts = (
-            line
-            for line in range(reach + 1, len(lines) - reach)
-            if rolled[line] < min(rolled[line - reach : line] + rolled[line + 1 : line + reach + 1])
+        spans, rest = unused_name(docs, "spans"), unused_name(docs, "rest")
+        repeats = self._repeats(keyed_texts(docs, self.id_col, self.text_col))
+        by_document = materialize(repeats.groupBy("key").agg(F.collect_list("span").alias(spans)))
+        joined = join_by_key(docs, document_key(self.id_col, self.text_col), by_document, "left")
+        cut = batch_function(docs.sparkSession, _remainders, _REMAINDER)
+        affected = F.when(F.isnotnull(spans), utf8(self.text_col))
+        text = F.coalesce(F.col(rest)["text"].cast("string"), column(self.text_col))
+        removed = {
+            f"removed_{unit}": F.coalesce(F.col(rest)[unit], F.lit(0))
+            for unit in ("chunks", "lines", "bytes")
+        }
+        return (
+            joined.withColumn(rest, cut(affected, spans))
+            .withColumns({self.text_col: text, **removed})
+            .drop(spans, rest)
         )
-        for first, end in pairwise([0, *cuts, len(lines)]):
-            yield from range(first, end, self.max_lines)
+
+    def windows(self, text: bytes) -> Iterator[LineWindow]:
+        """Every window of a text with its rolling hash, and every paragraph with its own."""
+        lines = text.split(b"\n")
+        offsets = accumulate((len(line) + 1 for line in lines), initial=0)
+        leaving_weight, rolling, hashes, starts = pow(_BASE, self.window, _MODULUS), 0, [], []
+        for start, line in zip(offsets, lines, strict=False):
+            if not line.strip():
+                continue
+            hashes.append(xxh3_64_intdigest(line) % _MODULUS)
+            starts.append(start)
+            first = len(hashes) - self.window
+            leaving = hashes[first - 1] * leaving_weight if first > 0 else 0
+            rolling = (rolling * _BASE + hashes[-1] - leaving) % _MODULUS
+            if first >= 0:
+                yield LineWindow(starts[first], start + len(line), first, rolling)
+            if self._is_paragraph(line):
+                yield LineWindow(start, start + len(line), None, hashes[-1])
+
+    def chunks(self, shared: Iterable[LineWindow]) -> list[Span]:
+        """The chunks of one text, in order, given those of its windows that occur elsewhere too."""
+        spans, rolled = set(), set()
+        for window in shared:
+            if window.line is None:
+                spans.add(Span(window.start, window.end))
+            else:
+                rolled.add(window)
+        for _, stretch in groupby(enumerate(sorted(rolled)), lambda pair: pair[1].line - pair[0]):
+            spans.update(self._cut([window for _, window in stretch]))
+        return sorted(span for span in spans if span.end - span.start >= self.min_bytes)
+
+    def _is_paragraph(self, line: bytes) -> bool:
+        limit = self.paragraph_words
+        return limit is not None and len(line.split(maxsplit=limit)) > limit
+
+    def _cut(self, stretch: list[LineWindow]) -> Iterator[Span]:
+        """Cut a run of consecutive windows before each one with a locally lowest hash."""
+        hashes, reach = [window.hash for window in stretch], self.horizon
+        first, start, end = 0, stretch[0].start, stretch[-1].end
+        for at in range(reach, len(stretch) - reach):
+            cut = stretch[at].start
+            is_lowest = hashes[at] < min(hashes[at - reach : at] + hashes[at + 1 : at + reach + 1])
+            leaves_enough = at - first > 1 and min(cut - 1 - start, end - cut) >= self.min_bytes
+            if leaves_enough and (is_lowest or at - first >= self.max_lines):
+                yield Span(start, cut - 1)
+                first, start = at, cut
+        yield Span(start, end)
 
     def _repeats(self, texts: DataFrame) -> DataFrame:
         """The `key` and `span` of every occurrence that is to go."""
-        find = batch_function(texts.sparkSession, self._chunks_of_each, _CHUNKS)
-        chunks = materialize(
-            texts.select("key", find("text").alias("chunks"))
-            .select("key", F.inline("chunks"))
-            .selectExpr("hash", "key", "struct(start, n_bytes, n_lines) AS span")
-        )
-        repeated = chunks.groupBy("hash").count().where("count > 1").select("hash")
-        suspects = balanced_lookup(chunks, materialize(repeated), "hash", "semi")
-        suspects = materialize(_per_document(suspects, "spans"))
-
-        with_bytes = "struct(span AS span, substring(text, span.start + 1, span.n_bytes) AS bytes)"
+        suspects = self._suspects(texts)
+        content = "substring(text, span.start + 1, span.end - span.start)"
+        with_bytes = f"transform(spans, span -> struct(span AS span, {content} AS bytes))"
+        place = F.struct("key", "span")
         by_content = (
             texts.join(broadcast_if_small(suspects), "key")
-            .selectExpr("key", f"inline(transform(spans, span -> {with_bytes}))")
+            .selectExpr("key", f"inline({with_bytes})")
             .groupBy("bytes")
-            .agg(F.min(F.struct("key", "span")).alias("first"), F.count("*").alias("occurrences"))
+            .agg(F.min(place).alias("first"), F.max(place).alias("last"))
         )
-        spared = by_content if self.keep_first else by_content.where("occurrences = 1")
+        spared = by_content if self.keep_first else by_content.where("first = last")
         occurrences = suspects.select("key", F.explode("spans").alias("span"))
         return occurrences.join(spared.select("first.*"), ["key", "span"], "anti")
 
-    def _chunks_of_each(self, texts: list[bytes]) -> list[list[tuple]]:
-        return [list(self.chunks(text)) for text in texts]
+    def _suspects(self, texts: DataFrame) -> DataFrame:
+        """The `spans` of each `key`'s chunks. A text's length bounds its windows and chunks."""
+        windows = materialize(flat_map_texts(texts, self._windows_of_each, _WINDOW))
+        windows = windows.withColumn("bucket", F.col("hash").bitwiseAND(2**self.hash_bits - 1))
+        # Places are compared, not counted, so that a repeated row does not repeat its windows.
+        place = F.xxhash64("key", "start")
+        spread = windows.groupBy("bucket").agg((F.min(place) < F.max(place)).alias("is_repeated"))
+        repeated = materialize(spread.where("is_repeated").select("bucket"))
+        cut = batch_function(texts.sparkSession, self._chunks_of_each, _SPANS)
+        return materialize(
+            balanced_lookup(windows, repeated, "bucket", "semi")
+            .groupBy("key")
+            .agg(F.collect_set(F.struct(*LineWindow._fields)).alias("shared"))
+            .select("key", cut("shared").alias("spans"))
+            .where("size(spans) > 0")
+        )
+
+    def _windows_of_each(self, texts: list[bytes]) -> Iterator[tuple]:
+        for number, text in enumerate(texts):
+            yield from ((number, *window) for window in self.windows(text))
 
+    def _chunks_of_each(self, shared: list[list[dict]]) -> list[list[Span]]:
+        return [self.chunks(LineWindow(**window) for window in own) for own in shared]
 
-def _per_document(occurrences: DataFrame, name: str) -> DataFrame:
-    """The spans of each document in order. Its length bounds their number."""
-    return occurrences.groupBy("key").agg(F.sort_array(F.collect_set("span")).alias(name))
 
+def _remainders(texts: list[bytes | None], spans: list[list[dict] | None]) -> list[tuple | None]:
+    return [
+        own and _remainder(text, [Span(**span) for span in own])
+        for text, own in zip(texts, spans, strict=True)
+    ]
 
-def _without_spans(texts: list[bytes | None], spans: list[list[dict] | None]) -> list[bytes | None]:
-    return [text and _cut_lines(text, own) for text, own in zip(texts, spans, strict=True)]
 
+def _remainder(text: bytes, spans: list[Span]) -> tuple[bytes, int, int, int]:
+    """The text without the spans, and the chunks, lines and bytes that it lost.
 
-def _cut_lines(text: bytes, spans: list[dict]) -> bytes:
-    ended = text + b"\n"
-    resumes = [0, *(span["start"] + span["n_bytes"] + 1 for span in spans)]
-    stops = [*(span["start"] for span in spans), len(ended)]
-    return b"".join(ended[resume:stop] for resume, stop in zip(resumes, stops, strict=True))[:-1]
+    A paragraph inside a chunk that goes is not counted again.
+    """
+    ended, parts, done = text + b"\n", [], 0
+    for start, end in sorted(spans, key=lambda span: (span.start, -span.end)):
+        if end >= done:
+            parts.append(ended[done:start])
+            done = end + 1
+    kept = b"".join([*parts, ended[done:]])
+    rest = kept[:-1]
+    return rest, len(parts), ended.count(b"\n") - kept.count(b"\n"), len(text) - len(rest)

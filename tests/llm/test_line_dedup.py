@@ -11,57 +11,84 @@ from tests.support import bag
 RESULT = ("doc_id", "text", "removed_chunks", "removed_lines", "removed_bytes")
 
 
-def lines(generator: random.Random, count: int) -> list[str]:
-    return [" ".join(prose(generator, 8)) + " é" for _ in range(count)]
+def lines(generator: random.Random, count: int, n_words: int = 8) -> list[str]:
+    return [" ".join(prose(generator, n_words)) + " é" for _ in range(count)]
+
+
+def chunks_of_a_shared_text(dedup: LineDedup, text: bytes) -> list[bytes]:
+    return [text[start:end] for start, end in dedup.chunks(dedup.windows(text))]
 
 
 def by_brute_force(dedup: LineDedup, rows) -> Counter:
     """Go through the documents in the order of their ids, remembering the bytes of every chunk."""
-    encoded = [(doc_id, text.encode()) for doc_id, text in sorted(rows)]
-    total = Counter(text[at : at + n] for _, text in encoded for _, at, n, _ in dedup.chunks(text))
+    texts = {doc_id: text.encode() for doc_id, text in sorted(rows)}
+    size = 2**dedup.hash_bits
+    hashes = Counter(own.hash % size for text in texts.values() for own in dedup.windows(text))
+    spans = {
+        doc_id: dedup.chunks(own for own in dedup.windows(text) if hashes[own.hash % size] > 1)
+        for doc_id, text in texts.items()
+    }
+    total = Counter(texts[doc_id][start:end] for doc_id in texts for start, end in spans[doc_id])
     seen, expected = set(), Counter()
-    for doc_id, text in encoded:
-        gone, n_chunks = set(), 0
-        for _, start, n_bytes, n_lines in dedup.chunks(text):
-            chunk = text[start : start + n_bytes]
+    for doc_id, text in texts.items():
+        removed = []
+        for start, end in spans[doc_id]:
+            chunk = text[start:end]
             if chunk in seen or (total[chunk] > 1 and not dedup.keep_first):
-                first = text.count(b"\n", 0, start)
-                gone.update(range(first, first + n_lines))
-                n_chunks += 1
+                removed.append({*range(text.count(b"\n", 0, start), text.count(b"\n", 0, end) + 1)})
             seen.add(chunk)
+        gone = set().union(*removed)
+        n_chunks = sum(not any(own < other for other in removed) for own in removed)
         rest = b"\n".join(line for n, line in enumerate(text.split(b"\n")) if n not in gone)
         expected[doc_id, rest.decode(), n_chunks, len(gone), len(text) - len(rest)] += 1
     return expected
 
 
-def test_a_passage_is_cut_alike_wherever_it_stands():
+@pytest.mark.parametrize("window", [2, 3, 5])
+def test_a_rolled_hash_equals_that_of_its_lines_alone(window):
+    dedup, text = LineDedup(window=window), "\n\n".join(lines(random.Random(6), 20)).encode()
+    windows = list(dedup.windows(text))
+    assert len({own.hash for own in windows}) == 21 - window
+    for start, end, _, rolled in windows:
+        assert [alone.hash for alone in dedup.windows(text[start:end])] == [rolled]
+
+
+def test_a_passage_is_cut_alike_wherever_it_stands_in_a_shared_stretch():
     generator, dedup = random.Random(7), LineDedup()
     passage = lines(generator, 60)
 
     def chunks_among_other_lines(before: int) -> set[bytes]:
         text = "\n".join([*lines(generator, before), *passage, *lines(generator, 3)]).encode()
-        assert sum(n_lines for *_, n_lines in dedup.chunks(text)) == before + 63
-        return {text[start : start + n_bytes] for _, start, n_bytes, _ in dedup.chunks(text)}
+        chunks = chunks_of_a_shared_text(dedup, text)
+        assert b"\n".join(chunks) == text
+        return set(chunks)
 
     shared = set.intersection(*map(chunks_among_other_lines, range(20)))
     assert sum(chunk.count(b"\n") + 1 for chunk in shared) >= 52
 
 
 def test_equal_lines_are_still_cut_into_bounded_chunks():
-    chunks = list(LineDedup().chunks(b"\n".join([b"the same line"] * 640)))
-    assert [n_lines for *_, n_lines in chunks] == [64] * 10
+    chunks = chunks_of_a_shared_text(LineDedup(), b"\n".join([b"the same line"] * 640))
+    assert [chunk.count(b"\n") + 1 for chunk in chunks] == [64] * 10
 
 
-def test_the_sample_corpus_matches_brute_force(spark, medium_dir):
-    result = bag(without_repeated_lines(spark, medium_dir))
-    assert result == by_brute_force(LineDedup(), stored_texts(medium_dir))
+def test_the_sample_corpus_matches_brute_force_and_loses_no_line_altogether(spark, medium_dir):
+    result, rows = bag(without_repeated_lines(spark, medium_dir)), stored_texts(medium_dir)
+    assert result == by_brute_force(LineDedup(), rows)
     assert any(row[2] for row in result)
+    remaining = {line for row in result for line in row[1].split("\n")}
+    assert {line for _, text in rows for line in text.split("\n")} <= remaining
 
 
 @pytest.mark.parametrize(
     "dedup",
-    [LineDedup(), LineDedup(hash_bits=3), LineDedup(keep_first=False, hash_bits=3, horizon=2)],
-    ids=["usual", "colliding hashes", "keeping none"],
+    [
+        LineDedup(),
+        LineDedup(window=3),
+        LineDedup(hash_bits=3),
+        LineDedup(keep_first=False, hash_bits=3, horizon=2),
+    ],
+    ids=["usual", "wider window", "colliding hashes", "keeping none"],
 )
 def test_shared_passages_go_and_clean_documents_stay(spread_spark, dedup):
     generator = random.Random(8)
@@ -77,6 +104,38 @@ def test_shared_passages_go_and_clean_documents_stay(spread_spark, dedup):
         assert removed_lines >= 15 * (doc_id % 3) or (doc_id == 1 and dedup.keep_first)
 
 
+def test_short_passages_go_whole_and_nothing_around_them(spark):
+    generator = random.Random(10)
+    passages = [
+        *(lines(generator, count) for count in range(2, 9)),
+        lines(generator, 1, n_words=50),
+        lines(generator, 40, n_words=1),
+        "\n\n".join(lines(generator, 9)).split("\n"),
+    ]
+    rows, expected = [], []
+    for doc_id, passage in enumerate(passages * 4):
+        before, after = lines(generator, doc_id % 7), lines(generator, doc_id % 3)
+        rows.append((doc_id, "\n".join([*before, *passage, *after])))
+        expected.append(rows[-1] if doc_id < len(passages) else (doc_id, "\n".join(before + after)))
+    result = LineDedup().apply(documents(spark, rows))
+    assert bag(result.select("doc_id", "text")) == Counter(expected)
+
+
+@pytest.mark.parametrize(("paragraph_words", "n_words"), [(50, 49), (None, 500)])
+def test_a_repeated_line_that_is_no_paragraph_stays(spark, paragraph_words, n_words):
+    generator = random.Random(11)
+    line = lines(generator, 1, n_words)
+    rows = [(n, "\n".join([*lines(generator, n), *line, *lines(generator, 2)])) for n in range(5)]
+    result = LineDedup(paragraph_words=paragraph_words).apply(documents(spark, rows))
+    assert bag(result.select("doc_id", "text")) == Counter(rows)
+
+
+def test_a_repeated_row_is_no_repeat_even_if_no_occurrence_is_to_stay(spark):
+    rows = [(20, "\n".join(lines(random.Random(9), 12)))] * 2
+    result = LineDedup(keep_first=False, hash_bits=1).apply(documents(spark, rows))
+    assert bag(result.select("doc_id", "text")) == Counter(rows)
+
+
 def test_of_odd_rows_only_the_later_long_copy_changes(spark):
     twice = (20, "\n".join(lines(random.Random(9), 12)))
     docs = documents(spark, [*ODD_DOCUMENTS, twice, twice])
