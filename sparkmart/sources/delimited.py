@@ -3,12 +3,15 @@
 import csv
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from sparkmart.functions.fields import split_fields
 from sparkmart.operators.grouping import union_all
 from sparkmart.sources.files import without_wildcards
+from sparkmart.sources.quoted_records import join_records
+from sparkmart.sources.text_lines import number_lines
 
 # The file format. Naming the line separator keeps carriage returns inside values as they are.
 FORMAT = {
@@ -26,8 +29,10 @@ WRITE_OPTIONS = {**FORMAT, "quoteAll": "true", "timestampNTZFormat": "yyyy-MM-dd
 # A header or value that contradicts the declared schema fails the read instead of binding wrongly.
 _READ_OPTIONS = {**FORMAT, "enforceSchema": "false", "mode": "FAILFAST", "pathGlobFilter": "*.csv"}
 
-# Where values may span lines, one task has to read a whole file. This keeps that task short.
+# Where values may span lines, Spark reads a whole file in one task. This keeps that task short.
 ROWS_PER_FILE = 1_000_000
+# Beyond this, it pays to read such a file as lines in many tasks and to join them up again.
+MAX_BYTES_PER_TASK = 2**30
 
 
 def write_delimited(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
@@ -50,9 +55,26 @@ def read_options(schema: str | StructType) -> dict[str, str]:
     return {**_READ_OPTIONS, "multiLine": str(has_text).lower()}
 
 
-def read_delimited(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Read all files of a folder under a declared schema. Empty fields are null."""
-    return spark.read.schema(schema).options(**read_options(schema)).csv(folder)
+def read_delimited(
+    spark: SparkSession, folder: str, schema: str, only: Column | str = "true"
+) -> DataFrame:
+    """Read the rows in a folder that meet `only`, under a declared schema. Empty fields are null.
+
+    If there are subfolders like `name=value`, `only` may use just their columns, and those that
+    fail it are not opened. A huge file is shared among tasks even if its values span lines, unless
+    its header or quoting is irregular. The rows are the same either way.
+    """
+    options = read_options(schema)
+    rows = spark.read.schema(schema).options(**options).csv(folder).where(only)
+    if options["multiLine"] == "false":
+        return rows
+    scan = spark.read.text(folder, lineSep="\n", pathGlobFilter=options["pathGlobFilter"])
+    huge = scan.where(F.col("_metadata.file_size") > MAX_BYTES_PER_TASK)
+    huge = huge if scan.columns == ["value"] else huge.where(only)
+    if huge.isEmpty():
+        return rows
+    files, shared_out = _read_in_blocks(huge, rows.schema)
+    return rows.where(~F.col("_metadata.file_path").isin(files)).union(shared_out.where(only))
 
 
 def read_by_header(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -72,6 +94,25 @@ def read_by_header(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return union_all(parts) if parts else read_delimited(spark, folder, schema)
 
 
+def _read_in_blocks(scan: DataFrame, schema: StructType) -> tuple[list[str], DataFrame]:
+    """The files of a text scan that have the declared header and regular quotes, and their rows."""
+    from_path = scan.columns[1:]
+    stored = StructType([field for field in schema if field.name not in from_path])
+    place = "_metadata.file_path", "_metadata.file_block_start AS block"
+    records = join_records(number_lines(scan.selectExpr(*place, "value AS line_text", *from_path)))
+    text, is_header = F.col("line_text"), F.col("line_number") == 1
+    names_columns = F.replace(text, F.lit('"')) == FORMAT["sep"].join(stored.names)
+    is_regular = F.isnotnull(split_fields(text)) & (~is_header | names_columns)
+    by_file = records.groupBy("file_path").agg(F.every(is_regular).alias("is_regular"))
+    files = [row.file_path for row in by_file.where("is_regular").collect()]
+    options = {name: value for name, value in FORMAT.items() if name != "lineSep"}
+    values = F.from_csv(text, stored.toDDL(), {**options, "mode": _READ_OPTIONS["mode"]})
+    data = records.where(F.col("file_path").isin(files) & ~is_header & (text != ""))
+    # No filter is pushed through a generator, so none makes the parser see a part of a record.
+    parsed = data.select(F.inline(F.array(values)), *from_path)
+    return files, parsed.select([F.col(field.name).cast(field.dataType) for field in schema])
+
+
 def _read_layout(spark: SparkSession, header: str, files: list[str], schema: str) -> DataFrame:
     declared = StructType.fromDDL(schema)
     unbound = {_plain_name(field.name): field for field in declared}

@@ -56,11 +56,11 @@ class Extracts:
 
     def delivered_on(self, name: str, days: Iterable[date]) -> DataFrame:
         """The rows of a daily extract in the folders of `days`. Other folders are not read."""
-        return self.read(name).where(on_days("folder_date", days))
+        return self._in_folders(name, on_days("folder_date", days))
 
     def delivered_through(self, name: str, day: date | None) -> DataFrame:
         """The rows of a daily extract in the folders up to a day; none if there is no such day."""
-        return self.read(name).where(F.col("folder_date") <= F.lit(day))
+        return self._in_folders(name, F.col("folder_date") <= F.lit(day))
 
     def landing_lines(self, prefix: str = "", only: Column | str = "true") -> DataFrame:
         """The numbered lines of the delivered text files whose path starts with `prefix`.
@@ -114,6 +114,11 @@ class Extracts:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}" if self.is_text(name) else f"{self.root}/{name}.parquet"
 
+    def _in_folders(self, name: str, wanted: Column) -> DataFrame:
+        if self.is_text(name):
+            return delimited.read_delimited(self.spark, self.path(name), SCHEMAS[name], wanted)
+        return self.read(name).where(wanted)
+
 
 def folder_dates(rows: DataFrame) -> list[date]:
     """The sorted dates of the folders that `rows` came in. The calendar bounds their number."""

@@ -50,4 +50,5 @@ def number_lines(located: DataFrame) -> DataFrame:
         .select("file_path", "block", (so_far - F.col("last_place")).alias("shift"))
     )
     numbered = placed.join(broadcast_if_small(blocks), ["file_path", "block"])
-    return numbered.selectExpr("file_path", "place + shift AS line_number", "line_text")
+    others = [name for name in located.columns if name not in ("file_path", "block")]
+    return numbered.select("file_path", F.expr("place + shift AS line_number"), *others)
