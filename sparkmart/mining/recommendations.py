@@ -6,18 +6,21 @@ the cluster that they buy from most beyond chance, and every item the cluster th
 item's score for a customer is the share of their purchases in its cluster times its own share of
 that cluster, plus its overall popularity.
 
-Every purchase counts, and the work is linear in them: no two items are ever paired.
+Every purchase counts, and the work is linear in them: no two items are ever paired. A turn shuffles
+one vote per customer and item, and only the items that can still be among a customer's best are
+scored.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions.measures import ratio
 from sparkmart.operators.grouping import totals_to_join, union_all
 from sparkmart.operators.ordering import number_rows
-from sparkmart.operators.skew import balanced_lookup, find_hot_values
+from sparkmart.operators.partitioning import partitions_for
+from sparkmart.operators.skew import Layout, balanced_lookup, find_hot_values
 from sparkmart.session import concurrently, materialize
 from sparkmart.sources.extracts import Extracts
 from sparkmart.sources.sales import Sales
@@ -31,6 +34,8 @@ CLUSTER_SMOOTHING, CUSTOMER_SMOOTHING = 5, 1
 POPULARITY_WEIGHT = 1.5
 
 _PAIR = ["customer_id", "stock_item_id"]
+# A cluster's head is its most popular item: its popularity rank, its purchases and the cluster's.
+_HEAD = ["head_rank", "of_head", "of_cluster"]
 
 
 def item_recommendations(spark: SparkSession, source_dir: str, top: int = 5) -> DataFrame:
@@ -81,10 +86,14 @@ def purchases(extracts: Extracts) -> DataFrame:
         .with_customers(customer_attributes(extracts), "inner")
         .with_items(stock_item_attributes(extracts), "inner")
     )
-    lines = sales.lines.select("order_id", "stock_item_id").distinct()
+    lines, orders = sales.lines.select("order_id", "stock_item_id"), sales.orders
+    # Unless an id is hot, one shuffle by order_id serves both to drop repeats and to join.
+    if not (sales.large_orders or sales.repeated_orders):
+        partitions = partitions_for(extracts.spark, extracts.read("sales_order_lines").count())
+        lines, orders = (rows.repartition(partitions, "order_id") for rows in (lines, orders))
     first_date = F.min("order_date").alias("order_date")
-    orders = sales.orders.groupBy("order_id", "customer_id").agg(first_date)
-    return sales.reduced_to(lines, orders).pairs()
+    orders = orders.groupBy("order_id", "customer_id").agg(first_date)
+    return sales.reduced_to(lines.distinct(), orders).pairs()
 
 
 class Recommender:
@@ -92,111 +101,169 @@ class Recommender:
 
     def __init__(self, extracts: Extracts, bought: DataFrame):
         self._customers, catalogue = customer_attributes(extracts), stock_item_attributes(extracts)
-        self._histories = materialize(bought.groupBy(_PAIR).agg(F.count("*").alias("purchases")))
-        (total,), hot, *sizes = concurrently(
+        histories = materialize(bought.groupBy(_PAIR).agg(F.count("*").alias("purchases")))
+        (total, n_pairs), (hot_customers, hot_items), self._n_items = concurrently(
             extracts.spark,
-            self._histories.agg(F.sum("purchases")).first,
-            lambda: find_hot_values(self._histories.select(_PAIR)),
-            self._customers.count,
+            histories.agg(F.sum("purchases"), F.count("*")).first,
+            lambda: find_hot_values(histories.select(_PAIR)),
             catalogue.count,
         )
         self._total = total or 1
-        self._hot = dict(zip(_PAIR, hot, strict=True))
-        self._sizes = dict(zip(_PAIR, sizes, strict=True))
-        self.items = self._ranked(catalogue.join(self._item_clusters(), "stock_item_id", "left"))
+        partitions = partitions_for(extracts.spark, max(n_pairs, self._n_items))
+        self._by_customer = by_customer = Layout("customer_id", hot_customers, partitions)
+        by_item = Layout("stock_item_id", hot_items, partitions)
+        with (
+            by_customer.kept(histories, parted_by="stock_item_id") as of_customers,
+            by_item.kept(histories, parted_by="customer_id") as of_items,
+        ):
+            own = F.sum("purchases").alias("own")
+            customers = of_customers.groupBy("customer_id").agg(own)
+            items = of_items.groupBy("stock_item_id").agg(own)
+            items = items.selectExpr("*", "stock_item_id AS cluster", "own AS of_cluster")
+            for _ in range(PASSES):
+                customers = self._choose(customers, by_customer, by_item.join(of_items, items))
+                items = self._choose(items, by_item, by_customer.join(of_customers, customers))
+            self.items = self._ranked(catalogue.join(items, "stock_item_id", "left"))
+            self._totals = materialize(customers.selectExpr("customer_id", "own AS in_all"))
+            ranks = self.items.select("stock_item_id", "popularity_rank", "cluster_rank", *_HEAD)
+            self._owned = materialize(by_item.join(of_items, ranks).drop(*by_item.columns))
 
     def recommend(self, top: int, use_clusters: bool = True) -> DataFrame:
-        """The `top` best-scoring items of the whole catalogue that each customer has not bought."""
-        owned = self._with(self._histories, "stock_item_id", self.items)
-        tastes = owned.groupBy("customer_id", "cluster").agg(F.expr("sum(purchases) AS in_cluster"))
-        totals = self._histories.groupBy("customer_id").agg(F.expr("sum(purchases) AS in_all"))
-        shares = self._with(tastes, "customer_id", totals).selectExpr(
-            "customer_id", "cluster", f"in_cluster / (in_all + {CUSTOMER_SMOOTHING}) AS taste"
-        )
-        affinity = "coalesce(taste * cluster_share, 0)" if use_clusters else "0"
-        # Rounding keeps the order of floating-point operations from deciding ties.
-        score = F.round(F.expr(f"{affinity} + {POPULARITY_WEIGHT} * popularity"), 12)
+        """The `top` best-scoring items of the whole catalogue that each customer has not bought.
+
+        Within a cluster, and among the items of no cluster that they buy from, the more popular
+        item scores higher. So each of the best is among the first `top` not bought, of its cluster
+        or of the catalogue. An item found both ways has its full score only from its cluster.
+        """
+        found = [self._popular(top), *([self._of_own_clusters(top)] if use_clusters else [])]
         best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "popularity_rank")
+        scored = union_all(found).select(*_PAIR, "popularity_rank", _score().alias("score"))
         return (
-            self._candidates(owned, top)
-            .join(self._histories, _PAIR, "anti")
-            .join(shares, ["customer_id", "cluster"], "left")
-            .withColumn("score", score)
+            self._by_customer.deal(scored, parted_by="stock_item_id")
+            .groupBy(*self._by_customer.columns, "stock_item_id", "popularity_rank")
+            .agg(F.max("score").alias("score"))
             .withColumn("item_rank", F.row_number().over(best_first))
             .where(F.col("item_rank") <= top)
             .select("customer_id", "item_rank", "stock_item_id", "score")
         )
 
-    def _candidates(self, owned: DataFrame, top: int) -> DataFrame:
-        """Items among which are each customer's `top` best ones not bought.
+    def _popular(self, top: int) -> DataFrame:
+        """The `top` most popular items that each customer has not bought, without their taste."""
+        by_customer = self._by_customer
+        owned = by_customer.deal(self._owned, parted_by="popularity_rank")
+        # Ahead of any rank beyond this, `top` items are left whatever else the customer bought.
+        leading = by_customer.join(owned, self._totals).where(f"popularity_rank < in_all + {top}")
+        everyone = union_all([self._customers, leading])
+        wanted = materialize(_first_not_bought(everyone, ["customer_id"], "popularity_rank", top))
+        wanted = wanted.selectExpr(
+            "customer_id", "0D AS taste", "explode(not_bought) AS popularity_rank"
+        )
+        return self._with_items(wanted, ["popularity_rank"], hot_as_in=wanted)
 
-        Within a cluster, and among the items of no cluster that they buy from, the more popular
-        item scores higher. So in one of the two rankings each of the best lies at most `top` ranks
-        behind the head of its list or behind a bought item.
+    def _of_own_clusters(self, top: int) -> DataFrame:
+        """Of the clusters that a customer buys from, the items that can be among their best.
+
+        No item beats the head of its cluster. So every better head that the customer has not
+        bought leaves one place less to a cluster, and most clusters are left with none.
         """
-        starts = {
-            "cluster_rank": owned.selectExpr(
-                "customer_id", "explode(array(cluster_head - 1, cluster_rank)) AS behind"
-            ).distinct(),
-            "popularity_rank": self._customers.withColumn("behind", F.lit(0)).union(
-                owned.select("customer_id", "popularity_rank")
-            ),
-        }
-        following = f"explode(sequence(behind + 1, behind + {top}))"
-        by_ranking = (
-            balanced_lookup(
-                rows.selectExpr("customer_id", f"{following} AS {ranking}"),
-                self.items,
-                ranking,
-                max_rows=self._sizes["stock_item_id"],
-            )
-            for ranking, rows in starts.items()
+        by_customer = self._by_customer
+        tastes = _first_not_bought(
+            by_customer.deal(self._owned, parted_by="head_rank"),
+            [*by_customer.columns, *_HEAD],
+            "cluster_rank",
+            top,
+            F.sum("purchases").alias("in_cluster"),
+        )
+        better_heads = (
+            Window.partitionBy(by_customer.columns)
+            .orderBy(F.desc("head_score"), "head_rank")
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        wanted = (
+            by_customer.join(tastes, self._totals)
+            .withColumn("taste", F.expr(f"in_cluster / (in_all + {CUSTOMER_SMOOTHING})"))
+            .withColumns(self._shares("of_head"))
+            .withColumn("head_score", _score())
+            .withColumn("places", top - F.count_if(F.col("not_bought")[0] == 1).over(better_heads))
+            .where("places > 0")
+            .withColumn("cluster_rank", F.expr("explode(slice(not_bought, 1, places))"))
+            .select("customer_id", "taste", "head_rank", "cluster_rank")
         )
-        return union_all(by_ranking).drop("cluster_head", "cluster_rank").dropDuplicates(_PAIR)
-
-    def _item_clusters(self) -> DataFrame:
-        """Each sold item with its `cluster`, its `own` purchases and those `of_cluster`."""
-        items = self._histories.groupBy("stock_item_id").agg(F.expr("sum(purchases) AS own"))
-        items = items.selectExpr("*", "stock_item_id AS cluster", "own AS of_cluster")
-        customers = self._histories.groupBy("customer_id").agg(F.expr("sum(purchases) AS own"))
-        for _ in range(PASSES):
-            customers = self._choose_clusters(customers, "customer_id", items, "stock_item_id")
-            items = self._choose_clusters(items, "stock_item_id", customers, "customer_id")
-        return items
-
-    def _choose_clusters(
-        self, choosers: DataFrame, chooser: str, partners: DataFrame, partner: str
-    ) -> DataFrame:
-        """Move each customer, or each item, to the cluster that its partners are in most."""
+        return self._with_items(wanted, ["head_rank", "cluster_rank"], hot_as_in=self._owned)
+
+    def _with_items(self, wanted: DataFrame, ranks: list[str], hot_as_in: DataFrame) -> DataFrame:
+        """Add the items at the wanted ranks. Hot ranks are sought in rows that are stored."""
+        return balanced_lookup(
+            wanted,
+            self.items,
+            ranks,
+            find_hot=lambda: find_hot_values(hot_as_in.select(ranks[0]))[0],
+            max_rows=self._n_items,
+            partitions=self._by_customer.partitions,
+        )
+
+    def _choose(self, choosers: DataFrame, layout: Layout, histories: DataFrame) -> DataFrame:
+        """Move each customer, or each item, to the cluster that its partners are in most.
+
+        `histories` come with the partner's `cluster` and the purchases `of_cluster`. The choosers
+        are returned with the same two columns, beside their `own` purchases.
+        """
+        ballots = histories.select(layout.key, "purchases", "cluster", "of_cluster")
         votes = (
-            self._with(self._histories, partner, partners.drop("own"))
-            .groupBy(chooser, "cluster", "of_cluster")
+            layout.deal(ballots, parted_by="cluster")
+            .groupBy(*layout.columns, "cluster", "of_cluster")
             .agg(F.sum("purchases").alias("votes"))
         )
         gain = f"votes - double(own) * of_cluster * {RESOLUTION} / {self._total}"
         chosen = materialize(
-            self._with(votes, chooser, choosers.select(chooser, "own"))
-            .groupBy(chooser, "own")
+            layout.join(votes, choosers.select(layout.key, "own"))
+            .groupBy(layout.key, "own")
             .agg(F.expr(f"max(struct({gain}, cluster)).cluster AS cluster"))
         )
         sizes = chosen.groupBy("cluster").agg(F.sum("own").alias("of_cluster"))
-        return balanced_lookup(chosen, sizes, "cluster", max_rows=self._sizes["stock_item_id"])
+        return balanced_lookup(chosen, sizes, "cluster", max_rows=self._n_items)
 
     def _ranked(self, items: DataFrame) -> DataFrame:
-        """Number the items by popularity: over the catalogue, and cluster after cluster."""
+        """Number the items by popularity, over the catalogue and within their cluster."""
         popular_first = [F.desc("own"), "stock_item_id"]
         items = number_rows(items.fillna(0, ["own"]), popular_first, "popularity_rank")
-        items = number_rows(items, ["cluster", "popularity_rank"], "cluster_rank")
-        heads = items.groupBy("cluster").agg(F.min("cluster_rank").alias("cluster_head"))
-        shares = {
-            "popularity": F.col("own") / self._total,
-            "cluster_share": F.col("own") / (F.col("of_cluster") + CLUSTER_SMOOTHING),
+        items = number_rows(items, ["cluster", "popularity_rank"], "place")
+        heads = items.groupBy("cluster").agg(
+            F.min("place").alias("head_place"),
+            F.min("popularity_rank").alias("head_rank"),
+            F.max("own").alias("of_head"),
+        )
+        return materialize(
+            balanced_lookup(items, heads, "cluster", "left", max_rows=self._n_items)
+            .withColumn("cluster_rank", F.expr("place - head_place + 1"))
+            .withColumns(self._shares("own"))
+            .drop("place", "head_place")
+        )
+
+    def _shares(self, of_item: str) -> dict[str, Column]:
+        """An item's purchases as a share of all purchases, and of those of its cluster."""
+        return {
+            "popularity": F.col(of_item) / self._total,
+            "cluster_share": F.col(of_item) / (F.col("of_cluster") + CLUSTER_SMOOTHING),
         }
-        n_items = self._sizes["stock_item_id"]
-        items = balanced_lookup(items, heads, "cluster", "left", max_rows=n_items)
-        return materialize(items.withColumns(shares).drop("own", "of_cluster"))
-
-    def _with(self, rows: DataFrame, key: str, lookup: DataFrame) -> DataFrame:
-        """Join rows that stem from the histories with a table of customers or of items."""
-        hot = self._hot[key]
-        return balanced_lookup(rows, lookup, key, find_hot=lambda: hot, max_rows=self._sizes[key])
+
+
+def _score() -> Column:
+    # Rounding keeps the order of floating-point operations from deciding ties.
+    affinity = "coalesce(taste * cluster_share, 0)"
+    return F.round(F.expr(f"{affinity} + {POPULARITY_WEIGHT} * popularity"), 12)
+
+
+def _first_not_bought(
+    owned: DataFrame, keys: list[str], rank: str, top: int, *measures: Column
+) -> DataFrame:
+    """Per key, the measures and `not_bought`: the first `top` ranks from 1 on that no row has.
+
+    The nth of those is n, moved back by each bought item that has fewer than n of them ahead.
+    """
+    ahead = F.col(rank) - F.row_number().over(
+        Window.partitionBy(keys).orderBy(F.asc_nulls_last(rank))
+    )
+    ranks = F.array(*(n + F.count_if(F.col("ahead") < n) for n in range(1, top + 1)))
+    not_bought = ranks.cast("array<bigint>").alias("not_bought")
+    return owned.withColumn("ahead", ahead).groupBy(keys).agg(not_bought, *measures)

@@ -7,8 +7,11 @@ misjudges costs time but never changes the result.
 """
 
 from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from itertools import count
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,12 +48,14 @@ def salted_join(
     hot_left: HotValues = (),
     hot_right: HotValues = (),
     also: Column | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Join on equal columns and the condition `also`, spreading the first column's hot values.
 
     A row with a hot value is salted with the partition it is in, which is the same if its task is
     run again and also spreads exact copies. Its partners on the other side get every salt. `how`
-    is inner, left, semi or anti; only an inner join can have hot values on the right.
+    is inner, left, semi or anti; only an inner join can have hot values on the right. The join runs
+    in `partitions` tasks, or in as many as Spark chooses.
     """
     if hot_right and how != "inner":
         raise ValueError(f"A {how} join must not copy the rows of its left side")
@@ -59,6 +64,8 @@ def salted_join(
         left = _salted(left, on[0], spread=hot_left, copied=hot_right)
         right = _salted(right, on[0], spread=hot_right, copied=hot_left)
         on = [*on, "_salt"]
+    if partitions:
+        left, right = left.repartition(partitions, *on), right.repartition(partitions, *on)
     if also is None:
         return left.join(right, list(on), how).drop("_salt")
     partners = {column: f"_right_{column}" for column in on}
@@ -75,17 +82,59 @@ def balanced_lookup(
     find_hot: FindHot | None = None,
     also: Column | None = None,
     max_rows: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Join rows with a table that has few rows per key: by broadcast if it fits, else salted.
 
     Hot values are found by sampling `rows`. Pass `find_hot` where those are costly to compute,
-    and `max_rows` where a bound on the lookup's rows is known.
+    and `max_rows` where a bound on the lookup's rows is known. `partitions` is for the salted join.
     """
     on = [on] if isinstance(on, str) else on
     if fits_broadcast(lookup, max_rows=max_rows):
         return salted_join(rows, F.broadcast(lookup), on, how, also=also)
     hot = find_hot() if find_hot else find_hot_values(rows.select(on[0]))[0]
-    return salted_join(rows, lookup.hint("merge"), on, how, hot, also=also)
+    return salted_join(rows, lookup.hint("merge"), on, how, hot, also=also, partitions=partitions)
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A way to deal rows to tasks by `key`, so that several steps can share one shuffle.
+
+    Rows that are laid out have a `_salt`, which parts those of a hot value. They stay where they
+    are in a `join`, and in any grouping or window whose columns include all of `columns`.
+    """
+
+    key: str
+    hot: HotValues
+    partitions: int
+
+    @property
+    def columns(self) -> list[str]:
+        return [self.key, "_salt"]
+
+    def deal(self, rows: DataFrame, parted_by: str) -> DataFrame:
+        """Lay rows out. Those of a hot value stay together only if they agree in `parted_by`."""
+        part = f"pmod(hash({parted_by}), {_partitions(rows)})"
+        salt = F.expr(f"IF({_is_among(self.key, self.hot)}, {part}, 0)")
+        return rows.withColumn("_salt", salt).repartition(self.partitions, *self.columns)
+
+    @contextmanager
+    def kept(self, rows: DataFrame, parted_by: str) -> Iterator[DataFrame]:
+        """Lay rows out once for all queries in the block. A checkpoint would forget the layout."""
+        dealt = self.deal(rows, parted_by).sortWithinPartitions(*self.columns, parted_by)
+        dealt.persist(StorageLevel.DISK_ONLY)
+        try:
+            # Spark relies on the partitioning of a cache only once that is filled.
+            dealt.count()
+            yield dealt
+        finally:
+            dealt.unpersist()
+
+    def join(self, dealt: DataFrame, lookup: DataFrame) -> DataFrame:
+        """Join laid-out rows with a table that has one row per key. Only that table is shuffled."""
+        lookup = _salted(lookup, self.key, spread=(), copied=self.hot)
+        lookup = lookup.repartition(self.partitions, *self.columns)
+        return dealt.join(lookup.hint("shuffle_hash"), self.columns)
 
 
 def _sample(rows: DataFrame) -> DataFrame:

@@ -71,6 +71,24 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_shuffled(result: DataFrame) -> int:
+    """Compute a result, and count the rows that are shuffled after its last checkpoints."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        rows = sum(below(node.children().apply(n)) for n in range(node.children().size()))
+        if kind == "ShuffleExchangeExec":
+            rows += node.metrics().apply("shuffleRecordsWritten").value()
+        return rows
+
+    assert result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     """Yields a list that, after the block, has the physical plan of every query that it ran.

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from datetime import date
 from decimal import Decimal
 from itertools import combinations
+from random import Random
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ import pytest
 from sparkmart.mining import baskets, demand, recommendations, segments
 from sparkmart.plain_sql import plain_sql
 from sparkmart.sources.extracts import Extracts
-from tests.support import bag, run_sql, write_extracts
+from tests.support import bag, rows_shuffled, run_sql, write_extracts
 
 DAY = date(2021, 1, 1)
 
@@ -145,3 +146,36 @@ def test_recommendations_beat_popularity_on_later_orders(spark, medium_dir):
     accuracy = {row.method: row for row in rows}
     assert accuracy["clusters"].customers == accuracy["popularity"].customers > 100
     assert accuracy["clusters"].hits > 1.3 * accuracy["popularity"].hits
+
+
+def write_long_histories(folder) -> int:
+    """Forty customers buy a hundred items of their own fifth each. Returns how many that makes."""
+    later, choose = date(2021, 8, 1), Random(0).sample
+    bought = [(c, item) for c in range(40) for item in choose(range(c % 5, 2000, 5), 100)]
+    tables = {
+        "sales_customers": [(customer, *[None] * 10) for customer in range(41)],
+        "stock_items": [(item, *[None] * 9) for item in range(2000)],
+        "sales_orders": [
+            (n, customer, DAY if n % 20 else later, None, None, DAY)
+            for n, (customer, _) in enumerate(bought)
+        ],
+        "sales_order_lines": [(n, n, i, 1, None, None, DAY) for n, (_, i) in enumerate(bought)],
+    }
+    write_extracts(folder, tables)
+    return len(bought)
+
+
+def test_recommending_shuffles_few_rows_per_purchase(spread_spark, tmp_path):
+    n_purchases = write_long_histories(tmp_path)
+    cached = spread_spark.sparkContext._jsc.getPersistentRDDs().size()
+    best = recommendations.item_recommendations(spread_spark, str(tmp_path))
+    assert rows_shuffled(best) < 5 * n_purchases
+    assert spread_spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
+
+
+def test_splitting_hot_customers_and_items_changes_no_recommendation(spark, tmp_path, monkeypatch):
+    write_long_histories(tmp_path)
+    unsplit = bag(recommendations.item_recommendations(spark, str(tmp_path)))
+    hot = set(range(20))
+    monkeypatch.setattr(recommendations, "find_hot_values", lambda keys: [hot] * len(keys.columns))
+    assert bag(recommendations.item_recommendations(spark, str(tmp_path))) == unsplit
