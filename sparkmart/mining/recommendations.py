@@ -56,10 +56,11 @@ def recommendation_accuracy(
     recommended item among those.
     """
     extracts = Extracts(spark, source_dir)
-    bought = materialize(purchases(extracts))
     is_later = F.coalesce(F.col("order_date") >= held_out_from, F.lit(False))
-    new_items = bought.groupBy(_PAIR).agg(F.bool_and(is_later).alias("is_new")).where("is_new")
-    recommender = Recommender(extracts, bought.where(~is_later))
+    bought = materialize(purchases(extracts).select(*_PAIR, is_later.alias("is_later")))
+    is_new = F.bool_and("is_later").alias("is_new")
+    new_items = materialize(bought.groupBy(_PAIR).agg(is_new).where("is_new"))
+    recommender = Recommender(extracts, bought.where("NOT is_later"))
     listed = union_all(
         recommender.recommend(top, use_clusters).withColumn("method", F.lit(method))
         for method, use_clusters in (("clusters", True), ("popularity", False))

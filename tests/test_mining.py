@@ -179,3 +179,9 @@ def test_splitting_hot_customers_and_items_changes_no_recommendation(spark, tmp_
     hot = set(range(20))
     monkeypatch.setattr(recommendations, "find_hot_values", lambda keys: [hot] * len(keys.columns))
     assert bag(recommendations.item_recommendations(spark, str(tmp_path))) == unsplit
+
+
+def test_measuring_accuracy_shuffles_few_rows_per_purchase(spread_spark, tmp_path):
+    n_purchases = write_long_histories(tmp_path)
+    accuracy = recommendations.recommendation_accuracy(spread_spark, str(tmp_path))
+    assert rows_shuffled(accuracy) < 5 * n_purchases
