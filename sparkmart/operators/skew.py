@@ -31,13 +31,20 @@ def find_hot_values(*keys: DataFrame) -> list[HotValues]:
 
     All frames are sampled in one Spark job.
     """
-    return _hot_in_samples([_sample(frame) for frame in keys])
+    return find_hot_values_and_size(*keys)[0]
+
+
+def find_hot_values_and_size(*keys: DataFrame) -> tuple[list[HotValues], int]:
+    """The values as `find_hot_values` gives them, and about how many rows the largest frame has."""
+    hot, most_rows = _hot_in_samples([_sample(frame) for frame in keys])
+    return hot, round(most_rows / SAMPLE_FRACTION)
 
 
 def find_hot_links(rows: DataFrame, lookup: DataFrame, key: str, link: str) -> HotValues:
     """The values of the lookup's column `link` that are hot once rows are joined to it by `key`."""
     linked = _sample(rows.select(key)).join(lookup, key, "left")
-    return _hot_in_samples([linked.select(link)])[0]
+    (hot,), _ = _hot_in_samples([linked.select(link)])
+    return hot
 
 
 def salted_join(
@@ -55,7 +62,7 @@ def salted_join(
     A row with a hot value is salted with the partition it is in, which is the same if its task is
     run again and also spreads exact copies. Its partners on the other side get every salt. `how`
     is inner, left, semi or anti; only an inner join can have hot values on the right. The join runs
-    in `partitions` tasks, or in as many as Spark chooses.
+    in at least `partitions` tasks, or without that in as many as Spark chooses.
     """
     if hot_right and how != "inner":
         raise ValueError(f"A {how} join must not copy the rows of its left side")
@@ -141,7 +148,7 @@ def _sample(rows: DataFrame) -> DataFrame:
     return rows.sample(SAMPLE_FRACTION, seed=0)
 
 
-def _hot_in_samples(samples: Sequence[DataFrame]) -> list[HotValues]:
+def _hot_in_samples(samples: Sequence[DataFrame]) -> tuple[list[HotValues], int]:
     numbers = count()
     values = union_all(_stacked(sample, numbers) for sample in samples)
     partitions = _partitions(values)
@@ -160,7 +167,7 @@ def _hot_in_samples(samples: Sequence[DataFrame]) -> list[HotValues]:
     for row in commonest:
         if not row.is_total and row.rows > fair_share[row.key]:
             hot[row.key].add(row.value)
-    return hot
+    return hot, max((row.rows for row in commonest), default=0)
 
 
 def _stacked(sample: DataFrame, numbers: Iterator[int]) -> DataFrame:

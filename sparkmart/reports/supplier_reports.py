@@ -98,10 +98,9 @@ def sales_as_was_and_as_is(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     extracts = Extracts(spark, source_dir)
     sums = [F.sum("sale_count").alias("sale_count"), money_sum("revenue").alias("revenue")]
+    sales = Sales.of(extracts).with_items(stock_item_attributes(extracts, "supplier_id"))
     daily_sales = (
-        Sales.of(extracts)
-        .with_items(stock_item_attributes(extracts, "supplier_id"))
-        .weighted([F.col("order_date").alias("day")], ["supplier_id"])
+        sales.weighted([F.col("order_date").alias("day")], ["supplier_id"])
         .groupBy("supplier_id", "day")
         .agg(*sums)
     )
@@ -116,7 +115,7 @@ def sales_as_was_and_as_is(spark: SparkSession, source_dir: str) -> DataFrame:
     ever = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     last_state = F.last("state", ignorenulls=True)
     return (
-        union_all([daily_sales, daily_states])
+        sales.spread(union_all([daily_sales, daily_states]), "supplier_id")
         .withColumns(
             {
                 "as_was": last_state.over(so_far)["supplier_category_id"],

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.measures import MONEY, line_amount
 from sparkmart.operators.broadcasting import broadcast_if_small
-from sparkmart.operators.skew import HotValues, balanced_lookup, find_hot_values, salted_join
+from sparkmart.operators.partitioning import ROWS_PER_TASK, partitions_for
+from sparkmart.operators.skew import (
+    HotValues,
+    balanced_lookup,
+    find_hot_values_and_size,
+    salted_join,
+)
 from sparkmart.sources.extracts import Extracts
 
 SALES_EXTRACTS = ("sales_order_lines", "sales_orders")
@@ -25,7 +31,8 @@ class Sales:
     """Lines and orders that are about to be paired, and the keys that would unbalance their joins.
 
     Items and customers grow with the business. They are broadcast only while their size is known to
-    allow it, and beyond that the joins shuffle with hot keys salted.
+    allow it, and beyond that the joins shuffle with hot keys salted. Sales that are too many for
+    one task are summed in `partitions` tasks, a number that grows with them.
     """
 
     lines: DataFrame
@@ -34,14 +41,16 @@ class Sales:
     large_orders: HotValues
     hot_customers: HotValues
     repeated_orders: HotValues
+    partitions: int | None = None
 
     @classmethod
     def between(cls, lines: DataFrame, orders: DataFrame) -> "Sales":
         """The sales among the given lines and orders, which are sampled once for hot keys."""
-        hot = find_hot_values(
+        hot, n_rows = find_hot_values_and_size(
             lines.select("stock_item_id", "order_id"), orders.select("customer_id", "order_id")
         )
-        return cls(lines, orders, *hot)
+        partitions = partitions_for(lines.sparkSession, n_rows) if n_rows > ROWS_PER_TASK else None
+        return cls(lines, orders, *hot, partitions)
 
     @classmethod
     def of(cls, extracts: Extracts, orders_where: Column | str = "true") -> "Sales":
@@ -101,21 +110,33 @@ class Sales:
         first too. `revenue` is quantity times unit price. Measures without any value are null.
         """
         # Unless an id is hot, one shuffle by order_id serves both the count and the join.
-        orders = self.orders if self.repeated_orders else self.orders.repartition("order_id")
+        orders = self.orders if self.repeated_orders else self.spread(self.orders, "order_id")
         orders = orders.groupBy("order_id", *of_order).agg(F.count("*").alias("copies"))
         of_one_line = {"sale_count": F.lit(1), "revenue": line_amount()}
         if of_line:
-            sales = self._paired(self.lines, orders).withColumns(of_one_line)
+            sales = self._paired(self.lines, orders, partitions=self.partitions)
+            sales = sales.withColumns(of_one_line)
         else:
             sums = (F.sum(measure).alias(measure) for measure in MEASURES)
-            lines = self.lines.withColumns(of_one_line).groupBy("order_id").agg(*sums)
-            sales = self._paired(lines, orders)
+            lines = self.lines
+            if self.partitions and not self.large_orders:
+                lines = self.spread(lines, "order_id")
+            lines = lines.withColumns(of_one_line).groupBy("order_id").agg(*sums)
+            sales = self._paired(lines, orders, partitions=self.partitions)
         multiplied = (
             f"CAST(IF(copies = 1, {measure}, {measure} * copies) AS {data_type}) AS {measure}"
             for measure, data_type in MEASURES.items()
         )
         return sales.selectExpr(*orders.drop("copies").columns, *of_line, *multiplied)
 
-    def _paired(self, lines: DataFrame, orders: DataFrame, *also_equal: str) -> DataFrame:
-        on = ["order_id", *also_equal]
-        return salted_join(lines, orders, on, "inner", self.large_orders, self.repeated_orders)
+    def spread(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Shuffle rows that stem from these sales, by keys of which no value is hot."""
+        if self.partitions:
+            return rows.repartition(self.partitions, *keys)
+        return rows.repartition(*keys)
+
+    def _paired(
+        self, lines: DataFrame, orders: DataFrame, *also_equal: str, partitions: int | None = None
+    ) -> DataFrame:
+        on, hot = ["order_id", *also_equal], (self.large_orders, self.repeated_orders)
+        return salted_join(lines, orders, on, "inner", *hot, partitions=partitions)
