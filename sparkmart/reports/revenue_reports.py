@@ -145,12 +145,18 @@ def stock_item_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     month = F.trunc("order_date", "month").alias("valid_from_date")
     by_month = Window.partitionBy("stock_item_id").orderBy("valid_from_date")
-    new_prices = (
+    charged = (
         sales.weighted([month], ["stock_item_id", "price"])
         .groupBy("stock_item_id", "valid_from_date", "price")
         .agg(F.sum("sale_count").alias("sales"))
+    )
+    monthly = (
+        sales.spread(charged, "stock_item_id", "valid_from_date")
         .groupBy("stock_item_id", "valid_from_date")
         .agg(F.max_by("price", F.struct("sales", "price")).alias("unit_price"))
+    )
+    new_prices = (
+        sales.spread(monthly, "stock_item_id")
         .withColumn("previous", F.lag("unit_price").over(by_month))
         .where("unit_price IS DISTINCT FROM previous")
         .select("stock_item_id", "unit_price", "valid_from_date")

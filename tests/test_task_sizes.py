@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmart.reports.revenue_reports import stock_item_price_history
 from sparkmart.reports.supplier_reports import sales_as_was_and_as_is
 from sparkmart.sources.extracts import Extracts
 from sparkmart.sources.sales import Sales
@@ -63,3 +64,9 @@ def test_no_task_pairs_most_of_many_sales(narrow_spark, busy_dir, of_line):
 def test_both_bases_count_all_of_many_sales(narrow_spark, busy_dir):
     report = sales_as_was_and_as_is(narrow_spark, busy_dir)
     assert_matches_sql(report, busy_dir, "sales_as_was_and_as_is")
+
+
+def test_no_task_holds_most_of_a_long_price_history(narrow_spark, busy_dir):
+    history = stock_item_price_history(narrow_spark, busy_dir)
+    assert share_of_largest_task(history) < 0.4
+    assert_matches_sql(history, busy_dir, "stock_item_price_history")
